@@ -1,0 +1,26 @@
+"""Keeping the stored customer table up to date."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from namesieve.operators import customers
+from namesieve.sources.upsert_table import UpsertTable
+
+
+def _table(spark: SparkSession, customer_path: str) -> UpsertTable:
+    return UpsertTable(spark, customer_path, customers.deciding_states)
+
+
+def load_book(book: DataFrame, customer_path: str) -> None:
+    """Store the customer book as the starting point. It never overrides an update."""
+    _table(book.sparkSession, customer_path).upsert(customers.book_states(book))
+
+
+def apply_updates(updates: DataFrame, customer_path: str) -> None:
+    """Open, amend and close customers. Updates may come late, in any order, and more than once."""
+    _table(updates.sparkSession, customer_path).upsert(customers.update_states(updates))
+
+
+def read_customer_table(spark: SparkSession, customer_path: str) -> DataFrame:
+    return customers.open_customers(_table(spark, customer_path).read())
