@@ -6,21 +6,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from namesieve.functions import subsequence
 from namesieve.functions.subsequence import batch_lengths
 
 # The score, out of 100, from which a match is an alert.
 ALERT_THRESHOLD = 85.0
 SCORE_BANDS = (85, 90, 95, 100)
 
-# The helper travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(subsequence)
-
 
 def common_length(left: Column | str, right: Column | str) -> Column:
     """Length of the longest common subsequence, for strings of any length.
@@ -32,15 +27,10 @@ def common_length(left: Column | str, right: Column | str) -> Column:
 
 
 def score_from_length(common: Column, left: Column | str, right: Column | str) -> Column:
-    """The score of two keys whose common subsequence length is already known."""
+    """The score of two keys: symmetric, from 0 to 100, and 100 only if they are equal."""
     return F.try_divide(common * 200.0, F.length(left) + F.length(right))
 
 
-def key_score(left: Column | str, right: Column | str) -> Column:
-    """Symmetric similarity from 0 to 100, reaching 100 only for equal keys."""
-    return score_from_length(common_length(left, right), left, right)
-
-
 def pairs_reaching(pairs: DataFrame, left: str, right: str, threshold: float) -> DataFrame:
     """The rows whose two non-empty keys reach the threshold, with their ``match_score``.
 

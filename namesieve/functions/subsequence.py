@@ -7,64 +7,44 @@ ends with one zero bit per character of the subsequence.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# The 64th bit of a machine word catches the carry into the next word.
+_WORD_BITS = 63
+_FULL_WORD = np.uint64(2**_WORD_BITS - 1)
+_WORDS_AT_ONCE = 4096
+# With fewer pairs than this per word, Python's integers are quicker than numpy.
+_FEW_PAIRS = 32
 
-_WORD_BITS = 64
-_PAIRS_AT_ONCE = 5000
+# The helpers travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def batch_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
     """One length per pair, in code points; null where either string is null."""
     missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
-    left, right = left.fill_null(""), right.fill_null("")
-    lengths = np.zeros(len(left), np.int32)
-    for start in range(0, len(left), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
-        lengths[part] = _lengths(left[part].dictionary_encode(), right[part].dictionary_encode())
+    lefts, rights = (side.fill_null("").to_numpy(zero_copy_only=False) for side in (left, right))
+    word_counts = _sizes(lefts) // _WORD_BITS + 1
+    longest_right_first = np.argsort(-_sizes(rights))
+
+    lengths = np.zeros(len(lefts), np.int32)
+    for words in np.unique(word_counts):
+        group = longest_right_first[word_counts[longest_right_first] == words]
+        for pairs in np.array_split(group, len(group) * words // _WORDS_AT_ONCE + 1):
+            if len(pairs) < _FEW_PAIRS * words:
+                lengths[pairs] = list(map(_in_big_integers, lefts[pairs], rights[pairs]))
+            else:
+                lengths[pairs] = _in_machine_words(lefts[pairs], rights[pairs], words)
     return pa.array(lengths, mask=missing)
 
 
-def _lengths(left: pa.DictionaryArray, right: pa.DictionaryArray) -> np.ndarray:
-    """Solve each distinct pair once, in machine words where the left string fits one."""
-    lefts, rights = (side.dictionary.to_numpy(zero_copy_only=False) for side in (left, right))
-    pair_numbers = left.indices.to_numpy().astype(np.int64) * len(rights) + right.indices.to_numpy()
-    pairs, origin = np.unique(pair_numbers, return_inverse=True)
-    left_of, right_of = np.divmod(pairs, len(rights))
-    wide = pc.utf8_length(left.dictionary).to_numpy()[left_of] > _WORD_BITS
-    lengths = np.zeros(len(pairs), np.int32)
-    lengths[~wide] = _in_machine_words(lefts, rights, left_of[~wide], right_of[~wide])
-    lengths[wide] = list(map(_in_big_integers, lefts[left_of[wide]], rights[right_of[wide]]))
-    return lengths[origin]
-
-
-def _in_machine_words(
-    lefts: np.ndarray, rights: np.ndarray, left_of: np.ndarray, right_of: np.ndarray
-) -> np.ndarray:
-    """Step all pairs together; ``masks[i, c]`` marks where left string i has character c."""
-    strings = [*lefts, *rights]
-    sizes = np.fromiter(map(len, strings), np.int64)
-    starts = np.cumsum(sizes) - sizes
-    text = pc.dictionary_encode(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"))
-    characters = text.indices.to_numpy()
-
-    owner = np.repeat(np.arange(len(lefts)), sizes[: len(lefts)])
-    position = (np.arange(len(owner)) - starts[owner]).astype(np.uint64)
-    masks = np.zeros((len(lefts), len(text.dictionary)), np.uint64)
-    np.add.at(masks, (owner, characters[: len(owner)]), np.uint64(1) << position)
-
-    # With the longest right strings first, the pairs still running are always a leading slice.
-    order = np.argsort(-sizes[len(lefts) + right_of])
-    rows, texts = left_of[order], len(lefts) + right_of[order]
-    text_starts, text_sizes = starts[texts], sizes[texts]
-    states = np.full(len(order), ~np.uint64(0))
-    for step in range(text_sizes.max(initial=0)):
-        running = slice(np.count_nonzero(text_sizes > step))
-        state = states[running]
-        matched = state & masks[rows[running], characters[text_starts[running] + step]]
-        states[running] = (state + matched) | (state - matched)
-    return np.bitwise_count(~states)[np.argsort(order)]
+def _sizes(strings: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(len, strings), np.int64, len(strings))
 
 
 def _in_big_integers(left: str, right: str) -> int:
@@ -76,3 +56,30 @@ def _in_big_integers(left: str, right: str) -> int:
         matched = state & masks.get(character, 0)
         state = ((state + matched) | (state - matched)) & all_ones
     return len(left) - state.bit_count()
+
+
+def _in_machine_words(lefts: np.ndarray, rights: np.ndarray, words: int) -> np.ndarray:
+    """Step all pairs together. The longest right strings come first, so those still running lead."""
+    left_sizes, right_sizes = _sizes(lefts), _sizes(rights)
+    text = pc.dictionary_encode(np.frombuffer("".join([*lefts, *rights]).encode("utf-32-le"), "<u4"))
+    left_text, right_text = np.split(text.indices.to_numpy(), [left_sizes.sum()])
+    right_starts = np.cumsum(right_sizes) - right_sizes
+
+    # masks[word, first_mask[pair] + character] marks where the pair's left string has the character.
+    first_mask = np.arange(len(lefts)) * len(text.dictionary)
+    masks = np.zeros((words, len(lefts) * len(text.dictionary)), np.uint64)
+    positions = np.arange(len(left_text)) - np.repeat(np.cumsum(left_sizes) - left_sizes, left_sizes)
+    word, bit = np.divmod(positions, _WORD_BITS)
+    np.add.at(masks, (word, np.repeat(first_mask, left_sizes) + left_text), (1 << bit).astype(np.uint64))
+
+    states = np.full((words, len(lefts)), _FULL_WORD)
+    for step in range(right_sizes[0]):
+        running = slice(np.count_nonzero(right_sizes > step))
+        wanted = first_mask[running] + right_text[right_starts[running] + step]
+        carry = 0
+        for state, word_masks in zip(states[:, running], masks):
+            matched = state & word_masks[wanted]
+            total = state + matched + carry
+            state[:] = (total | (state - matched)) & _FULL_WORD
+            carry = total >> _WORD_BITS
+    return np.bitwise_count(states ^ _FULL_WORD).sum(axis=0)

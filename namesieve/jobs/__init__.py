@@ -1 +1 @@
-"""Batch jobs that take paths, change stored tables and report what they did."""
+"""Jobs that take paths, change stored tables and report what they did."""

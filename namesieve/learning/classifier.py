@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ class Classifier:
     intercept: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: str, prior: float = 0.5) -> Classifier:
+    def fit(cls, examples: DataFrame, features: Sequence[str], label: str, prior: float = 5.0) -> Classifier:
         """Fit to a boolean label. Without examples of both labels, the model predicts even odds.
 
         ``prior`` pulls the weights towards zero, with a force that fades as the examples grow.
@@ -40,7 +40,8 @@ class Classifier:
         stored = measure(vectors, positives=F.expr("count_if(label = 1)"))
         if not 0 < stored.totals["positives"] < stored.rows:
             return cls(dict.fromkeys(features, 0.0), 0.0)
-        fitted = LogisticRegression(regParam=prior / stored.rows, standardization=False).fit(stored.frame)
+        # With few features, this solver needs a handful of passes where LogisticRegression's needs dozens.
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=prior / stored.rows).fit(stored.frame)
         weights = (round(float(weight), DECIMALS) for weight in fitted.coefficients)
         return cls(dict(zip(features, weights)), round(fitted.intercept, DECIMALS))
 

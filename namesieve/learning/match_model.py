@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namesieve.functions.names import words
 from namesieve.learning.classifier import Classifier
 from namesieve.operators.identity import with_identity_checks
-from namesieve.operators.ranking import with_global_rank
+from namesieve.operators.ranking import with_rank
 from namesieve.operators.screening import PAIR, score_pairs
 
 # The score enters in stretches, as its effect is far from linear.
@@ -64,7 +64,7 @@ def review_queue(model: Classifier, evidence: DataFrame, customers: DataFrame, e
     pairs = evidence.selectExpr(*PAIR, "customer_name", "matched_on AS listed_name", "match_score AS score")
     featured = _with_features(with_identity_checks(pairs, customers, entities, "customer_id"))
     rated = match_probabilities(model, featured.selectExpr(*PAIR, "score AS match_score", *_FEATURES))
-    return with_global_rank(rated, [F.desc("match_probability"), *PAIR], "queue_rank")
+    return with_rank(rated, [F.desc("match_probability"), *PAIR], "queue_rank")
 
 
 def quality(rated: DataFrame) -> DataFrame:

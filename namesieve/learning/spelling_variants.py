@@ -65,7 +65,8 @@ def _differences(word_pairs: DataFrame) -> DataFrame:
 
     letters_in_order = "concat('^', regexp_replace(shorter, '(.)', '[^$1]*+$1'))"
     abbreviates = f"head > 0 AND length(longer) - length(shorter) >= 2 AND regexp_like(longer, {letters_in_order})"
-    exchanges = f"{middle('shorter')} <> '' AND length({middle('longer')}) <= least({_LONGEST_LETTER_GROUP}, head + tail)"
+    short_enough = f"length({middle('longer')}) <= least({_LONGEST_LETTER_GROUP}, head + tail)"
+    exchanges = f"{middle('shorter')} <> '' AND {short_enough}"
     reading = (
         f"CASE WHEN {abbreviates} THEN array('abbreviation', longer, shorter) "
         f"WHEN {exchanges} AND {middle('longer')} <> reverse({middle('shorter')}) "
@@ -89,11 +90,12 @@ def respelling(rules: DataFrame, letter_rules: int = 32) -> Respelling:
     )
     exchanges = rules.where("kind = 'letters'").orderBy(F.desc("support"), "spelling", "variant").take(letter_rules)
 
-    def respell(names: DataFrame) -> DataFrame:
-        rewritten = F.concat_ws(" ", F.sort_array(F.collect_list(F.coalesce("short_form", "word"))))
+    def respell(rows: DataFrame, name: str) -> DataFrame:
+        rewritten = F.expr("concat_ws(' ', sort_array(collect_set(struct(place, coalesce(short_form, word) AS w))).w)")
         for exchange in exchanges:
             rewritten = F.replace(rewritten, F.lit(exchange.spelling), F.lit(exchange.variant))
-        name_words = names.withColumn("word", F.explode_outer(words("name")))
-        return sized_join(name_words, short_forms, "word", "left").groupBy("name").agg(rewritten.alias("respelled"))
+        name_words = rows.select("*", F.posexplode_outer(words(name)).alias("place", "word"))
+        shortened = sized_join(name_words, short_forms, "word", "left")
+        return shortened.groupBy(rows.columns).agg(rewritten.alias("respelled"))
 
     return respell

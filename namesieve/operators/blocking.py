@@ -7,54 +7,60 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesieve.functions.names import sound_codes
+from namesieve.functions.names import name_key, sound_codes
 from namesieve.functions.scores import ALERT_THRESHOLD, SCORE_BANDS, score_band
 from namesieve.operators.entities import listed_keys
 from namesieve.operators.joins import sized_join
-from namesieve.operators.screening import PAIR, best_scores, customer_names
+from namesieve.operators.screening import PAIR, best_matches, best_scores, customer_keys, customer_names, screen
 from namesieve.operators.signatures import CoarseSignatures
-from namesieve.operators.similarity_join import similarity_join
+from namesieve.operators.similarity_join import measure_listed, similarity_join
+from namesieve.scratch import checkpoint
 
 # For each scheme, the blocks that a key belongs to.
-SCHEMES: dict[str, Callable[[str], Column]] = {
+SCHEMES: dict[str, Callable[[Column | str], Column]] = {
     "first_letter": lambda key: F.array(F.substring(key, 1, 1)),
     "phonetic": sound_codes,
 }
 
+# From about this many listed names on, a coarse first pass saves more time than it takes.
+LARGE_LIST = 200_000
+
 
 def blocked_alerts(
     customers: DataFrame, entities: DataFrame, scheme: str, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """Alerts from names that share a block.
+    """Alerts from names that share a block of one of the ``SCHEMES``.
 
     The block only narrows the similarity join, so even a huge block is not compared pair by pair.
     """
     names, blocks = customer_names(customers), SCHEMES[scheme]
-    matches = similarity_join(
-        names.withColumn("block_key", F.explode(blocks("name_key"))),
-        listed_keys(entities).withColumn("block_key", F.explode(blocks("listed_key"))),
-        threshold,
-        within=["block_key"],
-    )
-    return _per_customer(names, matches)
+    ours = names.select("customer_name").distinct().withColumn("block", F.explode(blocks(name_key("customer_name"))))
+    theirs = listed_keys(entities).withColumn("block", F.explode(blocks("listed_key")))
+    matches = best_matches(ours, "customer_name", theirs, threshold, within=["block"])
+    return best_scores(sized_join(names, matches, "customer_name"), *PAIR)
 
 
 def approximate_alerts(
-    customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD
+    customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD, large_list: int = LARGE_LIST
 ) -> DataFrame:
-    """Nearly all ``customer_alerts``, each with its true score."""
-    names = customer_names(customers)
-    return _per_customer(names, similarity_join(names, listed_keys(entities), threshold, scheme=CoarseSignatures))
+    """Nearly all ``customer_alerts``, each with its true score.
 
-
-def _per_customer(names: DataFrame, matches: DataFrame) -> DataFrame:
-    return best_scores(sized_join(names, best_scores(matches, "name_key", "entity_id"), "name_key"), *PAIR)
+    A coarse pass picks the customers who match anything, and only those are screened in full. So
+    a customer gets all alerts or none, and is missed only if each match has differences all along
+    the name. With fewer than ``large_list`` listed names everybody is screened in full.
+    """
+    names, listed = customer_names(customers), measure_listed(listed_keys(entities))
+    if listed.rows >= large_list:
+        found = similarity_join(names.drop("customer_id"), "customer_name", listed, threshold, scheme=CoarseSignatures)
+        suspects = sized_join(names, found.select("customer_name").distinct(), "customer_name")
+        names = checkpoint(sized_join(names, suspects.select("customer_id").distinct(), "customer_id"))
+    return best_scores(screen(names, "customer_name", listed, threshold), *PAIR)
 
 
 def block_sizes(customers: DataFrame, entities: DataFrame) -> DataFrame:
     """Per scheme and block: each side's distinct keys, and the block's share of all pairs."""
     keys = (
-        customer_names(customers)
+        customer_keys(customers)
         .selectExpr("name_key AS key", "true AS is_customer")
         .union(listed_keys(entities).selectExpr("listed_key", "false"))
         .distinct()
@@ -78,10 +84,13 @@ def recall_report(customers: DataFrame, entities: DataFrame) -> DataFrame:
     A scheme finds exactly the matches whose keys share a block, so one full screening is enough.
     """
     names = customer_names(customers)
-    shares_block = {name: F.arrays_overlap(of("name_key"), of("listed_key")) for name, of in SCHEMES.items()}
-    matches = similarity_join(names, listed_keys(entities)).withColumns(shares_block).drop("listed_key")
+    shares_block = {
+        scheme: F.arrays_overlap(blocks(name_key("customer_name")), blocks("listed_key"))
+        for scheme, blocks in SCHEMES.items()
+    }
+    matches = similarity_join(names.select("customer_name"), "customer_name", listed_keys(entities))
     alerts = (
-        sized_join(names, matches, "name_key")
+        sized_join(names, matches.withColumns(shares_block).drop("listed_key"), "customer_name")
         .groupBy(PAIR)
         .agg(score_band(F.max("match_score")).alias("score_band"), *(F.bool_or(s).alias(s) for s in SCHEMES))
     )

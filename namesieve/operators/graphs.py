@@ -6,11 +6,20 @@ checkpoint every pass. Neighbours are never gathered in one place, so hubs are h
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import measure, sized_join
 
+# A task contracts this many Arrow batches at a time: a million edges with Spark's defaults.
+_BATCHES_AT_ONCE = 100
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the least node of its component as ``root``.
@@ -18,25 +27,44 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which never add edges,
     until every component is a star around its root. Edges always point to the lesser node.
     """
-    downward = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    links = measure(downward.where("source <> target").distinct()).frame
     while True:
+        links = measure(_contracted(edges.where("source <> target").select("source", "target").distinct())).frame
         both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
         neighbourhoods = measure(
             both_ways.groupBy("node").agg(
-                F.least("node", F.min("neighbour")).alias("root"), F.count("*").alias("degree")
+                F.least("node", F.min("neighbour")).alias("root"), F.max("neighbour").alias("greatest_neighbour")
             ),
-            unsettled=F.expr("count_if(root < node AND degree > 1)"),
+            unsettled=F.expr("count_if(root < node AND root < greatest_neighbour)"),
         )
         if neighbourhoods.totals["unsettled"] == 0:
             return neighbourhoods.frame.select("node", "root")
 
         large_stars = sized_join(links.toDF("source", "node"), neighbourhoods, "node").select("source", "root")
         lowest = large_stars.groupBy("source").agg(F.min("root").alias("target"))
-        small_stars = sized_join(large_stars, lowest, "source").selectExpr(
+        edges = sized_join(large_stars, lowest, "source").selectExpr(
             "if(root = target, source, root) AS source", "target"
         )
-        links = measure(small_stars.distinct()).frame
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Turn the edges that share a task into stars. It keeps the components and saves most passes."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = pa.chunked_array([batch[end] for end in ("source", "target") for batch in chunk])
+            nodes = pc.unique(ends).sort()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                pairs = roots[pairs]
+            (leaves,) = np.nonzero(roots != np.arange(len(nodes)))
+            yield pa.record_batch({"source": nodes.take(leaves), "target": nodes.take(roots[leaves])})
+
+    node_type = edges.schema["source"].dataType.simpleString()
+    return edges.mapInArrow(stars, f"source {node_type}, target {node_type}")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -48,11 +76,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     direct = edges.where("source <> target").select("source", "target").distinct()
     paths, span = measure(direct.withColumn("hops", F.lit(1)), longest=F.count("*")), 1
     while paths.totals["longest"]:
-        first_legs = paths.frame.where(F.col("hops") == span).selectExpr("source", "target AS via")
+        first_legs = paths.frame.where(F.col("hops") == span).selectExpr("source AS origin", "target AS source")
         extended = (
-            sized_join(paths.frame.withColumnRenamed("source", "via"), first_legs, "via")
-            .where("source <> target")
-            .select("source", "target", (F.col("hops") + span).alias("hops"))
+            sized_join(first_legs, paths, "source")
+            .where("origin <> target")
+            .selectExpr("origin AS source", "target", f"hops + {span} AS hops")
         )
         span *= 2
         paths = measure(

@@ -1,30 +1,31 @@
-"""Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise."""
+"""Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise.
+
+Spark's own size estimates for derived tables are guesses, and adaptive execution corrects them
+only after the large side has been shuffled. Measuring the small side first spares that shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from namesieve import settings
 from namesieve.scratch import checkpoint
 
-BROADCAST_BYTES_SETTING = "spark.namesieve.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-ROWS_PER_KEY_SETTING = "spark.namesieve.maxRowsPerKey"
-DEFAULT_ROWS_PER_KEY = 100_000
-
-SALT = "_salt"
+_SALT = "_salt"
 _FIELD_BYTES = 16
 
 
-def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+def can_broadcast(spark: SparkSession, size_bytes: float) -> bool:
     """Whether data of this size may go to every executor; never if Spark's broadcasts are off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size_bytes <= settings.MAX_BROADCAST_BYTES.get(spark)
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Measured:
     frame: DataFrame
     rows: int
     size_bytes: int
-    totals: dict[str, int]
+    totals: dict[str, Any]
 
     @property
     def is_small(self) -> bool:
@@ -46,52 +47,23 @@ class Measured:
 
 
 def measure(frame: DataFrame, **totals: Column) -> Measured:
-    """Checkpoint ``frame``; the same pass yields its size and any further named counts or sums."""
-    wanted = {"rows": F.count("*"), "size_bytes": F.sum(_row_bytes(frame.schema)), **totals}
+    """Checkpoint ``frame``. The same pass yields its size and the named aggregates, 0 for null."""
+    sizes = F.expr("count(*) AS rows"), F.expr(f"sum({_row_bytes(frame.schema)}) AS size_bytes")
     seen = Observation()
-    stored = checkpoint(frame.observe(seen, *(total.alias(name) for name, total in wanted.items())))
-    found = {name: value or 0 for name, value in seen.get.items()}
+    stored = checkpoint(frame.observe(seen, *sizes, *(total.alias(name) for name, total in totals.items())))
+    found = {name: 0 if value is None else value for name, value in seen.get.items()}
     return Measured(stored, found.pop("rows"), found.pop("size_bytes"), found)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """A generous estimate of a row's size in a hash table."""
+def _row_bytes(schema: StructType) -> str:
+    """SQL for a generous estimate of a row's size in a hash table."""
     terms = [f"{_FIELD_BYTES * (len(schema) + 2)}L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, ArrayType, StructType)):
             terms.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
         if isinstance(field.dataType, ArrayType):
             terms.append(f"{2 * _FIELD_BYTES}L * greatest(size(`{field.name}`), 0)")
-    return F.expr(" + ".join(terms))
-
-
-def split_hot_keys(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], rows_per_key: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both sides of a join.
-
-    A key with more than ``rows_per_key`` rows in ``spread`` is dealt over as many salts as it
-    needs, and its rows in ``copied`` are repeated for each. The salt is a hash of the row, so a
-    retried task deals the same way; exact copies of one row are left to Spark's skew join.
-    """
-    key_hash = F.xxhash64(*on)
-    hot = measure(
-        spread.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_key).alias("_salts"))
-        .where("_salts > 1")
-    )
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(hot.hinted(), key_hash == F.col("_key_hash"), "left")
-        return marked.select(*frame.columns, salt.alias(SALT))
-
-    if hot.rows == 0:
-        return spread.withColumn(SALT, F.lit(0)), copied.withColumn(SALT, F.lit(0))
-    salts = F.coalesce("_salts", F.lit(1))
-    return (
-        salted(spread, F.pmod(F.xxhash64(*spread.columns), salts)),
-        salted(copied, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    return " + ".join(terms)
 
 
 def sized_join(
@@ -110,21 +82,49 @@ def sized_join(
     keys = [on] if isinstance(on, str) else list(on)
     side = side if isinstance(side, Measured) else measure(side)
     if side.is_small:
-        other = side.hinted()
+        other = F.broadcast(side.frame)
     else:
-        limit = int(facts.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-        facts, other = split_hot_keys(facts, side.frame, keys, limit)
-        other, keys = other.hint("merge"), [*keys, SALT]
+        facts, other = split_hot_keys(facts, side.frame, keys, settings.MAX_ROWS_PER_KEY.get(facts.sparkSession))
+        other, keys = other.hint("merge"), [*keys, _SALT]
     if where is None:
-        return facts.join(other, keys, how).drop(SALT)
+        return facts.join(other, keys, how).drop(_SALT)
     twins = {key: f"_side_{key}" for key in keys}
     conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     joined = facts.join(other.withColumnsRenamed(twins), [*conditions, where], how)
-    return joined.drop(SALT, *twins.values())
+    return joined.drop(_SALT, *twins.values())
+
+
+def split_hot_keys(
+    spread: DataFrame, copied: DataFrame, on: Sequence[str], rows_per_key: int, salt: str = _SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` column to both sides of a join.
+
+    A key with more than ``rows_per_key`` rows in ``spread`` is dealt over as many salts as it
+    needs, and its rows in ``copied`` are repeated for each. The salt is a hash of the row and of
+    the partition that it comes from, so exact copies are spread too and a retried task deals alike.
+    """
+    key_hash = F.xxhash64(*on)
+    hot = measure(
+        spread.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_key).alias("_salts"))
+        .where("_salts > 1")
+    )
+    if hot.rows == 0:
+        return spread.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
+
+    def with_salt_count(frame: DataFrame) -> DataFrame:
+        return frame.join(hot.hinted(), key_hash == F.col("_key_hash"), "left")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    hashed = spread.withColumn("_row_hash", F.xxhash64(F.spark_partition_id(), *spread.columns))
+    return (
+        with_salt_count(hashed).select(*spread.columns, F.pmod("_row_hash", salts).alias(salt)),
+        with_salt_count(copied).select(*copied.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt)),
+    )
 
 
-def across_cluster(frame: DataFrame, *columns: str) -> DataFrame:
+def across_cluster(distinct_rows: DataFrame) -> DataFrame:
     """Use every core for rows that are small but costly, which Spark would pack into few tasks."""
-    spark = frame.sparkSession
+    spark = distinct_rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, F.xxhash64(*columns))
+    return distinct_rows.repartition(tasks, F.xxhash64(*distinct_rows.columns))

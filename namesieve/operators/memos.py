@@ -44,5 +44,8 @@ def mentions(payments: DataFrame, entities: DataFrame, min_words: int = 2) -> Da
     return (
         sized_join(phrases, names, "phrase")
         .groupBy("payment_id", "entity_id")
-        .agg((F.min("position") + 1).alias("first_position"), F.count_distinct("position").cast("int").alias("occurrences"))
+        .agg(
+            (F.min("position") + 1).alias("first_position"),
+            F.count_distinct("position").cast("int").alias("occurrences"),
+        )
     )

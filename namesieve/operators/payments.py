@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.functions.dates import micros, period_number
-from namesieve.functions.names import name_key
+from namesieve.functions.names import has_tokens
 from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.operators.entities import listed_keys
-from namesieve.operators.joins import measure, sized_join
-from namesieve.operators.screening import PAIR, best_scores, with_name_key
+from namesieve.operators.joins import Measured, measure, sized_join
+from namesieve.operators.screening import PAIR, best_matches
 from namesieve.operators.similarity_join import similarity_join
 from namesieve.operators.time_travel import falls_within
 
@@ -35,13 +35,13 @@ def hits_when_booked(payments: DataFrame, periods: DataFrame, threshold: float =
     ``periods`` holds the entities' records with ``valid_from`` and ``valid_to``. Every name that
     was ever listed is matched once; time only decides afterwards which of those hits apply.
     """
-    payees = with_name_key(payments, "counterparty_name").select("payment_id", "booked_at", "name_key")
-    carried = ["valid_from", "valid_to", "entity_name_clean", "program"]
-    matches = similarity_join(payees, listed_keys(periods, *carried), threshold)
-    hits = best_scores(matches, "name_key", "entity_id", *carried)
+    listed = listed_keys(periods, "valid_from", "valid_to", "entity_name_clean", "program")
+    hits = best_matches(payments, "counterparty_name", listed, threshold)
+    payees = payments.select("payment_id", "booked_at", "counterparty_name")
     return (
-        sized_join(payees, hits, "name_key", where=falls_within("booked_at"))
-        .selectExpr("payment_id", "booked_at", "entity_id", "entity_name_clean AS matched_entity_name", "program", "match_score")
+        sized_join(payees, hits, "counterparty_name", where=falls_within("booked_at"))
+        .withColumnRenamed("entity_name_clean", "matched_entity_name")
+        .select("payment_id", "booked_at", "entity_id", "matched_entity_name", "program", "match_score")
         .distinct()
     )
 
@@ -49,19 +49,18 @@ def hits_when_booked(payments: DataFrame, periods: DataFrame, threshold: float =
 def lookback(payments: DataFrame, periods: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Per payer and entity, the payments that match today's list but did not match when booked."""
     details = ["payment_id", "customer_id", "amount_cents", "booked_at"]
-    payees = with_name_key(payments, "counterparty_name").select(*details, "name_key")
     dated = periods.withColumn("first_listed_at", F.min("valid_from").over(Window.partitionBy("entity_id")))
     names = listed_keys(dated, "first_listed_at", "valid_from", "valid_to")
     # An entity has at most one period per load.
     current_hits = (
-        similarity_join(payees, names, threshold)
-        .groupBy("name_key", "entity_id", "first_listed_at")
+        similarity_join(payments.select("counterparty_name"), "counterparty_name", names, threshold)
+        .groupBy("counterparty_name", "entity_id", "first_listed_at")
         .agg(F.collect_set(F.struct("valid_from", "valid_to")).alias("matched"))
         .where("exists(matched, p -> p.valid_to IS NULL)")
     )
     caught = F.expr("exists(matched, p -> p.valid_from <= booked_at AND coalesce(booked_at < p.valid_to, true))")
     return (
-        sized_join(payees, current_hits, "name_key", where=~caught)
+        sized_join(payments.select(*details, "counterparty_name"), current_hits, "counterparty_name", where=~caught)
         .select(*details, "entity_id", "first_listed_at")
         .distinct()
         .groupBy(PAIR)
@@ -84,10 +83,11 @@ def exposure(payments: DataFrame, alerts: DataFrame) -> DataFrame:
             F.min("first_seen_at").alias("listed_since"),
         )
     )
+    details = ["payment_id", "customer_id", "amount_cents", "booked_at"]
     since = F.col("booked_at") >= F.col("listed_since")
     totals = (
-        sized_join(payments, alerted, "customer_id")
-        .select("payment_id", "customer_id", "amount_cents", "booked_at", "listed_since")
+        sized_join(payments.select(details), alerted, "customer_id")
+        .select(*details, "listed_since")
         .distinct()
         .groupBy("customer_id")
         .agg(
@@ -100,22 +100,24 @@ def exposure(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     return alerted.frame.join(totals, "customer_id", "left").fillna(0)
 
 
-def decide(payments: DataFrame, listed: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def decide(payments: DataFrame, listed: DataFrame | Measured, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Add to each payment its ``decision``, its number of hits and its best hit among ``listed``."""
-    matches = similarity_join(with_name_key(payments, "counterparty_name"), listed, threshold)
     verdicts = (
-        best_scores(matches, "name_key", "entity_id")
-        .groupBy("name_key")
+        best_matches(payments, "counterparty_name", listed, threshold)
+        .groupBy("counterparty_name")
         .agg(
             F.count("*").cast("int").alias("hit_count"),
             F.min_by("entity_id", F.struct(-F.col("match_score"), "entity_id")).alias("entity_id"),
             F.max("match_score").alias("match_score"),
         )
     )
-    decision = F.when(F.col("name_key") == "", "unscreenable").when(F.col("hit_count") > 0, "hold").otherwise("release")
-    keyed = payments.withColumn("name_key", name_key("counterparty_name"))
-    judged = sized_join(keyed, verdicts, "name_key", "left").fillna(0, ["hit_count"])
-    return judged.withColumn("decision", decision).drop("name_key")
+    decision = (
+        F.when(F.col("hit_count") > 0, "hold")
+        .when(has_tokens("counterparty_name"), "release")
+        .otherwise("unscreenable")
+    )
+    judged = sized_join(payments, verdicts, "counterparty_name", "left").fillna(0, ["hit_count"])
+    return judged.withColumn("decision", decision)
 
 
 def window_totals(

@@ -1,4 +1,4 @@
-"""Numbering a whole table without sending it through one task."""
+"""Numbering rows without sending a whole table, or a whole group, through one task."""
 
 from __future__ import annotations
 
@@ -7,18 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import sized_join
+from namesieve import settings
+from namesieve.operators.joins import measure, sized_join
 from namesieve.scratch import checkpoint
 
 
-def with_global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1 in ``order``, which must have no ties.
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, which must have no ties.
 
-    Rows are numbered within ranges, and each range is offset by the sizes of those before it.
+    The group's columns, ``within``, must not be null. Unless there are only few rows, they are
+    numbered inside sorted ranges, and a group that spans ranges is offset by its rows before.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
-    numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    ranked = sized_join(numbered, offsets, "_range").withColumn(name, F.col(name) + F.col("_offset"))
-    return ranked.drop("_range", "_offset")
+    stored = measure(rows)
+    if stored.rows <= settings.MAX_ROWS_PER_KEY.get(rows.sparkSession):
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return stored.frame.withColumn(name, rank.cast("bigint"))
+
+    piece = [*within, "_range"]
+    ranged = checkpoint(stored.frame.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    rows_before = F.sum("count").over(Window.partitionBy(*within).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(piece).count().select(*piece, rows_before.alias("_offset")).where("_offset > 0")
+    numbered = ranged.withColumn("_place", F.row_number().over(Window.partitionBy(piece).orderBy(*order)))
+    return sized_join(numbered, offsets, piece, "left").selectExpr(
+        *rows.columns, f"_place + coalesce(_offset, 0) AS {name}"
+    )

@@ -13,18 +13,18 @@ from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.operators.entities import clean_rows, listed_keys
 from namesieve.operators.graphs import component_roots, shortest_paths
 from namesieve.operators.joins import sized_join
-from namesieve.operators.screening import best_scores, with_name_key
-from namesieve.operators.similarity_join import similarity_join
+from namesieve.operators.screening import best_matches, with_name_key
+from namesieve.operators.similarity_join import measure_listed, similarity_join
 from namesieve.scratch import checkpoint
 
 
 def similar_entities(entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Pairs of different entities with matching names or aliases, the lesser id first."""
-    names = checkpoint(listed_keys(entities, "program"))
-    others = names.selectExpr("entity_id AS other_entity_id", "program AS other_program", "listed_key AS name_key")
-    hits = best_scores(similarity_join(others, names, threshold), "name_key", "entity_id", "program")
+    names = measure_listed(listed_keys(entities, "program"))
+    others = names.frame.selectExpr("entity_id AS other_entity_id", "program AS other_program", "listed_key AS name")
+    hits = best_matches(others, "name", names, threshold)
     return (
-        sized_join(others, hits, "name_key", where=F.col("entity_id") < F.col("other_entity_id"))
+        sized_join(others, hits, "name", where=F.col("entity_id") < F.col("other_entity_id"))
         .groupBy("entity_id", "other_entity_id")
         .agg(F.max("match_score").alias("match_score"), F.expr("count_if(program = other_program) > 0 AS same_program"))
     )
@@ -59,11 +59,12 @@ def _name_edges(names: DataFrame, within: Sequence[str], threshold: float) -> Da
     Each key is stood for by its least node. The others hang on that one, and only stand-ins are
     matched with each other, so a million namesakes give a million edges rather than all pairs.
     """
-    names, key = checkpoint(names), [*within, "name_key"]
-    stand_ins = checkpoint(names.groupBy(key).agg(F.min("node").alias("target")))
-    matches = similarity_join(stand_ins, stand_ins.withColumnRenamed("name_key", "listed_key"), threshold, within)
-    neighbours = matches.where("name_key < listed_key").selectExpr(*key, "target AS node")
-    return sized_join(names.unionByName(neighbours), stand_ins, key).selectExpr("node AS source", "target")
+    names, key = checkpoint(names.withColumnRenamed("name_key", "listed_key")), [*within, "listed_key"]
+    stand_ins = measure_listed(names.groupBy(key).agg(F.min("node").alias("target")))
+    asking = stand_ins.frame.selectExpr(*within, "listed_key AS name", "target AS node")
+    similar = similarity_join(asking, "name", stand_ins, threshold, within).select("node", "target")
+    namesakes = sized_join(names, stand_ins, key).select("node", "target")
+    return namesakes.union(similar).where("node > target").toDF("source", "target")
 
 
 def _clusters(members: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:

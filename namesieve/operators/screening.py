@@ -1,7 +1,7 @@
 """Screening names against the entities' names and aliases.
 
-Matching is done once per distinct key. The hits, which are few, are then joined back to the rows
-that carry those keys, so the large table is normally scanned but not shuffled.
+Matching is done once per distinct name. The hits, which are few, are then joined back to the rows
+that carry those names, so the large table is normally scanned but not shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from namesieve.functions.names import has_tokens, name_key
 from namesieve.functions.scores import ALERT_THRESHOLD, common_length, score_from_length
 from namesieve.operators.entities import listed_keys, listed_names
-from namesieve.operators.joins import sized_join
+from namesieve.operators.joins import Measured, sized_join
 from namesieve.operators.similarity_join import similarity_join
 
 PAIR = ["customer_id", "entity_id"]
@@ -27,31 +27,44 @@ def with_name_key(rows: DataFrame, name: str) -> DataFrame:
 
 def customer_names(customers: DataFrame) -> DataFrame:
     """The names of the customers who have an id; one customer can have several."""
-    identified = customers.where(F.isnotnull("customer_id")).select("customer_id", "customer_name")
-    return with_name_key(identified, "customer_name")
+    return customers.where("customer_id IS NOT NULL").select("customer_id", "customer_name")
+
+
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """``customer_names`` as non-empty keys."""
+    return with_name_key(customer_names(customers), "customer_name").drop("customer_name")
 
 
 def best_scores(matches: DataFrame, *columns: str) -> DataFrame:
+    """The greatest ``match_score`` for each combination of the columns."""
     return matches.groupBy(*columns).agg(F.max("match_score").alias("match_score"))
 
 
-def screen(
-    subjects: DataFrame, entities: DataFrame, carried: Sequence[str] = (), threshold: float = ALERT_THRESHOLD
+def best_matches(
+    rows: DataFrame,
+    name: str,
+    listed: DataFrame | Measured,
+    threshold: float = ALERT_THRESHOLD,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per row of ``subjects`` and entity that its ``name_key`` matches.
+    """Each distinct ``name`` with the entities that it matches, and its best score over their keys.
 
-    Adds ``entity_id``, the entity's ``carried`` columns, and the best score over its names.
+    ``listed`` is ``listed_keys`` of the entities; the columns that it carries are kept.
     """
-    matches = similarity_join(subjects, listed_keys(entities, *carried), threshold)
-    return sized_join(subjects, best_scores(matches, "name_key", "entity_id", *carried), "name_key")
+    matches = similarity_join(rows.select(name, *within), name, listed, threshold, within)
+    dropped = {"listed_key", "match_score", *within}
+    return best_scores(matches, *(column for column in matches.columns if column not in dropped))
 
 
-def screen_customers(
-    customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
+def screen(rows: DataFrame, name: str, listed: DataFrame | Measured, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """One row per row of ``rows`` and entity that its ``name`` matches, with ``best_matches``' columns."""
+    return sized_join(rows, best_matches(rows, name, listed, threshold), name)
+
+
+def screen_customers(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The rows of the alert table: one per customer row and matching entity."""
-    subjects = with_name_key(customers.select("customer_id", "customer_name"), "customer_name")
-    return screen(subjects, entities, ["entity_name_clean", "program"], threshold).selectExpr(
+    listed = listed_keys(entities, "entity_name_clean", "program")
+    return screen(customers.select("customer_id", "customer_name"), "customer_name", listed, threshold).selectExpr(
         "nullif(customer_id, '') AS customer_id",
         "customer_name",
         "string(entity_id) AS entity_id",
@@ -68,24 +81,20 @@ def in_review_order(alerts: DataFrame) -> DataFrame:
 
 def customer_alerts(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One row per customer and entity, with the best score over all names of both."""
-    return best_scores(screen(customer_names(customers), entities, threshold=threshold), *PAIR)
+    return best_scores(screen(customer_names(customers), "customer_name", listed_keys(entities), threshold), *PAIR)
 
 
-def alerts_with_evidence(
-    customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
-    """``customer_alerts`` with the pair of names behind each score, ranked within the customer.
+def alerts_with_evidence(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """``customer_alerts`` with the pair of names behind each score.
 
     Among equal scores the main name wins, then the earlier alias, then the least customer name.
     """
     names = customer_names(customers)
-    matches = similarity_join(names, listed_names(entities), threshold).drop("listed_key")
-    evidence = F.struct((-F.col("match_score")).alias("negated"), "name_no", "customer_name", "listed_name")
-    strongest_first = Window.partitionBy("customer_id").orderBy(F.desc("match_score"), "entity_id")
+    matches = similarity_join(names.select("customer_name"), "customer_name", listed_names(entities), threshold)
     return (
-        sized_join(names, matches, "name_key")
+        sized_join(names, matches.drop("listed_key"), "customer_name")
         .groupBy(PAIR)
-        .agg(F.min(evidence).alias("best"))
+        .agg(F.expr("min(struct(-match_score AS negated, name_no, customer_name, listed_name)) AS best"))
         .selectExpr(
             *PAIR,
             "best.customer_name",
@@ -93,7 +102,6 @@ def alerts_with_evidence(
             "best.name_no > 0 AS via_alias",
             "-best.negated AS match_score",
         )
-        .withColumn("match_rank", F.row_number().over(strongest_first))
     )
 
 
@@ -102,14 +110,13 @@ def near_misses(
 ) -> DataFrame:
     """Customers whose best score reaches ``floor`` but not the threshold, with the nearest entity."""
     names = customer_names(customers)
-    closeness = F.struct((-F.col("match_score")).alias("negated"), "entity_id", "entity_name_clean")
-    nearest_per_key = (
-        similarity_join(names, first_entities_per_key(entities, 1), floor)
-        .groupBy("name_key")
-        .agg(F.min(closeness).alias("nearest"))
+    nearest_per_name = (
+        similarity_join(names.select("customer_name"), "customer_name", first_entities_per_key(entities, 1), floor)
+        .groupBy("customer_name")
+        .agg(F.expr("min(struct(-match_score AS negated, entity_id, entity_name_clean)) AS nearest"))
     )
     return (
-        sized_join(names, nearest_per_key, "name_key")
+        sized_join(names, nearest_per_name, "customer_name")
         .groupBy("customer_id")
         .agg(F.min("nearest").alias("nearest"))
         .selectExpr("customer_id", "nearest.entity_id", "nearest.entity_name_clean", "-nearest.negated AS best_score")
@@ -121,6 +128,7 @@ def first_entities_per_key(entities: DataFrame, count: int) -> DataFrame:
     """Per listed key, its ``count`` entities of least id.
 
     Entities that share a key tie on it, so no others can reach a top ``count`` through that key.
+    Spark applies such a rank limit in every task before the shuffle.
     """
     place = F.dense_rank().over(Window.partitionBy("listed_key").orderBy("entity_id"))
     names = listed_keys(entities, "entity_name_clean").withColumn("place", place)
@@ -130,8 +138,7 @@ def first_entities_per_key(entities: DataFrame, count: int) -> DataFrame:
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Add the keys of ``customer_name`` and ``listed_name``, their common length and ``score``."""
     keys = {
-        f"{side}_key": F.when(has_tokens(f"{side}_name"), name_key(f"{side}_name"))
-        for side in ("customer", "listed")
+        f"{side}_key": F.when(has_tokens(f"{side}_name"), name_key(f"{side}_name")) for side in ("customer", "listed")
     }
     return (
         pairs.withColumns(keys)

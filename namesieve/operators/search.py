@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import measure, sized_join
-from namesieve.operators.screening import best_scores, first_entities_per_key, with_name_key
-from namesieve.operators.similarity_join import similarity_join
+from namesieve.operators.screening import best_matches, first_entities_per_key
 
 
 def by_prefix(lookups: DataFrame, entities: DataFrame) -> DataFrame:
@@ -38,13 +37,11 @@ def by_prefix(lookups: DataFrame, entities: DataFrame) -> DataFrame:
 
 def closest_entities(lookups: DataFrame, entities: DataFrame, count: int = 5, floor: float = 70.0) -> DataFrame:
     """Per lookup, the ``count`` best entities that score at least ``floor``; ties go to the least id."""
-    asked = with_name_key(lookups, "search_name")
-    matches = similarity_join(asked, first_entities_per_key(entities, count), floor)
-    best_first = Window.partitionBy("name_key").orderBy(F.desc("match_score"), "entity_id")
+    best_first = Window.partitionBy("search_name").orderBy(F.desc("match_score"), "entity_id")
     ranked = (
-        best_scores(matches, "name_key", "entity_id", "entity_name_clean")
+        best_matches(lookups, "search_name", first_entities_per_key(entities, count), floor)
         .withColumn("match_rank", F.row_number().over(best_first))
         .where(F.col("match_rank") <= count)
     )
-    answered = sized_join(asked, ranked, "name_key")
+    answered = sized_join(lookups.select("lookup_id", "search_name"), ranked, "search_name")
     return answered.select("lookup_id", "match_rank", "entity_id", "entity_name_clean", "match_score")

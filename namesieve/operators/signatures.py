@@ -1,134 +1,136 @@
 """Join keys for similar names: two keys that reach the threshold always share a signature.
 
-To reach threshold T, keys of m and n characters need a common subsequence of
-``need = ceil(T * (m + n) / 200)``. So the indexed key becomes the probing key by at most
-``m - need`` deletions and ``n - need`` insertions.
-
-*Segments.* Cut the indexed key into one more segment than there can be edits. Then some segment
-i is untouched and has exactly i edits before it, which leaves only a few places where it can
-stand in the probing key (after Li, Deng, Wang and Feng, "Pass-Join", 2011). The signature is the
-segment's text with its position and the key's length.
-
-*Greatest characters.* The number of such places grows with the cube of the length, so the rare
-long keys use a prefix filter instead (Chaudhuri, Ganti and Kaushik, 2006): the greatest character
-of the common subsequence is among the ``length - need + 1`` greatest of either key.
+Turning one key into the other takes an *edit* for each character outside their longest common
+subsequence. At threshold T, every edit must be made up for by T / (200 - 2T) common characters,
+so the length of either key bounds the number of edits.
+
+The indexed key is cut into numbered segments, one more than there can be edits. Then some segment
+i is untouched and has exactly i edits before it, which leaves only a few places where it can stand
+in the probing key (after Li, Deng, Wang and Feng, "Pass-Join", 2011). The signature is the
+segment's number and text. Keys of all lengths are cut at the same places, as if they were padded,
+so that one probe serves every length: at threshold 85 a typical name has 9 entries and 34 probes.
+
+Probes grow with the square of the length. Overlong keys, which are misplaced text rather than
+names, use the filter of Chaudhuri, Ganti and Kaushik (2006) instead: the greatest character of the
+common subsequence must be among the greatest few of both keys.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_SEGMENTED_KEY = 64
-MAX_ENTRIES_PER_CHARACTER = 2
+LONGEST_SEGMENTED_KEY = 256
 
-_IS_LONG = f"m > {LONGEST_SEGMENTED_KEY}"
-_DESCENDING = "sort_array(split(key, ''), false)"
-# A four-bit counter in which each step flips one bit.
-_COUNTER_STATES = "array(0L, 1L, 3L, 7L, 15L, 14L, 12L, 8L)"
-
-
-def fingerprint(half: int) -> Column:
-    """Half (0 or 1) of a 128-bit summary of how often each character occurs in ``key``.
-
-    Inserting or deleting a character flips exactly one bit, so two keys are at least as many
-    edits apart as their fingerprints differ in bits.
-    """
-    state = f"{_COUNTER_STATES}[(length(key) - length(replace(key, c))) % 8]"
-    flipped = f"bits ^ shiftleft({state}, 4 * (ascii(c) & 15))"
-    step = f"(bits, c) -> if((ascii(c) & 16) = {16 * half}, {flipped}, bits)"
-    return F.expr(f"coalesce(aggregate(array_distinct(split(key, '')), 0L, {step}), 0L)")
+_WIDEST_SEGMENT = 8
+_TYPICAL_SEGMENT_COUNT = 8
+# The threshold is lowered by this share, so that rounding cannot lose a pair that just reaches it.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class Signatures:
-    """Both sides' signatures for one threshold, made from a column named ``key``.
+    """Signatures that lose no pair at or above ``threshold``.
 
-    In the expressions, m is the length of the indexed key and n that of the probing key.
+    ``entries`` and ``probes`` take rows with a ``key`` and its ``length``, and repeat each row for
+    every ``signature``. ``longest_key`` is the greatest length on the indexed side.
     """
 
     threshold: float
+    longest_key: int
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 100:
-            raise ValueError(f"The threshold must be above 0 and at most 100: {self.threshold}")
-
-    def indexed(self, keys: DataFrame) -> DataFrame:
-        """One row per key and ``signature`` that it is filed under."""
-        segment = f"xxhash64(m, {_start('i')}, substr(key, {_start('i')} + 1, {_width('i')}))"
-        cuts = f"array_distinct(transform(partners, n -> {self._parts(self._need())}))"
-        segments = f"flatten(transform({cuts}, parts -> transform(sequence(0, parts - 1), i -> {segment})))"
-        characters = f"transform(slice({_DESCENDING}, 1, m - partners[0] + 1), c -> xxhash64(m, c))"
-        return keys.selectExpr("*", "length(key) AS m", f"{self._partner_lengths()} AS partners").selectExpr(
-            *keys.columns, f"explode(array_distinct(if({_IS_LONG}, {characters}, {segments}))) AS signature"
+            raise ValueError(f"The threshold must be above 0 and at most 100, not {self.threshold}")
+
+    @property
+    def edit_share(self) -> float:
+        """How many edits a pair may be apart, per character of both keys."""
+        return 1 - self.threshold / 100 * (1 - _SLACK)
+
+    @property
+    def common_per_edit(self) -> float:
+        """How many common characters make up for one edit."""
+        return (1 - self.edit_share) / (2 * self.edit_share)
+
+    @property
+    def characters_per_entry(self) -> float:
+        """A key has at most one entry per this many characters, and one more."""
+        return self.common_per_edit
+
+    def entries(self, keys: DataFrame) -> DataFrame:
+        """The signatures that each key is filed under."""
+        signed = self._segments(keys.where(F.col("length") <= LONGEST_SEGMENTED_KEY)).selectExpr(
+            *keys.columns, "xxhash64(segment, substr(key, start + 1, width)) AS signature"
         )
-
-    def with_partner_lengths(self, keys: DataFrame) -> DataFrame:
-        """One row per key and length ``m`` that a matching key can have: the input of ``probing``."""
-        return keys.selectExpr(
+        return self._with_overlong(signed, keys, LONGEST_SEGMENTED_KEY)
+
+    def probes(self, keys: DataFrame) -> DataFrame:
+        """The signatures that each key looks up: segment i, moved by i insertions and deletions."""
+        most_insertions = f"least(segment, int(length - segment * {self.common_per_edit}D))"
+        moved_start = "start + insertions - (segment - insertions)"
+        signed = (
+            self._segments(keys)
+            .selectExpr("*", f"explode(sequence(0, {most_insertions})) AS insertions")
+            .selectExpr(*keys.columns, f"xxhash64(segment, substr(key, {moved_start} + 1, width)) AS signature")
+        )
+        return self._with_overlong(signed, keys, LONGEST_SEGMENTED_KEY * self._length_ratio)
+
+    @property
+    def _length_ratio(self) -> float:
+        """The least length of a partner, and of the common subsequence, relative to a key's own."""
+        return (1 - self.edit_share) / (1 + self.edit_share)
+
+    def _segments(self, keys: DataFrame) -> DataFrame:
+        """A row per ``segment``. The first few are a character narrower, as they are probed least."""
+        mean_width = min(max(self.common_per_edit, 1), _WIDEST_SEGMENT)
+        width = math.ceil(mean_width)
+        narrow = round((width - mean_width) * _TYPICAL_SEGMENT_COUNT)
+        most_edits = f"int(least(length, {LONGEST_SEGMENTED_KEY}) / {self.common_per_edit}D)"
+        return keys.selectExpr("*", f"explode(sequence(0, {most_edits})) AS segment").selectExpr(
             "*",
-            f"{self._partner_lengths()} AS partners",
-            f"if(array_max(partners) > {LONGEST_SEGMENTED_KEY}, {_DESCENDING}, NULL) AS descending",
-        ).selectExpr(*keys.columns, "descending", "explode(partners) AS m")
-
-    def probing(self, keys: DataFrame) -> DataFrame:
-        """One row per ``signature`` to look up, with the ``edits`` that a partner there may be away."""
-        kept = [column for column in keys.columns if column not in ("descending", "m")]
-        segment = "xxhash64(m, start, substr(key, start + shift + 1, width))"
-        return (
-            keys.selectExpr("*", "length(key) AS n")
-            .selectExpr("*", f"{self._need()} AS need")
-            .selectExpr(
-                "*",
-                "m + n - 2 * need AS edits",
-                f"{self._parts('need')} AS parts",
-                f"if({_IS_LONG}, array_distinct(slice(descending, 1, n - need + 1)), NULL) AS characters",
-            )
-            .selectExpr("*", f"explode(sequence(0, if({_IS_LONG}, size(characters), parts) - 1)) AS i")
-            .selectExpr("*", f"{_start('i')} AS start", f"{_width('i')} AS width")
-            .selectExpr("*", f"explode(if({_IS_LONG}, array(0), {self._shifts()})) AS shift")
-            .selectExpr(*kept, "edits", f"if({_IS_LONG}, xxhash64(m, characters[i]), {segment}) AS signature")
+            f"segment * {width} - least(segment, {narrow}) AS start",
+            f"if(segment < {narrow}, {width - 1}, {width}) AS width",
         )
 
-    def _partner_lengths(self) -> str:
-        ratio = f"{self.threshold / (200 - self.threshold)}D"
-        return f"sequence(int(ceil(length(key) * {ratio} - 1e-9)), int(length(key) / {ratio} + 1e-9))"
-
-    def _need(self) -> str:
-        return f"int(ceil((m + n) * {self.threshold / 200}D - 1e-9))"
-
-    def _parts(self, need: str) -> str:
-        return f"m + n - 2 * {need} + 1"
-
-    def _shifts(self) -> str:
-        """Insertions minus deletions, over every way to spend exactly i edits."""
-        return "sequence(greatest(-i, i - 2 * (m - need)), least(i, 2 * (n - need) - i), 2)"
+    def _with_overlong(self, signed: DataFrame, keys: DataFrame, longer_than: float) -> DataFrame:
+        """Add the signatures by which overlong indexed keys are found, if there are any."""
+        if self.longest_key <= LONGEST_SEGMENTED_KEY:
+            return signed
+        greatest = f"slice(sort_array(split(key, ''), false), 1, int(length * {1 - self._length_ratio}D) + 1)"
+        return signed.union(
+            keys.where(F.col("length") > longer_than)
+            .selectExpr("*", f"explode(array_distinct({greatest})) AS character")
+            .selectExpr(*keys.columns, "xxhash64(character)")
+        )
 
 
 @dataclass(frozen=True)
 class CoarseSignatures(Signatures):
-    """Fewer and longer segments: a smaller index and far fewer candidates, at some loss.
+    """Fewer and longer segments, looked for at any place: far fewer chance meetings, at some loss.
 
-    Pairs are found if their differences leave one of ``max_segments`` segments untouched, as a
-    few typos or an added word do. Only pairs that differ all along the key can be lost.
+    A pair is found if its differences leave one segment untouched, as a few typos or an added
+    word do. Only pairs that differ all along the key can be lost, and equal keys never are.
     """
 
-    max_segments: int = 4
+    width: int = 5
 
-    def _parts(self, need: str) -> str:
-        return f"least({super()._parts(need)}, {self.max_segments})"
+    @property
+    def characters_per_entry(self) -> float:
+        return self.width
 
-    def _shifts(self) -> str:
-        return "CASE i WHEN 0 THEN array(0) WHEN parts - 1 THEN array(n - m) ELSE sequence(need - m, n - need) END"
+    def entries(self, keys: DataFrame) -> DataFrame:
+        return self._windows(keys, step=self.width)
 
+    def probes(self, keys: DataFrame) -> DataFrame:
+        return self._windows(keys, step=1)
 
-def _start(i: str) -> str:
-    """Where segment i of ``parts`` begins. The middle ones, probed most often, are the longer."""
-    longer_before = f"least(greatest({i} - shiftright(parts - m % parts, 1), 0), m % parts)"
-    return f"(({i}) * int(m div parts) + {longer_before})"
-
-
-def _width(i: str) -> str:
-    return f"({_start(f'{i} + 1')} - {_start(i)})"
+    def _windows(self, keys: DataFrame, step: int) -> DataFrame:
+        """A segment every ``step`` characters; the last one ends where the key does."""
+        last = f"greatest(length - {self.width}, 0)"
+        return keys.selectExpr("*", f"explode(sequence(0, {last} + {step - 1}, {step})) AS start").selectExpr(
+            *keys.columns, f"xxhash64(substr(key, least(start, {last}) + 1, {self.width})) AS signature"
+        )

@@ -1,8 +1,8 @@
-"""The exact similarity join on name keys that every screening job is built on.
+"""The exact similarity join on names that every screening job is built on.
 
-1. Each side is reduced to its distinct keys, so a name shared by millions is matched once.
+1. Each side is reduced to its distinct names, so a name shared by millions is matched once.
 2. One side is filed under its signatures and the other looks them up: an equi-join.
-3. Fingerprints discard nearly all chance meetings inside generated code.
+3. Lengths and fingerprints discard nearly all chance meetings inside generated code.
 4. The few pairs left are scored.
 
 No step loses a pair that reaches the threshold.
@@ -15,106 +15,135 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namesieve import settings
+from namesieve.functions.fingerprints import with_fingerprints
+from namesieve.functions.names import name_key
 from namesieve.functions.scores import ALERT_THRESHOLD, pairs_reaching
-from namesieve.operators.joins import (
-    SALT,
-    Measured,
-    across_cluster,
-    can_broadcast,
-    measure,
-    sized_join,
-    split_hot_keys,
-)
-from namesieve.operators.signatures import MAX_ENTRIES_PER_CHARACTER, Signatures, fingerprint
-from namesieve.scratch import checkpoint
+from namesieve.operators.joins import Measured, across_cluster, can_broadcast, measure, sized_join, split_hot_keys
+from namesieve.operators.signatures import Signatures
 
-KEYS_PER_BUCKET_SETTING = "spark.namesieve.maxKeysPerBucket"
-DEFAULT_KEYS_PER_BUCKET = 4096
-
-_ENTRY_BYTES = 32
+# What an index entry takes beyond its text.
+_ENTRY_BYTES = 40
+# Below this threshold so many unrelated names have similar letters that their halves are compared too.
+_LOW_THRESHOLD = 82
+# The fingerprints of halves cannot tell more edits than this.
+_MOST_EDITS_TOLD = 36
 
 
 def similarity_join(
     subjects: DataFrame,
-    listed: DataFrame,
+    name: str,
+    listed: DataFrame | Measured,
     threshold: float = ALERT_THRESHOLD,
     within: Sequence[str] = (),
     scheme: type[Signatures] = Signatures,
 ) -> DataFrame:
-    """Pair each distinct ``name_key`` of ``subjects`` with the rows of ``listed`` that it matches.
+    """Pair the distinct rows of ``subjects`` with the rows of ``listed`` that their ``name`` matches.
 
-    Returns ``name_key``, all columns of ``listed`` (its key is ``listed_key``) and ``match_score``.
-    Keys must not be empty. Columns named in ``within`` must be equal on both sides.
+    ``listed`` has a non-empty ``listed_key``; if it serves several joins, pass ``measure_listed``
+    of it. Columns named in ``within`` must be equal on both sides. Returns the columns of both
+    sides and ``match_score``. Null and tokenless names match nothing.
 
     The index is broadcast if either side's is small enough, and the other side streams past it.
-    Otherwise the larger side is indexed, as a key has fewer index entries than probes, and both
-    are shuffled by signature.
+    Otherwise the larger side is indexed, as a key has fewer entries than probes, and both are
+    shuffled by signature.
     """
-    within = list(within)
-    listing = _measure_for_index(listed, "listed_key")
-    indexed, indexed_key, probes, probe_key = listing, "listed_key", subjects, "name_key"
-    if not _index_is_small(listing):
-        asking = _measure_for_index(subjects.select(*within, "name_key").distinct(), "name_key")
-        probes = asking.frame
-        if _index_is_small(asking) or asking.rows > listing.rows:
-            indexed, indexed_key, probes, probe_key = asking, "name_key", listing.frame, "listed_key"
-
-    candidates = _candidates(
-        _distinct_keys(probes, probe_key, within),
-        _distinct_keys(indexed.frame, indexed_key, within),
-        scheme(threshold),
-        within,
-        broadcast=_index_is_small(indexed),
-    )
-    matches = (
-        pairs_reaching(candidates, "key", "partner", threshold)
-        .withColumnsRenamed({"key": probe_key, "partner": indexed_key})
-        .distinct()
+    listing = listed if isinstance(listed, Measured) else measure_listed(listed)
+    theirs = listing.frame.selectExpr(*within, "listed_key AS key").distinct()
+    ours = across_cluster(subjects.distinct()).select(
+        *within, name_key(name).alias("key"), F.struct("*").alias("subject")
     )
-    return sized_join(matches if listing.is_small else checkpoint(matches), listing, [*within, "listed_key"])
 
+    def signatures(side: Measured) -> Signatures:
+        return scheme(threshold, side.totals["longest_key"])
+
+    def index_is_small(side: Measured) -> bool:
+        further_entries = side.totals["bytes_by_length"] / signatures(side).characters_per_entry
+        return can_broadcast(side.frame.sparkSession, side.totals["entry_bytes"] + further_entries)
+
+    indexed = listing
+    if not index_is_small(listing):
+        asking = _measure_for_index(ours, "key", "concat(key, string(subject))")
+        ours = asking.frame
+        if index_is_small(asking) or asking.rows > listing.rows:
+            indexed = asking
 
-def _measure_for_index(frame: DataFrame, key: str) -> Measured:
-    entries = F.length(key).cast("long") * MAX_ENTRIES_PER_CHARACTER
-    return measure(frame, index_bytes=F.sum(entries * (F.octet_length(key) + _ENTRY_BYTES)))
+    plan = signatures(indexed), ["signature", *within], index_is_small(indexed)
+    if indexed is listing:
+        pairs = _candidates(ours, theirs, *plan).select("subject", "key", "partner_key")
+    else:
+        pairs = _candidates(across_cluster(theirs), ours, *plan).select("partner_subject", "partner_key", "key")
+    scored = pairs_reaching(pairs.toDF("subject", "key", "listed_key").distinct(), "key", "listed_key", threshold)
 
+    matches, on = scored.select("subject.*", "listed_key", "match_score"), [*within, "listed_key"]
+    return sized_join(matches, listing, on) if listing.is_small else sized_join(listing.frame, matches, on)
 
-def _index_is_small(side: Measured) -> bool:
-    return can_broadcast(side.frame.sparkSession, side.totals["index_bytes"])
 
+def measure_listed(listed: DataFrame) -> Measured:
+    """Checkpoint the listed side of a similarity join, with the sizes that decide its strategy."""
+    return _measure_for_index(listed, "listed_key", "listed_key")
 
-def _distinct_keys(frame: DataFrame, key: str, within: list[str]) -> DataFrame:
-    keys = across_cluster(frame.select(*within, F.col(key).alias("key")).distinct(), "key", *within)
-    return keys.withColumns({"low": fingerprint(0), "high": fingerprint(1)})
+
+def _measure_for_index(side: DataFrame, key: str, entry_text: str) -> Measured:
+    entry_bytes = f"(octet_length({entry_text}) + {_ENTRY_BYTES}L)"
+    return measure(
+        side,
+        longest_key=F.expr(f"max(length({key}))"),
+        entry_bytes=F.expr(f"sum({entry_bytes})"),
+        bytes_by_length=F.expr(f"sum({entry_bytes} * length({key}))"),
+    )
 
 
 def _candidates(
-    probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: list[str], broadcast: bool
+    probing: DataFrame, indexed: DataFrame, signatures: Signatures, on: list[str], broadcast: bool
 ) -> DataFrame:
-    """Pairs of ``key`` and ``partner`` with a common signature and close fingerprints."""
-    probes = signatures.with_partner_lengths(probing)
-    if within:
-        lengths_present = indexed.select(*within, F.length("key").alias("m")).distinct()
-        probes = sized_join(probes, lengths_present, [*within, "m"], "left_semi")
-    probes, entries = signatures.probing(probes), signatures.indexed(indexed)
-
-    bucket = ["signature", *within]
-    if not broadcast:
-        conf = indexed.sparkSession.conf
-        limit = int(conf.get(KEYS_PER_BUCKET_SETTING, str(DEFAULT_KEYS_PER_BUCKET)))
-        entries, probes = split_hot_keys(entries, probes, bucket, limit)
-        bucket.append(SALT)
+    """The probing rows with the ``partner_`` columns of each indexed row that they may match."""
+    by_halves = signatures.threshold < _LOW_THRESHOLD
+    probing, indexed = (
+        with_fingerprints(side.selectExpr("*", "length(key) AS length"), "key", at_every_cut=by_halves)
+        for side in (probing, indexed)
+    )
+    if by_halves:
+        indexed = indexed.selectExpr(
+            "* EXCEPT (heads, tails)", "heads[length div 2] AS head", "tails[length div 2] AS tail"
+        )
+    close = (
+        _meetings(signatures.probes(probing), signatures.entries(indexed), on, broadcast)
+        .selectExpr("*", f"{signatures.edit_share}D * (length + partner_length) AS edits")
+        .where(
+            "bit_count(low ^ partner_low) + bit_count(high ^ partner_high) <= edits"
+            " AND abs(length - partner_length) <= edits"
+        )
+    )
+    return _with_close_halves(close) if by_halves else close
+
 
-    # A bucket is bounded by the broadcast limit or by the split above. Scanning its fingerprints
-    # as an array is some thirty times cheaper than visiting each entry as a joined row.
+def _meetings(probes: DataFrame, entries: DataFrame, on: list[str], broadcast: bool) -> DataFrame:
+    """The equi-join of probes and entries; the entries' columns get the prefix ``partner_``.
+
+    The entries of a signature are packed into arrays, as scanning those is far cheaper than
+    visiting each entry as a joined row. Such a bucket is bounded by the broadcast limit, or else
+    by splitting crowded signatures, first among the entries and then among the probes.
+    """
+    fields = [column for column in entries.columns if column not in on]
+    if not broadcast:
+        limit = settings.MAX_KEYS_PER_BUCKET.get(entries.sparkSession)
+        entries, probes = split_hot_keys(entries, probes, on, limit, salt="bucket_no")
+        on = [*on, "bucket_no"]
     buckets = (
-        entries.groupBy(*bucket)
-        .agg(F.collect_list(F.struct("key", "low", "high")).alias("entries"))
-        .selectExpr(*bucket, "entries.key AS keys", "entries.low AS lows", "entries.high AS highs")
+        entries.groupBy(on)
+        .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS entries"))
+        .selectExpr(*on, *(f"entries.{field} AS all_{field}" for field in fields))
+    )
+    met = probes.join(F.broadcast(buckets), on) if broadcast else sized_join(probes, buckets, on)
+    return met.selectExpr("*", "posexplode(all_low) AS (slot, partner_low)").selectExpr(
+        *probes.columns, "partner_low", *(f"all_{field}[slot] AS partner_{field}" for field in fields if field != "low")
     )
-    return (
-        probes.join(buckets.hint("broadcast" if broadcast else "merge"), bucket)
-        .selectExpr("*", "posexplode(lows) AS (slot, partner_low)")
-        .where("bit_count(low ^ partner_low) + bit_count(high ^ highs[slot]) <= edits")
-        .selectExpr(*within, "key", "keys[slot] AS partner")
+
+
+def _with_close_halves(pairs: DataFrame) -> DataFrame:
+    """Keep the pairs whose key can be cut so that its two parts are close to the partner's halves."""
+    untold = f"edits > {_MOST_EDITS_TOLD}"
+    return pairs.selectExpr("*", f"posexplode(if({untold}, array(0L), heads)) AS (cut, head)").where(
+        f"{untold} OR bit_count(head ^ partner_head) + bit_count(tails[cut] ^ partner_tail) <= edits"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from namesieve.functions.names import key_tokens
 from namesieve.operators.entities import listed_keys
 from namesieve.operators.joins import Measured, measure, sized_join
-from namesieve.operators.screening import PAIR, customer_names
+from namesieve.operators.screening import PAIR, customer_keys
 from namesieve.scratch import checkpoint
 
 _ROUNDING = 1e-12
@@ -33,7 +33,7 @@ def _rarest_first(names: DataFrame, key: str, frequencies: Measured) -> DataFram
 
 def contained_names(customers: DataFrame, entities: DataFrame, min_tokens: int = 2) -> DataFrame:
     """Customers and entities where all tokens of a name of one occur in a name of the other."""
-    names, listed = customer_names(customers), checkpoint(listed_keys(entities))
+    names, listed = customer_keys(customers), checkpoint(listed_keys(entities))
     frequencies = _token_frequencies(listed)
 
     def postings(frame: DataFrame, key: str, if_contained: bool) -> DataFrame:
@@ -46,9 +46,9 @@ def contained_names(customers: DataFrame, entities: DataFrame, min_tokens: int =
             .selectExpr(key, f"inline(concat({as_smaller}, {as_larger}))")
         )
 
-    ours, theirs = key_tokens("name_key"), key_tokens("listed_key")
+    ours, theirs, on = key_tokens("name_key"), key_tokens("listed_key"), ["token", "customer_inside"]
     pairs = (
-        sized_join(postings(names, "name_key", True), postings(listed, "listed_key", False), ["token", "customer_inside"])
+        sized_join(postings(names, "name_key", True), postings(listed, "listed_key", False), on)
         .withColumn("shared_tokens", F.size(F.array_intersect(ours, theirs)))
         .where(F.col("shared_tokens") == F.least(F.size(ours), F.size(theirs)))
     )
@@ -63,7 +63,7 @@ def weighted_matches(customers: DataFrame, entities: DataFrame, min_similarity:
     so joining only where that product is high enough loses nothing.
     """
     stored = measure(entities.select("entity_id", "entity_name_clean", "aliases"))
-    names, listed = customer_names(customers), listed_keys(stored.frame)
+    names, listed = customer_keys(customers), listed_keys(stored.frame)
     frequencies = _token_frequencies(listed)
     bound = min_similarity - _ROUNDING
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators import alert_reports, screening
-from namesieve.operators.entities import delisted
+from namesieve.operators.entities import delisted, listed_keys
 from namesieve.operators.identity import with_identity_checks
 from namesieve.scratch import checkpoint
 from namesieve.sources.inputs import Inputs
@@ -14,8 +14,9 @@ from namesieve.sources.inputs import Inputs
 def alerts_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and strength of the alert table by listing program and entity type."""
     tables = Inputs(spark, data_dir)
-    rows = screening.with_name_key(tables["customer_book"], "customer_name")
-    return alert_reports.by_program(screening.screen(rows, tables.entities(), ["program", "entity_type"]))
+    rows = tables["customer_book"].select("customer_id", "customer_name")
+    listed = listed_keys(tables.entities(), "program", "entity_type")
+    return alert_reports.by_program(screening.screen(rows, "customer_name", listed))
 
 
 def alert_rate_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.dates import instant
-from namesieve.jobs import customer_updates
+from namesieve.jobs.customers import load_book, update_customers
 from namesieve.jobs.screen import rescreen_changed, store_customer_alerts
 from namesieve.operators import blocking, resolution, respelling, screening, token_matching
 from namesieve.operators.alert_reports import flag_new
 from namesieve.operators.change_log import upsert_changes
 from namesieve.operators.customers import updated_book
-from namesieve.operators.entities import current_entities, entity_values, split_off_latest_load
+from namesieve.operators.entities import current_entities, entity_values, listed_keys, split_off_latest_load
+from namesieve.operators.ranking import with_rank
 from namesieve.operators.screening import PAIR
 from namesieve.plans.entity_history import DEFAULT_MOMENT
 from namesieve.scratch import checkpoint, new_work_folder
@@ -24,9 +25,8 @@ from namesieve.sources.inputs import Inputs
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer book, apply the feed of updates to it, and return the customers left."""
     tables, path = Inputs(spark, data_dir), new_work_folder(spark)
-    customer_updates.load_book(tables["customer_book"], path)
-    customer_updates.apply_updates(tables["customer_updates"], path)
-    return customer_updates.read_customer_table(spark, path)
+    load_book(tables["customer_book"], path)
+    return update_customers(spark, tables.path("customer_updates"), path)
 
 
 def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,11 @@ def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_with_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per customer and entity, showing which name or alias matched."""
+    """One alert per customer and entity, showing which name or alias matched, ranked per customer."""
     tables = Inputs(spark, data_dir)
-    return screening.alerts_with_evidence(tables["customer_book"], tables.entities())
+    alerts = screening.alerts_with_evidence(tables["customer_book"], tables.entities())
+    ranked = with_rank(alerts, [F.desc("match_score"), "entity_id"], "match_rank", within=["customer_id"])
+    return ranked.withColumn("match_rank", F.col("match_rank").cast("int"))
 
 
 def near_miss_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def screen_customers_as_of(spark: SparkSession, data_dir: str, moment: datetime
     updates = tables["customer_updates"].where(F.col("changed_at") <= then)
     names = checkpoint(screening.customer_names(updated_book(tables["customer_book"], updates)))
     entities = current_entities(tables["list_rows"].where(F.col("ingested_at") <= then))
-    return screening.screen(names, entities, ["entity_name_clean", "program"]).selectExpr(
+    return screening.screen(names, "customer_name", listed_keys(entities, "entity_name_clean", "program")).selectExpr(
         *PAIR, "customer_name", "entity_name_clean AS matched_entity_name", "program", "match_score"
     )
 

@@ -31,7 +31,7 @@ def merge_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, latest = entities.split_off_latest_load(Inputs(spark, data_dir)["list_rows"])
     table = EntityTable(spark, new_work_folder(spark))
     table.upsert(earlier)
-    before = table.changes.head().number
+    before = table.last_commit()
     table.upsert(latest)
     return time_travel.merge_outcomes(table.read(), latest, table.changes.read(after=before))
 

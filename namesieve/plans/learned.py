@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.dates import instant
 from namesieve.learning import match_model, party_type, spelling_variants, thresholds
+from namesieve.learning.classifier import Classifier
 from namesieve.operators import screening
 from namesieve.operators.respelling import respelled_matches
 from namesieve.scratch import checkpoint, new_work_folder
@@ -59,11 +60,17 @@ def match_classifier_quality(
     return match_model.quality(_rate_held_out(Inputs(spark, data_dir), held_out_from, None))
 
 
-def rank_alerts_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's alerts as one review queue, the likeliest true matches first. None is suppressed."""
+def rank_alerts_learned(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Today's alerts as one review queue, the likeliest true matches first. None is suppressed.
+
+    The match model is the one stored at ``model_path``, or else one trained on all verdicts.
+    """
     tables = Inputs(spark, data_dir)
     customers, entities = tables["customer_book"], checkpoint(tables.entities())
-    model = match_model.train(match_model.review_features(tables["match_reviews"], entities))
+    if model_path:
+        model = Classifier.load(spark, model_path)
+    else:
+        model = match_model.train(match_model.review_features(tables["match_reviews"], entities))
     evidence = screening.alerts_with_evidence(customers, entities)
     return match_model.review_queue(model, evidence, customers, entities)
 

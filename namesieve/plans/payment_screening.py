@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators import memos, payment_profiles, payments, screening
 from namesieve.operators.change_log import change_log, confirmed_periods
+from namesieve.operators.entities import listed_keys
 from namesieve.operators.time_travel import validity_periods, with_version_at
 from namesieve.scratch import checkpoint
 from namesieve.sources.inputs import Inputs
@@ -37,7 +38,8 @@ def alerted_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each alerted customer has paid out, in all and since the matching entity was listed."""
     tables = Inputs(spark, data_dir)
     names = screening.customer_names(tables["customer_book"])
-    return payments.exposure(tables["payments"], screening.screen(names, tables.entities(), ["first_seen_at"]))
+    alerts = screening.screen(names, "customer_name", listed_keys(tables.entities(), "first_seen_at"))
+    return payments.exposure(tables["payments"], alerts)
 
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:

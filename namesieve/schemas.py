@@ -19,6 +19,8 @@ FEED_COLUMNS = (
 )
 CLEANED_FEED_COLUMNS = ("ent_num", "sdn_name", "sdn_type", "program", "remarks")
 LINEAGE_COLUMNS = ("source_name", "run_id", "ingested_at", "ingestion_date")
+# Stored tables are folders named like the partitions of this column.
+COMMIT_COLUMN = "commit"
 
 # An entity has changed when one of these has. Rival records are compared in this order.
 RECORD_FIELDS = ("entity_name_clean", "entity_type", "program", "remarks")
@@ -33,9 +35,7 @@ def _strings(*names: str) -> str:
 
 INPUT_SCHEMAS = {
     "list_rows": _strings(*FEED_COLUMNS, "source_name", "run_id") + ", ingested_at timestamp",
-    "list_files": (
-        "file_id bigint, file_name string, source_name string, landed_at timestamp, header_line string"
-    ),
+    "list_files": "file_id bigint, file_name string, source_name string, landed_at timestamp, header_line string",
     "list_lines": "line_id bigint, file_id bigint, line_text string",
     "customer_book": _strings(*CUSTOMER_COLUMNS),
     "customer_updates": (

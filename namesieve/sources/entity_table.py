@@ -30,11 +30,19 @@ class EntityTable:
     def exists(self) -> bool:
         return self.changes.head() is not None
 
+    def last_commit(self) -> int:
+        """The number of the newest commit of ``changes``; a commit holds any number of versions."""
+        head = self.changes.head()
+        if head is None:
+            raise FileNotFoundError(f"There is no table at {self.changes.path}")
+        return head.number
+
     def version(self) -> int:
         """The newest version, or -1 before the first."""
         return self.changes.notes().get("version", -1)
 
     def count(self) -> int:
+        """The number of entities, known without reading them."""
         return self.changes.notes().get("entity_count", 0)
 
     def read(self) -> DataFrame:
@@ -48,12 +56,15 @@ class EntityTable:
         return time_travel.latest_state(base.unionByName(self.changes.read(covered).select(base.columns)))
 
     def at_version(self, version: int) -> DataFrame:
+        """The entities as that version left them."""
         return time_travel.at_version(self.changes.read(), version)
 
     def at_time(self, moment: datetime) -> DataFrame:
+        """The entities as they stood at the moment."""
         return time_travel.at_time(self.changes.read(), moment)
 
     def history(self, limit: int = 10) -> DataFrame:
+        """The newest versions, newest first."""
         return time_travel.version_history(self.changes.read(), limit)
 
     def upsert(self, raw: DataFrame, delist: bool = False, **notes: Any) -> None:
@@ -78,11 +89,12 @@ class EntityTable:
         self.changes.replace(in_few_files(log), **_running_totals(-1, 0), **notes)
 
     def is_compacted(self) -> bool:
-        return self._compacted_through() == self.changes.head().number
+        """Whether the compacted copy covers every change."""
+        return self._compacted_through() == self.last_commit()
 
     def compact(self, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Rewrite the current entities as files of disjoint name ranges. This is not a version."""
-        through = self.changes.head().number
+        through = self.last_commit()
         files = max(1, math.ceil(self.size_bytes() / target_file_bytes))
         # The id lets a very common name span several files.
         order = ["entity_name_clean", "entity_id"]

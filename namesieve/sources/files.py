@@ -12,7 +12,11 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if there is no such folder."""
         if not self._system.isDirectory(self._path(folder)):
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
@@ -36,7 +40,8 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        if self._system.exists(self._path(target)):
+        """Move a file or folder to a path that must be free."""
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")

@@ -23,19 +23,23 @@ class Inputs:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), name)
 
     def entities(self) -> DataFrame:
         """Today's entities, straight from the raw list history."""
         return current_entities(self["list_rows"])
 
     def stream(self, name: str) -> DataFrame:
+        """A table as a stream of the files that it has and will get."""
         return read_stream(self.spark, self.path(name), name)
 
 
-def read_stream(
-    spark: SparkSession, path: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read the Parquet file or folder at ``path`` with the declared schema of ``table``."""
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+
+
+def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Stream the Parquet file or growing folder at ``path`` with the declared schema of ``table``."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)

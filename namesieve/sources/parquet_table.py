@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from namesieve.schemas import COMMIT_COLUMN
 from namesieve.sources.files import Files
 
-COMMIT_COLUMN = "commit"
 _RECEIPT = "_commit.json"
 
 
@@ -42,40 +43,42 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._files = Files(spark, self.path)
+        self._known: dict[int, Commit] = {}
 
     def head(self) -> Commit | None:
         """The newest commit, or None if the table does not exist yet."""
-        parts = (name.partition("=") for name in self._files.names_in(self.path))
-        numbers = [int(number) for label, _, number in parts if label == COMMIT_COLUMN]
-        return self._commit(max(numbers)) if numbers else None
+        number = max(self._known or self._listed_numbers(), default=-1)
+        while self._files.exists(self._folder(number + 1)):
+            number += 1
+        return self._commit(number) if number >= 0 else None
 
     def notes(self) -> dict[str, Any]:
+        """The notes of the newest commit."""
         head = self.head()
         return head.notes if head else {}
 
-    def commits(self) -> list[Commit]:
-        """The commits that make up the table, oldest first."""
+    def commits(self, after: int = -1) -> list[Commit]:
+        """The commits that make up the table, oldest first, or only those after the given one."""
         head = self.head()
-        return [*map(self._commit, range(head.first, head.number)), head] if head else []
+        return list(map(self._commit, range(max(head.first, after + 1), head.number + 1))) if head else []
 
     def read(self, after: int = -1) -> DataFrame:
-        """The table's rows, or only those committed after the given commit.
+        """The table's rows, or only those committed after the given commit."""
+        return self.read_commits(self.commits(after))
 
-        Rows written before a column was added read as null there.
-        """
+    def read_commits(self, commits: Iterable[Commit]) -> DataFrame:
+        """The rows of some commits. Rows written before a column was added read as null there."""
         head = self.head()
         if head is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        folders = map(self._folder, range(max(head.first, after + 1), head.number + 1))
+        folders = (self._folder(commit.number) for commit in commits)
         return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*folders)
 
     def size_bytes(self, after: int = -1) -> int:
         """The size of the files that ``read`` would scan."""
-        head = self.head()
-        numbers = range(max(head.first, after + 1), head.number + 1) if head else ()
-        return sum(self._files.size_bytes(self._folder(number)) for number in numbers)
+        return sum(self._files.size_bytes(self._folder(commit.number)) for commit in self.commits(after))
 
     def append(self, rows: DataFrame, **notes: Any) -> Commit:
         """Add rows, widening the table by any new columns."""
@@ -97,9 +100,7 @@ class ParquetTable:
         number = head.number + 1 if head else 0
         return self._publish(rows, number, number, rows.schema, notes)
 
-    def _publish(
-        self, rows: DataFrame, number: int, first: int, schema: StructType, notes: dict[str, Any]
-    ) -> Commit:
+    def _publish(self, rows: DataFrame, number: int, first: int, schema: StructType, notes: dict[str, Any]) -> Commit:
         totals = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         seen = Observation()
         hidden = f"{self.path}/_pending-{uuid.uuid4().hex}"
@@ -113,8 +114,14 @@ class ParquetTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT_COLUMN}={number}"
 
+    def _listed_numbers(self) -> list[int]:
+        names = (name.partition("=") for name in self._files.names_in(self.path))
+        return [int(number) for label, _, number in names if label == COMMIT_COLUMN]
+
     def _commit(self, number: int) -> Commit:
-        return Commit(**json.loads(self._files.read_text(f"{self._folder(number)}/{_RECEIPT}")))
+        if number not in self._known:
+            self._known[number] = Commit(**json.loads(self._files.read_text(f"{self._folder(number)}/{_RECEIPT}")))
+        return self._known[number]
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:

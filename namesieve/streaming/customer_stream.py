@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namesieve.functions.names import name_key
 from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.operators.customers import deciding_states, update_states
-from namesieve.operators.entities import listed_keys
-from namesieve.operators.joins import sized_join
-from namesieve.operators.screening import PAIR, best_scores
-from namesieve.operators.similarity_join import similarity_join
+from namesieve.operators.joins import Measured, sized_join
+from namesieve.operators.screening import PAIR, best_matches
 from namesieve.scratch import checkpoint
+from namesieve.sources.entity_table import EntityTable
 from namesieve.sources.upsert_table import UpsertTable
 from namesieve.streaming.batches import lacks_batch, start_batches
+from namesieve.streaming.current_list import CurrentList
 
 
 class CustomerAlertStream:
@@ -29,26 +28,31 @@ class CustomerAlertStream:
         self._outcomes = UpsertTable(spark, path, _of_latest_update)
 
     def start(
-        self, updates: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD, every: str | None = None
+        self,
+        updates: DataFrame,
+        entities: EntityTable | DataFrame,
+        threshold: float = ALERT_THRESHOLD,
+        every: str | None = None,
     ) -> StreamingQuery:
-        listed = checkpoint(listed_keys(entities))
+        """Screen each of the streamed ``updates`` against the entities as they are when it arrives."""
+        listed = CurrentList(entities)
 
         def screen(batch: DataFrame, batch_id: int) -> None:
             if lacks_batch(self._outcomes.stored, batch_id):
-                self._outcomes.upsert(_outcomes(batch, listed, threshold), batch_id=batch_id)
+                self._outcomes.upsert(_outcomes(batch, listed.keys(), threshold), batch_id=batch_id)
 
         return start_batches(update_states(updates), self._outcomes.stored.path, screen, every)
 
     def read(self) -> DataFrame:
+        """The alerts that no later update has superseded."""
         alerts = self._outcomes.read().where(F.isnotnull("entity_id"))
         return alerts.select(*PAIR, "update_id", "customer_name", "match_score")
 
 
-def _outcomes(states: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+def _outcomes(states: DataFrame, listed: Measured, threshold: float) -> DataFrame:
     open_name = F.when(~F.col("is_closed"), F.col("customer_name"))
-    latest = checkpoint(deciding_states(states).withColumn("name_key", name_key(open_name)))
-    matches = similarity_join(latest.where("name_key <> ''"), listed, threshold)
-    screened = sized_join(latest, best_scores(matches, "name_key", "entity_id"), "name_key", "left")
+    latest = checkpoint(deciding_states(states).withColumn("customer_name", open_name))
+    screened = sized_join(latest, best_matches(latest, "customer_name", listed, threshold), "customer_name", "left")
     return screened.select(*PAIR, "changed_at", "update_id", "customer_name", "match_score")
 
 

@@ -25,6 +25,7 @@ class RawRowStream:
         self._raw = ParquetTable(spark, path)
 
     def start(self, lines: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Read each of the streamed ``lines`` by the header of its file among the fixed ``files``."""
         reader = LineReader(files)
 
         def land(batch: DataFrame, batch_id: int) -> None:
@@ -34,6 +35,7 @@ class RawRowStream:
         return start_batches(lines.select("file_id", "line_text"), self._raw.path, land, every)
 
     def read(self) -> DataFrame:
+        """The raw rows landed so far."""
         return self._raw.read()
 
 
@@ -46,6 +48,8 @@ class EntityStream:
         self.quarantine = ParquetTable(spark, f"{path}/quarantine")
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Merge the valid rows of the ``raw`` stream and quarantine the others."""
+
         def merge(batch: DataFrame, batch_id: int) -> None:
             if lacks_batch(self.quarantine, batch_id):
                 self.quarantine.append(in_few_files(entities.rejected_rows(batch)), batch_id=batch_id)
@@ -55,6 +59,7 @@ class EntityStream:
         return start_batches(raw, self._path, merge, every)
 
     def read(self) -> DataFrame:
+        """The current entities, each with the first and the last load that listed it."""
         return entities.entities_from_sightings(self._entities.read())
 
 
@@ -67,18 +72,21 @@ class ListMatchStream:
     def start(
         self, raw: DataFrame, customers: DataFrame, threshold: float = ALERT_THRESHOLD, every: str | None = None
     ) -> StreamingQuery:
-        names = checkpoint(customer_names(customers).drop("customer_name"))
+        """Screen the fixed ``customers`` against every valid row of the ``raw`` stream."""
+        names = checkpoint(customer_names(customers))
 
         def screen(batch: DataFrame, batch_id: int) -> None:
             if lacks_batch(self._matches.stored, batch_id):
-                hits = similarity_join(names, _published_keys(batch), threshold)
-                per_key = _spans(hits.withColumnRenamed("match_score", "best_score"), "name_key", "entity_id")
-                self._matches.upsert(sized_join(names, per_key, "name_key").drop("name_key"), batch_id=batch_id)
+                hits = similarity_join(names.drop("customer_id"), "customer_name", _published_keys(batch), threshold)
+                per_name = _spans(hits.withColumnRenamed("match_score", "best_score"), "customer_name", "entity_id")
+                matches = sized_join(names, per_name, "customer_name").drop("customer_name")
+                self._matches.upsert(matches, batch_id=batch_id)
 
         records = entities.clean_rows(raw).select("entity_id", "record", "ingested_at")
         return start_batches(records, self._matches.stored.path, screen, every)
 
     def read(self) -> DataFrame:
+        """One row per customer and entity that have ever matched."""
         return self._matches.read()
 
 

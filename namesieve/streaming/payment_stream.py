@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namesieve.functions.dates import utc_date
 from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.operators import payments
-from namesieve.operators.entities import listed_keys
 from namesieve.operators.joins import measure, sized_join
-from namesieve.scratch import checkpoint
+from namesieve.sources.entity_table import EntityTable
 from namesieve.sources.parquet_table import ParquetTable
 from namesieve.sources.upsert_table import UpsertTable
 from namesieve.streaming.batches import lacks_batch, start_batches
+from namesieve.streaming.current_list import CurrentList
 
 
 @dataclass(frozen=True)
@@ -42,15 +41,20 @@ class PaymentStream:
         self._summaries = {each: UpsertTable(spark, f"{path}/{each.name}", each.combine) for each in summaries}
 
     def start(
-        self, feed: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD, every: str | None = None
+        self,
+        feed: DataFrame,
+        entities: EntityTable | DataFrame,
+        threshold: float = ALERT_THRESHOLD,
+        every: str | None = None,
     ) -> StreamingQuery:
-        listed = checkpoint(listed_keys(entities))
+        """Screen each payment of the ``feed`` against the entities as they are when it first arrives."""
+        listed = CurrentList(entities)
 
         def screen(batch: DataFrame, batch_id: int) -> None:
             if lacks_batch(self._decisions, batch_id):
-                decided = payments.decide(self._unseen(batch), listed, threshold)
-                self._decisions.append(decided.drop("counterparty_name"), batch_id=batch_id)
-            newest = self._decisions.read(after=self._decisions.head().number - 1)
+                decided = payments.decide(self._unseen(batch), listed.keys(), threshold)
+                self._decisions.append(decided.drop("counterparty_name"), batch_id=batch_id, **_booking_span())
+            newest = self._decisions.read_commits([self._decisions.head()])
             for summary, table in self._summaries.items():
                 if lacks_batch(table.stored, batch_id):
                     table.upsert(summary.contribute(newest), batch_id=batch_id)
@@ -58,28 +62,37 @@ class PaymentStream:
         needed = feed.select("payment_id", "customer_id", "counterparty_name", "amount_cents", "booked_at")
         return start_batches(needed, self._path, screen, every)
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's payments that have no decision yet, once each.
-
-        A copy is booked when its original was, so only decisions of the batch's dates are scanned.
-        """
-        day = F.unix_date("booking_date")
-        arrived = measure(
-            batch.distinct().withColumn("booking_date", utc_date("booked_at")), first=F.min(day), last=F.max(day)
-        )
-        if self._decisions.head() is None:
-            return arrived.frame
-        first, last = (F.date_from_unix_date(F.lit(arrived.totals[end])) for end in ("first", "last"))
-        decided = self._decisions.read().where(F.col("booking_date").between(first, last)).select("payment_id")
-        repeats = sized_join(decided, arrived.frame.select("payment_id"), "payment_id", "left_semi")
-        return sized_join(arrived.frame, repeats, "payment_id", "left_anti")
-
     def decisions(self) -> DataFrame:
+        """One row per payment: hold, release or unscreenable, with its best hit."""
         return self._decisions.read().select("payment_id", "decision", "hit_count", "entity_id", "match_score")
 
     def hit_windows(self) -> DataFrame:
+        """Per sliding window, its payments and how many of them were held."""
         totals = self._summaries[HIT_WINDOWS].read()
         return totals.withColumn("hold_rate", F.col("held_count") / F.col("payment_count"))
 
     def cases(self) -> DataFrame:
+        """Each burst of a customer's held payments to one entity."""
         return self._summaries[CASES].read()
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's payments that have no decision yet, once each.
+
+        A copy is booked when its original was, so only commits of the batch's times are scanned.
+        """
+        arrived = measure(batch.distinct(), **_booking_span())
+        first, last = arrived.totals["first_booked"], arrived.totals["last_booked"]
+        overlapping = [
+            commit
+            for commit in self._decisions.commits()
+            if commit.rows and commit.notes["first_booked"] <= last and first <= commit.notes["last_booked"]
+        ]
+        if not overlapping:
+            return arrived.frame
+        decided = self._decisions.read_commits(overlapping).select("payment_id")
+        repeats = sized_join(decided, arrived.frame.select("payment_id"), "payment_id", "left_semi")
+        return sized_join(arrived.frame, repeats, "payment_id", "left_anti")
+
+
+def _booking_span() -> dict[str, Column]:
+    return {"first_booked": F.unix_micros(F.min("booked_at")), "last_booked": F.unix_micros(F.max("booked_at"))}

@@ -3,18 +3,35 @@ from collections import namedtuple
 
 import pytest
 
+from namesieve import settings
 from namesieve.session import build_session
 from tests import odd_rows
 from tests.brute_force.world import TABLES, World
 
 Dataset = namedtuple("Dataset", "folder world")
 
+LOCAL = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.log.level": "ERROR",
+    # Thousands of tiny stages are over before the optimizing compiler could pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("namesieve-tests", local)
-    session.sparkContext.setLogLevel("ERROR")
+    return build_session("namesieve-tests", LOCAL)
+
+
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    """A session in which tiny tables take the paths that huge and skewed ones do."""
+    session = spark.newSession()
+    limits = {settings.MAX_BROADCAST_BYTES: 0, settings.MAX_ROWS_PER_KEY: 3, settings.MAX_KEYS_PER_BUCKET: 2}
+    for setting, limit in limits.items():
+        session.conf.set(setting.name, limit)
     return session
 
 

@@ -1,7 +1,6 @@
 """Building input tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -9,13 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from namesieve.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SETTING
-from namesieve.operators.similarity_join import KEYS_PER_BUCKET_SETTING
 from namesieve.schemas import INPUT_SCHEMAS
 
-# With these limits, tiny tables take the paths that huge and skewed ones do.
-AS_IF_HUGE = {BROADCAST_BYTES_SETTING: "0", ROWS_PER_KEY_SETTING: "3", KEYS_PER_BUCKET_SETTING: "2"}
-
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -51,21 +45,7 @@ def _comparable(value):
 
 def assert_same_rows(result, expected):
     """The same rows equally often, in any order, with numbers compared in single precision."""
-    found, wanted = Counter(map(_comparable, rows(result))), Counter(map(_comparable, expected))
+    found = Counter(map(_comparable, result if isinstance(result, list) else rows(result)))
+    wanted = Counter(map(_comparable, expected))
     if found != wanted:
         raise AssertionError(f"unexpected: {list(found - wanted)[:5]}\nmissing: {list(wanted - found)[:5]}")
-
-
-@contextmanager
-def settings(spark, chosen):
-    before = {name: spark.conf.get(name, None) for name in chosen}
-    for name, value in chosen.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,10 +1,12 @@
 """Every query whose result is fixed, compared with a brute-force version in plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from namesieve.plans.catalog import QUERIES
 from tests.brute_force import customer_queries, list_queries, payment_queries
-from tests.helpers import AS_IF_HUGE, assert_same_rows, settings
+from tests.helpers import assert_same_rows, rows
 
 EXPECTED = {
     name: getattr(module, name)
@@ -13,18 +15,33 @@ EXPECTED = {
     if hasattr(module, name)
 }
 
+# The session and the tables of each scenario, as names of fixtures.
+SCENARIOS = {
+    "odd_rows": ("spark", "odd"),
+    "realistic_rows": ("spark", "sample"),
+    "without_broadcasts": ("as_if_huge", "odd"),
+}
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_odd_rows(spark, odd, name):
-    assert_same_rows(QUERIES[name](spark, odd.folder), EXPECTED[name](odd.world))
 
+@pytest.fixture(scope="module")
+def results(request):
+    """The rows of all selected cases. They run side by side, as a tiny query leaves most cores idle."""
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_realistic_rows(spark, sample, name):
-    assert_same_rows(QUERIES[name](spark, sample.folder), EXPECTED[name](sample.world))
+    def run(name, session, dataset):
+        return rows(QUERIES[name](session, dataset.folder))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (case["scenario"], case["name"]): pool.submit(
+                run, case["name"], *map(request.getfixturevalue, SCENARIOS[case["scenario"]])
+            )
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_without_broadcasts_and_with_hot_keys_split(spark, odd, name):
-    with settings(spark, AS_IF_HUGE):
-        assert_same_rows(QUERIES[name](spark, odd.folder), EXPECTED[name](odd.world))
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_query_equals_brute_force(request, results, scenario, name):
+    _, dataset = SCENARIOS[scenario]
+    assert_same_rows(results[scenario, name].result(), EXPECTED[name](request.getfixturevalue(dataset).world))
