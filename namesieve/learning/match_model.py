@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.names import words
 from namesieve.learning.classifier import Classifier
-from namesieve.operators.identity import with_identity_checks
+from namesieve.operators import identity
 from namesieve.operators.ranking import with_rank
 from namesieve.operators.screening import PAIR, score_pairs
 
@@ -46,7 +46,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
 def review_features(reviews: DataFrame, entities: DataFrame) -> DataFrame:
     """Each review with its plain ``score`` and its features, none of which depends on a verdict."""
     pairs = score_pairs(reviews).withColumn("entity_id", F.col("entity_id").try_cast("bigint"))
-    checked = with_identity_checks(pairs, reviews, entities, "review_id")
+    checked = identity.check_rows(pairs, entities)
     return _with_features(checked).select("review_id", "reviewed_at", "is_match", "score", *_FEATURES)
 
 
@@ -62,7 +62,7 @@ def match_probabilities(model: Classifier, rows: DataFrame) -> DataFrame:
 def review_queue(model: Classifier, evidence: DataFrame, customers: DataFrame, entities: DataFrame) -> DataFrame:
     """All alerts, given with their evidence, ranked by their chance of being a true match."""
     pairs = evidence.selectExpr(*PAIR, "customer_name", "matched_on AS listed_name", "match_score AS score")
-    featured = _with_features(with_identity_checks(pairs, customers, entities, "customer_id"))
+    featured = _with_features(identity.check_alerts(pairs, customers, entities))
     rated = match_probabilities(model, featured.selectExpr(*PAIR, "score AS match_score", *_FEATURES))
     return with_rank(rated, [F.desc("match_probability"), *PAIR], "queue_rank")
 

@@ -14,7 +14,7 @@ from namesieve.functions import entity_numbers, remarks
 from namesieve.functions.dates import instant
 from namesieve.functions.names import has_tokens, name_key
 from namesieve.operators.joins import sized_join
-from namesieve.schemas import ENTITY_VALUES
+from namesieve.schemas import CLEANED_FEED_COLUMNS, ENTITY_VALUES
 from namesieve.scratch import checkpoint
 
 
@@ -26,8 +26,9 @@ def clean_rows(raw: DataFrame) -> DataFrame:
         "program",
         "remarks",
     )
-    cleaned = raw.withColumns({"entity_id": entity_numbers.entity_id("ent_num"), "record": record})
-    return cleaned.where(F.isnotnull("entity_id"))
+    # Spark would push a filter on a plain column down to the scan, and read every number twice.
+    entity_id = F.explode(F.array(entity_numbers.entity_id("ent_num")))
+    return raw.withColumns({"entity_id": entity_id, "record": record}).where("entity_id IS NOT NULL")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -55,10 +56,14 @@ def load_records(raw: DataFrame) -> DataFrame:
 
 
 def sightings(raw: DataFrame) -> DataFrame:
-    """Each valid row in the form that ``combine_sightings`` reduces."""
-    return clean_rows(raw).selectExpr(
-        "entity_id", "record", "ingested_at AS first_seen_at", "ingested_at AS last_seen_at"
+    """Each valid record with the span in which it was published, for ``combine_sightings``.
+
+    An edition repeats nearly all of the one before, so equal rows are combined before cleaning.
+    """
+    published = raw.groupBy(*CLEANED_FEED_COLUMNS).agg(
+        F.min("ingested_at").alias("first_seen_at"), F.max("ingested_at").alias("last_seen_at")
     )
+    return clean_rows(published).select("entity_id", "record", "first_seen_at", "last_seen_at")
 
 
 def combine_sightings(seen: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def entities_from_sightings(combined: DataFrame) -> DataFrame:
 
 
 def current_entities(raw: DataFrame) -> DataFrame:
-    """Every entity ever listed, with its latest values. Takes one shuffle and needs no change log."""
+    """Every entity ever listed, with its latest values. It needs no change log."""
     return entities_from_sightings(combine_sightings(sightings(raw)))
 
 

@@ -1,7 +1,14 @@
-"""Comparing a party's birth date and nationality with what the list says about an entity."""
+"""Comparing a party's birth date and nationality with what the list says about an entity.
+
+``dob_check`` is same_date, same_year or different, and ``nationality_check`` is same or different.
+So is ``place_check``, which compares the nationality with the country of the entity's birth place
+or seat. Each is unknown if either side lacks the fact.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,49 +21,74 @@ _ANY_VALUE = ""
 
 
 def clean_nationality(nationality: Column | str) -> Column:
+    """Trimmed and upper-cased; null if that leaves nothing."""
     return F.nullif(F.upper(F.trim(nationality)), F.lit(""))
 
 
-def with_identity_checks(pairs: DataFrame, parties: DataFrame, entities: DataFrame, party: str) -> DataFrame:
-    """Add ``dob_check``, ``nationality_check`` and ``place_check`` to distinct pairs of party and entity.
+def check_rows(rows: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add the checks to rows that each have an ``entity_id``, a ``dob`` and a ``nationality``."""
+    own = _party_facts()
+
+    def both_have(fact: str) -> Column:
+        return own[fact].isNotNull() & F.array_contains("facts.fact", fact)
+
+    def agree_on(fact: str) -> Column:
+        return F.arrays_overlap("facts", remarks.as_facts(fact, F.array(own[fact])))
+
+    with_facts = sized_join(rows, _entity_facts(entities), "entity_id", "left")
+    return with_facts.select(*rows.columns, *_checks(both_have, agree_on))
+
+
+def check_alerts(alerts: DataFrame, customers: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add the checks to distinct alerts, using all rows that ``customers`` has of their customer.
 
-    The last compares the nationality with the country of the entity's birth place or seat.
-    ``parties`` has any number of rows with ``dob`` and ``nationality`` per party. The entity's few
-    facts are looked up among them by an equi-join, so a party with very many rows stays cheap.
+    The entity's few facts are looked up among the customer's by an equi-join, so a customer id with
+    very many rows and alerts costs their sum rather than their product.
     """
-    stored, keys = measure(pairs), [party, "entity_id"]
-    born, country = iso_date("dob"), clean_nationality("nationality")
-    values = {"birth_date": born, "birth_year": born.substr(1, 4), "nationality": country, "place": country}
-    party_facts = (
-        sized_join(parties, stored, party, "left_semi")
-        .select(party, *(value.alias(fact) for fact, value in values.items()))
-        .unpivot(party, list(values), "fact", "fact_value")
+    stored, own = measure(alerts), _party_facts()
+    customer_facts = (
+        sized_join(customers.select("customer_id", "dob", "nationality"), stored, "customer_id", "left_semi")
+        .select("customer_id", *(value.alias(fact) for fact, value in own.items()))
+        .unpivot("customer_id", list(own), "fact", "fact_value")
         .dropna()
     )
-    places = remarks.as_facts("place", remarks.place_countries("remarks"))
-    entity_facts = sized_join(entities.select("entity_id", "remarks"), stored, "entity_id").select(
-        *keys, F.inline(F.concat(remarks.personal_facts("remarks"), places))
-    )
-    shared = sized_join(
-        _with_any_value(party_facts).distinct(), _with_any_value(entity_facts), [party, "fact", "fact_value"]
+    listed_facts = sized_join(stored.frame, _entity_facts(entities), "entity_id", "left")
+    compared = sized_join(
+        _with_any_value(listed_facts.select(*alerts.columns, F.inline_outer("facts"))),
+        _with_any_value(customer_facts).distinct().withColumn("shared_fact", F.col("fact")),
+        ["customer_id", "fact", "fact_value"],
+        "left",
     )
 
     def both_have(fact: str) -> Column:
-        return F.count_if(F.col("fact") == fact) > 0
+        return F.bool_or(F.col("shared_fact") == fact)
 
     def agree_on(fact: str) -> Column:
-        return F.count_if((F.col("fact") == fact) & (F.col("fact_value") != _ANY_VALUE)) > 0
+        return F.bool_or((F.col("shared_fact") == fact) & (F.col("fact_value") != _ANY_VALUE))
+
+    return compared.groupBy(alerts.columns).agg(*_checks(both_have, agree_on))
+
 
-    checks = {
+def _party_facts() -> dict[str, Column]:
+    born, country = iso_date("dob"), clean_nationality("nationality")
+    return {"birth_date": born, "birth_year": born.substr(1, 4), "nationality": country, "place": country}
+
+
+def _entity_facts(entities: DataFrame) -> DataFrame:
+    places = remarks.as_facts("place", remarks.place_countries("remarks"))
+    return entities.select("entity_id", F.concat(remarks.personal_facts("remarks"), places).alias("facts"))
+
+
+def _with_any_value(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("fact_value", F.explode(F.array("fact_value", F.lit(_ANY_VALUE))))
+
+
+def _checks(both_have: Callable[[str], Column], agree_on: Callable[[str], Column]) -> list[Column]:
+    outcomes = {
         "dob_check": F.when(agree_on("birth_date"), "same_date")
         .when(agree_on("birth_year"), "same_year")
         .when(both_have("birth_year"), "different"),
         "nationality_check": F.when(agree_on("nationality"), "same").when(both_have("nationality"), "different"),
         "place_check": F.when(agree_on("place"), "same").when(both_have("place"), "different"),
     }
-    outcomes = shared.groupBy(keys).agg(*(check.alias(name) for name, check in checks.items()))
-    return stored.frame.join(outcomes, keys, "left").fillna("unknown", list(checks))
-
-
-def _with_any_value(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("fact_value", F.explode(F.array("fact_value", F.lit(_ANY_VALUE))))
+    return [outcome.otherwise("unknown").alias(name) for name, outcome in outcomes.items()]

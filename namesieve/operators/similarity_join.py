@@ -24,6 +24,7 @@ from namesieve.operators.signatures import Signatures
 
 # What an index entry takes beyond its text.
 _ENTRY_BYTES = 40
+_KEYS_FOR_ONE_TASK = 10_000
 # Below this threshold so many unrelated names have similar letters that their halves are compared too.
 _LOW_THRESHOLD = 82
 # The fingerprints of halves cannot tell more edits than this.
@@ -50,6 +51,8 @@ def similarity_join(
     """
     listing = listed if isinstance(listed, Measured) else measure_listed(listed)
     theirs = listing.frame.selectExpr(*within, "listed_key AS key").distinct()
+    if listing.rows > _KEYS_FOR_ONE_TASK:
+        theirs = across_cluster(theirs)
     ours = across_cluster(subjects.distinct()).select(
         *within, name_key(name).alias("key"), F.struct("*").alias("subject")
     )
@@ -72,7 +75,7 @@ def similarity_join(
     if indexed is listing:
         pairs = _candidates(ours, theirs, *plan).select("subject", "key", "partner_key")
     else:
-        pairs = _candidates(across_cluster(theirs), ours, *plan).select("partner_subject", "partner_key", "key")
+        pairs = _candidates(theirs, ours, *plan).select("partner_subject", "partner_key", "key")
     scored = pairs_reaching(pairs.toDF("subject", "key", "listed_key").distinct(), "key", "listed_key", threshold)
 
     matches, on = scored.select("subject.*", "listed_key", "match_score"), [*within, "listed_key"]

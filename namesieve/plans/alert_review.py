@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesieve.operators import alert_reports, screening
+from namesieve.operators import alert_reports, identity, screening
 from namesieve.operators.entities import delisted, listed_keys
-from namesieve.operators.identity import with_identity_checks
 from namesieve.scratch import checkpoint
 from namesieve.sources.inputs import Inputs
 
@@ -38,7 +37,7 @@ def alerts_with_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     customers, entities = tables["customer_book"], checkpoint(tables.entities())
     alerts = screening.customer_alerts(customers, entities)
-    return with_identity_checks(alerts, customers, entities, "customer_id").drop("place_check")
+    return identity.check_alerts(alerts, customers, entities).drop("place_check")
 
 
 def alerts_on_delisted_entities(spark: SparkSession, data_dir: str) -> DataFrame:

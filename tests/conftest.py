@@ -7,6 +7,7 @@ from namesieve import settings
 from namesieve.session import build_session
 from tests import odd_rows
 from tests.brute_force.world import TABLES, World
+from tests.helpers import session_with, write_table
 
 Dataset = namedtuple("Dataset", "folder world")
 
@@ -28,11 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def as_if_huge(spark):
     """A session in which tiny tables take the paths that huge and skewed ones do."""
-    session = spark.newSession()
     limits = {settings.MAX_BROADCAST_BYTES: 0, settings.MAX_ROWS_PER_KEY: 3, settings.MAX_KEYS_PER_BUCKET: 2}
-    for setting, limit in limits.items():
-        session.conf.set(setting.name, limit)
-    return session
+    return session_with(spark, {setting.name: limit for setting, limit in limits.items()})
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +45,23 @@ def odd(tmp_path_factory):
     """Small tables full of nulls, repeats, ties and boundary values."""
     folder = odd_rows.write_all(tmp_path_factory.mktemp("odd"), TABLES)
     return Dataset(folder, World.read(folder))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """Tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        write_table(folder / f"{name}.parquet", name, [])
+    return Dataset(str(folder), World.read(folder))
+
+
+@pytest.fixture(scope="session")
+def scenarios(spark, as_if_huge, sample, odd, empty):
+    """The session and the tables for each name in ``SCENARIOS``."""
+    return {
+        "odd_rows": (spark, odd),
+        "realistic_rows": (spark, sample),
+        "no_rows": (spark, empty),
+        "without_broadcasts": (as_if_huge, odd),
+    }

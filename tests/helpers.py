@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -10,6 +11,8 @@ import pyarrow.parquet as pq
 
 from namesieve.schemas import INPUT_SCHEMAS
 
+SCENARIOS = ("odd_rows", "realistic_rows", "no_rows", "without_broadcasts")
+
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -17,19 +20,24 @@ def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def arrow_table(name, records):
+def arrow_table(name, dicts):
     """Dicts as the input table of that name; missing columns are null."""
-    columns = [column.split() for column in INPUT_SCHEMAS[name].split(",")]
-    return pa.Table.from_pylist(list(records), pa.schema([(column, _TYPES[kind]) for column, kind in columns]))
+    fields = [column.split() for column in INPUT_SCHEMAS[name].split(",")]
+    return pa.Table.from_pylist(list(dicts), pa.schema([(column, _TYPES[kind]) for column, kind in fields]))
+
 
+def frame(spark, name, dicts):
+    return spark.createDataFrame(arrow_table(name, dicts))
 
-def frame(spark, name, records):
-    return spark.createDataFrame(arrow_table(name, records))
 
+def columns(spark, **values):
+    """A DataFrame from one list per column."""
+    return spark.createDataFrame(pa.table(values))
 
-def write_table(path, name, records):
+
+def write_table(path, name, dicts):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), path)
+    pq.write_table(arrow_table(name, dicts), path)
 
 
 def rows(result):
@@ -37,6 +45,34 @@ def rows(result):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def records(result):
+    return result.toArrow().to_pylist()
+
+
+def write_lines(path, *lines):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def session_with(spark, settings):
+    """A session of its own on the same cluster."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def side_by_side(request, run):
+    """Call ``run`` for the selected cases of the requesting test; returns a future per tuple of parameters.
+
+    A tiny query leaves most cores idle, so several run at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {tuple(case.values()): pool.submit(run, **case) for case in cases}
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(np.float32(round(value, 10)))

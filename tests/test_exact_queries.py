@@ -1,12 +1,10 @@
 """Every query whose result is fixed, compared with a brute-force version in plain Python."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from namesieve.plans.catalog import QUERIES
 from tests.brute_force import customer_queries, list_queries, payment_queries
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import SCENARIOS, assert_same_rows, rows, side_by_side
 
 EXPECTED = {
     name: getattr(module, name)
@@ -15,33 +13,18 @@ EXPECTED = {
     if hasattr(module, name)
 }
 
-# The session and the tables of each scenario, as names of fixtures.
-SCENARIOS = {
-    "odd_rows": ("spark", "odd"),
-    "realistic_rows": ("spark", "sample"),
-    "without_broadcasts": ("as_if_huge", "odd"),
-}
-
 
 @pytest.fixture(scope="module")
-def results(request):
-    """The rows of all selected cases. They run side by side, as a tiny query leaves most cores idle."""
-
-    def run(name, session, dataset):
-        return rows(QUERIES[name](session, dataset.folder))
+def exact_results(request, scenarios):
+    def run(scenario, name):
+        session, tables = scenarios[scenario]
+        return rows(QUERIES[name](session, tables.folder))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {
-            (case["scenario"], case["name"]): pool.submit(
-                run, case["name"], *map(request.getfixturevalue, SCENARIOS[case["scenario"]])
-            )
-            for case in cases
-        }
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 @pytest.mark.parametrize("scenario", SCENARIOS)
-def test_query_equals_brute_force(request, results, scenario, name):
-    _, dataset = SCENARIOS[scenario]
-    assert_same_rows(results[scenario, name].result(), EXPECTED[name](request.getfixturevalue(dataset).world))
+def test_query_equals_brute_force(exact_results, scenarios, scenario, name):
+    _, tables = scenarios[scenario]
+    assert_same_rows(exact_results[scenario, name].result(), EXPECTED[name](tables.world))
