@@ -29,6 +29,7 @@ def period_number(timestamp: Column | str, period: timedelta) -> Column:
 
 
 def utc_date(timestamp: Column | str) -> Column:
+    """The date of the timestamp in UTC."""
     return F.date_from_unix_date(period_number(timestamp, timedelta(days=1)).cast("int"))
 
 

@@ -47,6 +47,7 @@ def marked_names(remarks: Column | str) -> Column:
 
 
 def linked_names(remarks: Column | str) -> Column:
+    """The names of the parties that the entity is said to be linked to."""
     return _whole_pieces(remarks, f"{_LINK}([^;]*)")
 
 

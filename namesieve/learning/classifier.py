@@ -18,6 +18,7 @@ DECIMALS = 6
 
 
 def probability(log_odds: Column) -> Column:
+    """The logistic function, rounded to ``DECIMALS``."""
     return F.round(1 / (1 + F.exp(-log_odds)), DECIMALS)
 
 
@@ -47,13 +48,16 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
+        """Read the model that ``save`` last stored at the path."""
         stored = ParquetTable(spark, path).read().first()
         return cls(dict(zip(stored.features, stored.weights)), stored.intercept)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table of one row."""
         values = {"features": list(self.weights), "weights": list(self.weights.values()), "intercept": self.intercept}
         row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
         ParquetTable(spark, path).replace(row)
 
     def probability(self) -> Column:
+        """The chance of a true label, for rows that have the feature columns."""
         return probability(sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept)))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from namesieve.functions.dates import iso_date
 from namesieve.functions.names import words
 from namesieve.learning.classifier import Classifier
 from namesieve.operators import identity
 from namesieve.operators.ranking import with_rank
-from namesieve.operators.screening import PAIR, score_pairs
+from namesieve.operators.screening import PAIR, score_pairs, with_name_key
 
 # The score enters in stretches, as its effect is far from linear.
 _FEATURES = {
@@ -56,6 +57,7 @@ def train(reviews: DataFrame) -> Classifier:
 
 
 def match_probabilities(model: Classifier, rows: DataFrame) -> DataFrame:
+    """Replace the rows' features by their ``match_probability``."""
     return rows.withColumn("match_probability", model.probability()).drop(*_FEATURES)
 
 
@@ -67,6 +69,21 @@ def review_queue(model: Classifier, evidence: DataFrame, customers: DataFrame, e
     return with_rank(rated, [F.desc("match_probability"), *PAIR], "queue_rank")
 
 
+def conflicting_verdicts(reviews: DataFrame) -> DataFrame:
+    """The same entity, applicant name and birth date judged both ways, with the latest verdict."""
+    return (
+        with_name_key(reviews.where("is_match IS NOT NULL"), "customer_name")
+        .groupBy("entity_id", "name_key", iso_date("dob").alias("birth_date"))
+        .agg(
+            F.expr("count_if(is_match) AS matches"),
+            F.expr("count_if(NOT is_match) AS non_matches"),
+            F.expr("max_by(is_match, struct(reviewed_at, review_id)) AS last_verdict"),
+            F.expr("max(reviewed_at) AS last_reviewed_at"),
+        )
+        .where("matches > 0 AND non_matches > 0")
+    )
+
+
 def quality(rated: DataFrame) -> DataFrame:
     """Area under the ROC curve of the model and of the plain score, over the decided reviews.
 

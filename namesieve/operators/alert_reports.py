@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.names import has_tokens
 from namesieve.functions.scores import score_band
+from namesieve.operators.entities import listed_keys
 from namesieve.operators.identity import clean_nationality
 from namesieve.operators.joins import measure, sized_join
-from namesieve.operators.screening import PAIR
+from namesieve.operators.screening import PAIR, customer_names, screen
 from namesieve.scratch import checkpoint
 
 
@@ -72,6 +73,31 @@ def on_delisted(alerts: DataFrame, delisted: DataFrame) -> DataFrame:
     return stale.select(*PAIR, "match_score", "delisted_at", "live_alerts")
 
 
+def by_list_version(customers: DataFrame, log: DataFrame) -> DataFrame:
+    """Per version of the change ``log``, the alerts that it raised and cleared, and those then open.
+
+    Every name that was ever listed is matched once. A match counts from its record's version up to
+    the entity's next, so one that carries over to the next record cancels out there.
+    """
+    next_version = F.lead("version").over(Window.partitionBy("entity_id").orderBy("version"))
+    records = log.withColumn("next_version", next_version).where("change_type <> 'delete'")
+    steps = (
+        screen(customer_names(customers), "customer_name", listed_keys(records, "version", "next_version"))
+        .selectExpr(*PAIR, "stack(2, version, 1, next_version, -1) AS (version, step)")
+        .where("version IS NOT NULL")
+        .groupBy(*PAIR, "version")
+        .agg(F.expr("min(step) > 0 AS raised"), F.expr("max(step) < 0 AS cleared"))
+    )
+    # The window sees one row per version.
+    still_open = F.sum(F.col("raised") - F.col("cleared")).over(Window.orderBy("version"))
+    return (
+        steps.unionByName(log.select("version", "changed_at"), allowMissingColumns=True)
+        .groupBy("version")
+        .agg(F.max("changed_at").alias("changed_at"), *(F.count_if(step).alias(step) for step in ("raised", "cleared")))
+        .withColumn("open_alerts", still_open)
+    )
+
+
 def flag_new(found: DataFrame, alerts: DataFrame) -> DataFrame:
     """Add ``is_new`` to pairs of customer and entity: whether ``alerts`` lacks the pair."""
     return found.join(alerts.selectExpr(*PAIR, "false AS is_new"), PAIR, "left").fillna(True, ["is_new"])

@@ -76,6 +76,7 @@ def combine_sightings(seen: DataFrame) -> DataFrame:
 
 
 def entities_from_sightings(combined: DataFrame) -> DataFrame:
+    """Combined sightings spelled out as entity rows."""
     return combined.select("entity_id", *entity_values(), "first_seen_at", "last_seen_at")
 
 

@@ -19,6 +19,7 @@ from namesieve.scratch import checkpoint
 
 _SALT = "_salt"
 _FIELD_BYTES = 16
+_TASKS_PER_CORE = 3
 
 
 def can_broadcast(spark: SparkSession, size_bytes: float) -> bool:
@@ -39,6 +40,7 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
+        """Whether the frame may be broadcast."""
         return can_broadcast(self.frame.sparkSession, self.size_bytes)
 
     def hinted(self) -> DataFrame:
@@ -126,5 +128,8 @@ def split_hot_keys(
 def across_cluster(distinct_rows: DataFrame) -> DataFrame:
     """Use every core for rows that are small but costly, which Spark would pack into few tasks."""
     spark = distinct_rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        tasks = min(tasks, cores * _TASKS_PER_CORE)
     return distinct_rows.repartition(tasks, F.xxhash64(*distinct_rows.columns))

@@ -132,6 +132,7 @@ def window_totals(
 
 
 def combine_window_totals(totals: DataFrame) -> DataFrame:
+    """One row per window from any number of ``window_totals``."""
     summed = ("payment_count", "held_count", "held_cents")
     return totals.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in summed))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.names import has_tokens, name_key
 from namesieve.functions.scores import ALERT_THRESHOLD, common_length, score_from_length
-from namesieve.operators.entities import listed_keys, listed_names
+from namesieve.operators.entities import extended_aliases, listed_keys, listed_names
 from namesieve.operators.joins import Measured, sized_join
 from namesieve.operators.similarity_join import similarity_join
 
@@ -75,8 +75,8 @@ def screen_customers(customers: DataFrame, entities: DataFrame, threshold: float
 
 
 def in_review_order(alerts: DataFrame) -> DataFrame:
-    """By customer, the strongest match first."""
-    return alerts.orderBy("customer_id", F.desc("match_score"), "entity_id")
+    """By customer, the strongest match first. The last key lets many copies of a row span tasks."""
+    return alerts.orderBy("customer_id", F.desc("match_score"), "entity_id", F.spark_partition_id())
 
 
 def customer_alerts(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -105,6 +105,27 @@ def alerts_with_evidence(customers: DataFrame, entities: DataFrame, threshold: f
     )
 
 
+def extended_alias_matches(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Matches on the aliases and former names that the standard rule misses, with the best of them.
+
+    ``is_new`` marks those that standard screening lacks; its names go through the same join.
+    """
+    names = customer_names(customers)
+    recovered = with_name_key(extended_aliases(entities).where("is_new").drop("is_new"), "alias_name")
+    listed = listed_keys(entities).unionByName(
+        recovered.withColumnRenamed("name_key", "listed_key"), allowMissingColumns=True
+    )
+    matches = similarity_join(names.select("customer_name"), "customer_name", listed, threshold)
+    evidence = "if(alias_name IS NULL, NULL, struct(-match_score AS negated, alias_kind, alias_name))"
+    return (
+        sized_join(names, matches.drop("listed_key"), "customer_name")
+        .groupBy(PAIR)
+        .agg(F.expr(f"min({evidence}) AS best"), F.expr("every(alias_name IS NOT NULL) AS is_new"))
+        .where("best IS NOT NULL")
+        .selectExpr(*PAIR, "best.alias_kind", "best.alias_name", "-best.negated AS match_score", "is_new")
+    )
+
+
 def near_misses(
     customers: DataFrame, entities: DataFrame, floor: float = 75.0, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:

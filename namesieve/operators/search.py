@@ -12,15 +12,14 @@ from namesieve.operators.screening import best_matches, first_entities_per_key
 def by_prefix(lookups: DataFrame, entities: DataFrame) -> DataFrame:
     """Per lookup, how many main names equal or start with its ``search_name``, and the first.
 
-    Each name offers its own beginnings to an equi-join with the distinct terms, and the matches
-    are counted per term, so a popular or very short term costs no more than any other.
+    Each name offers its beginnings, of the lengths asked for, to an equi-join with the distinct
+    terms. The matches are counted per term, so a popular or very short term costs no more than any other.
     """
     asked = lookups.select("lookup_id", F.upper(F.trim("search_name")).alias("term"))
-    terms = measure(asked.select("term").where("term <> ''").distinct(), longest=F.max(F.length("term")))
-    lengths = F.sequence(F.lit(1), F.least(F.length("entity_name_clean"), F.lit(max(terms.totals["longest"], 1))))
+    terms = measure(asked.select("term").where("term <> ''").distinct(), lengths=F.collect_set(F.length("term")))
     beginnings = (
-        entities.where("entity_name_clean <> ''")
-        .select("entity_id", "entity_name_clean", F.explode(lengths).alias("length"))
+        entities.select("entity_id", "entity_name_clean", F.explode(F.lit(terms.totals["lengths"])).alias("length"))
+        .where("length <= length(entity_name_clean)")
         .withColumn("term", F.left("entity_name_clean", "length"))
     )
     answers = (

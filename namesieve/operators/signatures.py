@@ -36,11 +36,10 @@ class Signatures:
     """Signatures that lose no pair at or above ``threshold``.
 
     ``entries`` and ``probes`` take rows with a ``key`` and its ``length``, and repeat each row for
-    every ``signature``. ``longest_key`` is the greatest length on the indexed side.
+    every ``signature``.
     """
 
     threshold: float
-    longest_key: int
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 100:
@@ -63,51 +62,50 @@ class Signatures:
 
     def entries(self, keys: DataFrame) -> DataFrame:
         """The signatures that each key is filed under."""
-        signed = self._segments(keys.where(F.col("length") <= LONGEST_SEGMENTED_KEY)).selectExpr(
-            *keys.columns, "xxhash64(segment, substr(key, start + 1, width)) AS signature"
-        )
-        return self._with_overlong(signed, keys, LONGEST_SEGMENTED_KEY)
+        last_segment = f"if(length > {LONGEST_SEGMENTED_KEY}, -1, int(length / {self.common_per_edit}D))"
+        segments = self._segments(keys, last_segment, characters_beyond=LONGEST_SEGMENTED_KEY)
+        return segments.selectExpr(*keys.columns, _signature_at("start"))
 
     def probes(self, keys: DataFrame) -> DataFrame:
         """The signatures that each key looks up: segment i, moved by i insertions and deletions."""
-        most_insertions = f"least(segment, int(length - segment * {self.common_per_edit}D))"
-        moved_start = "start + insertions - (segment - insertions)"
-        signed = (
-            self._segments(keys)
+        last_segment = f"int(least(length, {LONGEST_SEGMENTED_KEY}) / {self.common_per_edit}D)"
+        most_insertions = f"int(least(greatest(segment, 0), length - segment * {self.common_per_edit}D))"
+        return (
+            self._segments(keys, last_segment, characters_beyond=int(LONGEST_SEGMENTED_KEY * self._length_ratio))
             .selectExpr("*", f"explode(sequence(0, {most_insertions})) AS insertions")
-            .selectExpr(*keys.columns, f"xxhash64(segment, substr(key, {moved_start} + 1, width)) AS signature")
+            .selectExpr(*keys.columns, _signature_at("start + insertions - (segment - insertions)"))
         )
-        return self._with_overlong(signed, keys, LONGEST_SEGMENTED_KEY * self._length_ratio)
 
     @property
     def _length_ratio(self) -> float:
         """The least length of a partner, and of the common subsequence, relative to a key's own."""
         return (1 - self.edit_share) / (1 + self.edit_share)
 
-    def _segments(self, keys: DataFrame) -> DataFrame:
-        """A row per ``segment``. The first few are a character narrower, as they are probed least."""
+    def _segments(self, keys: DataFrame, last_segment: str, characters_beyond: int) -> DataFrame:
+        """A row per ``segment``. The first few are a character narrower, as they are probed least.
+
+        A key longer than ``characters_beyond`` also gets a negative one per ``greatest`` character.
+        """
         mean_width = min(max(self.common_per_edit, 1), _WIDEST_SEGMENT)
         width = math.ceil(mean_width)
         narrow = round((width - mean_width) * _TYPICAL_SEGMENT_COUNT)
-        most_edits = f"int(least(length, {LONGEST_SEGMENTED_KEY}) / {self.common_per_edit}D)"
-        return keys.selectExpr("*", f"explode(sequence(0, {most_edits})) AS segment").selectExpr(
-            "*",
-            f"segment * {width} - least(segment, {narrow}) AS start",
-            f"if(segment < {narrow}, {width - 1}, {width}) AS width",
-        )
-
-    def _with_overlong(self, signed: DataFrame, keys: DataFrame, longer_than: float) -> DataFrame:
-        """Add the signatures by which overlong indexed keys are found, if there are any."""
-        if self.longest_key <= LONGEST_SEGMENTED_KEY:
-            return signed
         greatest = f"slice(sort_array(split(key, ''), false), 1, int(length * {1 - self._length_ratio}D) + 1)"
-        return signed.union(
-            keys.where(F.col("length") > longer_than)
-            .selectExpr("*", f"explode(array_distinct({greatest})) AS character")
-            .selectExpr(*keys.columns, "xxhash64(character)")
+        return (
+            keys.selectExpr("*", f"if(length > {characters_beyond}, array_distinct({greatest}), array()) AS greatest")
+            .selectExpr("*", f"explode(sequence(-size(greatest), {last_segment})) AS segment")
+            .selectExpr(
+                "*",
+                f"segment * {width} - least(segment, {narrow}) AS start",
+                f"if(segment < {narrow}, {width - 1}, {width}) AS width",
+            )
         )
 
 
+def _signature_at(start: str) -> str:
+    segment_text = f"xxhash64(segment, substr(key, {start} + 1, width))"
+    return f"if(segment < 0, xxhash64(element_at(greatest, segment)), {segment_text}) AS signature"
+
+
 @dataclass(frozen=True)
 class CoarseSignatures(Signatures):
     """Fewer and longer segments, looked for at any place: far fewer chance meetings, at some loss.
@@ -120,12 +118,15 @@ class CoarseSignatures(Signatures):
 
     @property
     def characters_per_entry(self) -> float:
+        """The segments' width, whatever the threshold."""
         return self.width
 
     def entries(self, keys: DataFrame) -> DataFrame:
+        """Each key is filed under its consecutive segments."""
         return self._windows(keys, step=self.width)
 
     def probes(self, keys: DataFrame) -> DataFrame:
+        """Each key looks up the segment that starts at each of its characters."""
         return self._windows(keys, step=1)
 
     def _windows(self, keys: DataFrame, step: int) -> DataFrame:

@@ -23,7 +23,7 @@ from namesieve.operators.joins import Measured, across_cluster, can_broadcast, m
 from namesieve.operators.signatures import Signatures
 
 # What an index entry takes beyond its text.
-_ENTRY_BYTES = 40
+_ENTRY_BYTES = 96
 _KEYS_FOR_ONE_TASK = 10_000
 # Below this threshold so many unrelated names have similar letters that their halves are compared too.
 _LOW_THRESHOLD = 82
@@ -49,33 +49,25 @@ def similarity_join(
     Otherwise the larger side is indexed, as a key has fewer entries than probes, and both are
     shuffled by signature.
     """
+    signatures = scheme(threshold)
     listing = listed if isinstance(listed, Measured) else measure_listed(listed)
-    theirs = listing.frame.selectExpr(*within, "listed_key AS key").distinct()
+    theirs = listing.frame.selectExpr(*within, "listed_key AS key")
     if listing.rows > _KEYS_FOR_ONE_TASK:
-        theirs = across_cluster(theirs)
+        theirs = across_cluster(theirs.distinct())
     ours = across_cluster(subjects.distinct()).select(
         *within, name_key(name).alias("key"), F.struct("*").alias("subject")
     )
 
-    def signatures(side: Measured) -> Signatures:
-        return scheme(threshold, side.totals["longest_key"])
-
-    def index_is_small(side: Measured) -> bool:
-        further_entries = side.totals["bytes_by_length"] / signatures(side).characters_per_entry
-        return can_broadcast(side.frame.sparkSession, side.totals["entry_bytes"] + further_entries)
-
-    indexed = listing
-    if not index_is_small(listing):
+    index_theirs = broadcast = _index_is_small(listing, signatures)
+    if not broadcast:
         asking = _measure_for_index(ours, "key", "concat(key, string(subject))")
-        ours = asking.frame
-        if index_is_small(asking) or asking.rows > listing.rows:
-            indexed = asking
+        ours, broadcast = asking.frame, _index_is_small(asking, signatures)
+        index_theirs = not broadcast and listing.rows >= asking.rows
 
-    plan = signatures(indexed), ["signature", *within], index_is_small(indexed)
-    if indexed is listing:
-        pairs = _candidates(ours, theirs, *plan).select("subject", "key", "partner_key")
+    if index_theirs:
+        pairs = _candidates(ours, theirs, signatures, within, broadcast).select("subject", "key", "partner.key")
     else:
-        pairs = _candidates(theirs, ours, *plan).select("partner_subject", "partner_key", "key")
+        pairs = _candidates(theirs, ours, signatures, within, broadcast).select("partner.subject", "partner.key", "key")
     scored = pairs_reaching(pairs.toDF("subject", "key", "listed_key").distinct(), "key", "listed_key", threshold)
 
     matches, on = scored.select("subject.*", "listed_key", "match_score"), [*within, "listed_key"]
@@ -90,63 +82,78 @@ def measure_listed(listed: DataFrame) -> Measured:
 def _measure_for_index(side: DataFrame, key: str, entry_text: str) -> Measured:
     entry_bytes = f"(octet_length({entry_text}) + {_ENTRY_BYTES}L)"
     return measure(
-        side,
-        longest_key=F.expr(f"max(length({key}))"),
-        entry_bytes=F.expr(f"sum({entry_bytes})"),
-        bytes_by_length=F.expr(f"sum({entry_bytes} * length({key}))"),
+        side, entry_bytes=F.expr(f"sum({entry_bytes})"), bytes_by_length=F.expr(f"sum({entry_bytes} * length({key}))")
     )
 
 
+def _index_is_small(side: Measured, signatures: Signatures) -> bool:
+    further_entries = side.totals["bytes_by_length"] / signatures.characters_per_entry
+    return can_broadcast(side.frame.sparkSession, side.totals["entry_bytes"] + further_entries)
+
+
 def _candidates(
-    probing: DataFrame, indexed: DataFrame, signatures: Signatures, on: list[str], broadcast: bool
+    probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: Sequence[str], broadcast: bool
 ) -> DataFrame:
-    """The probing rows with the ``partner_`` columns of each indexed row that they may match."""
+    """The probing rows with each indexed row that they may match, as the struct ``partner``."""
     by_halves = signatures.threshold < _LOW_THRESHOLD
-    probing, indexed = (
-        with_fingerprints(side.selectExpr("*", "length(key) AS length"), "key", at_every_cut=by_halves)
-        for side in (probing, indexed)
-    )
+    probing, indexed = (_summarized(side, signatures.edit_share, by_halves) for side in (probing, indexed))
     if by_halves:
         indexed = indexed.selectExpr(
             "* EXCEPT (heads, tails)", "heads[length div 2] AS head", "tails[length div 2] AS tail"
         )
     close = (
-        _meetings(signatures.probes(probing), signatures.entries(indexed), on, broadcast)
-        .selectExpr("*", f"{signatures.edit_share}D * (length + partner_length) AS edits")
+        _with_buckets(signatures.probes(probing), signatures.entries(indexed), ["signature", *within], broadcast)
+        .selectExpr("*", "posexplode(summaries) AS (slot, other)")
+        .where("4 * bit_count((summary ^ other) >>> 8) <= (summary & 255) + (other & 255)")
+        .selectExpr("*", "entries[slot] AS partner")
+        .selectExpr("*", f"{signatures.edit_share}D * (length + partner.length) AS edits")
         .where(
-            "bit_count(low ^ partner_low) + bit_count(high ^ partner_high) <= edits"
-            " AND abs(length - partner_length) <= edits"
+            "bit_count(low ^ partner.low) + bit_count(high ^ partner.high) <= edits"
+            " AND abs(length - partner.length) <= edits"
         )
     )
     return _with_close_halves(close) if by_halves else close
 
 
-def _meetings(probes: DataFrame, entries: DataFrame, on: list[str], broadcast: bool) -> DataFrame:
-    """The equi-join of probes and entries; the entries' columns get the prefix ``partner_``.
+def _summarized(keys: DataFrame, edit_share: float, by_halves: bool) -> DataFrame:
+    """Add each key's ``length``, its fingerprints, and a one-word ``summary`` for the first test.
 
-    The entries of a signature are packed into arrays, as scanning those is far cheaper than
-    visiting each entry as a joined row. Such a bucket is bounded by the broadcast limit, or else
-    by splitting crowded signatures, first among the entries and then among the probes.
+    That is 56 bits of fingerprint above one byte with the key's share of the edits, in quarters.
     """
-    fields = [column for column in entries.columns if column not in on]
+    quarters = f"least(ceil(length * {4 * edit_share}D), 255)"
+    fingerprinted = with_fingerprints(keys.selectExpr("*", "length(key) AS length"), "key", at_every_cut=by_halves)
+    return fingerprinted.selectExpr("*", f"((low ^ high) << 8) | {quarters} AS summary")
+
+
+def _with_buckets(probes: DataFrame, entries: DataFrame, on: list[str], broadcast: bool) -> DataFrame:
+    """Join each probe to the ``entries`` of its signature and their ``summaries``, packed as arrays.
+
+    Scanning an array is far cheaper than visiting each entry as a joined row. Such a bucket is
+    bounded by the broadcast limit, or else by splitting crowded signatures on both sides.
+    """
+    fields = ", ".join(column for column in entries.columns if column not in on)
     if not broadcast:
         limit = settings.MAX_KEYS_PER_BUCKET.get(entries.sparkSession)
         entries, probes = split_hot_keys(entries, probes, on, limit, salt="bucket_no")
         on = [*on, "bucket_no"]
     buckets = (
         entries.groupBy(on)
-        .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS entries"))
-        .selectExpr(*on, *(f"entries.{field} AS all_{field}" for field in fields))
-    )
-    met = probes.join(F.broadcast(buckets), on) if broadcast else sized_join(probes, buckets, on)
-    return met.selectExpr("*", "posexplode(all_low) AS (slot, partner_low)").selectExpr(
-        *probes.columns, "partner_low", *(f"all_{field}[slot] AS partner_{field}" for field in fields if field != "low")
+        .agg(F.expr(f"collect_list(struct({fields})) AS entries"))
+        .selectExpr("*", "entries.summary AS summaries")
     )
+    return probes.join(F.broadcast(buckets), on) if broadcast else sized_join(probes, buckets, on)
 
 
 def _with_close_halves(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs whose key can be cut so that its two parts are close to the partner's halves."""
+    """Keep the pairs whose key can be cut so that its two parts are close to the partner's halves.
+
+    Of several such cuts in a row only the first is kept, so that a close pair is hardly repeated.
+    """
+
+    def is_close_at(cut: str) -> str:
+        return f"bit_count(heads[{cut}] ^ partner.head) + bit_count(tails[{cut}] ^ partner.tail) <= edits"
+
     untold = f"edits > {_MOST_EDITS_TOLD}"
     return pairs.selectExpr("*", f"posexplode(if({untold}, array(0L), heads)) AS (cut, head)").where(
-        f"{untold} OR bit_count(head ^ partner_head) + bit_count(tails[cut] ^ partner_tail) <= edits"
+        f"{untold} OR {is_close_at('cut')} AND if(cut = 0, true, NOT {is_close_at('cut - 1')})"
     )

@@ -29,10 +29,12 @@ def latest_state(log: DataFrame) -> DataFrame:
 
 
 def newest_version(log: DataFrame) -> Column:
+    """The log's greatest version, as a scalar subquery."""
     return log.select(F.max("version")).scalar()
 
 
 def at_version(log: DataFrame, version: int | Column) -> DataFrame:
+    """The table as that version left it."""
     return latest_state(log.where(F.col("version") <= version))
 
 
@@ -49,7 +51,7 @@ def version_history(log: DataFrame, limit: int = 10) -> DataFrame:
         .agg(*_change_counts())
         .withColumn("operation", F.when(F.col("version") == 0, "WRITE").otherwise("MERGE"))
         .withColumn("entity_count", F.sum(growth).over(Window.orderBy("version")))
-        .select("version", "changed_at", "run_id", "operation", "inserted", "updated", "entity_count")
+        .select("version", "changed_at", "run_id", "operation", "inserted", "updated", "deleted", "entity_count")
         .orderBy(F.desc("version"))
         .limit(limit)
     )

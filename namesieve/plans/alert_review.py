@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators import alert_reports, identity, screening
+from namesieve.operators.change_log import change_log
 from namesieve.operators.entities import delisted, listed_keys
 from namesieve.scratch import checkpoint
 from namesieve.sources.inputs import Inputs
@@ -48,6 +49,12 @@ def alerts_on_delisted_entities(spark: SparkSession, data_dir: str) -> DataFrame
     return alert_reports.on_delisted(alerts, delisted(entities, tables["list_rows"]))
 
 
+def alerts_by_list_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each version of the list raised and cleared: the workload that an edition causes."""
+    tables = Inputs(spark, data_dir)
+    return alert_reports.by_list_version(tables["customer_book"], change_log(tables["list_rows"]))
+
+
 def alert_review_sample(spark: SparkSession, data_dir: str, per_band: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of alerts from each score band, weighted for extrapolating."""
     tables = Inputs(spark, data_dir)

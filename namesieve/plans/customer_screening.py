@@ -113,6 +113,12 @@ def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return respelling.romanized_matches(tables["customer_book"], tables.entities())
 
 
+def screen_extended_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches on former names and on aliases that the standard rule misses; ``is_new`` marks what that adds."""
+    tables = Inputs(spark, data_dir)
+    return screening.extended_alias_matches(tables["customer_book"], checkpoint(tables.entities()))
+
+
 def screen_partial_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose name lacks or adds whole words, such as a middle name."""
     tables = Inputs(spark, data_dir)

@@ -29,7 +29,7 @@ def entity_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_table_history(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The newest versions of the entity table, newest first."""
-    return time_travel.version_history(_log(spark, data_dir), limit)
+    return time_travel.version_history(_log(spark, data_dir), limit).drop("deleted")
 
 
 def entities_at_previous_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:

@@ -37,10 +37,18 @@ def merge_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that merging an edition twice is harmless, measured against the stored versions."""
+    """Show that merging an edition twice is harmless.
+
+    Each edition is compared with the stored table as it was before and after its merge. The newest
+    is also merged once more for real, which must make no version.
+    """
     raw = Inputs(spark, data_dir)["list_rows"]
     table = EntityTable(spark, new_work_folder(spark))
     table.upsert(raw)
+    version, (_, latest) = table.version(), entities.split_off_latest_load(raw)
+    table.upsert(latest)
+    if table.version() != version:
+        raise RuntimeError(f"Merging the newest edition again made version {table.version()}")
     return time_travel.rerun_counts(raw, table.changes.read())
 
 

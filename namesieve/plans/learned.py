@@ -33,6 +33,11 @@ def tune_threshold_by_program(spark: SparkSession, data_dir: str, tolerance: flo
     return thresholds.tuned_by_program(scored, tables.entities(), tolerance)
 
 
+def conflicting_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases that analysts have judged both ways, to be settled before anything is learned from them."""
+    return match_model.conflicting_verdicts(Inputs(spark, data_dir)["match_reviews"])
+
+
 def _rate_held_out(tables: Inputs, held_out_from: datetime, model_path: str | None) -> DataFrame:
     reviews = checkpoint(match_model.review_features(tables["match_reviews"], tables.entities()))
     is_held_out = F.col("reviewed_at") >= instant(held_out_from)

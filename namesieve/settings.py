@@ -15,6 +15,7 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The value in this session."""
         return int(spark.conf.get(self.name, str(self.default)))
 
 

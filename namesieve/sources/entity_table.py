@@ -28,6 +28,7 @@ class EntityTable:
         self.quarantine = ParquetTable(spark, f"{path}/quarantine")
 
     def exists(self) -> bool:
+        """Whether anything has been merged yet, even an empty load."""
         return self.changes.head() is not None
 
     def last_commit(self) -> int:

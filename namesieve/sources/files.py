@@ -13,6 +13,7 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -22,9 +23,11 @@ class Files:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def size_bytes(self, path: str) -> int:
+        """The size of all files at or below the path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

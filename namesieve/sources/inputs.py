@@ -20,6 +20,7 @@ class Inputs:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where the table of that name is stored."""
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -28,4 +28,5 @@ def start_batches(
 
 
 def lacks_batch(table: ParquetTable, batch_id: int) -> bool:
+    """Whether the table has yet to take in this micro-batch."""
     return table.notes().get("batch_id", -1) < batch_id

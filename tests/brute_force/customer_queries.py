@@ -23,8 +23,8 @@ def nationality(row):
 def alert_table(w):
     for row in w.customer_book:
         for number, found in hits([row.customer_name], w.entities).items():
-            record = w.entities[number]
-            yield row.customer_id or None, row.customer_name, str(number), record.entity_name_clean, record.program, found
+            name, _, program, _ = w.entities[number]
+            yield row.customer_id or None, row.customer_name, str(number), name, program, found
 
 
 def customer_problems(w):
@@ -70,7 +70,8 @@ def stream_rescreen_on_list_rows(w):
 def name_pair_scores(w):
     for review in w.match_reviews:
         ours, theirs = key(review.customer_name) or None, key(review.listed_name) or None
-        yield review.review_id, ours, theirs, ours and theirs and values.common_length(ours, theirs), score(ours, theirs)
+        common = ours and theirs and values.common_length(ours, theirs)
+        yield review.review_id, ours, theirs, common, score(ours, theirs)
 
 
 def screen_with_evidence(w):
@@ -106,7 +107,11 @@ def best_pairs(w, strength):
 
 
 def _blocked(w, blocks):
-    return best_pairs(w, lambda ours, theirs: score(ours, theirs, 85) and blocks(ours) & blocks(theirs) and score(ours, theirs))
+    def within_a_block(ours, theirs):
+        found = score(ours, theirs, 85)
+        return found if found and blocks(ours) & blocks(theirs) else None
+
+    return best_pairs(w, within_a_block)
 
 
 def screen_first_letter_blocked(w):
@@ -124,7 +129,8 @@ def block_size_profile(w):
         ours, theirs = (Counter(block for each in side for block in blocks(each)) for side in keys)
         work = {block: ours[block] * theirs[block] for block in ours | theirs}
         total = sum(work.values())
-        yield from ((scheme, block, ours[block], theirs[block], work[block], ratio(work[block], total)) for block in work)
+        for block, pairs in work.items():
+            yield scheme, block, ours[block], theirs[block], pairs, ratio(pairs, total)
 
 
 def blocking_recall_report(w):
@@ -144,6 +150,14 @@ def screen_folded_names(w):
     return _flag_new(w, best_pairs(w, lambda ours, theirs: score(folded(ours), folded(theirs), 85)))
 
 
+def screen_extended_aliases(w):
+    recovered = grouped((row for row in list_queries.entity_aliases_extended(w) if row[3]), lambda row: row[0])
+    for (customer, names), (number, aliases) in product(w.customer_names.items(), recovered.items()):
+        negated, kind, alias = min((-(best_score(names, [alias]) or 0), kind, alias) for _, kind, alias, _ in aliases)
+        if negated:
+            yield customer, number, kind, alias, -negated, (customer, number) not in w.alert_scores
+
+
 @cache
 def tokens(name):
     return frozenset(key(name).split())
@@ -207,12 +221,14 @@ def noisiest_listed_names(w):
 def alerts_with_identity_check(w):
     for (customer, number), best in w.alert_scores.items():
         facts = values.facts(w.entities[number].remarks)
-        dates, years, countries = ({v for f, v in facts if f == fact} for fact in ("birth_date", "birth_year", "nationality"))
+        dates, years, countries = (
+            {value for fact, value in facts if fact == wanted} for wanted in ("birth_date", "birth_year", "nationality")
+        )
         born = {real_date(row.dob) for row in w.customers[customer]} - {None}
         nations = set(map(nationality, w.customers[customer])) - {None}
         dob = "same_date" if born & dates else "same_year" if {day[:4] for day in born} & years else "different"
-        nation = "same" if nations & countries else "different"
-        yield customer, number, best, dob if born and years else "unknown", nation if nations and countries else "unknown"
+        nation = "same" if nations & countries else "different" if nations and countries else "unknown"
+        yield customer, number, best, dob if born and years else "unknown", nation
 
 
 def alerts_on_delisted_entities(w):
@@ -221,6 +237,16 @@ def alerts_on_delisted_entities(w):
     return [(c, number, best, gone[number], live[c]) for (c, number), best in w.alert_scores.items() if number in gone]
 
 
+def alerts_by_list_version(w):
+    logged, before = {change: change.record for change in w.log}, set()
+    matched = {customer: hits(names, logged) for customer, names in w.customer_names.items()}
+    for version, at in sorted({(change.version, change.changed_at) for change in w.log}):
+        listed = w.entities_at(at)
+        now = {(c, hit.entity_id) for c in matched for hit in matched[c] if listed.get(hit.entity_id) == hit.record}
+        yield version, at, len(now - before), len(before - now), len(now)
+        before = now
+
+
 def threshold_sweep(w):
     pairs = list(best_pairs(w, lambda ours, theirs: score(ours, theirs, 80)))
     for threshold in range(80, 101):
@@ -240,6 +266,14 @@ def threshold_precision_recall(w):
         yield threshold, true, false, matches - true, others - false, ratio(true, true + false), ratio(true, matches)
 
 
+def conflicting_verdicts(w):
+    decided = (review for review in w.match_reviews if review.is_match is not None and key(review.customer_name))
+    for case, reviews in grouped(decided, lambda r: (r.entity_id, key(r.customer_name), real_date(r.dob))).items():
+        verdicts, last = Counter(r.is_match for r in reviews), max(reviews, key=lambda r: (r.reviewed_at, r.review_id))
+        if len(verdicts) > 1:
+            yield *case, verdicts[True], verdicts[False], last.is_match, last.reviewed_at
+
+
 def tune_threshold_by_program(w):
     programs = {str(number): record.program for number, record in w.entities.items()}
     usable = [review for review in w.match_reviews if review.is_match is not None and review.entity_id in programs]

@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import pairwise
 
 from tests.brute_force import values
-from tests.brute_force.values import ASCII_SPACE, best_score, key, ratio, split_line
+from tests.brute_force.values import ASCII_SPACE, key, ratio, split_line
 from tests.brute_force.world import FEED, MOMENT, Record, grouped, hits, record_of
 
 
@@ -169,7 +169,9 @@ def entity_listing_spells(w):
 def entity_names(w):
     sharing = Counter(k for record in w.entities.values() for k in set(map(key, record.names)))
     for number, record in w.entities.items():
-        yield from ((number, i, name, key(name), sharing[key(name)]) for i, name in enumerate(record.names) if key(name))
+        for place, name in enumerate(record.names):
+            if key(name):
+                yield number, place, name, key(name), sharing[key(name)]
 
 
 def entity_aliases_extended(w):
@@ -195,7 +197,8 @@ def entity_change_log(w):
 def entity_table_history(w):
     for version, changes in list(grouped(w.log, lambda change: change.version).items())[-10:]:
         kinds, (at, run) = Counter(change.change_type for change in changes), changes[0][3:5]
-        yield version, at, run, "MERGE" if version else "WRITE", kinds["insert"], kinds["update"], len(w.entities_at(at))
+        operation = "MERGE" if version else "WRITE"
+        yield version, at, run, operation, kinds["insert"], kinds["update"], len(w.entities_at(at))
 
 
 def _table(changes):

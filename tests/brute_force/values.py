@@ -85,7 +85,8 @@ def entity_id(text):
 
 
 def aliases(remarks):
-    found = (re.search(r"(?a)a\.k\.a\.\s*([^\n\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]*)", p) for p in pieces(remarks))
+    marked = r"(?a)a\.k\.a\.\s*([^\n\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]*)"
+    found = (re.search(marked, piece) for piece in pieces(remarks))
     return tuple(filter(None, (match[1].strip(" ") for match in found if match)))
 
 

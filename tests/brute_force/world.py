@@ -132,7 +132,8 @@ class World:
             ranked = sorted(hits(names, self.entities).items(), key=lambda hit: (-hit[1], hit[0]))
             for rank, (number, best) in enumerate(ranked, 1):
                 listed = self.entities[number].names
-                place, name = min((i, n) for n in names for i, other in enumerate(listed) if score(n, other, 85) == best)
+                pairs = ((place, name) for place in range(len(listed)) for name in names)
+                place, name = min((place, name) for place, name in pairs if score(name, listed[place], 85) == best)
                 alerts.append(Alert(customer, number, name, listed[place], place > 0, best, rank))
         return alerts
 

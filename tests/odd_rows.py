@@ -15,7 +15,8 @@ LOADS = [
     utc("2025-03-01 06:00"),
     utc("2025-03-31 06:00"),
 ]
-LONG_NAME = " ".join(f"{word}{n}" for n, word in enumerate("Orvandel Quistorp Bazhenko Wyxmere Halcyon Jurgat".split() * 4))
+WORDS = ["Orvandel", "Quistorp", "Bazhenko", "Wyxmere", "Halcyon", "Jurgat"]
+LONG_NAME = " ".join(f"{word}{n}" for n, word in enumerate(WORDS * 4))
 EMPTY_NAMES = [None, "", "  ", "\t", "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"]
 NAMES = [
     "Jorvik Meshtalon",
@@ -45,7 +46,8 @@ NAMES = [
 ]
 NUMBER_SPELLINGS = ["{}", "{}", "{}", " {} ", "+{}", "00{}", "{}.7", "{}.", "{}\t\n"]
 EXTREME_NUMBERS = ["-12.7", "-0", "9007199254740993", "9223372036854775807.9", "-9223372036854775808"]
-BAD_NUMBERS = [None, "", " \t", "-0-", "1e3", ".5", "1 2", "１２", "12\N{NO-BREAK SPACE}", "9223372036854775808", "9" * 50]
+TOO_GREAT = ["9223372036854775808", "9" * 50]
+BAD_NUMBERS = [None, "", " \t", "-0-", "1e3", ".5", "1 2", "１２", "12\N{NO-BREAK SPACE}", *TOO_GREAT]
 DATES = ["1952-02-07", " 1952-02-07 ", "1952-11-30", "2000-02-29", "1582-10-10", "0001-01-01"]
 BAD_DATES = [None, "", " ", "1900-02-29", "0000-01-01", "1952-2-7", "07/02/1952", "1952-02-07\n", "1952-13-01"]
 COUNTRIES = [None, "", " ", "Murur", " murur ", "Großland", "Upper Dilsiz"]
@@ -82,7 +84,8 @@ HEADERS = [
     "Entity_No,SDN_Name,SDN_Type,Program,Remarks",
     "ent_num,sdn_name,,SDN_NAME,remarks, title,a`b,commit,reason",
 ]
-DAMAGED_LINES = ["", " \t", ",", '7,"', '7,"cut off, here', '8,"ends in \\', '9,"a\\\\","b\\"c\\d"', '"",""', '3,a"b', '3,"a"b,c']
+CUT_OFF_LINES = ['7,"', '7,"cut off, here', '8,"ends in \\']
+DAMAGED_LINES = ["", " \t", ",", *CUT_OFF_LINES, '9,"a\\\\","b\\"c\\d"', '"",""', '3,a"b', '3,"a"b,c']
 
 
 class Builder:
@@ -106,6 +109,9 @@ class Builder:
     def customer_id(self):
         return self.pick(["HOT", "HOT", "", *(f"C{self.random.randrange(60)}" for _ in range(5))])
 
+    def memo(self):
+        return self.pick([None, "", f"for {self.name([0])}/{self.name([0])}\n{self.name()}", "tarn shipping " * 3])
+
     def person(self):
         return {
             "customer_name": self.name(),
@@ -132,12 +138,13 @@ class Builder:
             listed = [number for number in records if self.random.random() < 0.8]
             edition = [{"ent_num": self.pick(NUMBER_SPELLINGS).format(n), **records[n]} for n in listed]
             edition += [{"ent_num": n, **self.record()} for n in ["3", "3", *self.random.sample(EXTREME_NUMBERS, 2)]]
-            edition += [edition[0], {**edition[1], "title": "Rival"}, {**edition[2], "program": None}, {"ent_num": "99"}]
+            edition += [edition[0], {**edition[1], "title": "Rival"}, {**edition[2], "program": None}]
+            edition += [{"ent_num": "99"}]
             rejected = [{"ent_num": number, "sdn_name": "Nobody"} for number in BAD_NUMBERS + BAD_NUMBERS[:2]]
             editions.append(rejected if load == 3 else edition + rejected[load::4])
         editions[2], editions[6] = editions[1][::-1], editions[4]
         return [
-            {**row, "source_name": self.pick(["MAIN", "MIRROR"]), "run_id": f"run-{n}{self.pick('ab')}", "ingested_at": at}
+            dict(row, source_name=self.pick(["MAIN", "MIRROR"]), run_id=f"run-{n}{self.pick('ab')}", ingested_at=at)
             for n, (at, edition) in enumerate(zip(LOADS, editions))
             for row in edition
         ]
@@ -146,7 +153,7 @@ class Builder:
         """Two files share the last instant; others land at, and between, loads of the history."""
         times = [utc("2025-04-03"), LOADS[-1], utc("2025-02-20"), utc("2025-04-01 05:58:21.310442")]
         return [
-            {"file_id": n, "file_name": "list.csv", "source_name": f"A/B {n}%", "landed_at": at, "header_line": HEADERS[n % 4]}
+            dict(file_id=n, file_name="list.csv", source_name=f"A/B {n}%", landed_at=at, header_line=HEADERS[n % 4])
             for n, at in enumerate([*times, times[0], utc("2025-04-02")])
         ]
 
@@ -192,7 +199,7 @@ class Builder:
                 "customer_id": self.customer_id(),
                 "counterparty_name": self.pick([NAMES[0], self.name(), self.name()]),
                 "amount_cents": self.pick([None, 0, -250, 1999, 2**33]),
-                "memo": self.pick([None, "", f"for {self.name([0])}/{self.name([0])}\n{self.name()}", "tarn shipping " * 3]),
+                "memo": self.memo(),
                 "booked_at": self.moment(),
                 "received_at": self.moment(),
             }

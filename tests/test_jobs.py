@@ -19,7 +19,7 @@ HEADER = "ent_num,SDN_Name,SDN_Type,Program,Remarks"
 TARN = '1,Tarn Shipping Ltd,Entity,ALPHA,"Seat Talab, Dilsiz; a.k.a. Tarn Lines"'
 MIRA = "2,ZOLKOVA MIRA,individual,BETA,"
 JUNK = "n/a,Nobody,individual,BETA,"
-CUSTOMERS = ["customer_id,customer_name,dob,nationality", "C1,lines tarn,,", "C2,Mira Zolkov,1980-02-30,", "C3,Ole Brin,,"]
+CUSTOMERS = ["C1,lines tarn,,", "C2,Mira Zolkov,1980-02-30,", "C3,Ole Brin,,"]
 TARN_ALERT = ("C1", "lines tarn", "1", "TARN SHIPPING LTD", "ALPHA", 100.0)
 MIRA_ALERT = ("C2", "Mira Zolkov", "2", "ZOLKOVA MIRA", "BETA", 2200 / 23)
 
@@ -30,7 +30,7 @@ class Site:
     def __init__(self, root):
         self.root = root
         self.landing, self.raw, self.entity, self.alert = (str(root / name) for name in ("in", "raw", "list", "alerts"))
-        self.customers = write_lines(root / "customers.csv", *CUSTOMERS)
+        self.customers = write_lines(root / "customers.csv", "customer_id,customer_name,dob,nationality", *CUSTOMERS)
 
     def deliver(self, day, *lines, header=HEADER, name="list.csv"):
         return write_lines(f"{self.landing}/landed_at=202501{day:02}T060000Z/{name}", header, *lines)
@@ -61,10 +61,12 @@ def test_daily_runs_land_each_file_once_and_keep_the_history(spark, site, capsys
     assert daily_run() == {"rows_landed": 0, "entities": 2, "alerts": 2}
 
     assert_same_rows(screen.read_alerts(spark, site.alert), [TARN_ALERT, MIRA_ALERT])
-    assert_same_rows(read_raw(spark, site.raw).select("ent_num", "listed_on"), [("1", None), ("n/a", None), ("2", "2025")])
+    landed = read_raw(spark, site.raw).select("ent_num", "listed_on")
+    assert_same_rows(landed, [("1", None), ("n/a", None), ("2", "2025")])
     quarantine = EntityTable(spark, site.entity).quarantine.read()
     assert rows(quarantine.select("sdn_name", "reason")) == [("Nobody", "not_a_number")]
-    assert rows(audit.history(spark, site.entity).select("version", "inserted", "entity_count")) == [(1, 1, 2), (0, 1, 1)]
+    history = audit.history(spark, site.entity)
+    assert rows(history.select("version", "inserted", "entity_count")) == [(1, 1, 2), (0, 1, 1)]
     assert audit.diff(spark, site.entity, 0, 1).where("entity_id = 2 AND change_type = 'added'").count() == 4
 
     site.run("entities", "entity", "--moment=2025-01-01T06:00:00Z")
@@ -170,7 +172,8 @@ def test_a_running_payment_stream_picks_up_a_new_edition(spark, site):
         pay(2)
     finally:
         stream.stop()
-    assert_same_rows(PaymentStream(spark, output).decisions(), [(1, "release", 0, None, None), (2, "hold", 1, 2, 100.0)])
+    decisions = PaymentStream(spark, output).decisions()
+    assert_same_rows(decisions, [(1, "release", 0, None, None), (2, "hold", 1, 2, 100.0)])
 
 
 def test_the_customer_file_is_checked_and_refused_without_its_columns(site):

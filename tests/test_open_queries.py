@@ -1,4 +1,7 @@
-"""Queries whose rows are not fixed: estimates within their bounds, and models by held-out accuracy."""
+"""Queries whose rows are not fixed: estimates within their bounds, and models by held-out accuracy.
+
+Each query that has no brute-force version must have a function ``check_<query>`` here.
+"""
 
 import math
 from collections import Counter
@@ -23,7 +26,7 @@ def area_under_roc(labelled):
 
 def held_out_scores(w):
     later = (review for review in w.match_reviews if review.reviewed_at >= HELD_OUT_FROM)
-    return {review.review_id: (review.is_match, score(review.customer_name, review.listed_name) or 0) for review in later}
+    return {r.review_id: (r.is_match, score(r.customer_name, r.listed_name) or 0) for r in later}
 
 
 def assert_true_alerts(found, w):

@@ -77,7 +77,10 @@ def test_every_version_stays_readable_and_only_changes_make_one(spark, tmp_path)
     assert (table.version(), table.count()) == (1, 3)
     assert names(table.read()) == {1: "ARN", 2: "BELLE", 3: "COR"}
     assert names(table.at_version(0)) == names(table.at_time(utc("2025-01-01 23:59"))) == {1: "ARN", 2: "BEL"}
-    assert rows(table.history().drop("changed_at")) == [(1, "run-2", "MERGE", 1, 1, 3), (0, "run-1", "WRITE", 2, 0, 2)]
+    assert rows(table.history()) == [
+        (1, utc("2025-01-02"), "run-2", "MERGE", 1, 1, 0, 3),
+        (0, utc("2025-01-01"), "run-1", "WRITE", 2, 0, 0, 2),
+    ]
 
 
 def test_delisting_removes_entities_from_later_versions_only(spark, tmp_path):
@@ -86,6 +89,7 @@ def test_delisting_removes_entities_from_later_versions_only(spark, tmp_path):
     for day, edition in enumerate(editions, 1):
         table.upsert(load(spark, day, edition), delist=True)
     assert [names(table.at_version(version)) for version in range(3)] == editions
+    assert rows(table.history().select("deleted", "entity_count")) == [(1, 2), (1, 1), (0, 2)]
     assert table.count() == 2
 
 

@@ -17,7 +17,8 @@ def entity_frame(spark, names, kind="individual"):
 
 
 def customer_frame(spark, names):
-    return frame(spark, "customer_book", [{"customer_id": str(n), "customer_name": name} for n, name in enumerate(names)])
+    book = [{"customer_id": str(n), "customer_name": name} for n, name in enumerate(names)]
+    return frame(spark, "customer_book", book)
 
 
 def test_the_same_name_is_found_in_another_script(spark):
@@ -62,7 +63,8 @@ def test_the_coarse_pass_loses_few_alerts_and_alters_no_score(spark, sample):
 def test_the_review_sample_depends_on_the_seed_alone(spark):
     alerts = spark.range(200).selectExpr("string(id) AS customer_id", "id % 7 AS entity_id", "90D AS match_score")
     reordered = alerts.orderBy(F.desc("entity_id")).repartition(3)
-    first, again, other = (set(rows(alert_reports.review_sample(*case))) for case in [(alerts,), (reordered,), (alerts, 25, 1)])
+    draws = [(alerts, 0), (reordered, 0), (alerts, 1)]
+    first, again, other = (set(rows(alert_reports.review_sample(some, seed=seed))) for some, seed in draws)
     assert first == again and len(first & other) < 12
 
 
