@@ -21,7 +21,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 LONGEST_SEGMENTED_KEY = 256
 

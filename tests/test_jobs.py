@@ -84,6 +84,12 @@ def test_a_fresh_download_to_the_same_path_lands_again(spark, site):
     assert_same_rows(landed, [("2", None, "MAIN", utc(f"2025-01-0{day}")) for day in (1, 2)])
 
 
+def test_files_without_a_header_keep_their_first_record(spark, site):
+    site.deliver(1, MIRA, header=TARN)
+    site.run("ingest", "landing raw", "--source-name=MAIN", "--headerless")
+    assert_same_rows(read_raw(spark, site.raw).select("ent_num", "program"), [("1", "ALPHA"), ("2", "BETA")])
+
+
 def test_an_old_edition_that_lands_late_does_not_overwrite_a_newer_one(spark, site):
     site.deliver(5, MIRA, JUNK)
     site.land_and_merge(spark)
