@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.names import words
@@ -30,7 +32,7 @@ def learn_variants(pairs: DataFrame, min_support: int = 3, min_confidence: float
         _differences(_corresponding_words(pairs))
         .groupBy("kind", "spelling", "variant")
         .agg(F.count_distinct("entity_id").alias("support"))
-    )
+    ).dropna()
     sides = rules.withColumn("side", F.explode(F.array("spelling", "variant")))
     seen = sides.groupBy("kind", "side").agg(F.sum("support").alias("seen"))
     return (
@@ -43,40 +45,48 @@ def learn_variants(pairs: DataFrame, min_support: int = 3, min_confidence: float
 
 def _corresponding_words(pairs: DataFrame) -> DataFrame:
     """Each word that only one name has, with the nearest word that only the other name has."""
-    distance = "levenshtein(word, w) / greatest(length(word), length(w))"
-    nearest = f"array_min(transform(array_except(other, one), w -> struct({distance}, w))).w"
-    by_length = "transform(array(word, nearest), w -> struct(length(w), w))"
+    word, nearest = F.col("word"), F.col("nearest")
+
+    def by_distance(other: Column) -> Column:
+        return F.struct(F.levenshtein(word, other) / F.greatest(F.length(word), F.length(other)), other.alias("text"))
+
+    by_length = [F.struct(F.length(each).alias("length"), each.alias("text")) for each in (word, nearest)]
     return (
         pairs.withColumns({"one": words("one"), "other": words("other")})
-        .selectExpr("*", "explode(array_except(one, other)) AS word")
-        .selectExpr("entity_id", "word", f"explode(array_compact(array({nearest}))) AS nearest")
-        .selectExpr("entity_id", f"array_max({by_length}).w AS longer", f"array_min({by_length}).w AS shorter")
+        .withColumn("only_other", F.array_except("other", "one"))
+        .where(F.size("only_other") > 0)
+        .withColumn("word", F.explode(F.array_except("one", "other")))
+        .withColumn("nearest", F.array_min(F.transform("only_other", by_distance))["text"])
+        .withColumns({"longer": F.greatest(*by_length)["text"], "shorter": F.least(*by_length)["text"]})
+        .select("entity_id", "longer", "shorter")
     )
 
 
 def _differences(word_pairs: DataFrame) -> DataFrame:
-    """Read each pair of words as an abbreviation, as an exchange of letters, or as neither."""
-
-    def agreeing(end: str, room: str) -> str:
-        return f"array_max(filter(sequence(0, {room}), n -> {end}(longer, n) = {end}(shorter, n)))"
-
-    def middle(word: str) -> str:
-        return f"substr({word}, head + 1, length({word}) - head - tail)"
-
-    letters_in_order = "concat('^', regexp_replace(shorter, '(.)', '[^$1]*+$1'))"
-    abbreviates = f"head > 0 AND length(longer) - length(shorter) >= 2 AND regexp_like(longer, {letters_in_order})"
-    short_enough = f"length({middle('longer')}) <= least({_LONGEST_LETTER_GROUP}, head + tail)"
-    exchanges = f"{middle('shorter')} <> '' AND {short_enough}"
-    reading = (
-        f"CASE WHEN {abbreviates} THEN array('abbreviation', longer, shorter) "
-        f"WHEN {exchanges} AND {middle('longer')} <> reverse({middle('shorter')}) "
-        f"THEN array('letters', {middle('longer')}, {middle('shorter')}) END"
-    )
+    """Read each pair of words as an abbreviation or an exchange of letters; the rule is null if it is neither."""
+    longer, shorter, head, tail = map(F.col, ("longer", "shorter", "head", "tail"))
+
+    def agreeing(end: Callable[[Column, Column], Column], at_most: Column) -> Column:
+        """How many characters both words share at one end."""
+        return F.array_max(F.filter(F.sequence(F.lit(0), at_most), lambda n: end(longer, n) == end(shorter, n)))
+
+    old, new = (word.substr(head + 1, F.length(word) - head - tail) for word in (longer, shorter))
+    # LTD becomes the pattern ^[^L]*+L[^T]*+T[^D]*+D, which finds its letters in order.
+    letters_in_order = F.concat(F.lit("^"), F.regexp_replace(shorter, "(.)", "[^$1]*+$1"))
+    abbreviates = (head > 0) & (F.length(longer) >= F.length(shorter) + 2) & F.regexp_like(longer, letters_in_order)
+    is_small_change = F.length(old) <= F.least(F.lit(_LONGEST_LETTER_GROUP), head + tail)
+    # A dropped letter or two swapped ones are slips of the finger, not spellings.
+    exchanges = is_small_change & (new != "") & (old != F.reverse(new))
     return (
-        word_pairs.selectExpr("*", f"{agreeing('left', 'length(shorter)')} AS head")
-        .selectExpr("*", f"{agreeing('right', 'length(shorter) - head')} AS tail")
-        .selectExpr("entity_id", f"explode(array_compact(array({reading}))) AS rule")
-        .selectExpr("entity_id", "rule[0] AS kind", "rule[1] AS spelling", "rule[2] AS variant")
+        word_pairs.withColumn("head", agreeing(F.left, F.length(shorter)))
+        .withColumn("tail", agreeing(F.right, F.length(shorter) - head))
+        .withColumn("kind", F.when(abbreviates, "abbreviation").when(exchanges, "letters"))
+        .select(
+            "entity_id",
+            "kind",
+            F.when(F.col("kind") == "letters", old).when(F.isnotnull("kind"), longer).alias("spelling"),
+            F.when(F.col("kind") == "letters", new).when(F.isnotnull("kind"), shorter).alias("variant"),
+        )
     )
 
 

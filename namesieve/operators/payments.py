@@ -123,12 +123,19 @@ def decide(payments: DataFrame, listed: DataFrame | Measured, threshold: float =
 def window_totals(
     decisions: DataFrame, length: timedelta = timedelta(hours=24), step: timedelta = timedelta(hours=6)
 ) -> DataFrame:
-    """What the decided payments add to each sliding window; ``combine_window_totals`` sums it up."""
-    window = F.window("booked_at", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
+    """What the decided payments add to each sliding window, whose ``length`` is a multiple of ``step``.
+
+    They are counted once per step, and only those counts are copied to the overlapping windows.
+    """
+    if length % step:
+        raise ValueError(f"Windows of {length} cannot start every {step}")
+    every, lasting = (f"{micros(duration)} microseconds" for duration in (step, length))
     held = F.col("decision") == "hold"
-    return decisions.groupBy(window.getField("start").alias("window_start")).agg(
+    per_step = decisions.groupBy(F.window("booked_at", every).getField("start").alias("step_start")).agg(
         F.count("*").alias("payment_count"), F.count_if(held).alias("held_count"), total_cents(held).alias("held_cents")
     )
+    window_start = F.window("step_start", lasting, every).getField("start")
+    return combine_window_totals(per_step.withColumn("window_start", window_start))
 
 
 def combine_window_totals(totals: DataFrame) -> DataFrame:

@@ -36,19 +36,19 @@ def contained_names(customers: DataFrame, entities: DataFrame, min_tokens: int =
     names, listed = customer_keys(customers), checkpoint(listed_keys(entities))
     frequencies = _token_frequencies(listed)
 
-    def postings(frame: DataFrame, key: str, if_contained: bool) -> DataFrame:
-        """A key is filed under its rarest token as the smaller set, and under all as the larger."""
-        as_smaller = f"array(struct(terms[0].token AS token, {if_contained} AS customer_inside))"
-        as_larger = f"transform(terms, t -> struct(t.token AS token, {not if_contained} AS customer_inside))"
+    def postings(frame: DataFrame, key: str, other_key: str) -> DataFrame:
+        """A key is filed under its rarest token as the ``smaller`` set, and under all as the larger."""
+        as_smaller = f"array(struct(terms[0].token AS token, '{key}' AS smaller))"
+        as_larger = f"transform(terms, t -> struct(t.token AS token, '{other_key}' AS smaller))"
         return (
             _rarest_first(frame, key, frequencies)
             .where(F.size("terms") >= min_tokens)
             .selectExpr(key, f"inline(concat({as_smaller}, {as_larger}))")
         )
 
-    ours, theirs, on = key_tokens("name_key"), key_tokens("listed_key"), ["token", "customer_inside"]
+    ours, theirs, on = key_tokens("name_key"), key_tokens("listed_key"), ["token", "smaller"]
     pairs = (
-        sized_join(postings(names, "name_key", True), postings(listed, "listed_key", False), on)
+        sized_join(postings(names, "name_key", "listed_key"), postings(listed, "listed_key", "name_key"), on)
         .withColumn("shared_tokens", F.size(F.array_intersect(ours, theirs)))
         .where(F.col("shared_tokens") == F.least(F.size(ours), F.size(theirs)))
     )
@@ -58,6 +58,8 @@ def contained_names(customers: DataFrame, entities: DataFrame, min_tokens: int =
 def weighted_matches(customers: DataFrame, entities: DataFrame, min_similarity: float = 0.75) -> DataFrame:
     """Customers and entities whose names have a high cosine over rarity-weighted tokens.
 
+    A token weighs ``1 + ln((1 + entities) / (1 + entities that have it))``.
+
     ``reach`` is the share of a name's norm that lies in a token and the commoner ones after it.
     The cosine cannot exceed the product of both reaches at the rarest shared token (Cauchy-Schwarz),
     so joining only where that product is high enough loses nothing.
@@ -93,6 +95,7 @@ def weighted_matches(customers: DataFrame, entities: DataFrame, min_similarity:
 
 
 def _best_per_customer(names: DataFrame, listed: DataFrame, pairs: DataFrame, strength: str) -> DataFrame:
+    """From pairs of keys to pairs of customer and entity, with the greatest ``strength``."""
     best = F.max(strength).alias(strength)
     hits = sized_join(listed, pairs.select("name_key", "listed_key", strength), "listed_key")
     return sized_join(names, hits.groupBy("name_key", "entity_id").agg(best), "name_key").groupBy(PAIR).agg(best)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.operators import payments
-from namesieve.operators.joins import measure, sized_join
+from namesieve.operators.joins import sized_join
 from namesieve.sources.entity_table import EntityTable
 from namesieve.sources.parquet_table import ParquetTable
 from namesieve.sources.upsert_table import UpsertTable
@@ -52,8 +52,9 @@ class PaymentStream:
 
         def screen(batch: DataFrame, batch_id: int) -> None:
             if lacks_batch(self._decisions, batch_id):
-                decided = payments.decide(self._unseen(batch), listed.keys(), threshold)
-                self._decisions.append(decided.drop("counterparty_name"), batch_id=batch_id, **_booking_span())
+                decided = payments.decide(self._undecided(batch), listed.keys(), threshold)
+                once_each = decided.drop("counterparty_name").distinct()
+                self._decisions.append(once_each, batch_id=batch_id, **_booking_span())
             newest = self._decisions.read_commits([self._decisions.head()])
             for summary, table in self._summaries.items():
                 if lacks_batch(table.stored, batch_id):
@@ -75,23 +76,20 @@ class PaymentStream:
         """Each burst of a customer's held payments to one entity."""
         return self._summaries[CASES].read()
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's payments that have no decision yet, once each.
+    def _undecided(self, batch: DataFrame) -> DataFrame:
+        """The batch's payments that no earlier batch has decided.
 
         A copy is booked when its original was, so only commits of the batch's times are scanned.
         """
-        arrived = measure(batch.distinct(), **_booking_span())
-        first, last = arrived.totals["first_booked"], arrived.totals["last_booked"]
-        overlapping = [
-            commit
-            for commit in self._decisions.commits()
-            if commit.rows and commit.notes["first_booked"] <= last and first <= commit.notes["last_booked"]
-        ]
-        if not overlapping:
-            return arrived.frame
-        decided = self._decisions.read_commits(overlapping).select("payment_id")
-        repeats = sized_join(decided, arrived.frame.select("payment_id"), "payment_id", "left_semi")
-        return sized_join(arrived.frame, repeats, "payment_id", "left_anti")
+        earlier = [commit for commit in self._decisions.commits() if commit.rows]
+        if not earlier or batch.isEmpty():
+            return batch
+        first, last = batch.select(*_booking_span().values()).first()
+        decided = self._decisions.read_commits(
+            each for each in earlier if each.notes["first_booked"] <= last and first <= each.notes["last_booked"]
+        )
+        repeats = sized_join(decided.select("payment_id"), batch.select("payment_id").distinct(), "payment_id")
+        return sized_join(batch, repeats, "payment_id", "left_anti")
 
 
 def _booking_span() -> dict[str, Column]:

@@ -16,6 +16,8 @@ LOCAL = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.log.level": "ERROR",
+    # Any join that turns out to have no key fails the test.
+    "spark.sql.crossJoin.enabled": "false",
     # Thousands of tiny stages are over before the optimizing compiler could pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }

@@ -12,6 +12,8 @@ from namesieve.jobs import audit, ingest, merge, runs, screen
 from namesieve.plans.catalog import QUERIES
 from namesieve.sources.entity_table import EntityTable
 from namesieve.sources.raw_table import read_raw
+from namesieve.streaming.customer_stream import CustomerAlertStream
+from namesieve.streaming.list_streams import EntityStream, ListMatchStream
 from namesieve.streaming.payment_stream import PaymentStream
 from tests.helpers import assert_same_rows, rows, side_by_side, utc, write_lines, write_table
 
@@ -182,6 +184,34 @@ def test_a_running_payment_stream_picks_up_a_new_edition(spark, site):
     assert_same_rows(decisions, [(1, "release", 0, None, None), (2, "hold", 1, 2, 100.0)])
 
 
+def test_the_list_streams_can_be_chained(spark, site):
+    file = {"file_id": 1, "source_name": "MAIN", "landed_at": utc("2025-01-01"), "header_line": HEADER}
+    write_table(site.root / "files" / "1.parquet", "list_files", [file])
+    for number, line in enumerate([TARN, MIRA]):
+        write_table(site.root / "lines" / f"{number}.parquet", "list_lines", [{"file_id": 1, "line_text": line}])
+        site.run("stream-lines", "raw", f"--lines-path={site.root}/lines", f"--files-path={site.root}/files")
+        site.run("stream-entities", "raw", f"--output-path={site.entity}")
+    site.run("stream-list-matches", "raw customers", f"--output-path={site.alert}")
+    assert_same_rows(EntityStream(spark, site.entity).read().select("aliases"), [(["Tarn Lines"],), ([],)])
+    assert_same_rows(ListMatchStream(spark, site.alert).read().select("customer_id"), [("C1",), ("C2",)])
+
+
+def test_an_imported_history_serves_the_other_jobs(spark, site, capsys):
+    listed = {"ent_num": "7", "sdn_name": "Brin Ole", "run_id": "old-run", "ingested_at": utc("2024-06-01")}
+    update = {"update_id": 1, "customer_id": "C9", "update_kind": "open", "changed_at": utc("2025-01-05")}
+    write_table(site.root / "history.parquet", "list_rows", [listed])
+    write_table(site.root / "updates.parquet", "customer_updates", [update | {"customer_name": "Ole Brin"}])
+
+    site.run("import-history", "raw", f"--history-path={site.root}/history.parquet")
+    site.run("merge", "raw entity")
+    site.run("compact", "entity", "--target-file-bytes=1000000")
+    site.run("stream-customers", "entity", f"--updates-path={site.root}/updates.parquet", f"--output-path={site.alert}")
+    assert capsys.readouterr().out.split() == ["1", "1", "1"]
+    assert rows(CustomerAlertStream(spark, site.alert).read()) == [("C9", 7, 1, "Ole Brin", 100.0)]
+    with pytest.raises(ValueError, match="already is a table"):
+        site.run("import-history", "raw", f"--history-path={site.root}/history.parquet")
+
+
 def test_the_customer_file_is_checked_and_refused_without_its_columns(site):
     site.run("check-customers", "customers", f"--save-to={site.root}/problems")
     assert pq.read_table(site.root / "problems")["problems"].to_pylist() == ["bad_dob"]

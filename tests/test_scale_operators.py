@@ -1,8 +1,9 @@
-"""Joins, ranks and graphs on skewed input."""
+"""Joins, ranks and graphs on skewed input, and the plans that large tables need."""
 
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from namesieve.operators.graphs import component_roots, shortest_paths
 from namesieve.operators.joins import measure, sized_join, split_hot_keys
 from namesieve.operators.ranking import with_rank
+from namesieve.operators.screening import screen_customers
+from namesieve.plans.payment_screening import payment_lookback
+from namesieve.scratch import shared_folder
+from namesieve.sources.inputs import Inputs
 from tests.brute_force.list_queries import clusters, reach
 from tests.brute_force.world import grouped
 from tests.helpers import assert_same_rows, columns, rows, session_with
@@ -34,6 +39,30 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark, as_if_huge, capsys
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_hits_are_joined_back_without_shuffling_the_customers(spark, odd, capsys):
+    tables = Inputs(spark, odd.folder)
+    screen_customers(tables["customer_book"], tables.entities()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<customer_id:string,customer_name:string>" in plan
+    assert " Exchange" not in plan
+
+
+def test_payment_screening_reads_no_memos(spark, odd, capsys):
+    payment_lookback(spark, odd.folder).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(counterparty_name)]" in plan and "memo:" not in plan
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext.configure_mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_measuring_counts_the_text(spark):
     found = measure(columns(spark, text=["é" * 5000, None]), longest=F.max(F.length("text")))
     assert (found.rows, found.totals) == (2, {"longest": 5000})
