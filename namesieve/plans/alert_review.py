@@ -20,21 +20,32 @@ def alerts_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_rate_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the book could be screened, and how often it alerts, per nationality."""
+    """How much of the book could be screened, and how often it alerts, per nationality.
+
+    A customer with rows of several nationalities counts in each. ``unscreenable`` ones have no usable
+    name.
+    """
     tables = Inputs(spark, data_dir)
     customers = tables["customer_book"]
     return alert_reports.rate_by_nationality(customers, screening.customer_alerts(customers, tables.entities()))
 
 
 def noisiest_listed_names(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """The names and aliases that raise the most alerts: the first targets for tuning."""
+    """The names and aliases that raise the most alerts: the first targets for tuning.
+
+    Each has its alerts, how many of those are equal names, and its share of all alerts.
+    """
     tables = Inputs(spark, data_dir)
     evidence = screening.alerts_with_evidence(tables["customer_book"], tables.entities())
     return alert_reports.noisiest_names(evidence, count)
 
 
 def alerts_with_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert with whether the customer's birth date and nationality agree with the list's."""
+    """Each alert with whether the customer's birth date and nationality agree with the list's.
+
+    ``dob_check`` is same_date, same_year or different, ``nationality_check`` same or different, and
+    either is unknown if a side lacks the fact. The checks help to triage; they never drop an alert.
+    """
     tables = Inputs(spark, data_dir)
     customers, entities = tables["customer_book"], checkpoint(tables.entities())
     alerts = screening.customer_alerts(customers, entities)
@@ -42,7 +53,10 @@ def alerts_with_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_on_delisted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts that persist only because de-listed entities stay in the table."""
+    """Alerts that persist only because de-listed entities stay in the table.
+
+    A customer whose ``live_alerts`` is 0 matches nobody in the newest edition and could be cleared.
+    """
     tables = Inputs(spark, data_dir)
     entities = checkpoint(tables.entities())
     alerts = screening.customer_alerts(tables["customer_book"], entities)
@@ -56,14 +70,20 @@ def alerts_by_list_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_review_sample(spark: SparkSession, data_dir: str, per_band: int = 25, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of alerts from each score band, weighted for extrapolating."""
+    """A repeatable random sample of alerts from each score band, weighted for extrapolating.
+
+    ``sample_weight`` is the number of the band's alerts that a drawn one stands for.
+    """
     tables = Inputs(spark, data_dir)
     alerts = screening.customer_alerts(tables["customer_book"], tables.entities())
     return alert_reports.review_sample(alerts, per_band, seed)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, lowest: int = 80) -> DataFrame:
-    """The workload that each whole threshold from ``lowest`` to 100 would cause."""
+    """The workload that each whole threshold from ``lowest`` to 100 would cause.
+
+    One row per threshold, with its alerts and the distinct customers and entities in them.
+    """
     tables = Inputs(spark, data_dir)
     alerts = screening.customer_alerts(tables["customer_book"], tables.entities(), lowest)
     return alert_reports.threshold_sweep(alerts, lowest)

@@ -23,7 +23,10 @@ from namesieve.sources.inputs import Inputs
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customer book, apply the feed of updates to it, and return the customers left."""
+    """Store the customer book, apply the feed of updates to it, and return the customers left.
+
+    For each customer the update that took effect last decides, whenever it arrived.
+    """
     tables, path = Inputs(spark, data_dir), new_work_folder(spark)
     load_book(tables["customer_book"], path)
     return update_customers(spark, tables.path("customer_updates"), path)
@@ -36,7 +39,10 @@ def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_with_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per customer and entity, showing which name or alias matched, ranked per customer."""
+    """One alert per customer and entity, showing which name or alias matched, ranked per customer.
+
+    Here and in the other screening queries, a customer is an id with the names of all its rows.
+    """
     tables = Inputs(spark, data_dir)
     alerts = screening.alerts_with_evidence(tables["customer_book"], tables.entities())
     ranked = with_rank(alerts, [F.desc("match_score"), "entity_id"], "match_rank", within=["customer_id"])
@@ -44,13 +50,19 @@ def screen_with_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_miss_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers just below the threshold, for testing whether the line is drawn in the right place."""
+    """Customers just below the threshold, for testing whether the line is drawn in the right place.
+
+    One row per customer whose best score is at least 75 but raises no alert, with the nearest entity.
+    """
     tables = Inputs(spark, data_dir)
     return screening.near_misses(tables["customer_book"], tables.entities())
 
 
 def screen_customers_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """The alerts that were due at a past moment, from the customers and the list of that moment."""
+    """The alerts that were due at a past moment, from the customers and the list of that moment.
+
+    Customer updates count from when they took effect, even if they arrived later.
+    """
     tables, then = Inputs(spark, data_dir), instant(moment)
     updates = tables["customer_updates"].where(F.col("changed_at") <= then)
     names = checkpoint(screening.customer_names(updated_book(tables["customer_book"], updates)))
@@ -61,7 +73,11 @@ def screen_customers_as_of(spark: SparkSession, data_dir: str, moment: datetime
 
 
 def rescreen_after_list_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the alerts of the previous edition for what the newest one changed, and compare them."""
+    """Update the alerts of the previous edition for what the newest one changed, and compare them.
+
+    Only new and changed entities are screened again. An alert's ``status`` is raised, cleared, rescored
+    or kept.
+    """
     tables, path = Inputs(spark, data_dir), new_work_folder(spark)
     earlier, latest = split_off_latest_load(tables["list_rows"])
     known = checkpoint(current_entities(earlier))
@@ -77,25 +93,38 @@ def screen_first_letter_blocked(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def screen_phonetic_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screening only among names that share a similar-sounding word, which loses some matches."""
+    """Screening only among names that share a similar-sounding word, which loses some matches.
+
+    Words sound alike if they have the same Soundex code, so names without Latin letters match nothing.
+    """
     tables = Inputs(spark, data_dir)
     return blocking.blocked_alerts(tables["customer_book"], tables.entities(), "phonetic")
 
 
 def block_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large and how uneven the blocks of both schemes are."""
+    """How large and how uneven the blocks of both schemes are.
+
+    ``comparisons`` is the number of key pairs in a block, and ``work_share`` its share of the scheme's.
+    """
     tables = Inputs(spark, data_dir)
     return blocking.block_sizes(tables["customer_book"], tables.entities())
 
 
 def blocking_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts each blocking scheme would lose, by strength of match."""
+    """How many alerts each blocking scheme would lose, by strength of match.
+
+    One row per scheme and score band, also where there are no alerts.
+    """
     tables = Inputs(spark, data_dir)
     return blocking.recall_report(tables["customer_book"], tables.entities())
 
 
 def screen_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quicker screening for very large lists, which may miss a few of the weakest alerts."""
+    """Quicker screening for very large lists, which may miss a few of the weakest alerts.
+
+    The alerts that it does return have their true scores, and no equal name is missed. On names with
+    ordinary typos well under 5% are lost. A list that is too small to gain from it is screened in full.
+    """
     tables = Inputs(spark, data_dir)
     return blocking.approximate_alerts(tables["customer_book"], tables.entities())
 
@@ -108,7 +137,10 @@ def screen_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches that involve a Cyrillic, Greek or kana name, found by romanizing both sides."""
+    """Matches that involve a Cyrillic, Greek or kana name, found by romanizing both sides.
+
+    Each shows both names as they were written and their scripts; ``is_new`` marks what romanizing adds.
+    """
     tables = Inputs(spark, data_dir)
     return respelling.romanized_matches(tables["customer_book"], tables.entities())
 
@@ -120,7 +152,10 @@ def screen_extended_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_partial_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose name lacks or adds whole words, such as a middle name."""
+    """Customers whose name lacks or adds whole words, such as a middle name.
+
+    All words of one name, two at least, must occur in the other. ``is_new`` marks what that adds.
+    """
     tables = Inputs(spark, data_dir)
     customers, entities = tables["customer_book"], checkpoint(tables.entities())
     found = token_matching.contained_names(customers, entities)
@@ -128,13 +163,20 @@ def screen_partial_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_rare_token_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screening in which rare words count for more than legal forms and trade words."""
+    """Screening in which rare words count for more than legal forms and trade words.
+
+    ``similarity`` is the cosine of the two names' weighted words; pairs from 0.75 on are returned.
+    """
     tables = Inputs(spark, data_dir)
     return token_matching.weighted_matches(tables["customer_book"], tables.entities())
 
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that belong to one person, so that an alert on one spelling reaches them all."""
+    """The ids that belong to one person, so that an alert on one spelling reaches them all.
+
+    Ids are joined by an equal birth date and a matching name, over chains of any length. Every id gets
+    a row, with the least id of its cluster and whether anybody in the cluster has an alert.
+    """
     tables = Inputs(spark, data_dir)
     customers = tables["customer_book"]
     return resolution.customer_clusters(customers, screening.customer_alerts(customers, tables.entities()))

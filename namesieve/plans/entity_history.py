@@ -21,14 +21,20 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the audit trail: which entities each load added or changed, and by which run."""
+    """Store and return the audit trail: which entities each load added or changed, and by which run.
+
+    One row per version and changed entity, with its new values. Versions count from 0 without gaps.
+    """
     table = EntityTable(spark, new_work_folder(spark))
     table.upsert(Inputs(spark, data_dir)["list_rows"])
     return table.changes.read().drop("_updated_at")
 
 
 def entity_table_history(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The newest versions of the entity table, newest first."""
+    """The newest versions of the entity table, newest first.
+
+    Each has its run, the rows that it inserted and updated, and the size of the table after it.
+    """
     return time_travel.version_history(_log(spark, data_dir), limit).drop("deleted")
 
 
@@ -39,21 +45,31 @@ def entities_at_previous_version(spark: SparkSession, data_dir: str, version: in
 
 
 def entities_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """The whole entity table as it stood at a moment, as a regulator may ask for it."""
+    """The whole entity table as it stood at a moment, as a regulator may ask for it.
+
+    A load at that very instant counts. Each row has the ``version`` that last changed it.
+    """
     return time_travel.at_time(_log(spark, data_dir), moment)
 
 
 def entity_version_diff(
     spark: SparkSession, data_dir: str, old_version: int = 0, new_version: int | None = None
 ) -> DataFrame:
-    """Two versions compared field by field, by default the first and the newest."""
+    """Two versions compared field by field, by default the first and the newest.
+
+    A new entity shows all its fields as added. A change that was undone in between does not show.
+    """
     log = _log(spark, data_dir)
     newer = time_travel.newest_version(log) if new_version is None else new_version
     return time_travel.version_diff(log, old_version, newer)
 
 
 def entity_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history as records with validity periods, ready for point-in-time joins."""
+    """Publish the history as records with validity periods, ready for point-in-time joins.
+
+    A period includes ``valid_from`` but not ``valid_to``. ``confirmations`` counts the loads that
+    published it.
+    """
     table = ParquetTable(spark, new_work_folder(spark))
     table.replace(confirmed_periods(Inputs(spark, data_dir)["list_rows"]))
     return table.read()
@@ -65,7 +81,11 @@ def entity_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_entities_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer a batch of audit questions: what did the list say about this entity at that moment?"""
+    """Answer a batch of audit questions: what did the list say about this entity at that moment?
+
+    ``status`` is listed, delisted if the edition then in force omitted the entity, unknown if none had
+    listed it yet, or invalid if the question lacks a usable number or moment.
+    """
     tables = Inputs(spark, data_dir)
     raw = tables["list_rows"]
     return time_travel.lookup_as_of(tables["list_lookups"], change_log(raw), listing_spells(raw))

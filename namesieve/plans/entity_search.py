@@ -10,28 +10,43 @@ from namesieve.sources.inputs import Inputs
 
 
 def lookup_entities_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact and starts-with matches of each looked-up name among the entities' main names."""
+    """Exact and starts-with matches of each looked-up name among the entities' main names.
+
+    One row per lookup, with both counts and the entity that comes first by name. Case is ignored.
+    """
     tables = Inputs(spark, data_dir)
     return search.by_prefix(tables["list_lookups"], tables.entities())
 
 
 def search_entities_top_k(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The closest entities for each searched name, also well below the alert threshold."""
+    """The closest entities for each searched name, also well below the alert threshold.
+
+    Up to ``count`` rows per lookup, from those entities that score at least 70.
+    """
     tables = Inputs(spark, data_dir)
     return search.closest_entities(tables["list_lookups"], tables.entities(), count)
 
 
 def similar_entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separately numbered entities that have nearly the same name or alias."""
+    """Separately numbered entities that have nearly the same name or alias.
+
+    Each pair that reaches the alert threshold appears once, the lesser id first.
+    """
     return resolution.similar_entities(Inputs(spark, data_dir).entities())
 
 
 def entity_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities grouped by chains of similar names: likely one party, or one family of parties."""
+    """Entities grouped by chains of similar names: likely one party, or one family of parties.
+
+    Every entity gets a row. A cluster is known by its least entity id.
+    """
     return resolution.entity_clusters(checkpoint(Inputs(spark, data_dir).entities()))
 
 
 def linked_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone who stands behind an entity, following vessel owners and stated links."""
+    """Everyone who stands behind an entity, following vessel owners and stated links.
+
+    One row per entity and other entity that it leads to, with the fewest ``hops``.
+    """
     tables = Inputs(spark, data_dir)
     return resolution.linked_reach(checkpoint(tables.entities()), tables["list_rows"])

@@ -14,20 +14,29 @@ from namesieve.sources.inputs import Inputs
 
 
 def clean_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edition as one typed record per entity: the source of all merges and audits."""
+    """Every edition as one typed record per entity: the source of all merges and audits.
+
+    ``raw_rows`` tells how many repeated or rival rows lie behind the record.
+    """
     records = entities.load_records(Inputs(spark, data_dir)["list_rows"])
     return records.select("ingested_at", "entity_id", *entities.entity_values(), "raw_rows")
 
 
 def clean_and_merge_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the merge job over the raw history: the current record of every entity ever listed."""
+    """Run the merge job over the raw history: the current record of every entity ever listed.
+
+    ``_updated_at`` is the last load that changed the entity, not the last that listed it.
+    """
     path = new_work_folder(spark)
     merge_entities(spark, Inputs(spark, data_dir).path("list_rows"), path)
     return EntityTable(spark, path).read().select("entity_id", *ENTITY_VALUES, "_updated_at")
 
 
 def merge_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest edition into the table of all earlier ones, and tell each entity's outcome."""
+    """Upsert the newest edition into the table of all earlier ones, and tell each entity's outcome.
+
+    That is inserted, updated, unchanged, or retained if the edition omits the entity.
+    """
     earlier, latest = entities.split_off_latest_load(Inputs(spark, data_dir)["list_rows"])
     table = EntityTable(spark, new_work_folder(spark))
     table.upsert(earlier)
@@ -53,7 +62,10 @@ def merge_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_with_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table that mirrors each edition, and return its audit trail with the removals."""
+    """Keep a table that mirrors each edition, and return its audit trail with the removals.
+
+    A delete carries the removed values, and an entity that comes back is inserted anew.
+    """
     table = EntityTable(spark, new_work_folder(spark))
     table.upsert(Inputs(spark, data_dir)["list_rows"], delist=True)
     table.compact()
@@ -61,7 +73,10 @@ def merge_with_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delisted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities that the upsert still carries although the newest edition no longer lists them."""
+    """Entities that the upsert still carries although the newest edition no longer lists them.
+
+    ``delisted_at`` is the load after the last one that listed the entity.
+    """
     raw = Inputs(spark, data_dir)["list_rows"]
     return entities.delisted(entities.current_entities(raw), raw).select(
         "entity_id", "entity_name_clean", "program", F.col("last_seen_at").alias("last_listed_at"), "delisted_at"
@@ -69,7 +84,10 @@ def delisted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every name that an entity is screened under, and how many entities share it."""
+    """Every name that an entity is screened under, and how many entities share it.
+
+    ``name_no`` 0 is the main name; the aliases follow in the order of the remarks.
+    """
     return entities.shared_names(Inputs(spark, data_dir).entities())
 
 
@@ -79,5 +97,9 @@ def entity_aliases_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_remark_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Birth dates and nationalities from the remarks, in a form comparable with customer data."""
+    """Birth dates and nationalities from the remarks, in a form comparable with customer data.
+
+    One row per entity and distinct birth_date, birth_year or nationality. Impossible dates are left
+    out.
+    """
     return entities.remark_facts(Inputs(spark, data_dir).entities())

@@ -22,12 +22,19 @@ HELD_OUT_FROM = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 
 def threshold_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every whole threshold judged against the verdicts: false alerts against missed matches."""
+    """Every whole threshold judged against the verdicts: false alerts against missed matches.
+
+    One row per threshold from 50 to 100, with its confusion matrix, precision and recall.
+    """
     return thresholds.precision_recall(screening.score_pairs(Inputs(spark, data_dir)["match_reviews"]))
 
 
 def tune_threshold_by_program(spark: SparkSession, data_dir: str, tolerance: float = 0.2) -> DataFrame:
-    """Each program's threshold, fitted to a tolerated share of false positives."""
+    """Each program's threshold, fitted to a tolerated share of false positives.
+
+    It is the least from 70 on that stays within the tolerance. With fewer than ten non-matches to judge
+    by, a program keeps the usual threshold.
+    """
     tables = Inputs(spark, data_dir)
     scored = screening.score_pairs(tables["match_reviews"])
     return thresholds.tuned_by_program(scored, tables.entities(), tolerance)
@@ -51,7 +58,11 @@ def _rate_held_out(tables: Inputs, held_out_from: datetime, model_path: str | No
 def learn_match_classifier(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, model_path: str | None = None
 ) -> DataFrame:
-    """Train and store the match model on earlier verdicts, and rate the reviews held out from it."""
+    """Train and store the match model on earlier verdicts, and rate the reviews held out from it.
+
+    The model weighs the names, birth date and nationality. Its held-out quality is logged beside that
+    of the plain score.
+    """
     rated = _rate_held_out(Inputs(spark, data_dir), held_out_from, model_path or new_work_folder(spark))
     for row in match_model.quality(rated).take(2):
         logger.info("Held-out area under the ROC curve, %s: %s", row.predictor, row.area_under_roc)
@@ -81,13 +92,19 @@ def rank_alerts_learned(spark: SparkSession, data_dir: str, model_path: str | No
 
 
 def learn_party_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each customer name as a person's or a company's, as the customer file has no type."""
+    """Label each customer name as a person's or a company's, as the customer file has no type.
+
+    The model learns from the list alone. ``has_dob`` is shown beside its estimate as a check.
+    """
     tables = Inputs(spark, data_dir)
     return party_type.label_customers(party_type.train(tables.entities()), tables["customer_book"])
 
 
 def learn_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abbreviations and letters that stand for each other in confirmed matches and listed aliases."""
+    """Abbreviations and letters that stand for each other in confirmed matches and listed aliases.
+
+    One row per rule, such as LIMITED to LTD or PH to F, with the number of entities that show it.
+    """
     tables = Inputs(spark, data_dir)
     pairs = spelling_variants.same_party_names(tables["match_reviews"], tables.entities())
     return spelling_variants.learn_variants(pairs)

@@ -12,13 +12,20 @@ from namesieve.sources.parquet_table import ParquetTable
 
 
 def malformed_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damaged lines of the list files. They land all the same, so somebody has to be told."""
+    """Damaged lines of the list files. They land all the same, so somebody has to be told.
+
+    A line's ``problem`` is the first of unknown_file, blank, repeated_header, bad_quotes,
+    too_few_fields and too_many_fields.
+    """
     tables = Inputs(spark, data_dir)
     return landing.malformed_lines(tables["list_files"], tables["list_lines"])
 
 
 def list_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns added, removed or moved from one file to the next, and whether cleaning needs them."""
+    """Columns added, removed or moved from one file to the next, and whether cleaning needs them.
+
+    A renamed column shows as a removal and an addition. Positions count from 1.
+    """
     return landing.header_drift(Inputs(spark, data_dir)["list_files"])
 
 
@@ -28,22 +35,36 @@ def raw_growth_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filled rows per load and column. A column that goes empty was probably renamed."""
+    """Filled rows per load and column. A column that goes empty was probably renamed.
+
+    ``drift`` is vanished or appeared where the load before was otherwise.
+    """
     return load_checks.column_fill(Inputs(spark, data_dir)["list_rows"])
 
 
 def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Editions that were ingested more than once, and old ones that landed after newer ones."""
+    """Editions that were ingested more than once, and old ones that landed after newer ones.
+
+    One row per load. ``same_as`` is the first load with the same rows, in whatever order. ``is_stale``
+    warns that a different load came in between, whose changes this one undoes.
+    """
     return load_checks.repeated_loads(Inputs(spark, data_dir)["list_rows"])
 
 
 def load_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edition reconciled with the one before; many drops at once suggest a cut-off download."""
+    """Each edition reconciled with the one before; many drops at once suggest a cut-off download.
+
+    A load's entities are ``kept``, ``first_seen`` or ``returned``; ``dropped`` counts those that it
+    lost.
+    """
     return load_checks.turnover(Inputs(spark, data_dir)["list_rows"])
 
 
 def quarantine_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the raw rows without a usable entity number, and show their lineage and reason."""
+    """Set aside the raw rows without a usable entity number, and show their lineage and reason.
+
+    The ``reason`` is missing, not_a_number or out_of_range.
+    """
     path = new_work_folder(spark)
     quarantine_rows(spark, Inputs(spark, data_dir).path("list_rows"), path)
     stored = ParquetTable(spark, path).read()
@@ -51,10 +72,17 @@ def quarantine_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_list_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities that one edition lists in contradictory ways, so that cleaning has to choose."""
+    """Entities that one edition lists in contradictory ways, so that cleaning has to choose.
+
+    One row per load and entity, with the number of ``variants`` and the fields in which they differ.
+    """
     return load_checks.conflicting_keys(Inputs(spark, data_dir)["list_rows"])
 
 
 def entity_publication_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every appearance of every entity, showing also the raw changes that cleaning hides."""
+    """Every appearance of every entity, showing also the raw changes that cleaning hides.
+
+    ``status`` is first, changed or same, and ``loads_missed`` counts the editions since the appearance
+    before.
+    """
     return load_checks.publication_trail(Inputs(spark, data_dir)["list_rows"])

@@ -13,7 +13,10 @@ from namesieve.sources.inputs import Inputs
 
 
 def screen_payments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment against the list as it stood when the payment was booked, citing that version."""
+    """Each payment against the list as it stood when the payment was booked, citing that version.
+
+    One row per payment and matching entity. Payments from before the first load have no list to match.
+    """
     tables = Inputs(spark, data_dir)
     log = change_log(tables["list_rows"])
     hits = checkpoint(payments.hits_when_booked(tables["payments"], validity_periods(log)))
@@ -23,19 +26,30 @@ def screen_payments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money sent to parties that match today's list but did not match when they were paid."""
+    """Money sent to parties that match today's list but did not match when they were paid.
+
+    One row per payer and entity. ``before_listing`` counts the payments from before the entity was
+    first listed; the others were missed because it went by other names then.
+    """
     tables = Inputs(spark, data_dir)
     return payments.lookback(tables["payments"], confirmed_periods(tables["list_rows"]))
 
 
 def screen_payment_memos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed names and aliases mentioned anywhere in a payment's memo, in any word order."""
+    """Listed names and aliases mentioned anywhere in a payment's memo, in any word order.
+
+    One row per payment and entity, with the word position of the first mention. Names of one word are
+    too common in free text to count.
+    """
     tables = Inputs(spark, data_dir)
     return memos.mentions(tables["payments"], tables.entities())
 
 
 def alerted_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each alerted customer has paid out, in all and since the matching entity was listed."""
+    """How much each alerted customer has paid out, in all and since the matching entity was listed.
+
+    Reversals are subtracted, and a payment counts once however many alerts its customer has.
+    """
     tables = Inputs(spark, data_dir)
     names = screening.customer_names(tables["customer_book"])
     alerts = screening.screen(names, "customer_name", listed_keys(tables.entities(), "first_seen_at"))
@@ -43,17 +57,26 @@ def alerted_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different counterparty names need screening, per day and so far."""
+    """About how many different counterparty names need screening, per day and so far.
+
+    One row per UTC booking date. The estimates are usually within 1%.
+    """
     return payment_profiles.distinct_counterparties(Inputs(spark, data_dir)["payments"])
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of payment hit scores per program, showing where a stricter threshold would bite."""
+    """The spread of payment hit scores per program, showing where a stricter threshold would bite.
+
+    Four rows per program: the scores at 10, 50, 90 and 99 percent of its hits.
+    """
     tables = Inputs(spark, data_dir)
     hits = payments.hits_when_booked(tables["payments"], confirmed_periods(tables["list_rows"]))
     return payment_profiles.score_quantiles(hits)
 
 
 def approx_frequent_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that dominate counterparty names; they make poor blocking keys and inflate scores."""
+    """The words that dominate counterparty names; they make poor blocking keys and inflate scores.
+
+    A word is reported if it occurs in the counterparty of at least one payment in 200.
+    """
     return payment_profiles.frequent_tokens(Inputs(spark, data_dir)["payments"])

@@ -27,7 +27,10 @@ def stream_merge_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rescreen_on_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the customer book against list rows as they land."""
+    """Screen the customer book against list rows as they land.
+
+    One row per customer and entity, with the first and last load that matched. None is ever withdrawn.
+    """
     tables, job = Inputs(spark, data_dir), ListMatchStream(spark, new_work_folder(spark))
     job.start(tables.stream("list_rows"), tables["customer_book"]).awaitTermination()
     return job.read()
@@ -47,15 +50,24 @@ def _screened_payments(spark: SparkSession, data_dir: str, *summaries: Summary)
 
 
 def stream_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold or release each arriving payment by screening its counterparty against today's list."""
+    """Hold or release each arriving payment by screening its counterparty against today's list.
+
+    One row per payment. A hold names the best hit, and a payment without a usable name is unscreenable.
+    """
     return _screened_payments(spark, data_dir).decisions()
 
 
 def stream_payment_hit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold rate over sliding one-day windows, for noticing floods of alerts."""
+    """The hold rate over sliding one-day windows, for noticing floods of alerts.
+
+    A window starts every six hours. A late payment counts in the windows of its booking time.
+    """
     return _screened_payments(spark, data_dir, HIT_WINDOWS).hit_windows()
 
 
 def stream_hit_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A customer's held payments to one entity, bundled into bursts that are reviewed once."""
+    """A customer's held payments to one entity, bundled into bursts that are reviewed once.
+
+    A case ends after a week without such a payment. A late payment can join two cases into one.
+    """
     return _screened_payments(spark, data_dir, CASES).cases()
