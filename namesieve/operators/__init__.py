@@ -1,8 +1,8 @@
 """Transformations from DataFrames to DataFrames; none of them knows where data is stored.
 
 The list: ``landing``, ``load_checks``, ``entities``, ``change_log``, ``time_travel``.
-Matching names: ``similarity_join`` and its ``signatures``; on top of them ``screening``, ``blocking``,
-``respelling``, ``search`` and ``resolution``; by whole words, ``token_matching`` and ``memos``.
+Matching names: ``similarity_join`` with its ``signatures`` and ``candidates``; on top of it ``screening``,
+``blocking``, ``respelling``, ``search`` and ``resolution``; by whole words, ``token_matching`` and ``memos``.
 Customers, alerts and payments: ``customers``, ``identity``, ``alert_reports``, ``payments``, ``payment_profiles``.
 Building blocks that stay safe on skewed data: ``joins``, ``ranking``, ``graphs``.
 """

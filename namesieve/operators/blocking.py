@@ -23,7 +23,7 @@ SCHEMES: dict[str, Callable[[Column | str], Column]] = {
 }
 
 # From about this many listed names on, a coarse first pass saves more time than it takes.
-LARGE_LIST = 200_000
+LARGE_LIST = 500_000
 
 
 def blocked_alerts(

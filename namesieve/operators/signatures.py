@@ -49,6 +49,11 @@ class Signatures:
         """How many edits a pair may be apart, per character of both keys."""
         return 1 - self.threshold / 100 * (1 - _SLACK)
 
+    @property
+    def length_ratio(self) -> float:
+        """The least length of a partner, and of the common subsequence, relative to a key's own."""
+        return (1 - self.edit_share) / (1 + self.edit_share)
+
     @property
     def common_per_edit(self) -> float:
         """How many common characters make up for one edit."""
@@ -70,16 +75,11 @@ class Signatures:
         last_segment = f"int(least(length, {LONGEST_SEGMENTED_KEY}) / {self.common_per_edit}D)"
         most_insertions = f"int(least(greatest(segment, 0), length - segment * {self.common_per_edit}D))"
         return (
-            self._segments(keys, last_segment, characters_beyond=int(LONGEST_SEGMENTED_KEY * self._length_ratio))
+            self._segments(keys, last_segment, characters_beyond=int(LONGEST_SEGMENTED_KEY * self.length_ratio))
             .selectExpr("*", f"explode(sequence(0, {most_insertions})) AS insertions")
             .selectExpr(*keys.columns, _signature_at("start + insertions - (segment - insertions)"))
         )
 
-    @property
-    def _length_ratio(self) -> float:
-        """The least length of a partner, and of the common subsequence, relative to a key's own."""
-        return (1 - self.edit_share) / (1 + self.edit_share)
-
     def _segments(self, keys: DataFrame, last_segment: str, characters_beyond: int) -> DataFrame:
         """A row per ``segment``. The first few are a character narrower, as they are probed least.
 
@@ -88,7 +88,7 @@ class Signatures:
         mean_width = min(max(self.common_per_edit, 1), _WIDEST_SEGMENT)
         width = math.ceil(mean_width)
         narrow = round((width - mean_width) * _TYPICAL_SEGMENT_COUNT)
-        greatest = f"slice(sort_array(split(key, ''), false), 1, int(length * {1 - self._length_ratio}D) + 1)"
+        greatest = f"slice(sort_array(split(key, ''), false), 1, int(length * {1 - self.length_ratio}D) + 1)"
         return (
             keys.selectExpr("*", f"if(length > {characters_beyond}, array_distinct({greatest}), array()) AS greatest")
             .selectExpr("*", f"explode(sequence(-size(greatest), {last_segment})) AS segment")

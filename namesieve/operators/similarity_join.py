@@ -1,9 +1,9 @@
 """The exact similarity join on names that every screening job is built on.
 
 1. Each side is reduced to its distinct names, so a name shared by millions is matched once.
-2. One side is filed under its signatures and the other looks them up: an equi-join.
-3. Lengths and fingerprints discard nearly all chance meetings inside generated code.
-4. The few pairs left are scored.
+2. One side is filed under its ``signatures`` and the other looks them up: an equi-join.
+3. Lengths and fingerprints narrow those meetings down to a few ``candidates``.
+4. The candidates are scored.
 
 No step loses a pair that reaches the threshold.
 """
@@ -15,20 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve import settings
-from namesieve.functions.fingerprints import with_fingerprints
 from namesieve.functions.names import name_key
 from namesieve.functions.scores import ALERT_THRESHOLD, pairs_reaching
-from namesieve.operators.joins import Measured, across_cluster, can_broadcast, measure, sized_join, split_hot_keys
+from namesieve.operators.candidates import candidate_pairs, index_bytes
+from namesieve.operators.joins import Measured, across_cluster, can_broadcast, measure, sized_join
 from namesieve.operators.signatures import Signatures
 
-# What an index entry takes beyond its text.
-_ENTRY_BYTES = 96
-_KEYS_FOR_ONE_TASK = 10_000
-# Below this threshold so many unrelated names have similar letters that their halves are compared too.
-_LOW_THRESHOLD = 82
-# The fingerprints of halves cannot tell more edits than this.
-_MOST_EDITS_TOLD = 36
+# Indexing up to this many keys takes less time than shuffling them to more tasks.
+_KEYS_FOR_ONE_TASK = 20_000
 
 
 def similarity_join(
@@ -51,24 +45,26 @@ def similarity_join(
     """
     signatures = scheme(threshold)
     listing = listed if isinstance(listed, Measured) else measure_listed(listed)
-    theirs = listing.frame.selectExpr(*within, "listed_key AS key")
+    theirs = listing.frame.selectExpr(*within, "listed_key AS key").distinct()
     if listing.rows > _KEYS_FOR_ONE_TASK:
-        theirs = across_cluster(theirs.distinct())
+        theirs = across_cluster(theirs)
     ours = across_cluster(subjects.distinct()).select(
         *within, name_key(name).alias("key"), F.struct("*").alias("subject")
     )
 
     index_theirs = broadcast = _index_is_small(listing, signatures)
     if not broadcast:
-        asking = _measure_for_index(ours, "key", "concat(key, string(subject))")
+        asking = _measure_keys(ours, "key")
         ours, broadcast = asking.frame, _index_is_small(asking, signatures)
         index_theirs = not broadcast and listing.rows >= asking.rows
 
     if index_theirs:
-        pairs = _candidates(ours, theirs, signatures, within, broadcast).select("subject", "key", "partner.key")
+        found = candidate_pairs(ours, theirs, signatures, within, broadcast)
+        pairs = found.selectExpr("subject", "key", "partner_key AS listed_key")
     else:
-        pairs = _candidates(theirs, ours, signatures, within, broadcast).select("partner.subject", "partner.key", "key")
-    scored = pairs_reaching(pairs.toDF("subject", "key", "listed_key").distinct(), "key", "listed_key", threshold)
+        found = candidate_pairs(theirs, ours, signatures, within, broadcast)
+        pairs = found.selectExpr("partner_subject AS subject", "partner_key AS key", "key AS listed_key")
+    scored = pairs_reaching(pairs.distinct(), "key", "listed_key", threshold)
 
     matches, on = scored.select("subject.*", "listed_key", "match_score"), [*within, "listed_key"]
     return sized_join(matches, listing, on) if listing.is_small else sized_join(listing.frame, matches, on)
@@ -76,84 +72,13 @@ def similarity_join(
 
 def measure_listed(listed: DataFrame) -> Measured:
     """Checkpoint the listed side of a similarity join, with the sizes that decide its strategy."""
-    return _measure_for_index(listed, "listed_key", "listed_key")
+    return _measure_keys(listed, "listed_key")
 
 
-def _measure_for_index(side: DataFrame, key: str, entry_text: str) -> Measured:
-    entry_bytes = f"(octet_length({entry_text}) + {_ENTRY_BYTES}L)"
-    return measure(
-        side, entry_bytes=F.expr(f"sum({entry_bytes})"), bytes_by_length=F.expr(f"sum({entry_bytes} * length({key}))")
-    )
+def _measure_keys(side: DataFrame, key: str) -> Measured:
+    return measure(side, characters=F.sum(F.length(key)))
 
 
 def _index_is_small(side: Measured, signatures: Signatures) -> bool:
-    further_entries = side.totals["bytes_by_length"] / signatures.characters_per_entry
-    return can_broadcast(side.frame.sparkSession, side.totals["entry_bytes"] + further_entries)
-
-
-def _candidates(
-    probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: Sequence[str], broadcast: bool
-) -> DataFrame:
-    """The probing rows with each indexed row that they may match, as the struct ``partner``."""
-    by_halves = signatures.threshold < _LOW_THRESHOLD
-    probing, indexed = (_summarized(side, signatures.edit_share, by_halves) for side in (probing, indexed))
-    if by_halves:
-        indexed = indexed.selectExpr(
-            "* EXCEPT (heads, tails)", "heads[length div 2] AS head", "tails[length div 2] AS tail"
-        )
-    close = (
-        _with_buckets(signatures.probes(probing), signatures.entries(indexed), ["signature", *within], broadcast)
-        .selectExpr("*", "posexplode(summaries) AS (slot, other)")
-        .where("4 * bit_count((summary ^ other) >>> 8) <= (summary & 255) + (other & 255)")
-        .selectExpr("*", "entries[slot] AS partner")
-        .selectExpr("*", f"{signatures.edit_share}D * (length + partner.length) AS edits")
-        .where(
-            "bit_count(low ^ partner.low) + bit_count(high ^ partner.high) <= edits"
-            " AND abs(length - partner.length) <= edits"
-        )
-    )
-    return _with_close_halves(close) if by_halves else close
-
-
-def _summarized(keys: DataFrame, edit_share: float, by_halves: bool) -> DataFrame:
-    """Add each key's ``length``, its fingerprints, and a one-word ``summary`` for the first test.
-
-    That is 56 bits of fingerprint above one byte with the key's share of the edits, in quarters.
-    """
-    quarters = f"least(ceil(length * {4 * edit_share}D), 255)"
-    fingerprinted = with_fingerprints(keys.selectExpr("*", "length(key) AS length"), "key", at_every_cut=by_halves)
-    return fingerprinted.selectExpr("*", f"((low ^ high) << 8) | {quarters} AS summary")
-
-
-def _with_buckets(probes: DataFrame, entries: DataFrame, on: list[str], broadcast: bool) -> DataFrame:
-    """Join each probe to the ``entries`` of its signature and their ``summaries``, packed as arrays.
-
-    Scanning an array is far cheaper than visiting each entry as a joined row. Such a bucket is
-    bounded by the broadcast limit, or else by splitting crowded signatures on both sides.
-    """
-    fields = ", ".join(column for column in entries.columns if column not in on)
-    if not broadcast:
-        limit = settings.MAX_KEYS_PER_BUCKET.get(entries.sparkSession)
-        entries, probes = split_hot_keys(entries, probes, on, limit, salt="bucket_no")
-        on = [*on, "bucket_no"]
-    buckets = (
-        entries.groupBy(on)
-        .agg(F.expr(f"collect_list(struct({fields})) AS entries"))
-        .selectExpr("*", "entries.summary AS summaries")
-    )
-    return probes.join(F.broadcast(buckets), on) if broadcast else sized_join(probes, buckets, on)
-
-
-def _with_close_halves(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs whose key can be cut so that its two parts are close to the partner's halves.
-
-    Of several such cuts in a row only the first is kept, so that a close pair is hardly repeated.
-    """
-
-    def is_close_at(cut: str) -> str:
-        return f"bit_count(heads[{cut}] ^ partner.head) + bit_count(tails[{cut}] ^ partner.tail) <= edits"
-
-    untold = f"edits > {_MOST_EDITS_TOLD}"
-    return pairs.selectExpr("*", f"posexplode(if({untold}, array(0L), heads)) AS (cut, head)").where(
-        f"{untold} OR {is_close_at('cut')} AND if(cut = 0, true, NOT {is_close_at('cut - 1')})"
-    )
+    size_bytes = side.size_bytes + index_bytes(side.rows, side.totals["characters"], signatures)
+    return can_broadcast(side.frame.sparkSession, size_bytes)

@@ -1,6 +1,7 @@
 """The similarity join loses no pair, whatever the threshold and strategy. All names are made up for the tests."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -74,6 +75,17 @@ def test_finds_exactly_the_pairs_that_reach_the_threshold(joined, strategy, thre
     assert_same_rows(joined[strategy, threshold].result(), [pair for pair in scored if pair[2]])
 
 
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_the_measured_sizes_choose_the_strategy(spark, strategy):
+    limit, asking, listed = STRATEGIES[strategy]
+    session = session_with(spark, {settings.MAX_BROADCAST_BYTES.name: limit})
+    stopped = patch("namesieve.operators.similarity_join.candidate_pairs", side_effect=InterruptedError)
+    with stopped as candidate_pairs, pytest.raises(InterruptedError):
+        similarity_join(columns(session, name=asking), "name", listed_frame(session, listed))
+    _, indexed, _, _, broadcast = candidate_pairs.call_args.args
+    assert ("subject" in indexed.columns, broadcast) == ("subjects" in strategy, "broadcast" in strategy)
+
+
 def test_a_pair_exactly_at_the_threshold_counts_wherever_its_edits_are(spark):
     original = "ABCDEFGHIJKLMNOPQ"
     longer = ["XXXXXX" + original, original + "XXXXXX", "AXBCXDEFXGHIXJKLXMNOXPQ", "AXBCXDEFXGHIXJKLXMNOXPQX"]
@@ -84,7 +96,7 @@ def test_a_pair_exactly_at_the_threshold_counts_wherever_its_edits_are(spark):
 def test_names_meet_in_equi_joins_only(spark, capsys):
     similarity_join(columns(spark, name=VARIANTS), "name", listed_frame(spark, ORIGINALS), 70).explain()
     plan = capsys.readouterr().out
-    assert "BroadcastHashJoin [signature" in plan
+    assert "BroadcastHashJoin [bucket" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
