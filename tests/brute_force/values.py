@@ -34,6 +34,7 @@ def _key_score(left, right):
     return 200 * common_length(left, right) / (len(left) + len(right))
 
 
+@cache
 def score(name, other, floor=0):
     """The score, or None below ``floor``. Only pairs with too few common characters skip the table."""
     left, right = key(name), key(other)

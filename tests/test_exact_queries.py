@@ -3,16 +3,9 @@
 import pytest
 
 from namesieve.plans.catalog import QUERIES
-from tests.brute_force import customer_queries, list_queries, payment_queries
+from tests.brute_force.catalog import EXPECTED
 from tests.helpers import SCENARIOS, assert_same_rows, rows, side_by_side
 
-EXPECTED = {
-    name: getattr(module, name)
-    for module in (list_queries, customer_queries, payment_queries)
-    for name in QUERIES
-    if hasattr(module, name)
-}
-
 
 @pytest.fixture(scope="module")
 def exact_results(request, scenarios):

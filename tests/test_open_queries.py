@@ -11,10 +11,10 @@ import pytest
 
 from namesieve.plans.catalog import QUERIES
 from tests.brute_force import customer_queries, payment_queries
+from tests.brute_force.catalog import EXPECTED
 from tests.brute_force.values import band, key, score
 from tests.brute_force.world import grouped
 from tests.helpers import SCENARIOS, rows, side_by_side, utc
-from tests.test_exact_queries import EXPECTED
 
 HELD_OUT_FROM = utc("2025-03-10")
 

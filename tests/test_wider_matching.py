@@ -27,6 +27,8 @@ def test_the_same_name_is_found_in_another_script(spark):
         "Zhanna Chelyabina": "ЧЕЛЯБИНА ЖАННА",
         "Олексій Ґудзенко": "Oleksiy Gudzenko",
         "Χρήστος Φωτόπουλος": "PHOTOPOULOS Christos",
+        "Ευάγγελος Μπούκας": "Evangelos Boukas",
+        "Dora Gavrou": "Ντόρα Γκαύρου",
         "Θεόδωρος Ξανθάκης": "Теодорос Ксантакис",
         "しんじ きょうもと": "KYOUMOTO Shinji",
         "Tatsuya Fujimori": "フジモリ・タツヤ",
