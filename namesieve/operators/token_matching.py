@@ -1,11 +1,12 @@
 """Matching names by their whole tokens rather than by their characters.
 
 Both joins meet only on a name's rarest tokens, so legal forms and other common words pair nothing.
+The windows here each see the tokens of one name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.functions.names import key_tokens
@@ -14,21 +15,8 @@ from namesieve.operators.joins import Measured, measure, sized_join
 from namesieve.operators.screening import PAIR, customer_keys
 from namesieve.scratch import checkpoint
 
-_ROUNDING = 1e-12
-
-
-def _token_frequencies(listed: DataFrame) -> Measured:
-    """For each listed token, the number of entities that have it in any of their names."""
-    tokens = listed.select("entity_id", F.explode(key_tokens("listed_key")).alias("token"))
-    return measure(tokens.groupBy("token").agg(F.count_distinct("entity_id").alias("frequency")))
-
-
-def _rarest_first(names: DataFrame, key: str, frequencies: Measured) -> DataFrame:
-    """Per distinct key, its ``terms``: an array of (frequency, token) with the rarest first."""
-    tokens = names.select(key, F.explode(key_tokens(key)).alias("token"))
-    term = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "token")
-    counted = sized_join(tokens, frequencies, "token", "left")
-    return counted.groupBy(key).agg(F.sort_array(F.collect_set(term)).alias("terms"))
+# Coarser than the noise of summing in another order, so that equal names have a cosine of exactly 1.
+_DECIMALS = 13
 
 
 def contained_names(customers: DataFrame, entities: DataFrame, min_tokens: int = 2) -> DataFrame:
@@ -38,12 +26,14 @@ def contained_names(customers: DataFrame, entities: DataFrame, min_tokens: int =
 
     def postings(frame: DataFrame, key: str, other_key: str) -> DataFrame:
         """A key is filed under its rarest token as the ``smaller`` set, and under all as the larger."""
-        as_smaller = f"array(struct(terms[0].token AS token, '{key}' AS smaller))"
-        as_larger = f"transform(terms, t -> struct(t.token AS token, '{other_key}' AS smaller))"
+        same_key = Window.partitionBy(key)
+        place = F.row_number().over(same_key.orderBy("frequency", "token"))
+        smaller = F.when(F.col("place") == 1, F.lit([key, other_key])).otherwise(F.lit([other_key]))
         return (
-            _rarest_first(frame, key, frequencies)
-            .where(F.size("terms") >= min_tokens)
-            .selectExpr(key, f"inline(concat({as_smaller}, {as_larger}))")
+            _counted_tokens(frame, key, frequencies)
+            .withColumns({"place": place, "token_count": F.count("*").over(same_key)})
+            .where(F.col("token_count") >= min_tokens)
+            .select(key, "token", F.explode(smaller).alias("smaller"))
         )
 
     ours, theirs, on = key_tokens("name_key"), key_tokens("listed_key"), ["token", "smaller"]
@@ -60,40 +50,54 @@ def weighted_matches(customers: DataFrame, entities: DataFrame, min_similarity:
 
     A token weighs ``1 + ln((1 + entities) / (1 + entities that have it))``.
 
-    ``reach`` is the share of a name's norm that lies in a token and the commoner ones after it.
-    The cosine cannot exceed the product of both reaches at the rarest shared token (Cauchy-Schwarz),
-    so joining only where that product is high enough loses nothing.
+    ``reach`` is the share of a name's norm that lies in a token and the commoner ones. The cosine
+    cannot exceed the product of both reaches at the rarest shared token (Cauchy-Schwarz), so
+    joining only where that product is high enough loses nothing.
     """
     stored = measure(entities.select("entity_id", "entity_name_clean", "aliases"))
     names, listed = customer_keys(customers), listed_keys(stored.frame)
     frequencies = _token_frequencies(listed)
-    bound = min_similarity - _ROUNDING
-
-    def squared_norm(terms: str) -> str:
-        return f"aggregate({terms}, 0D, (sum, t) -> sum + pow(1 + ln({1 + stored.rows} / (1 + t.frequency)), 2))"
+    squared_weight = (1 + F.log((1 + stored.rows) / (1 + F.col("frequency")))) ** 2
+    bound = min_similarity - 10**-_DECIMALS
 
     def postings(frame: DataFrame, side: str) -> DataFrame:
-        reach = f"sqrt({squared_norm('slice(terms, place + 1, size(terms))')} / norm)"
+        same_key = Window.partitionBy(f"{side}_key")
+        norm = F.sqrt(F.sum(squared_weight).over(same_key))
+        reach = F.sqrt(F.sum(squared_weight).over(same_key.orderBy(F.desc("frequency"), "token"))) / norm
         return (
-            _rarest_first(frame, f"{side}_key", frequencies)
-            .selectExpr("*", f"{squared_norm('terms')} AS norm")
-            .selectExpr("*", "posexplode(terms) AS (place, term)")
-            .where("term.frequency > 0")
-            .selectExpr(f"{side}_key", "term.token", "terms", "norm", f"{reach} AS reach")
-            .where(F.col("reach") >= bound)
-            .withColumnsRenamed({name: f"{side}_{name}" for name in ("terms", "norm", "reach")})
+            _counted_tokens(frame, f"{side}_key", frequencies)
+            .select(f"{side}_key", "token", norm.alias(f"{side}_norm"), reach.alias(f"{side}_reach"))
+            .where(F.col(f"{side}_reach") >= bound)
         )
 
-    cosine = f"{squared_norm('array_intersect(name_terms, listed_terms)')} / sqrt(name_norm * listed_norm)"
     promising = F.col("name_reach") * F.col("listed_reach") >= bound
-    pairs = (
+    shared_tokens = (
         sized_join(postings(names, "name"), postings(listed, "listed"), "token", where=promising)
-        .withColumn("similarity", F.least(F.expr(cosine), F.lit(1.0)))
-        .where(F.col("similarity") >= bound)
+        .groupBy("name_key", "listed_key")
+        .agg(F.max(F.col("name_norm") * F.col("listed_norm")).alias("norms"))
+        .withColumn("token", F.explode(F.array_intersect(key_tokens("name_key"), key_tokens("listed_key"))))
+    )
+    pairs = (
+        sized_join(shared_tokens, frequencies, "token")
+        .groupBy("name_key", "listed_key")
+        .agg(F.round(F.sum(squared_weight / F.col("norms")), _DECIMALS).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
     return _best_per_customer(names, listed, pairs, "similarity")
 
 
+def _token_frequencies(listed: DataFrame) -> Measured:
+    """For each listed token, the number of entities that have it in any of their names."""
+    tokens = listed.select("entity_id", F.explode(key_tokens("listed_key")).alias("token"))
+    return measure(tokens.groupBy("token").agg(F.count_distinct("entity_id").alias("frequency")))
+
+
+def _counted_tokens(names: DataFrame, key: str, frequencies: Measured) -> DataFrame:
+    """A row per distinct key and ``token``, with the token's ``frequency``."""
+    tokens = names.select(key).distinct().withColumn("token", F.explode(key_tokens(key)))
+    return sized_join(tokens, frequencies, "token", "left").fillna(0, ["frequency"])
+
+
 def _best_per_customer(names: DataFrame, listed: DataFrame, pairs: DataFrame, strength: str) -> DataFrame:
     """From pairs of keys to pairs of customer and entity, with the greatest ``strength``."""
     best = F.max(strength).alias(strength)
