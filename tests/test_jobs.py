@@ -52,8 +52,8 @@ def site(spark, tmp_path):
 
 
 def test_daily_runs_land_each_file_once_and_keep_the_history(spark, site, capsys):
-    def daily_run():
-        site.run("daily-run", "landing raw entity customers alert", "--source-name=MAIN")
+    def daily_run(*options):
+        site.run("daily-run", "landing raw entity customers alert", "--source-name=MAIN", *options)
         return json.loads(capsys.readouterr().out)
 
     site.deliver(1, TARN, JUNK)
@@ -75,6 +75,9 @@ def test_daily_runs_land_each_file_once_and_keep_the_history(spark, site, capsys
     shown = capsys.readouterr().out
     assert "TARN SHIPPING LTD" in shown and "ZOLKOVA" not in shown
 
+    site.deliver(3, MIRA)
+    assert daily_run("--delist") == {"rows_landed": 1, "entities": 1, "alerts": 1}
+
 
 def test_a_fresh_download_to_the_same_path_lands_again(spark, site):
     download = site.root / "list [1] 100%.csv"
