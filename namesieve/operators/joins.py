@@ -6,6 +6,7 @@ only after the large side has been shuffled. Measuring the small side first spar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +21,8 @@ from namesieve.scratch import checkpoint
 _SALT = "_salt"
 _FIELD_BYTES = 16
 _TASKS_PER_CORE = 3
+# A task writes this many joined rows in about the time that it takes to fetch and sort one.
+_PAIRS_PER_ROW = 16
 
 
 def can_broadcast(spark: SparkSession, size_bytes: float) -> bool:
@@ -78,15 +81,16 @@ def sized_join(
     """Join ``facts``, which may be huge and skewed, to a ``side`` that is usually far smaller.
 
     The side is measured first. If it is small it is broadcast and the facts are never shuffled;
-    if not, both are shuffled with the facts' hot keys split. ``how`` is an inner or any left
-    join, and ``where`` is a further join condition on columns other than ``on``.
+    if not, both are shuffled with the keys split that are hot on either. ``how`` is an inner or any
+    left join, and ``where`` is a further join condition on columns other than ``on``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     side = side if isinstance(side, Measured) else measure(side)
     if side.is_small:
         other = F.broadcast(side.frame)
     else:
-        facts, other = split_hot_keys(facts, side.frame, keys, settings.MAX_ROWS_PER_KEY.get(facts.sparkSession))
+        rows = settings.MAX_ROWS_PER_KEY.get(facts.sparkSession)
+        facts, other = split_hot_keys(facts, side.frame, keys, rows, rows * _PAIRS_PER_ROW, copy_left=how == "inner")
         other, keys = other.hint("merge"), [*keys, _SALT]
     if where is None:
         return facts.join(other, keys, how).drop(_SALT)
@@ -97,34 +101,61 @@ def sized_join(
 
 
 def split_hot_keys(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], rows_per_key: int, salt: str = _SALT
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    rows_per_key: int,
+    pairs_per_key: int | None = None,
+    copy_left: bool = True,
+    salt: str = _SALT,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``salt`` column to both sides of a join.
+    """Add a ``salt`` column to both sides of a join, so that every two rows of a key share exactly one salt.
 
-    A key with more than ``rows_per_key`` rows in ``spread`` is dealt over as many salts as it
-    needs, and its rows in ``copied`` are repeated for each. The salt is a hash of the row and of
-    the partition that it comes from, so exact copies are spread too and a retried task deals alike.
+    A key with more than ``rows_per_key`` rows on either side, or more than ``pairs_per_key`` pairs,
+    becomes a grid: a left row is dealt to one line and repeated along it, a right row to one column.
+    Without ``copy_left``, as outer joins need, the grid has a single column.
+
+    Rows are dealt by a hash of themselves and of the partition that they come from, so exact copies
+    are spread too and a retried task deals alike.
     """
     key_hash = F.xxhash64(*on)
-    hot = measure(
-        spread.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_key).alias("_salts"))
-        .where("_salts > 1")
-    )
+    hot = measure(_grids(left.select(key_hash), right.select(key_hash), rows_per_key, pairs_per_key, copy_left))
     if hot.rows == 0:
-        return spread.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
+        return left.withColumn(salt, F.lit(0)), right.withColumn(salt, F.lit(0))
 
-    def with_salt_count(frame: DataFrame) -> DataFrame:
-        return frame.join(hot.hinted(), key_hash == F.col("_key_hash"), "left")
+    lines, columns = (F.coalesce(name, F.lit(1)) for name in ("_lines", "_columns"))
+
+    def salted(frame: DataFrame, first: Column, count: Column, step: Column) -> DataFrame:
+        hashed = frame.withColumn("_row_hash", F.xxhash64(F.spark_partition_id(), *frame.columns))
+        salts = F.sequence(first, first + (count - 1) * step, step)
+        gridded = hashed.join(hot.hinted(), key_hash == F.col("_key_hash"), "left")
+        return gridded.select(*frame.columns, F.explode(salts).alias(salt))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    hashed = spread.withColumn("_row_hash", F.xxhash64(F.spark_partition_id(), *spread.columns))
     return (
-        with_salt_count(hashed).select(*spread.columns, F.pmod("_row_hash", salts).alias(salt)),
-        with_salt_count(copied).select(*copied.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt)),
+        salted(left, F.pmod("_row_hash", lines) * columns, columns, F.lit(1)),
+        salted(right, F.pmod("_row_hash", columns), lines, columns),
     )
 
 
+def _grids(left_keys: DataFrame, right_keys: DataFrame, rows: int, pairs: int | None, copy_left: bool) -> DataFrame:
+    """The ``_lines`` and ``_columns`` of every ``_key_hash`` that is too much for one task."""
+    pairs = float(pairs or rows**2)
+    sides = [
+        keys.toDF("_key_hash").withColumn("is_left", F.lit(is_left))
+        for keys, is_left in ((left_keys, True), (right_keys, False))
+    ]
+    ours, theirs = (F.greatest(F.count_if(test), F.lit(1)) for test in (F.col("is_left"), ~F.col("is_left")))
+
+    def pieces(own: Column, other: Column, fewest_rows: float) -> Column:
+        return F.ceil(own / F.least(F.lit(rows), F.greatest(F.lit(fewest_rows), pairs / other)))
+
+    square = math.sqrt(pairs)
+    lines = pieces(ours, theirs, square if copy_left else 1)
+    columns = pieces(theirs, ours, square) if copy_left else F.lit(1).cast("bigint")
+    grids = sides[0].union(sides[1]).groupBy("_key_hash").agg(lines.alias("_lines"), columns.alias("_columns"))
+    return grids.where("_lines > 1 OR _columns > 1")
+
+
 def across_cluster(distinct_rows: DataFrame) -> DataFrame:
     """Use every core for rows that are small but costly, which Spark would pack into few tasks."""
     spark = distinct_rows.sparkSession
