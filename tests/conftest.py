@@ -36,10 +36,16 @@ def as_if_huge(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def sample_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 with the input tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample(sample_folder):
     """Realistic tables."""
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    return Dataset(folder, World.read(folder))
+    return Dataset(sample_folder, World.read(sample_folder))
 
 
 @pytest.fixture(scope="session")
