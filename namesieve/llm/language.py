@@ -40,18 +40,26 @@ _CODES_TRIED = 200
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A row of ``code``, of +1 and -1, and of ``loss_weights`` per language; a classifier per column."""
+    """A row of ``code``, of +1 and -1, and of ``loss_weights`` per language; a classifier per column.
+
+    ``usual_leads`` has the median by which a language's texts fit its codeword better than any other, as a loss.
+    """
 
     languages: list[str]
     code: np.ndarray
     loss_weights: np.ndarray
     gram_weights: np.ndarray
     biases: np.ndarray
+    usual_leads: np.ndarray
+
 
-    def agreement(self, margins: np.ndarray) -> np.ndarray:
-        """For bits with these log-odds, the weighted geometric mean of the probabilities of each codeword's bits."""
-        losses = np.logaddexp(0, -margins)[:, None, :], np.logaddexp(0, margins)[:, None, :]
-        return np.exp(-(np.where(self.code > 0, *losses) * self.loss_weights).sum(axis=2))
+def codeword_losses(margins: np.ndarray, code: np.ndarray, loss_weights: np.ndarray) -> np.ndarray:
+    """For each row of log-odds of the bits, the weighted logistic loss of every codeword."""
+    if_one, if_zero = np.logaddexp(0, -margins), np.logaddexp(0, margins)
+    losses = np.empty((len(margins), len(code)))
+    for language, (bits, weights) in enumerate(zip(code, loss_weights)):
+        losses[:, language] = (np.where(bits > 0, if_one, if_zero) * weights).sum(axis=1)
+    return losses
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -78,7 +86,8 @@ def fit_languages(docs: DataFrame, max_calibration_examples: int = 20_000) -> La
     languages = sorted(documents)
     code = codewords(len(languages))
     if len(languages) < 2:
-        return LanguageModel(languages, code, code, np.zeros((_NO_GRAM + 1, 0), np.float32), np.zeros(0))
+        no_classifiers = np.zeros((_NO_GRAM + 1, 0), np.float32), np.zeros(0)
+        return LanguageModel(languages, code, code, *no_classifiers, np.zeros(len(code)))
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("language")
     weights = _log_ratios(counts.where(F.col("bucket") != _NO_GRAM).select(number, "bucket", "count").toArrow(), code)
@@ -96,26 +105,25 @@ def fit_languages(docs: DataFrame, max_calibration_examples: int = 20_000) -> La
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, ambiguous_from: float = 0.25, keep: Sequence[str] = KEEP_ID
+    docs: DataFrame, model: LanguageModel, clear_from: float = 0.5, keep: Sequence[str] = KEEP_ID
 ) -> DataFrame:
     """Add the language ``lang_pred`` of each whole text, and a ``score`` from 0 to 1 for how well its bits fit.
 
-    A text is ``ambiguous`` if the ``runner_up`` scores at least ``ambiguous_from`` times as much. Ties go to the
-    first language by name. A null text, one without a letter, and any text if no language was learned, is
-    ``und`` with score 0. Each row is judged by its text alone.
+    A text is ``ambiguous`` if its lead over the ``runner_up`` is less than ``clear_from`` times the usual one. Ties
+    go to the first language by name. A null text, one without a letter, and any text if no language was learned,
+    is ``und`` with score 0. Each row is judged by its text alone.
     """
     names = np.array([*model.languages, UNDETERMINED, UNDETERMINED], object)
 
     def decode(texts: Texts, rows: pa.RecordBatch) -> Columns:
         has_letter = rows["has_letter"].to_numpy(zero_copy_only=False)
-        margins = _evidence(texts, model.gram_weights) + model.biases
-        pieces = np.array_split(margins, margins.size * len(names) // _GRAMS_AT_ONCE + 1)
-        scores = np.pad(np.concatenate([model.agreement(piece) for piece in pieces]), ((0, 0), (0, 2)))
-        leaders = np.argsort(-scores, axis=1, kind="stable")[:, :2]
-        best, second = np.take_along_axis(scores, leaders, axis=1).T * has_letter
+        losses = codeword_losses(_evidence(texts, model.gram_weights) + model.biases, model.code, model.loss_weights)
+        losses = np.pad(losses, ((0, 0), (0, 2)), constant_values=np.inf)
+        leaders = np.argsort(losses, axis=1, kind="stable")[:, :2]
+        best, second = np.take_along_axis(losses, leaders, axis=1).T
         chosen, runner_up = np.where(has_letter, names[leaders].T, UNDETERMINED)
-        is_close = (second > 0) & (second >= ambiguous_from * best)
-        return {"lang_pred": chosen, "score": best, "runner_up": runner_up, "ambiguous": is_close}
+        is_close = has_letter & (second < best + clear_from * np.append(model.usual_leads, 0)[leaders[:, 0]])
+        return {"lang_pred": chosen, "score": np.exp(-best) * has_letter, "runner_up": runner_up, "ambiguous": is_close}
 
     schema = "lang_pred string, score double, runner_up string, ambiguous boolean"
     return map_texts(docs, decode, schema, keep, [_has_letter().alias("has_letter")])
@@ -182,6 +190,9 @@ def _calibrated(languages: list[str], code: np.ndarray, weights: np.ndarray, exa
     evidence = pc.list_flatten(table["evidence"]).to_numpy().reshape(len(table), code.shape[1])
     scales = [fit_logistic(evidence[:, [bit]], code[language, bit] > 0) for bit in range(code.shape[1])]
     slopes, biases = np.array([(scale.weights[0], scale.bias) for scale in scales]).T
-    right = np.ones(code.shape)
-    np.add.at(right, language, (evidence * slopes + biases) * code[language] > 0)
-    return LanguageModel(languages, code, right / right.sum(axis=1)[:, None], weights * slopes.astype(np.float32), biases)
+    margins, right = evidence * slopes + biases, np.ones(code.shape)
+    np.add.at(right, language, margins * code[language] > 0)
+    loss_weights = right / right.sum(axis=1)[:, None]
+    best, second = np.sort(codeword_losses(margins, code, loss_weights), axis=1)[:, :2].T
+    leads = [np.median((second - best)[language == own]) if own in language else 0 for own in range(len(code))]
+    return LanguageModel(languages, code, loss_weights, weights * slopes.astype(np.float32), biases, np.array(leads))
