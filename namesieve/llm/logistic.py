@@ -62,3 +62,14 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float | np.n
             break
     slopes = weights[:-1] / spread
     return Logistic(slopes, float(weights[-1] - slopes @ centre))
+
+
+def calibrate(scores: np.ndarray, labels: np.ndarray) -> Logistic:
+    """Turn columns of scores into a probability that never falls as one of them rises.
+
+    With very few labels a score can seem to point the wrong way. It then gets no weight.
+    """
+    used = np.ones(scores.shape[1], bool)
+    while ((model := fit_logistic(scores * used, labels)).weights < 0).any():
+        used &= model.weights >= 0
+    return model

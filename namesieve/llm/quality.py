@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from namesieve.llm.arrays import Texts
 from namesieve.llm.documents import KEEP_ID, KEPT, pack_kept, sample_labels, unpack_kept
-from namesieve.llm.logistic import Logistic, fit_logistic, sigmoid
+from namesieve.llm.logistic import Logistic, calibrate, fit_logistic, sigmoid
 from namesieve.llm.quality_views import PENALTIES, describe, page_fields
 from namesieve.llm.tasks import Columns, map_batches, map_texts
 from namesieve.scratch import checkpoint
@@ -58,8 +58,9 @@ def fit_quality(
     labelled = docs.select("doc_id", "text", page_fields(docs)).join(
         sample_labels(labels, docs, "quality", max_examples), "doc_id", "left"
     )
-    described = map_texts(labelled, _packed_views, "content binary, page binary, has_words boolean", ["label"], ["page"])
-    pool = checkpoint(described.where("has_words").selectExpr("xxhash64(content, page) AS example", "content", "page", "label"))
+    schema = "content binary, page binary, has_words boolean"
+    described = map_texts(labelled, _packed_views, schema, ["label"], ["page"]).where("has_words")
+    pool = checkpoint(described.selectExpr("xxhash64(content, page) AS example", "content", "page", "label"))
     known = pool.dropna(subset="label").distinct().orderBy("example", "label").limit(max_examples).toArrow()
 
     taught = {view: known[:0] for view in _PUPIL_OF}
@@ -84,7 +85,8 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = KE
         features, has_words = describe(texts, rows["page"])
         margins = {view: model.views[view].margins(features[view]) for view in _PUPIL_OF}
         combined = model.combiner.probabilities(np.column_stack(list(margins.values())))
-        return {"score": combined * has_words, **{f"{view}_score": sigmoid(margins[view]) * has_words for view in margins}}
+        found = {"score": combined, **{f"{view}_score": sigmoid(margins[view]) for view in margins}}
+        return {name: values * has_words for name, values in found.items()}
 
     return map_texts(docs, scores, "score double, content_score double, page_score double", keep, [page_fields(docs)])
 
@@ -130,8 +132,9 @@ def _nominate(
             for label, certainty in enumerate((-margins, margins)):
                 best = np.argsort(-certainty, kind="stable")[:most]
                 best = best[sigmoid(certainty[best]) >= confidence]
-                verdicts = {"label": [label] * len(best), "teacher": [teacher] * len(best), "certainty": certainty[best]}
-                yield {**{name: fresh[name].take(best) for name in fresh.column_names}, **verdicts}
+                verdicts = {"label": [label] * len(best), "teacher": [teacher] * len(best)}
+                chosen = {name: fresh[name].take(best) for name in fresh.column_names}
+                yield {**chosen, **verdicts, "certainty": certainty[best]}
 
 
 def _combined(known: pa.Table, taught: dict[str, pa.Table]) -> QualityModel:
@@ -143,8 +146,8 @@ def _combined(known: pa.Table, taught: dict[str, pa.Table]) -> QualityModel:
         for fold in range(_CALIBRATION_FOLDS):
             without_fold = _fit_view(view, known.filter(folds != fold), lessons)
             margins[folds == fold, 0] = without_fold.margins(features[folds == fold])
-        scale, whole = fit_logistic(margins, labels), _fit_view(view, known, lessons)
+        scale, whole = calibrate(margins, labels), _fit_view(view, known, lessons)
         views[view] = Logistic(whole.weights * scale.weights[0], whole.bias * scale.weights[0] + scale.bias)
         calibrated.append(scale.margins(margins))
-    combiner = fit_logistic(np.column_stack(calibrated), labels)
+    combiner = calibrate(np.column_stack(calibrated), labels)
     return QualityModel(views, combiner, {view: len(lessons) for view, lessons in taught.items()})

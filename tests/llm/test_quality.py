@@ -9,11 +9,12 @@ from tests.llm.corpus import LABELS, documents, frame, prose
 def spoiled(n):
     """Text that is corrupted on purpose, in one of two ways."""
     words = prose(n, 40 + n % 50).split()
-    return " ".join(f"{word}###" for word in words) if n % 2 else " ".join(word for word in words[:6] for _ in range(20))
+    return " ".join([f"{word}###" for word in words] if n % 2 else np.repeat(words[:6], 20))
 
 
 def test_a_few_labels_and_many_pseudo_labels_sort_the_corpus(spark):
-    docs = documents(spark, [(n, spoiled(n) if n < 100 else prose(n, 20 + n % 90), "aa", f"s{n % 3}") for n in range(400)])
+    texts = [spoiled(n) if n < 100 else prose(n, 20 + n % 90) for n in range(400)]
+    docs = documents(spark, [(n, text, "aa", f"s{n % 3}") for n, text in enumerate(texts)])
     labels = frame(spark, LABELS, [(n, int(n >= 100)) for n in range(76, 130)] + [(77, None), (None, 1), (999, 0)])
     model = fit_quality(docs, labels, rounds=2, labels_per_round=10)
     assert model.pseudo_labels == {"content": 40, "page": 40}
