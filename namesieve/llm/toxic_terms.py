@@ -15,16 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import BYTE_MASKS, GOLDEN, Ranges, Texts, expand, opens_run, scramble
+from namesieve.llm.arrays import BYTE_MASKS, GOLDEN, Ranges, Texts, scramble
 from namesieve.llm.tasks import Columns, scan_texts
 
 # A word has a term for its first 4 to 8 bytes and one for itself, so inflected and unseen forms are recognised.
 _STEM_BYTES = range(4, 9)
 _FEWEST_TOXIC_EXAMPLES = 2
+# Several forms of a stem say more than one does. Beyond this many they would only say that the text is long.
+_MOST_FORMS = 3
 # The chi-squared value that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _CANDIDATES_PER_TERM = 25
-_TERMS_NAMED_PER_EXAMPLE = 2
+# An example names the terms that are at least this share as telling as its best.
+_NAMED_FROM = 0.4
 _FILTER_BITS = 20
 
 
@@ -69,40 +72,51 @@ class Vocabulary:
         return numbers
 
 
-def learn_vocabulary(examples: DataFrame, total: int, toxic: int, max_terms: int) -> Vocabulary:
-    """At most ``max_terms`` from ``total`` examples with ``text`` and ``label``, of which ``toxic`` are so.
+def learn_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary:
+    """At most ``max_terms`` from stored ``examples`` with ``text`` and ``label``.
 
-    Terms are ranked by the chi-squared of their tie to the label. Each toxic example then names its most telling
-    ones, and only named terms stay. That leaves out the harmless words of a toxic text that was copied often.
+    Terms are ranked by how strongly their number of word forms in an example goes with the label, as a chi-squared
+    for trend. Each toxic example then names its most telling ones, and only terms that several name stay. That
+    leaves out the harmless words of a toxic text that was copied often.
     """
-    counts = scan_texts(examples, _count_terms, "term bigint, examples int, toxic int")
-    counts = counts.groupBy("term").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    having, share = F.col("examples").cast("double"), toxic / max(total, 1)
-    excess = F.col("toxic") - having * share
-    strength = F.try_divide(excess**2, having * (1 - having / max(total, 1)) * share * (1 - share))
-    telling = counts.where((F.col("toxic") >= _FEWEST_TOXIC_EXAMPLES) & (excess > 0) & (strength >= _SIGNIFICANT))
+    sums = ("forms", "squares", "toxic_forms")
+    counts = scan_texts(examples, _count_terms, f"term bigint, {' int, '.join(sums)} int")
+    counts = counts.groupBy("term").agg(*(F.sum(name).cast("double").alias(name) for name in sums))
+    forms, squares, toxic_forms = map(F.col, sums)
+    # By chance the toxic examples have their share of a term, or more if they are the longer ones.
+    size = F.octet_length("text")
+    by_size = F.try_divide(F.sum(size * F.col("label")), F.sum(size))
+    total, share = examples.select(F.count("*"), F.greatest(F.avg("label"), by_size, F.lit(0.0))).first()
+    excess = toxic_forms - forms * share
+    strength = F.try_divide(excess**2, (squares - forms**2 / max(total, 1)) * share * (1 - share))
+    telling = counts.where((toxic_forms >= _FEWEST_TOXIC_EXAMPLES) & (excess > 0) & (strength >= _SIGNIFICANT))
     ranked = telling.orderBy(strength.desc(), "term").limit(max_terms * _CANDIDATES_PER_TERM)
-    candidates = Vocabulary(ranked.select("term").toArrow()["term"].to_numpy())
+    terms, strengths = (column.to_numpy() for column in ranked.select("term", strength).toArrow().columns)
 
-    named = scan_texts(examples.where("label = 1"), partial(_name_terms, candidates), "number bigint")
+    named = scan_texts(examples.where("label = 1"), partial(_name_terms, Vocabulary(terms), strengths), "number bigint")
     chosen = named.groupBy("number").count().where(F.col("count") >= _FEWEST_TOXIC_EXAMPLES)
-    return Vocabulary(candidates.terms[np.sort(chosen.toArrow()["number"].to_numpy())[:max_terms]])
+    return Vocabulary(terms[np.sort(chosen.toArrow()["number"].to_numpy())[:max_terms]])
 
 
 def _count_terms(texts: Texts, rows: pa.RecordBatch) -> Columns:
+    """Per term, sums over the examples of how many different words of each have it."""
     words = Words.of(texts)
-    owners = np.broadcast_to(words.places.owners, words.terms.shape).ravel()
-    in_text = (words.terms + scramble(words.places.owners).view(np.int64)).ravel()
-    order = np.argsort(in_text)
-    once = order[opens_run(in_text[order])]
-    terms, slots = np.unique(words.terms.ravel()[once], return_inverse=True)
-    toxic = np.bincount(slots, rows["label"].to_numpy()[owners[once]])
-    return {"term": terms, "examples": np.bincount(slots), "toxic": toxic.astype(np.int32)}
-
-
-def _name_terms(candidates: Vocabulary, texts: Texts, _: pa.RecordBatch) -> Columns:
+    in_text = words.terms + scramble(words.places.owners).view(np.int64)
+    different = np.unique(in_text[0], return_index=True)[1]
+    is_own_term = words.terms[:, different] != words.terms[0, different]
+    is_own_term[0] = True
+    kind, word = np.nonzero(is_own_term)
+    _, once, forms = np.unique(in_text[kind, different[word]], return_index=True, return_counts=True)
+    kind, word, forms = kind[once], different[word[once]], np.minimum(forms, _MOST_FORMS)
+    terms, slots = np.unique(words.terms[kind, word], return_inverse=True)
+    labels = rows["label"].to_numpy()[words.places.owners[word]]
+    summed = {"forms": forms, "squares": forms**2, "toxic_forms": forms * labels}
+    return {"term": terms, **{name: np.bincount(slots, values).astype(np.int32) for name, values in summed.items()}}
+
+
+def _name_terms(candidates: Vocabulary, strengths: np.ndarray, texts: Texts, _: pa.RecordBatch) -> Columns:
     words = Words.of(texts)
     size = candidates.common + 1
     owners, numbers = np.divmod(np.unique(words.places.owners * size + candidates.numbers(words)), size)
-    is_among_first = expand(texts.total(owners))[1] < _TERMS_NAMED_PER_EXAMPLE
-    return {"number": numbers[is_among_first & (numbers != candidates.common)]}
+    own = np.append(strengths, 0)[numbers]
+    return {"number": numbers[own > _NAMED_FROM * own[np.searchsorted(owners, owners)]]}

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from namesieve.llm.arrays import Texts, lists_of, members_of, offsets_of
 from namesieve.llm.block_max import BlockMaxIndex
 from namesieve.llm.documents import KEEP_ID, sample_labels
-from namesieve.llm.logistic import Logistic, fit_logistic
+from namesieve.llm.logistic import Logistic, calibrate
 from namesieve.llm.tasks import Columns, map_texts, scan_texts
 from namesieve.llm.toxic_terms import Vocabulary, Words, learn_vocabulary
-from namesieve.operators.joins import measure
+from namesieve.scratch import checkpoint
 
 # A vote weighs one over its cosine distance plus this, so that no single example decides alone.
 _LEAST_DISTANCE = 0.05
@@ -67,14 +67,13 @@ def fit_toxicity(
     """
     texts = docs.select("doc_id", "text")
     labelled = texts.join(sample_labels(labels, texts, "toxic", max_examples), "doc_id")
-    sample = measure(
+    sample = checkpoint(
         labelled.groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label")),
-        toxic=F.sum("label"),
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
     )
-    vocabulary = learn_vocabulary(sample.frame, sample.rows, sample.totals["toxic"], max_terms)
+    vocabulary = learn_vocabulary(sample, max_terms)
     idf = _inverse_frequencies(texts, vocabulary)
 
     def term_counts(shard: Texts, _: pa.RecordBatch) -> Columns:
@@ -82,10 +81,10 @@ def fit_toxicity(
         owners, terms, counts = _counted(words, vocabulary.numbers(words), vocabulary)
         return {"terms": lists_of(shard.total(owners), terms), "counts": lists_of(shard.total(owners), counts)}
 
-    counted = map_texts(sample.frame, term_counts, "terms array<int>, counts array<int>", ["doc_id", "label"])
+    counted = map_texts(sample, term_counts, "terms array<int>, counts array<int>", ["doc_id", "label"])
     table = counted.withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
     examples, votes = _indexed(table, idf, neighbours)
-    calibration = fit_logistic(votes[:, None], table["label"].to_numpy())
+    calibration = calibrate(votes[:, None], table["label"].to_numpy())
     return ToxicityModel(vocabulary, idf, examples, neighbours, calibration)
 
 
@@ -153,9 +152,10 @@ def _indexed(table: pa.Table, idf: np.ndarray, neighbours: int) -> tuple[Example
     places = np.argsort(order)
     index = BlockMaxIndex.of(places[owners], terms, weights, len(idf))
     examples = Examples(table["doc_id"].to_numpy()[order], table["label"].to_numpy()[order], index)
+    found = _search(index, _rows(owners, len(table)), terms, weights, neighbours + 1)
     votes = [
         examples.vote(nearest[nearest != own][:neighbours], cosines[nearest != own][:neighbours])
-        for own, (nearest, cosines) in zip(places, _search(index, _rows(owners, len(table)), terms, weights, neighbours + 1))
+        for own, (nearest, cosines) in zip(places, found)
     ]
     return examples, np.array(votes)
 
