@@ -22,7 +22,8 @@ def document_key() -> list[Column]:
     Rows without an id come last. Different texts under one id are different documents, ordered by a hash;
     rows with the same id and text are the same document.
     """
-    return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("variant")]
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
+    return [doc_id.alias("id"), F.xxhash64("text").alias("variant")]
 
 
 def pack_kept(keep: Sequence[str]) -> Column:

@@ -130,7 +130,8 @@ def _correlations(values: DataFrame, count: int) -> np.ndarray:
         yield {"cell": np.arange(BITS**2), "count": together.ravel()}
 
     shares = np.zeros((BITS, BITS))
-    for cell, total in map_batches(values, set_together, "cell int, count double").groupBy("cell").sum("count").collect():
+    per_task = map_batches(values, set_together, "cell int, count double")
+    for cell, total in per_task.groupBy("cell").sum("count").collect():
         shares.flat[cell] = total / max(count, 1)
     covariances = shares - np.outer(shares.diagonal(), shares.diagonal())
     spread = np.sqrt(np.maximum(covariances.diagonal(), 1e-12))

@@ -78,7 +78,8 @@ def _gnu_grants() -> dict[str, tuple[str, str]]:
     for name, (title, versions) in _GNU.items():
         named = rf"{_UNDER}(?:gnu )?(?:{title}|{name.lower()})(?: {name.lower()})?"
         for version in versions:
-            numbered = rf"{named}(?: as published by the free software foundation)?(?: either)?{_VERSION}{_number(version)}"
+            publisher = "(?: as published by the free software foundation)?(?: either)?"
+            numbered = f"{named}{publisher}{_VERSION}{_number(version)}"
             grants[f"{_spdx(name, version)}-or-later"] = "copyleft", rf"{numbered}.{{0,40}}? or .{{0,20}}?later\b"
             grants[f"{_spdx(name, version)}-only"] = "copyleft", numbered
         grants[name] = "copyleft", rf"{named}\b"
@@ -99,7 +100,7 @@ def _commons_grants() -> dict[str, tuple[str, str]]:
 # Licences that one sentence grants by naming them, with their category and that sentence.
 _GRANTS = {
     "Apache-2.0": ("permissive", rf"{_UNDER}apache(?: software)?(?: license)?{_VERSION}{_number('2')}"),
-    "MIT": ("permissive", rf"{_UNDER}(?:mit(?: style)?(?: license|$| or )|expat license)|spdx license identifier mit\b"),
+    "MIT": ("permissive", rf"{_UNDER}(?:mit|expat)(?: style)?(?: license|$| or )|spdx license identifier mit\b"),
     "BSD-3-Clause": ("permissive", rf"{_UNDER}(?:bsd 3 clause|(?:3 clause|new|modified|revised) bsd)"),
     "BSD-2-Clause": ("permissive", rf"{_UNDER}(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     "BSD": ("permissive", rf"{_UNDER}bsd(?: style)? license"),
@@ -110,14 +111,14 @@ _GRANTS = {
     "EPL-2.0": ("copyleft", rf"{_UNDER}(?:eclipse public license|epl){_VERSION}{_number('2')}"),
     "EPL-1.0": ("copyleft", rf"{_UNDER}(?:eclipse public license|epl){_VERSION}{_number('1')}"),
     "CC0-1.0": ("public-domain", rf"{_UNDER}(?:cc ?0|creative commons (?:cc0|zero))\b"),
-    "Unlicense": ("public-domain", rf"{_UNDER}unlicense\b|free and unencumbered software released into the public domain"),
+    "Unlicense": ("public-domain", rf"{_UNDER}unlicense\b|unencumbered software released into the public domain"),
     **_gnu_grants(),
     **_commons_grants(),
 }
 
 # A sentence gets the identifier of the first pattern that is found in it.
 SENTENCES = {
-    "Denial": r"\b(?:not|never|no longer|isn t|aren t) (?:be |been )?(?:licensed|released|distributed|available) under\b",
+    "Denial": r"\b(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|available) under\b",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MitNotice": "the above copyright notice and this permission notice .{0,40}?shall be included in all copies",
     "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"

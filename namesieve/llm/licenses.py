@@ -76,7 +76,8 @@ def _licenses(identifiers: Column, rules: Sequence[Rule]) -> Column:
     ]
 
     def apply(left: Column, step: Column) -> Column:
-        return F.when(left.contains(step["needs"]), F.regexp_replace(left, step["pattern"], step["mark"])).otherwise(left)
+        replaced = F.regexp_replace(left, step["pattern"], step["mark"])
+        return F.when(left.contains(step["needs"]), replaced).otherwise(left)
 
     marks = F.regexp_extract_all(F.aggregate(F.array(*steps), sequence, apply), F.lit(r"\[(.*?)\]"))
     return F.when(F.size(identifiers) > 0, F.array_distinct(marks)).otherwise(F.array())

@@ -94,7 +94,8 @@ def nearest_neighbours(
     visits = _calibrated_visits(index, trial, count, recall)
 
     route = partial(_route, index.tree, index.leaf_rows, index.cells, index.dimensions, visits, count)
-    probes = map_batches(asking, route, f"cell bigint, query_id bigint, vector {_vector_type(asking)}, leaves array<int>")
+    schema = f"cell bigint, query_id bigint, vector {_vector_type(asking)}, leaves array<int>"
+    probes = map_batches(asking, route, schema)
     cells = asking.sparkSession.createDataFrame(pa.table({"leaf": np.arange(index.tree.leaves), "cell": index.cells}))
     entries = index.rows.join(F.broadcast(cells), "leaf")
     search = partial(_search_tiles, index.dimensions, count)
@@ -198,7 +199,12 @@ def _search_tile(dimensions: int, count: int, entries: pa.RecordBatch, probes: p
 
 
 def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, rows: pa.RecordBatch, candidates: np.ndarray, rough: np.ndarray, count: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    rows: pa.RecordBatch,
+    candidates: np.ndarray,
+    rough: np.ndarray,
+    count: int,
 ) -> Columns:
     """Each query's nearest ``rows`` by exact distance, among those whose ``rough`` squared distance is finite."""
     ids = rows["vec_id"].to_numpy()

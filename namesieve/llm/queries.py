@@ -72,7 +72,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the words inside 10-word passages of the benchmark, and a digest of the items that they are from."""
+    """Per document, the words inside 10-word passages of the benchmark, and a digest of those passages' items."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, window=10).select(
         "doc_id",

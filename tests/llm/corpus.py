@@ -52,9 +52,9 @@ def awkward_documents():
     ]
 
 
-AWKWARD_LABELS = [(1, 1, 0), (1, 1, 0), (2, 1, 1), (2, 0, 0), (3, 1, 1), (7, 0, 1), (8, None, None), (None, 0, 1), (-9, 1, 0)]
+AWKWARD_LABELS = [(1, 1, 0)] * 2 + [(2, 1, 1), (2, 0, 0), (3, 1, 1), (7, 0, 1), (8,), (None, 0, 1), (-9, 1, 0)]
 AWKWARD_ITEMS = [(1, prose("rival", 12)), (1, prose("rival", 12)), (None, "12 34"), (2, None), (3, "")]
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "id variant label page size draw group rows first n marks kept weight rank epoch example _kept _salt odd.name".split()
-)
+    "id variant label page size draw group rows first n marks kept weight rank epoch example _kept _salt odd.name"
+).split()

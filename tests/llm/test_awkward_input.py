@@ -15,7 +15,8 @@ from namesieve.llm.simhash import near_duplicate_groups
 from namesieve.llm.token_counts import Tokenizer, count_tokens
 from namesieve.llm.toxicity import fit_toxicity, score_toxicity
 from tests.helpers import side_by_side
-from tests.llm.corpus import AWKWARD_ITEMS, AWKWARD_LABELS, BENCHMARK, CLASHING, LABELS, awkward_documents, documents, frame
+from tests.llm import corpus
+from tests.llm.corpus import BENCHMARK, CLASHING, LABELS, awkward_documents, documents, frame
 
 OPERATORS = {
     "licenses": lambda docs, labels, items, keep: scan_licenses(docs, keep=keep),
@@ -33,7 +34,8 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def results(request, spark):
     def run(result, is_empty):
-        docs, labels, items = ([], [], []) if is_empty else (awkward_documents(), AWKWARD_LABELS, AWKWARD_ITEMS)
+        awkward = awkward_documents(), corpus.AWKWARD_LABELS, corpus.AWKWARD_ITEMS
+        docs, labels, items = ([], [], []) if is_empty else awkward
         cluttered = documents(spark, docs).withColumns({name: F.lit("clash") for name in (*CLASHING, *OPERATORS)})
         tables = frame(spark, LABELS, labels), frame(spark, BENCHMARK, items)
         return OPERATORS[result](cluttered, *tables, cluttered.columns).toArrow()

@@ -29,7 +29,8 @@ def test_hits_equal_a_search_for_every_window(in_small_pieces, block_bytes):
     def text(words):
         return "".join(chance.choice(["a", "A", "é"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(words))
 
-    items = [(n, text(chance.randint(7, 16))) for n in range(20)] + [(3, text(12)), (None, "É 7"), (30, None), (31, "?")]
+    items = [(n, text(chance.randint(7, 16))) for n in range(20)]
+    items += [(3, text(12)), (None, "É 7"), (30, None), (31, "?")]
     texts = [text(chance.randint(0, 80)) for _ in range(80)] + [None, "", "é 7", "É", "7 É-7", "a " * 2_000]
     benchmark = frame(in_small_pieces, BENCHMARK, items + items[:2])
     found = records(find_contamination(documents(in_small_pieces, enumerate(texts)), benchmark, 10, block_bytes))

@@ -18,7 +18,7 @@ BSD = """/* Copyright (c) 2019 Example Holder.
 ENDORSEMENT = """ * 3. Neither the name of Example Inc. nor the names of its contributors may be used to
  *    endorse or promote products derived from this software.
 """
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this software, to use it.\n\n"
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this software.\n\n"
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in\r\nall copies. "
 GNU = """# This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 # Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the
@@ -33,7 +33,7 @@ CASES = [
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nint main() {}", ["GPL-2.0-or-later"], "copyleft"),
     ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"], "permissive"),
     ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
-    ("Copyright 2020 Example. All Rights Reserved.\nLicensed under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
+    ("Copyright 2020 Ex. All Rights Reserved.\nLicensed under the Apache License 2.0", ["Apache-2.0"], "permissive"),
     ("RELEASED!! UNDER THE MIT LICENCE\nLicensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"], "restricted"),
     ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0;", ["CC-BY-SA-3.0"], "copyleft"),
     ("This file is in the public domain.", ["Public-Domain"], "public-domain"),
@@ -47,7 +47,8 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    return {row["doc_id"]: row for row in records(scan_licenses(documents(spark, enumerate(case[0] for case in CASES))))}
+    docs = documents(spark, enumerate(case[0] for case in CASES))
+    return {row["doc_id"]: row for row in records(scan_licenses(docs))}
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))

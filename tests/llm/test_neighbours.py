@@ -12,7 +12,8 @@ from tests.llm.corpus import EMBEDDINGS, frame
 
 
 def exhaustive(vectors, query_id):
-    return sorted((math.dist(vectors[query_id], vector), other) for other, vector in vectors.items() if other != query_id)[:10]
+    others = vectors.keys() - {query_id}
+    return sorted(others, key=lambda other: (math.dist(vectors[query_id], vectors[other]), other))[:10]
 
 
 def recall_of(result, vectors, query_ids):
@@ -20,14 +21,16 @@ def recall_of(result, vectors, query_ids):
     found = defaultdict(list)
     for query_id, rank, vec_id, score in sorted(rows(result)):
         found[query_id].append((score, vec_id))
-        assert rank == len(found[query_id]) and score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), 1e-12)
+        assert rank == len(found[query_id])
+        assert score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), 1e-12)
     assert set(found) == set(query_ids) and all(own == sorted(own) and len(own) == 10 for own in found.values())
-    return np.mean([vec_id in {other for _, other in found[own]} for own in found for _, vec_id in exhaustive(vectors, own)])
+    return np.mean([np.isin(exhaustive(vectors, own), [other for _, other in found[own]]) for own in found])
 
 
 def clustered(count):
     chance = np.random.default_rng(0)
-    return (chance.normal(size=(30, 12))[chance.integers(30, size=count)] + chance.normal(0, 0.4, (count, 12))).astype("f4")
+    centres = chance.normal(size=(30, 12))[chance.integers(30, size=count)]
+    return (centres + chance.normal(0, 0.4, (count, 12))).astype("f4")
 
 
 def test_the_traversal_starts_at_home_and_reaches_every_leaf():

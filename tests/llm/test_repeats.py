@@ -26,7 +26,8 @@ def test_dictionary_and_parse_give_the_order_of_all_suffixes(raw, length):
     assert phrases.windows.lengths.sum() + echoes.lengths.sum() == sum(max(len(text) - length + 1, 0) for text in raw)
 
     order = parser.sort_suffixes(parser.contexts(texts, phrases), phrases.trigger_starts - phrases.windows.starts)
-    windows = [b"".join(raw)[start : start + length] for start in phrases.windows.starts[order.contexts] + order.offsets]
+    starts = phrases.windows.starts[order.contexts] + order.offsets
+    windows = [b"".join(raw)[start : start + length] for start in starts]
     distinct = sorted({text[start : start + length] for text in raw for start in range(len(text) - length + 1)})
     assert windows == sorted(windows)
     assert [distinct[rank] for rank in order.window_ranks] == windows
@@ -35,7 +36,7 @@ def test_dictionary_and_parse_give_the_order_of_all_suffixes(raw, length):
 def tangled_texts():
     """Copies, a passage in many surroundings, edits, and periodic text."""
     chance, passage = random.Random(1), prose("passage", 30)
-    texts = [f"{prose(n, 12)[: chance.randrange(90)]}{passage[chance.randrange(40) :]}{prose(-n, 9)}" for n in range(60)]
+    texts = [prose(n, 12)[: chance.randrange(90)] + passage[chance.randrange(40) :] + prose(-n, 9) for n in range(60)]
     texts += [texts[3]] * 20 + [passage[:n] + "#" + passage[n:] for n in range(0, 150, 7)]
     return texts + ["ab" * 200, "b" + "ab" * 70, "z" * 99, "z" * 100, "z" * 101, passage * 3, "", None]
 

@@ -44,12 +44,13 @@ def test_the_tree_stays_exact_through_any_edits(encode, text, edits, leaf_chars)
 def test_stored_trees_are_edited_again_at_the_cost_of_the_edit(spark, tmp_path, count_anew):
     tokenizer, long = Tokenizer.load(), prose(1, 30_000)
     counted = count_tokens(documents(spark, [(1, long), (2, None), (3, "short"), (None, "<|endoftext|>")]), tokenizer)
-    edits = [(1, 2, 5, 3, None), (1, 1, 90_000, 0, "new"), (1, 1, 90_000, 0, "new"), (2, 1, 9, 9, "x"), (3, 1, None, 1, "y")]
+    edits = [(1, 2, 5, 3, None), *[(1, 1, 90_000, 0, "new")] * 2, (2, 1, 9, 9, "x"), (3, 1, None, 1, "y")]
     for day in ("first", "second"):
-        apply_edits(with_edits(counted, spark.createDataFrame(edits, EDITS)), tokenizer).write.parquet(f"{tmp_path}/{day}")
+        pending = with_edits(counted, spark.createDataFrame(edits, EDITS))
+        apply_edits(pending, tokenizer).write.parquet(f"{tmp_path}/{day}")
         counted, long = spark.read.parquet(f"{tmp_path}/{day}"), f"{long[:5]}{long[8:90_000]}new{long[90_000:]}"
     expected = {1: long, 2: "xx", 3: "short", None: "<|endoftext|>"}
-    assert_same_rows(counted.select("doc_id", "text", "n_tokens"), [(*doc, count_anew(doc[1])) for doc in expected.items()])
+    assert_same_rows(counted["doc_id", "text", "n_tokens"], [(*doc, count_anew(doc[1])) for doc in expected.items()])
     assert 0 < sum(row["n_chars_encoded"] for row in records(counted)) < 1_500
 
 
