@@ -22,9 +22,6 @@ SCHEMES: dict[str, Callable[[Column | str], Column]] = {
     "phonetic": sound_codes,
 }
 
-# From about this many listed names on, a coarse first pass saves more time than it takes.
-LARGE_LIST = 500_000
-
 
 def blocked_alerts(
     customers: DataFrame, entities: DataFrame, scheme: str, threshold: float = ALERT_THRESHOLD
@@ -40,20 +37,17 @@ def blocked_alerts(
     return best_scores(sized_join(names, matches, "customer_name"), *PAIR)
 
 
-def approximate_alerts(
-    customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD, large_list: int = LARGE_LIST
-) -> DataFrame:
+def approximate_alerts(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Nearly all ``customer_alerts``, each with its true score.
 
     A coarse pass picks the customers who match anything, and only those are screened in full. So
-    a customer gets all alerts or none, and is missed only if each match has differences all along
-    the name. With fewer than ``large_list`` listed names everybody is screened in full.
+    a customer gets all alerts or none, and is missed only if each match is a long name that
+    differs in four places or more.
     """
     names, listed = customer_names(customers), measure_listed(listed_keys(entities))
-    if listed.rows >= large_list:
-        found = similarity_join(names.drop("customer_id"), "customer_name", listed, threshold, scheme=CoarseSignatures)
-        suspects = sized_join(names, found.select("customer_name").distinct(), "customer_name")
-        names = checkpoint(sized_join(names, suspects.select("customer_id").distinct(), "customer_id"))
+    found = similarity_join(names.drop("customer_id"), "customer_name", listed, threshold, scheme=CoarseSignatures)
+    suspects = sized_join(names, found.select("customer_name").distinct(), "customer_name")
+    names = checkpoint(sized_join(names, suspects.select("customer_id").distinct(), "customer_id"))
     return best_scores(screen(names, "customer_name", listed, threshold), *PAIR)
 
 

@@ -8,15 +8,16 @@ test sees by far the most, so it reads one word per indexed key from an array pe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve import settings
 from namesieve.functions.fingerprints import with_fingerprints
-from namesieve.operators.joins import sized_join, split_hot_keys
+from namesieve.operators.joins import split_hot_keys
 from namesieve.operators.signatures import Signatures
+from namesieve.scratch import checkpoint
 
 # In a broadcast index the signatures share at most 2^20 buckets, which bounds its size.
 _BUCKET_BITS = 20
@@ -32,27 +33,43 @@ _MOST_EDITS_TOLD = 36
 
 def index_bytes(keys: int, characters: int, signatures: Signatures) -> float:
     """The most that a broadcast index adds to the size of the indexed rows themselves."""
-    entries = keys + characters / signatures.characters_per_entry
+    entries = keys + characters / signatures.common_per_edit
     return keys * _BYTES_PER_KEY + entries * _BYTES_PER_ENTRY + min(entries, 2**_BUCKET_BITS) * _BYTES_PER_BUCKET
 
 
 def candidate_pairs(
-    probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: Sequence[str], broadcast: bool
+    probing: DataFrame,
+    indexed: DataFrame,
+    signatures: Signatures,
+    within: Sequence[str],
+    broadcast: bool,
+    kept: dict[tuple, DataFrame] | None = None,
 ) -> DataFrame:
     """The ``probing`` rows with each ``indexed`` row that their ``key`` may match, perhaps more than once.
 
     Columns named in ``within`` must be equal. The indexed row's others get the prefix ``partner_``.
+    Joins with the same indexed rows can share a dict ``kept``, so that only the first builds the index.
     """
+
+    def once(part: str, frame: DataFrame) -> DataFrame:
+        if kept is None:
+            return frame if broadcast else checkpoint(frame)
+        if (part, signatures, *within) not in kept:
+            kept[part, signatures, *within] = checkpoint(frame)
+        return kept[part, signatures, *within]
+
     by_halves = signatures.threshold < _LOW_THRESHOLD
     probing, indexed = (_summarized(side, signatures, by_halves) for side in (probing, indexed))
     if by_halves:
         indexed = indexed.selectExpr(
             "* EXCEPT (heads, tails)", "heads[length div 2] AS head", "tails[length div 2] AS tail"
         )
-    meet = _meet_by_broadcast if broadcast else _meet_by_shuffle
+    if broadcast:
+        met = _meet_by_broadcast(probing, once("keys", indexed), signatures, within, once)
+    else:
+        met = _meet_by_shuffle(checkpoint(probing), once("keys", indexed), signatures, within)
     close = (
-        meet(probing, indexed, signatures, within)
-        .selectExpr("*", f"{signatures.edit_share}D * (length + partner_length) AS edits")
+        met.selectExpr("*", f"{signatures.edit_share}D * (length + partner_length) AS edits")
         .where("bit_count(low ^ partner_low) + bit_count(high ^ partner_high) <= edits")
         .where("abs(length - partner_length) <= edits")
     )
@@ -70,20 +87,24 @@ def _summarized(keys: DataFrame, signatures: Signatures, at_every_cut: bool) ->
 
 
 def _meet_by_broadcast(
-    probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: Sequence[str]
+    probing: DataFrame,
+    indexed: DataFrame,
+    signatures: Signatures,
+    within: Sequence[str],
+    once: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
     """The probes stream past buckets of bare summaries, and fetch the rows behind the close ones."""
     bucket = F.xxhash64("signature", *within).bitwiseAND(2**_BUCKET_BITS - 1).alias("bucket")
     buckets = signatures.entries(indexed).groupBy(bucket).agg(F.collect_set("summary").alias("summaries"))
     partners = indexed.toDF(*(name if name in within else f"partner_{name}" for name in indexed.columns))
-    met = signatures.probes(probing).select("*", bucket).join(F.broadcast(buckets), "bucket")
+    met = signatures.probes(probing).select("*", bucket).join(F.broadcast(once("buckets", buckets)), "bucket")
     return _with_close_summaries(met, signatures).join(F.broadcast(partners), [*within, "partner_summary"])
 
 
 def _meet_by_shuffle(
     probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: Sequence[str]
 ) -> DataFrame:
-    """Probes and whole rows go to their signature. A crowded one is split among the rows, then the probes."""
+    """Probes and whole rows go to their signature. A crowded one is cut into a grid of buckets."""
     on, limit = ["signature", *within], settings.MAX_KEYS_PER_BUCKET.get(indexed.sparkSession)
     entries, probes = split_hot_keys(signatures.entries(indexed), signatures.probes(probing), on, limit, salt="bucket")
     buckets = (
@@ -92,7 +113,8 @@ def _meet_by_shuffle(
         .selectExpr("*", "partners.summary AS summaries")
     )
     fetched = (f"partners[slot].{name} AS partner_{name}" for name in indexed.drop("summary", *within).columns)
-    return _with_close_summaries(sized_join(probes, buckets, [*on, "bucket"]), signatures).selectExpr("*", *fetched)
+    met = probes.join(buckets.hint("merge"), [*on, "bucket"])
+    return _with_close_summaries(met, signatures).selectExpr("*", *fetched)
 
 
 def _with_close_summaries(probes: DataFrame, signatures: Signatures) -> DataFrame:

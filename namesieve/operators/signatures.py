@@ -2,13 +2,17 @@
 
 Turning one key into the other takes an *edit* for each character outside their longest common
 subsequence. At threshold T, every edit must be made up for by T / (200 - 2T) common characters,
-so the length of either key bounds the number of edits.
+so the two lengths bound the insertions and the deletions. Every signature therefore names a *band* of
+lengths of the indexed key, and a key probes only the bands that can hold a partner.
 
 The indexed key is cut into numbered segments, one more than there can be edits. Then some segment
 i is untouched and has exactly i edits before it, which leaves only a few places where it can stand
-in the probing key (after Li, Deng, Wang and Feng, "Pass-Join", 2011). The signature is the
-segment's number and text. Keys of all lengths are cut at the same places, as if they were padded,
-so that one probe serves every length: at threshold 85 a typical name has 9 entries and 34 probes.
+in the probing key (after Li, Deng, Wang and Feng, "Pass-Join", 2011). The signature is the band and the
+segment's number and text. Keys of all lengths are cut at the same places, as if they were padded with
+one and the same run of unlike characters.
+
+At low thresholds the segments shrink to single characters and a pair would share several by chance.
+There the band alone is the signature, so that no pair meets twice.
 
 Probes grow with the square of the length. Overlong keys, which are misplaced text rather than
 names, use the filter of Chaudhuri, Ganti and Kaushik (2006) instead: the greatest character of the
@@ -22,14 +26,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-LONGEST_SEGMENTED_KEY = 256
+_FIRST_OVERLONG_BAND = 32
+LONGEST_SEGMENTED_KEY = _FIRST_OVERLONG_BAND**2 // 4 - 1
 
 _WIDEST_SEGMENT = 8
-_TYPICAL_SEGMENT_COUNT = 8
+# Segments that are narrower on average, as below threshold 73, bring more meetings than they save.
+_NARROWEST_SEGMENT = 1.35
+# Widths are whole numbers. They average out to the ideal over this many segments, and are rounded up after that.
+_BALANCED_SEGMENTS = 4
 # The threshold is lowered by this share, so that rounding cannot lose a pair that just reaches it.
 _SLACK = 1e-9
 
 
+def _band(length: str) -> str:
+    """Bands are about as wide as the square root of their lengths: 9 to 12, 13 to 15, 16 to 20 and so on."""
+    return f"int(sqrt(4D * {length}))"
+
+
+def _shortest_in(band: str) -> str:
+    return f"int(ceil(({band}) * ({band}) / 4D))"
+
+
 @dataclass(frozen=True)
 class Signatures:
     """Signatures that lose no pair at or above ``threshold``.
@@ -56,81 +73,91 @@ class Signatures:
 
     @property
     def common_per_edit(self) -> float:
-        """How many common characters make up for one edit."""
+        """How many common characters make up for one edit. A key has at most one entry per as many, and one more."""
         return (1 - self.edit_share) / (2 * self.edit_share)
 
-    @property
-    def characters_per_entry(self) -> float:
-        """A key has at most one entry per this many characters, and one more."""
-        return self.common_per_edit
-
     def entries(self, keys: DataFrame) -> DataFrame:
         """The signatures that each key is filed under."""
-        last_segment = f"if(length > {LONGEST_SEGMENTED_KEY}, -1, int(length / {self.common_per_edit}D))"
-        segments = self._segments(keys, last_segment, characters_beyond=LONGEST_SEGMENTED_KEY)
-        return segments.selectExpr(*keys.columns, _signature_at("start"))
+        banded = keys.selectExpr("*", f"{_band('length')} AS band")
+        return self._signed(banded, keys.columns, self._segment_count(), segment="choice", shift="0")
 
     def probes(self, keys: DataFrame) -> DataFrame:
-        """The signatures that each key looks up: segment i, moved by i insertions and deletions."""
-        last_segment = f"int(least(length, {LONGEST_SEGMENTED_KEY}) / {self.common_per_edit}D)"
-        most_insertions = f"int(least(greatest(segment, 0), length - segment * {self.common_per_edit}D))"
-        return (
-            self._segments(keys, last_segment, characters_beyond=int(LONGEST_SEGMENTED_KEY * self.length_ratio))
-            .selectExpr("*", f"explode(sequence(0, {most_insertions})) AS insertions")
-            .selectExpr(*keys.columns, _signature_at("start + insertions - (segment - insertions)"))
+        """The signatures that each key looks up: in every band, each segment wherever edits can have moved it."""
+        least, most = f"int(ceil(length * {self.length_ratio}D))", f"int(length / {self.length_ratio}D)"
+        shortest = f"greatest({_shortest_in('band')}, {least})"
+        longest = f"least({_shortest_in('band + 1')} - 1, {most})"
+
+        def beyond_common(own: str, partner: str) -> str:
+            return f"greatest({own} - int(ceil({(1 - self.edit_share) / 2}D * (length + {partner}))), 0)"
+
+        banded = keys.selectExpr("*", f"explode(sequence({_band(least)}, {_band(most)})) AS band").selectExpr(
+            "*",
+            f"{longest} AS longest",
+            f"{beyond_common('length', shortest)} AS insertions",
+            f"{beyond_common(longest, longest)} AS deletions",
         )
+        return self._signed(banded, keys.columns, *self._moves())
+
+    def _segment_count(self) -> str:
+        return f"int(length / {self.common_per_edit}D) + 1"
 
-    def _segments(self, keys: DataFrame, last_segment: str, characters_beyond: int) -> DataFrame:
-        """A row per ``segment``. The first few are a character narrower, as they are probed least.
+    def _moves(self) -> tuple[str, str, str]:
+        """How many places there are to look, and the segment and shift of each ``choice``; null if no match fits it."""
+        inserted, deleted = "choice % (insertions + 1)", "int(choice div (insertions + 1))"
+        edits, most_common = f"({inserted} + {deleted})", f"least(length - {inserted}, longest - {deleted})"
+        segment = f"if({edits} * {self.common_per_edit}D <= {most_common}, {edits}, NULL)"
+        return "(insertions + 1) * (deletions + 1)", segment, f"{inserted} - {deleted}"
 
-        A key longer than ``characters_beyond`` also gets a negative one per ``greatest`` character.
-        """
-        mean_width = min(max(self.common_per_edit, 1), _WIDEST_SEGMENT)
+    def _cut(self) -> tuple[str, str]:
+        """The start and width of a ``segment``. The first few are a character narrower, as they are probed least."""
+        mean_width = min(self.common_per_edit, _WIDEST_SEGMENT)
         width = math.ceil(mean_width)
-        narrow = round((width - mean_width) * _TYPICAL_SEGMENT_COUNT)
+        narrow = round((width - mean_width) * _BALANCED_SEGMENTS)
+        return f"segment * {width} - least(segment, {narrow})", f"if(segment < {narrow}, {width - 1}, {width})"
+
+    def _signed(self, banded: DataFrame, columns: list[str], choices: str, segment: str, shift: str) -> DataFrame:
+        """A row per choice of segment and shift or, in an overlong band, per ``greatest`` character."""
+        if self.common_per_edit < _NARROWEST_SEGMENT:
+            return banded.selectExpr(*columns, "xxhash64(band) AS signature")
+        overlong, (start, width) = f"band >= {_FIRST_OVERLONG_BAND}", self._cut()
         greatest = f"slice(sort_array(split(key, ''), false), 1, int(length * {1 - self.length_ratio}D) + 1)"
+        by_segment = f"xxhash64(band, segment, substr(key, start + 1, {width}), int(greatest(start - length, 0)))"
         return (
-            keys.selectExpr("*", f"if(length > {characters_beyond}, array_distinct({greatest}), array()) AS greatest")
-            .selectExpr("*", f"explode(sequence(-size(greatest), {last_segment})) AS segment")
-            .selectExpr(
-                "*",
-                f"segment * {width} - least(segment, {narrow}) AS start",
-                f"if(segment < {narrow}, {width - 1}, {width}) AS width",
-            )
+            banded.selectExpr("*", f"if({overlong}, array_distinct({greatest}), NULL) AS greatest")
+            .selectExpr("*", f"explode(sequence(0, if({overlong}, size(greatest), {choices}) - 1)) AS choice")
+            .selectExpr("*", f"int({segment}) AS segment", f"{start} + {shift} AS start")
+            .where(f"{overlong} OR segment IS NOT NULL")
+            .selectExpr(*columns, f"if({overlong}, xxhash64(band, greatest[choice]), {by_segment}) AS signature")
         )
 
 
-def _signature_at(start: str) -> str:
-    segment_text = f"xxhash64(segment, substr(key, {start} + 1, width))"
-    return f"if(segment < 0, xxhash64(element_at(greatest, segment)), {segment_text}) AS signature"
-
-
 @dataclass(frozen=True)
 class CoarseSignatures(Signatures):
-    """Fewer and longer segments, looked for at any place: far fewer chance meetings, at some loss.
+    """Fewer and wider segments for the keys that are long enough: far fewer chance meetings, at some loss.
 
-    A pair is found if its differences leave one segment untouched, as a few typos or an added
-    word do. Only pairs that differ all along the key can be lost, and equal keys never are.
+    The width grows with the band, so that a key has at least ``segments`` of them. A pair is found if it differs
+    in fewer places than that, however much in each, as by a few typos or an added word. Where that would be no
+    wider than what the threshold allows anyway, as below 16 characters at 85, no pair is lost at all.
     """
 
-    width: int = 5
+    segments: int = 4
 
-    @property
-    def characters_per_entry(self) -> float:
-        """The segments' width, whatever the threshold."""
-        return self.width
+    def _segment_count(self) -> str:
+        return self._if_coarse(self._coarse_count(), super()._segment_count())
 
-    def entries(self, keys: DataFrame) -> DataFrame:
-        """Each key is filed under its consecutive segments."""
-        return self._windows(keys, step=self.width)
+    def _moves(self) -> tuple[str, str, str]:
+        shifts = "(insertions + deletions + 1)"
+        coarse = f"{self._coarse_count()} * {shifts}", f"int(choice div {shifts})", f"choice % {shifts} - deletions"
+        return tuple(map(self._if_coarse, coarse, super()._moves()))
 
-    def probes(self, keys: DataFrame) -> DataFrame:
-        """Each key looks up the segment that starts at each of its characters."""
-        return self._windows(keys, step=1)
-
-    def _windows(self, keys: DataFrame, step: int) -> DataFrame:
-        """A segment every ``step`` characters; the last one ends where the key does."""
-        last = f"greatest(length - {self.width}, 0)"
-        return keys.selectExpr("*", f"explode(sequence(0, {last} + {step - 1}, {step})) AS start").selectExpr(
-            *keys.columns, f"xxhash64(substr(key, least(start, {last}) + 1, {self.width})) AS signature"
-        )
+    def _cut(self) -> tuple[str, str]:
+        return tuple(map(self._if_coarse, (f"segment * {self._coarse_width()}", self._coarse_width()), super()._cut()))
+
+    def _coarse_width(self) -> str:
+        return f"least(greatest(int({_shortest_in('band')} div {self.segments}), 1), {_WIDEST_SEGMENT})"
+
+    def _coarse_count(self) -> str:
+        return f"int({_shortest_in('band')} div {self._coarse_width()})"
+
+    def _if_coarse(self, coarse: str, exact: str) -> str:
+        return f"if({self._coarse_width()} > {math.ceil(self.common_per_edit)}, {coarse}, {exact})"

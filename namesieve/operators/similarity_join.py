@@ -11,6 +11,7 @@ No step loses a pair that reaches the threshold.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ from namesieve.operators.signatures import Signatures
 _KEYS_FOR_ONE_TASK = 20_000
 
 
+@dataclass(frozen=True)
+class KeptListing(Measured):
+    """A listed side that keeps its ``index`` from one join to the next, as the micro-batches of a stream need."""
+
+    index: dict[tuple, DataFrame] = field(default_factory=dict)
+
+
 def similarity_join(
     subjects: DataFrame,
     name: str,
@@ -59,7 +67,8 @@ def similarity_join(
         index_theirs = not broadcast and listing.rows >= asking.rows
 
     if index_theirs:
-        found = candidate_pairs(ours, theirs, signatures, within, broadcast)
+        kept = listing.index if isinstance(listing, KeptListing) else None
+        found = candidate_pairs(ours, theirs, signatures, within, broadcast, kept=kept)
         pairs = found.selectExpr("subject", "key", "partner_key AS listed_key")
     else:
         found = candidate_pairs(theirs, ours, signatures, within, broadcast)

@@ -122,8 +122,8 @@ def blocking_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quicker screening for very large lists, which may miss a few of the weakest alerts.
 
-    The alerts that it does return have their true scores, and no equal name is missed. On names with
-    ordinary typos well under 5% are lost. A list that is too small to gain from it is screened in full.
+    The alerts that it does return have their true scores. No short name is missed, nor one that differs
+    in up to three places, so on names with ordinary typos well under 5% are lost.
     """
     tables = Inputs(spark, data_dir)
     return blocking.approximate_alerts(tables["customer_book"], tables.entities())

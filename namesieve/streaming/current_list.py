@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from namesieve.operators.entities import listed_keys
-from namesieve.operators.joins import Measured
-from namesieve.operators.similarity_join import measure_listed
+from namesieve.operators.similarity_join import KeptListing, measure_listed
 from namesieve.sources.entity_table import EntityTable
 
 
 class CurrentList:
-    """Prepares the entities' keys once for all micro-batches.
+    """Prepares the entities' keys and their index once for all micro-batches.
 
     Given the stored entity table, it prepares them anew whenever that has changed, so a running
     stream picks up each new edition. A DataFrame is taken to be fixed.
@@ -19,14 +18,14 @@ class CurrentList:
 
     def __init__(self, entities: EntityTable | DataFrame) -> None:
         self._entities = entities
-        self._keys: Measured | None = None
+        self._keys: KeptListing | None = None
         self._prepared_at: int | None = None
 
-    def keys(self) -> Measured:
+    def keys(self) -> KeptListing:
         """The listed side for the similarity join of the next micro-batch."""
         is_stored = isinstance(self._entities, EntityTable)
         commit = self._entities.last_commit() if is_stored else None
         if self._keys is None or commit != self._prepared_at:
-            self._keys = measure_listed(listed_keys(self._entities.read() if is_stored else self._entities))
-            self._prepared_at = commit
+            measured = measure_listed(listed_keys(self._entities.read() if is_stored else self._entities))
+            self._keys, self._prepared_at = KeptListing(**vars(measured)), commit
         return self._keys

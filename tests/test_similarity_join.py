@@ -6,8 +6,8 @@ from unittest.mock import patch
 import pytest
 
 from namesieve import settings
-from namesieve.operators.signatures import LONGEST_SEGMENTED_KEY
-from namesieve.operators.similarity_join import similarity_join
+from namesieve.operators.signatures import LONGEST_SEGMENTED_KEY, Signatures
+from namesieve.operators.similarity_join import KeptListing, measure_listed, similarity_join
 from tests.brute_force.values import key, score
 from tests.helpers import assert_same_rows, columns, rows, session_with, side_by_side
 
@@ -93,6 +93,26 @@ def test_a_pair_exactly_at_the_threshold_counts_wherever_its_edits_are(spark):
     assert_same_rows(matches.select("name", "match_score"), [(name, 85.0) for name in longer[:3]])
 
 
+@pytest.mark.parametrize(("threshold", "share"), [(70, 1.0), (75, 0.5), (80, 0.14), (85, 0.025)])
+def test_few_pairs_meet_and_at_a_low_threshold_none_twice(spark, sample, threshold, share):
+    ours = {key(row.customer_name) for row in sample.world.customer_book} - {""}
+    theirs = {key(name) for record in sample.world.entities.values() for name in record.names} - {""}
+    probing, indexed = (columns(spark, key=list(keys), length=list(map(len, keys))) for keys in (ours, theirs))
+    signatures = Signatures(threshold)
+    entries = signatures.entries(indexed).selectExpr("key AS partner", "signature")
+    meetings = signatures.probes(probing).join(entries, "signature").groupBy("key", "partner").count()
+    total, most = meetings.selectExpr("sum(count)", "max(count)").first()
+    assert total <= share * len(ours) * len(theirs) and (most == 1 or threshold > 70)
+
+
+def test_a_kept_listing_builds_its_index_once(spark):
+    listing = KeptListing(**vars(measure_listed(listed_frame(spark, ["Ole Brin", "Mira Zolkova"]))))
+    assert similarity_join(columns(spark, name=["Ola Brin"]), "name", listing).count() == 1
+    with patch("namesieve.operators.candidates.checkpoint", side_effect=AssertionError):
+        again = similarity_join(columns(spark, name=["Mira Zolkov"]), "name", listing)
+    assert listing.index and rows(again.select("listed_key")) == [("MIRA ZOLKOVA",)]
+
+
 def test_names_meet_in_equi_joins_only(spark, capsys):
     similarity_join(columns(spark, name=VARIANTS), "name", listed_frame(spark, ORIGINALS), 70).explain()
     plan = capsys.readouterr().out
