@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = r"(?U)\S+"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_GAP = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def has_tokens(name: Column | str) -> Column:
@@ -34,6 +35,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(_WORD), 0)
 
 
+def words_and_gaps(text: Column | str) -> Column:
+    """The upper-cased text cut into its ``words`` and what stands between them."""
+    return F.regexp_extract_all(F.upper(text), F.lit(f"{_WORD}|{_GAP}"), 0)
+
+
 def normalize(text: Column | str, form: str) -> Column:
     """Unicode normalization (NFC, NFKD and so on), for which Spark SQL has no function."""
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.functions.names import words
+from namesieve.functions.names import words, words_and_gaps
 from namesieve.operators.joins import measure, sized_join
 from namesieve.operators.respelling import Respelling
 from namesieve.scratch import checkpoint
@@ -90,22 +90,30 @@ def _differences(word_pairs: DataFrame) -> DataFrame:
     )
 
 
-def respelling(rules: DataFrame, letter_rules: int = 32) -> Respelling:
-    """Rewrite names by all abbreviations and then by the ``letter_rules`` of greatest support."""
+def respelling(rules: DataFrame) -> Respelling:
+    """Rewrite names in place by all abbreviations and then by all letter rules, the best supported first."""
     rules = checkpoint(rules)
     short_forms = measure(
         rules.where("kind = 'abbreviation'")
         .groupBy(F.col("spelling").alias("word"))
         .agg(F.max_by("variant", F.struct("support", "variant")).alias("short_form"))
     )
-    exchanges = rules.where("kind = 'letters'").orderBy(F.desc("support"), "spelling", "variant").take(letter_rules)
+    # These rules are about one or two letters, so the alphabet bounds their number.
+    best_first = "sort_array(collect_list(struct(-support, spelling, variant)))"
+    exchanges = rules.where("kind = 'letters'").selectExpr(best_first)
 
     def respell(rows: DataFrame, name: str) -> DataFrame:
-        rewritten = F.expr("concat_ws(' ', sort_array(collect_set(struct(place, coalesce(short_form, word) AS w))).w)")
-        for exchange in exchanges:
-            rewritten = F.replace(rewritten, F.lit(exchange.spelling), F.lit(exchange.variant))
-        name_words = rows.select("*", F.posexplode_outer(words(name)).alias("place", "word"))
-        shortened = sized_join(name_words, short_forms, "word", "left")
-        return shortened.groupBy(rows.columns).agg(rewritten.alias("respelled"))
+        pieces = rows.select("*", F.posexplode_outer(words_and_gaps(name)).alias("place", "word"))
+        return (
+            sized_join(pieces, short_forms, "word", "left")
+            .groupBy(rows.columns)
+            .agg(F.expr("sort_array(collect_set(struct(place, coalesce(short_form, word) AS text))) AS pieces"))
+            .withColumn("exchanges", exchanges.scalar())
+            .selectExpr(
+                *rows.columns,
+                "aggregate(exchanges, concat_ws('', pieces.text), (s, e) -> replace(s, e.spelling, e.variant))",
+            )
+            .toDF(*rows.columns, "respelled")
+        )
 
     return respell

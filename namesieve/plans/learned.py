@@ -111,7 +111,7 @@ def learn_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_with_learned_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screening with the learned variants treated as equal; ``is_new`` marks what that adds."""
+    """All standard alerts and, marked ``is_new``, those that treating the learned variants as equal adds."""
     tables = Inputs(spark, data_dir)
     respell = spelling_variants.respelling(learn_spelling_variants(spark, data_dir))
-    return respelled_matches(tables["customer_book"], tables.entities(), respell)
+    return respelled_matches(tables["customer_book"], tables.entities(), respell, also_as_written=True)

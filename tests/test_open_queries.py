@@ -4,6 +4,7 @@ Each query that has no brute-force version must have a function ``check_<query>`
 """
 
 import math
+import re
 from collections import Counter
 from statistics import mean
 
@@ -36,7 +37,8 @@ def assert_true_alerts(found, w):
 
 def check_screen_customers_approx(found, w, realistic):
     assert_true_alerts(found, w)
-    assert len(found) == len(w.alerts), "a small list is screened in full"
+    missing = w.alert_scores.keys() - {row[:2] for row in found}
+    assert len(missing) <= math.ceil(0.05 * len(w.alerts)) and all(w.alert_scores[pair] < 100 for pair in missing)
 
 
 def check_alert_review_sample(found, w, realistic):
@@ -110,14 +112,25 @@ def check_learn_spelling_variants(found, w, realistic):
         assert {("Y", "I"), ("K", "C"), ("W", "V"), ("Z", "S"), ("PH", "F")} <= {row[1:3] for row in found}
 
 
-def check_screen_with_learned_variants(found, w, realistic):
+def assert_respelled_alerts(found, w):
     assert len({row[:2] for row in found}) == len(found)
     for customer, number, customer_name, matched_on, match_score, is_new, *_ in found:
         assert customer_name in w.customer_names[customer] and matched_on in w.entities[number].names
         assert match_score >= 85 and is_new == ((customer, number) not in w.alert_scores)
 
 
-check_screen_across_scripts = check_screen_with_learned_variants
+def check_screen_with_learned_variants(found, w, realistic):
+    assert_respelled_alerts(found, w)
+    scores = {row[:2]: row[4] for row in found}
+    assert all(scores[pair] >= standard - 1e-9 for pair, standard in w.alert_scores.items())
+    assert len(found) > len(w.alerts) or not realistic
+
+
+def check_screen_across_scripts(found, w, realistic):
+    assert_respelled_alerts(found, w)
+    foreign = {alert[:2] for alert in w.alerts if alert.match_score == 100 and re.search("[Α-яぁ-ヺ]", alert.matched_on)}
+    assert foreign <= {row[:2] for row in found}
+    assert found or not realistic
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,8 @@
 """Matching across scripts, by learned rules and approximately. All names are made up for the tests."""
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +10,10 @@ from namesieve.learning import match_model, party_type, spelling_variants
 from namesieve.learning.classifier import Classifier
 from namesieve.operators import alert_reports, blocking, respelling
 from namesieve.operators.entities import current_entities
+from namesieve.plans.learned import learn_match_classifier
 from namesieve.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, columns, frame, rows, utc
+from tests.helpers import assert_same_rows, columns, frame, rows, utc, write_table
+from tests.test_open_queries import HELD_OUT_FROM
 
 
 def entity_frame(spark, names, kind="individual"):
@@ -53,9 +58,48 @@ def test_recurring_spellings_are_learned_and_typos_are_not(spark):
     assert_same_rows(found, [("0", 0, "Phaph Limited", "FAF LTD", 100.0, True)])
 
 
+def test_every_letter_rule_is_applied(spark):
+    groups = [chr(code) + "Ω" for code in range(ord("А"), ord("Я") + 1)] + [f"{letter}Ω" for letter in "ABCDEFGH"]
+    rules = columns(spark, kind=["letters"] * 40, spelling=groups, variant=["O"] * 40, support=list(range(40)))
+    respelled = spelling_variants.respelling(rules)(columns(spark, name=["-".join(groups).lower()]), "name")
+    assert rows(respelled.select("respelled")) == [("-".join("O" * 40),)]
+
+
+@pytest.mark.parametrize("rule_count", [0, 1])
+def test_respelling_loses_no_alert_and_adds_none_by_itself(spark, rule_count):
+    rule = columns(spark, kind=["abbreviation"], spelling=["LEASING"], variant=["LSG"], support=[3])
+    customers = customer_frame(spark, ["Orv Leasinh", "A.B.C."])
+    entities = entity_frame(spark, ["ORV LEASING", "A B C"])
+    respell = spelling_variants.respelling(rule.limit(rule_count))
+    found = respelling.respelled_matches(customers, entities, respell, also_as_written=True)
+    assert_same_rows(found, [("0", 0, "Orv Leasinh", "ORV LEASING", 1000 / 11, False)])
+
+
+@pytest.mark.parametrize(("lengths", "typos"), [(range(7, 10), 1), (range(14, 20), 2), (range(20, 60), 3)])
+def test_the_coarse_pass_loses_no_name_to_a_few_typos(spark, lengths, typos):
+    draw = random.Random(typos)
+    listed = ["".join(draw.choices(string.ascii_uppercase, k=draw.choice(lengths))) for _ in range(400)]
+    places = [draw.sample(range(len(name)), typos) for name in listed]
+    typed = ["".join("É" if n in own else letter for n, letter in enumerate(name)) for name, own in zip(listed, places)]
+    found = rows(blocking.approximate_alerts(customer_frame(spark, typed), entity_frame(spark, listed)))
+    assert {row[:2] for row in found} == {(str(number), number) for number in range(400)}
+
+
+def test_later_verdicts_change_no_probability(spark, sample, tmp_path):
+    held_out = [review for review in sample.world.match_reviews if review.reviewed_at >= HELD_OUT_FROM]
+    later = [vars(review) | {"is_match": not review.is_match} for review in held_out]
+    earlier = [vars(review) for review in sample.world.match_reviews if review.reviewed_at < HELD_OUT_FROM]
+    write_table(tmp_path / "match_reviews.parquet", "match_reviews", earlier + later)
+    write_table(tmp_path / "list_rows.parquet", "list_rows", map(vars, sample.world.list_rows))
+    before, after = (
+        dict(rows(learn_match_classifier(spark, folder).drop("is_match"))) for folder in (sample.folder, str(tmp_path))
+    )
+    assert len(before) == len(later) > 0 and after == pytest.approx(before, abs=1e-6)
+
+
 def test_the_coarse_pass_loses_few_alerts_and_alters_no_score(spark, sample):
     tables, true_scores = Inputs(spark, sample.folder), sample.world.alert_scores
-    alerts = rows(blocking.approximate_alerts(tables["customer_book"], tables.entities(), large_list=0))
+    alerts = rows(blocking.approximate_alerts(tables["customer_book"], tables.entities()))
     found = {row[:2]: row[2] for row in alerts}
     assert found == pytest.approx({pair: true_scores[pair] for pair in found})
     assert len(alerts) == len(found) >= 0.95 * len(true_scores)
