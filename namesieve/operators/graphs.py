@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import measure, sized_join
+from namesieve.operators.joins import Measured, measure, sized_join
 
 # A task contracts this many Arrow batches at a time: a million edges with Spark's defaults.
 _BATCHES_AT_ONCE = 100
@@ -70,21 +70,38 @@ def _contracted(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes joined by a directed path, with the least number of ``hops``.
 
-    Once all paths of up to ``span`` hops are known, one of exactly ``span`` hops followed by any
-    known path gives all of up to twice that length.
+    Once all paths of up to ``span`` hops are known, only the frontier, those of exactly ``span``, is
+    extended: by the known paths of up to ``stride`` hops. Where paths branch that is a single edge,
+    and along a chain it is ``span`` again.
     """
     direct = edges.where("source <> target").select("source", "target").distinct()
     paths, span = measure(direct.withColumn("hops", F.lit(1)), longest=F.count("*")), 1
     while paths.totals["longest"]:
-        first_legs = paths.frame.where(F.col("hops") == span).selectExpr("source AS origin", "target AS source")
+        frontier = paths.frame.where(F.col("hops") == span).selectExpr("source AS origin", "target AS source")
+        stride = _stride(frontier, paths, span)
         extended = (
-            sized_join(first_legs, paths, "source")
+            sized_join(frontier, paths.frame.where(F.col("hops") <= stride), "source")
             .where("origin <> target")
             .selectExpr("origin AS source", "target", f"hops + {span} AS hops")
         )
-        span *= 2
+        span += stride
         paths = measure(
             paths.frame.unionByName(extended).groupBy("source", "target").agg(F.min("hops").alias("hops")),
             longest=F.count_if(F.col("hops") == span),
         )
     return paths.frame
+
+
+def _stride(frontier: DataFrame, paths: Measured, span: int) -> int:
+    """The longest stride that joins no more rows than there are paths already, counted beforehand; at least 1."""
+    if span == 1:
+        return 1
+    arriving = frontier.groupBy("source").agg(F.count("*").alias("arriving"))
+    leaving = paths.frame.groupBy("source", F.ceil(F.log2("hops")).alias("doublings")).count()
+    joined_rows = F.sum(F.col("arriving") * F.col("count").cast("double"))
+    stride, total = 1, 0
+    for doublings, rows in sorted(arriving.join(leaving, "source").groupBy("doublings").agg(joined_rows).collect()):
+        total += rows
+        if total <= paths.rows:
+            stride = 2**doublings
+    return min(stride, span)

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +77,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, detail):
     assert_same_rows(copied, [(1, 0), *((-1, salt) for salt in range(6))])
 
 
+@pytest.mark.parametrize("copy_left", [True, False])
+def test_a_key_that_is_hot_only_on_the_other_side_is_spread(spark, copy_left):
+    few, many = (spark.range(size).selectExpr("id % 1 AS key", f"id AS id{size}") for size in (40, 3000))
+    few, many = split_hot_keys(few, many, ["key"], 500, pairs_per_key=8000, copy_left=copy_left, salt="salt")
+    joined = rows(few.join(many, ["key", "salt"]))
+    assert len(joined) == len({row[2:] for row in joined}) == 40 * 3000
+    assert max(Counter(row[1] for row in joined).values()) <= 3 * 8000
+
+
 @pytest.mark.parametrize("within", [[], ["group"]])
 def test_ranks_run_on_across_ranges(as_if_huge, within):
     session = session_with(as_if_huge, {"spark.sql.adaptive.enabled": "false", "spark.namesieve.maxRowsPerKey": 3})
@@ -102,3 +111,23 @@ def test_shortest_paths_over_a_cycle_with_shortcuts(spark):
     edges = [*pairwise(range(40)), (39, 0), (5, 20), (5, 20), (7, 7), (50, 3)]
     targets = {source: [target for _, target in out] for source, out in grouped(edges, lambda edge: edge[0]).items()}
     assert_same_rows(shortest_paths(edge_frame(spark, edges)), reach(targets))
+
+
+@pytest.mark.parametrize(
+    ("edges", "pairs", "most_passes"),
+    [
+        ([(n, (2 * n + bit) % 600) for n in range(600) for bit in (0, 1)], 600 * 599, 10),
+        (list(pairwise(range(200))), 100 * 199, 9),
+    ],
+    ids=["well_connected", "chain"],
+)
+def test_shortest_paths_join_few_rows_in_few_passes(spark, edges, pairs, most_passes):
+    joined_rows = []
+
+    def counted_join(*sides):
+        joined_rows.append(sized_join(*sides).count())
+        return sized_join(*sides)
+
+    with patch("namesieve.operators.graphs.sized_join", counted_join):
+        assert shortest_paths(edge_frame(spark, edges)).count() == pairs
+    assert sum(joined_rows) <= 3 * pairs and len(joined_rows) <= most_passes
