@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from namesieve.jobs import audit, customers, ingest, merge, runs, screen, streams
+from namesieve.jobs import audit, customers, ingest, merge, reports, runs, screen, streams
 from namesieve.plans.catalog import QUERIES
 from namesieve.session import build_session
 
@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "backlog": runs.work_off_backlog,
     "import-history": ingest.import_history,
     "compact": merge.compact_entities,
+    "restore": merge.restore_entities,
     "rescreen": screen.rescreen_customer_file,
     "check-customers": customers.check_customer_file,
     "update-customers": customers.update_customers,
@@ -35,6 +36,10 @@ JOBS: dict[str, Callable[..., Any]] = {
     "entities": audit.entities,
     "history": audit.history,
     "diff": audit.diff,
+    "growth": reports.raw_growth,
+    "reconcile": reports.reconcile,
+    "trace-alerts": reports.trace_alerts,
+    "dossiers": reports.dossiers,
     "stream-lines": streams.land_lines,
     "stream-entities": streams.merge_rows,
     "stream-list-matches": streams.screen_rows,

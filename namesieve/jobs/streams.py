@@ -13,6 +13,7 @@ from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.sources.customer_file import read_customers
 from namesieve.sources.entity_table import EntityTable
 from namesieve.sources.inputs import read_stream, read_table
+from namesieve.sources.raw_table import raw_table, stream_raw
 from namesieve.streaming.customer_stream import CustomerAlertStream
 from namesieve.streaming.list_streams import EntityStream, ListMatchStream, RawRowStream
 from namesieve.streaming.payment_stream import PaymentStream
@@ -27,8 +28,9 @@ def land_lines(
 
 
 def merge_rows(spark: SparkSession, raw_path: str, output_path: str, every: str | None = None) -> StreamingQuery:
-    """Keep one current record per entity as the raw table grows."""
-    return EntityStream(spark, output_path).start(read_stream(spark, raw_path, "list_rows"), every)
+    """Keep one current record per entity as the raw table grows or is rebuilt."""
+    raw = stream_raw(spark, raw_path)
+    return EntityStream(spark, output_path).start(raw, every, raw_table(spark, raw_path))
 
 
 def screen_rows(
@@ -41,8 +43,8 @@ def screen_rows(
     every: str | None = None,
 ) -> StreamingQuery:
     """Screen the customer file against list rows as they land."""
-    raw, customers = read_stream(spark, raw_path, "list_rows"), read_customers(spark, customers_path, multiline)
-    return ListMatchStream(spark, output_path).start(raw, customers, threshold, every)
+    raw, customers = stream_raw(spark, raw_path), read_customers(spark, customers_path, multiline)
+    return ListMatchStream(spark, output_path).start(raw, customers, threshold, every, raw_table(spark, raw_path))
 
 
 def screen_updates(

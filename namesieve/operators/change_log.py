@@ -67,15 +67,27 @@ def corrections(history: DataFrame, entities: DataFrame, delist: bool = False) -
         .where("last.change_type <> 'delete'")
         .select("entity_id", F.struct("last._updated_at", "last.record").alias("wanted"))
     )
-    stored = entities.select(
-        "entity_id", F.struct("_updated_at", F.struct(*RECORD_FIELDS).alias("record")).alias("stored")
-    )
+    differs = F.expr("wanted IS DISTINCT FROM stored")
+    return _changes_to(wanted, entities, differs, history.select(F.max("ingested_at")).scalar())
+
+
+def reversals(earlier: DataFrame, entities: DataFrame, changed_at: Column) -> DataFrame:
+    """The changes that turn ``entities`` back into the ``earlier`` ones."""
+    differs = F.expr("wanted.record IS DISTINCT FROM stored.record")
+    return _changes_to(_as_states(earlier, "wanted"), entities, differs, changed_at)
+
+
+def _as_states(entities: DataFrame, name: str) -> DataFrame:
+    return entities.select("entity_id", F.struct("_updated_at", F.struct(*RECORD_FIELDS).alias("record")).alias(name))
+
+
+def _changes_to(wanted: DataFrame, entities: DataFrame, differs: Column, changed_at: Column) -> DataFrame:
     change_type = F.when(F.isnull("stored"), "insert").when(F.isnull("wanted"), "delete").otherwise("update")
     return (
-        wanted.join(stored, "entity_id", "full")
-        .where("wanted IS DISTINCT FROM stored")
+        wanted.join(_as_states(entities, "stored"), "entity_id", "full")
+        .where(differs)
         .withColumns({"change_type": change_type, "row": F.coalesce("wanted", "stored")})
-        .withColumn("changed_at", history.select(F.max("ingested_at")).scalar())
+        .withColumn("changed_at", changed_at)
         .select("entity_id", "change_type", "changed_at", "row.*")
     )
 

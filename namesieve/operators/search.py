@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +38,19 @@ def by_prefix(lookups: DataFrame, entities: DataFrame) -> DataFrame:
     return sized_join(asked, answers, "term", "left").drop("term").fillna(0, ["exact_matches", "prefix_matches"])
 
 
+def ranges_holding(terms: DataFrame, ranges: Sequence[tuple[bytes, bytes]]) -> list[int]:
+    """The places of those ``ranges``, both ends included, in which a value of the one column of ``terms`` lies."""
+    least, greatest = np.array(ranges, object).reshape(-1, 2).T
+
+    def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.column(0).cast(pa.binary()).sort().to_numpy(zero_copy_only=False)
+            holds = np.searchsorted(ordered, least) < np.searchsorted(ordered, greatest, "right")
+            yield pa.record_batch({"place": np.flatnonzero(holds)})
+
+    return [row.place for row in terms.dropna().mapInArrow(hit, "place bigint").distinct().collect()]
+
+
 def closest_entities(lookups: DataFrame, entities: DataFrame, count: int = 5, floor: float = 70.0) -> DataFrame:
     """Per lookup, the ``count`` best entities that score at least ``floor``; ties go to the least id."""
     best_first = Window.partitionBy("search_name").orderBy(F.desc("match_score"), "entity_id")

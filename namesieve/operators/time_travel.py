@@ -171,28 +171,3 @@ def merge_outcomes(entities: DataFrame, load: DataFrame, changes: DataFrame) ->
         .join(changes.select("entity_id", "change_type"), "entity_id", "left")
         .select("entity_id", *ENTITY_VALUES, "_updated_at", outcome.alias("outcome"))
     )
-
-
-def rerun_counts(raw: DataFrame, log: DataFrame) -> DataFrame:
-    """What merging each load does on the first and on a second attempt.
-
-    Attempt 1 compares the load's records with the table as the log has it just before that load,
-    attempt 2 with the table that the first attempt left.
-    """
-    attempts = F.explode(F.array(F.lit(1), F.lit(2)))
-    seen_at = F.timestamp_micros(F.unix_micros("ingested_at") - F.when(F.col("attempt") == 1, 1).otherwise(0))
-    offered = load_records(raw).withColumn("attempt", attempts).withColumn("seen_at", seen_at)
-    periods = validity_periods(log).select(
-        "entity_id", "valid_from", "valid_to", F.struct(*RECORD_FIELDS).alias("stored")
-    )
-    counts = (
-        sized_join(offered, periods, "entity_id", "left", where=falls_within("seen_at"))
-        .groupBy("ingested_at", "attempt")
-        .agg(
-            F.expr("count_if(stored IS NULL) AS inserted"),
-            F.expr("count_if(stored IS NOT NULL AND stored IS DISTINCT FROM record) AS updated"),
-            F.expr("count_if(stored IS NOT DISTINCT FROM record) AS unchanged"),
-        )
-    )
-    sizes = merge_counts(log, raw).select("ingested_at", attempts.alias("attempt"), "entity_count")
-    return counts.join(sizes, ["ingested_at", "attempt"], "right").fillna(0)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from namesieve.functions.dates import instant
 from namesieve.operators import time_travel
 from namesieve.operators.change_log import change_log, confirmed_periods, listing_spells
 from namesieve.scratch import new_work_folder
@@ -49,7 +51,8 @@ def entities_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = D
 
     A load at that very instant counts. Each row has the ``version`` that last changed it.
     """
-    return time_travel.at_time(_log(spark, data_dir), moment)
+    until_then = Inputs(spark, data_dir)["list_rows"].where(F.col("ingested_at") <= instant(moment))
+    return time_travel.latest_state(change_log(until_then))
 
 
 def entity_version_diff(

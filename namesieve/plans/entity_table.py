@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.jobs.merge import merge_entities
+from namesieve.functions.dates import instant
+from namesieve.jobs.merge import merge_each_load_twice, merge_entities, restore_entities
 from namesieve.operators import entities, time_travel
 from namesieve.schemas import ENTITY_VALUES, RECORD_FIELDS
 from namesieve.scratch import new_work_folder
@@ -48,17 +51,30 @@ def merge_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that merging an edition twice is harmless.
 
-    Each edition is compared with the stored table as it was before and after its merge. The newest
-    is also merged once more for real, which must make no version.
+    Every edition is upserted into a stored table twice running. One row per load and attempt, with
+    what that upsert committed; a second attempt must change nothing.
     """
-    raw = Inputs(spark, data_dir)["list_rows"]
-    table = EntityTable(spark, new_work_folder(spark))
-    table.upsert(raw)
-    version, (_, latest) = table.version(), entities.split_off_latest_load(raw)
-    table.upsert(latest)
-    if table.version() != version:
-        raise RuntimeError(f"Merging the newest edition again made version {table.version()}")
-    return time_travel.rerun_counts(raw, table.changes.read())
+    return merge_each_load_twice(EntityTable(spark, new_work_folder(spark)), Inputs(spark, data_dir)["list_rows"])
+
+
+def restore_entity_table(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2025, 2, 15, tzinfo=timezone.utc),
+    restored_at: datetime = datetime(2025, 2, 27, tzinfo=timezone.utc),
+) -> DataFrame:
+    """The audit trail of a table that is rolled back after bad loads and then merged into again.
+
+    The loads before ``restored_at`` are merged, the table is restored to its state at ``moment`` as
+    one more version, marked ``is_restore``, and the remaining loads follow.
+    """
+    raw, path = Inputs(spark, data_dir)["list_rows"], new_work_folder(spark)
+    table, came_before = EntityTable(spark, path), F.col("ingested_at") < instant(restored_at)
+    table.upsert(raw.where(came_before))
+    restore_entities(spark, path, moment=moment, restored_at=restored_at)
+    table.upsert(raw.where(~came_before))
+    trail = table.changes.read().fillna(False, ["is_restore"])
+    return trail.select("version", "entity_id", "change_type", "is_restore", "changed_at", *RECORD_FIELDS)
 
 
 def merge_with_delisting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.functions.dates import instant, micros
 from namesieve.operators import change_log, time_travel
+from namesieve.operators.joins import measure, sized_join
+from namesieve.operators.search import ranges_holding
+from namesieve.sources.files import Files
 from namesieve.sources.parquet_table import ParquetTable, in_few_files
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Found:
+    """The ``entities`` that a lookup found, and how many of the clustered ``files`` it had to read."""
+
+    entities: DataFrame
+    files_read: int
+    files: int
+
+
 class EntityTable:
     """Three tables below one path.
 
@@ -48,13 +62,30 @@ class EntityTable:
 
     def read(self) -> DataFrame:
         """The current entities: the compacted copy plus whatever has changed since."""
-        covered = self._compacted_through()
-        if covered is None:
+        if self._compacted_through() is None:
             return time_travel.latest_state(self.changes.read())
+        return self._brought_up_to_date(self.compacted.read())
+
+    def named(self, names: DataFrame) -> Found:
+        """The current entities whose main name is one of the distinct ``entity_name_clean`` of ``names``.
+
+        A compacted file is read only if its footer gives a range of names that holds one of them.
+        """
+        wanted, spark, name = measure(names), self.changes.spark, "entity_name_clean"
+        if self._compacted_through() is None:
+            return Found(sized_join(self.read(), wanted, name, "left_semi"), 0, 0)
+        clustered, storage = self.compacted.read(), Files(spark, self.compacted.path)
+        spans = [(file, span) for file in clustered.inputFiles() for span in storage.value_ranges(file, name)]
+        needed = {spans[place][0] for place in ranges_holding(wanted.frame, [span for _, span in spans])}
+        some = clustered.where(F.col("_metadata.file_name").isin([file.rpartition("/")[2] for file in needed]))
+        found = sized_join(self._brought_up_to_date(some), wanted, name, "left_semi")
+        return Found(found, len(needed), len(clustered.inputFiles()))
+
+    def _brought_up_to_date(self, compacted: DataFrame) -> DataFrame:
         if self.is_compacted():
-            return self.compacted.read()
-        base = self.compacted.read().withColumn("change_type", F.lit("insert"))
-        return time_travel.latest_state(base.unionByName(self.changes.read(covered).select(base.columns)))
+            return compacted
+        base, later = compacted.withColumn("change_type", F.lit("insert")), self.changes.read(self._compacted_through())
+        return time_travel.latest_state(base.unionByName(later.select(base.columns)))
 
     def at_version(self, version: int) -> DataFrame:
         """The entities as that version left them."""
@@ -81,13 +112,33 @@ class EntityTable:
         """Make the table agree with the whole raw ``history`` by at most one more version.
 
         This is how rows that arrive for an earlier load take effect without rewriting versions.
+        The periods that a ``restore`` has undone are left out.
         """
+        for after, through in self._undone():
+            history = history.where(~F.col("ingested_at").between(instant(after + 1), instant(through)))
         self._record(change_log.corrections(history, self.read(), delist), history, notes)
 
+    def restore(self, to: int | datetime, restored_at: datetime) -> None:
+        """Go back to a version or a moment by at most one more version, whose rows have ``is_restore``."""
+        if isinstance(to, datetime):
+            earlier, after = self.at_time(to), micros(to)
+        elif 0 <= to <= self.version():
+            earlier = self.at_version(to)
+            (after,) = self.changes.read().where(F.col("version") == to).select(F.unix_micros("changed_at")).first()
+        else:
+            raise ValueError(f"{self.changes.path} has no version {to}")
+        lineage = instant(restored_at).alias("ingested_at"), F.lit("restore").alias("run_id")
+        run = self.changes.spark.range(1).select(*lineage)
+        reversals, noted = change_log.reversals(earlier, self.read(), instant(restored_at)), self.changes.notes()
+        log = change_log.with_versions(reversals, run, self.version() + 1).withColumn("is_restore", F.lit(True))
+        undone = [*self._undone(), [after, noted.get("raw_through") or micros(restored_at)]]
+        notes = noted | _running_totals(self.version(), self.count()) | {"undone": undone}
+        self.changes.append(in_few_files(log), **notes)
+
     def rebuild(self, raw: DataFrame, **notes: Any) -> None:
         """Start again from version 0, whatever the table held."""
         log = change_log.with_versions(change_log.upsert_changes(raw), raw)
-        self.changes.replace(in_few_files(log), **_running_totals(-1, 0), **notes)
+        self.changes.overwrite(in_few_files(log), **_running_totals(-1, 0), **notes)
 
     def is_compacted(self) -> bool:
         """Whether the compacted copy covers every change."""
@@ -117,9 +168,18 @@ class EntityTable:
     def _record(self, changes: DataFrame, raw: DataFrame, notes: dict[str, Any]) -> None:
         version = self.version()
         log = change_log.with_versions(changes, raw, first_version=version + 1)
-        self.changes.append(in_few_files(log), **_running_totals(version, self.count()), **notes)
+        self.changes.append(in_few_files(log), **_running_totals(version, self.count()), undone=self._undone(), **notes)
+
+    def _undone(self) -> list[list[int]]:
+        """The periods, after one time and up to another, whose loads were taken back."""
+        return self.changes.notes().get("undone", [])
 
 
 def _running_totals(version: int, count: int) -> dict[str, Any]:
     growth = F.expr("count_if(change_type = 'insert') - count_if(change_type = 'delete')")
-    return {"version": F.coalesce(F.max("version"), F.lit(version)), "entity_count": growth + count}
+    return {
+        "version": F.coalesce(F.max("version"), F.lit(version)),
+        "entity_count": growth + count,
+        "inserted": F.expr("count_if(change_type = 'insert')"),
+        "updated": F.expr("count_if(change_type = 'update')"),
+    }

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from functools import cached_property
+from typing import Any
+
 from pyspark.sql import SparkSession
 
+_BYTES_AT_ONCE = 4096
+_ANY_STRING = (b"", b"\xff")
+
 
 class Files:
     """The file system that holds ``location``. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if there is no such folder."""
         if not self._system.isDirectory(self._path(folder)):
@@ -34,6 +46,37 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str | None:
+        """A text file's first line that is not blank, without its line end. Hardly more than that is read."""
+        stream, start = self._system.open(self._path(path)), b""
+        try:
+            if codec := self._codecs.getCodec(self._path(path)):
+                stream = codec.createInputStream(stream)
+            while b"\n" not in start.removeprefix(BOM_UTF8).lstrip() and (more := stream.readNBytes(_BYTES_AT_ONCE)):
+                start += more
+        finally:
+            stream.close()
+        lines = (line.removesuffix(b"\r") for line in start.removeprefix(BOM_UTF8).split(b"\n") if line.strip())
+        return next((line.decode(errors="replace") for line in lines), None)
+
+    def value_ranges(self, uri: str, column: str) -> list[tuple[bytes, bytes]]:
+        """Bounds on a string column in each row group of a Parquet file, from its footer alone."""
+        path = self._path(self._jvm.java.net.URI(uri))
+        footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._settings, path)
+        place = [each.getPath()[0] for each in footer.getFileMetaData().getSchema().getColumns()].index(column)
+        ranges = []
+        for group in footer.getBlocks():
+            known = group.getColumns()[place].getStatistics()
+            if known.hasNonNullValue():
+                ranges.append((bytes(known.getMinBytes()), bytes(known.getMaxBytes())))
+            elif known.getNumNulls() != group.getRowCount():
+                ranges.append(_ANY_STRING)
+        return ranges
+
+    @cached_property
+    def _codecs(self) -> Any:
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)

@@ -40,9 +40,11 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
 
 
-def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES, **options: str
+) -> DataFrame:
     """Stream the Parquet file or growing folder at ``path`` with the declared schema of ``table``."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, **options)
     # A stream takes a single file only if it is named by a pattern.
     return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)

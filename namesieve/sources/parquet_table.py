@@ -7,10 +7,10 @@ Like Structured Streaming's checkpoints, this needs one writer at a time and ato
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,15 +23,17 @@ from namesieve.sources.files import Files
 _RECEIPT = "_commit.json"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Commit:
-    """One published write. As of it, the table consists of commits ``first`` to ``number``."""
+    """One published write. As of it, the table is the ``kept`` commits and those from ``first`` to ``number``."""
 
     number: int
     first: int
     rows: int
     schema: dict[str, Any]
     notes: dict[str, Any]
+    kept: Sequence[int] = ()
+    partition_by: Sequence[str] = ()
 
 
 class ParquetTable:
@@ -39,17 +41,21 @@ class ParquetTable:
 
     Jobs keep their progress in the notes, which is what makes a restart exact. A note is a JSON
     value, or an aggregate column that is evaluated over the rows as they are written.
+    ``partition_by`` takes effect when the table is started or replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
+        self._partition_by = partition_by
         self.path = str(path).rstrip("/")
         self._files = Files(spark, self.path)
         self._known: dict[int, Commit] = {}
 
     def head(self) -> Commit | None:
         """The newest commit, or None if the table does not exist yet."""
-        number = max(self._known or self._listed_numbers(), default=-1)
+        number = max(self._known, default=-1)
+        if not self._files.exists(self._folder(number)):
+            number = max(self._listed_numbers(), default=-1)
         while self._files.exists(self._folder(number + 1)):
             number += 1
         return self._commit(number) if number >= 0 else None
@@ -61,8 +67,13 @@ class ParquetTable:
 
     def commits(self, after: int = -1) -> list[Commit]:
         """The commits that make up the table, oldest first, or only those after the given one."""
-        head = self.head()
-        return list(map(self._commit, range(max(head.first, after + 1), head.number + 1))) if head else []
+        return list(self.newest_first(after))[::-1]
+
+    def newest_first(self, after: int = -1) -> Iterator[Commit]:
+        """``commits`` backwards, each read only when it is reached."""
+        if head := self.head():
+            yield from map(self._commit, range(head.number, max(head.first - 1, after), -1))
+            yield from (self._commit(number) for number in reversed(head.kept) if number > after)
 
     def read(self, after: int = -1) -> DataFrame:
         """The table's rows, or only those committed after the given commit."""
@@ -74,7 +85,10 @@ class ParquetTable:
         if head is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         folders = (self._folder(commit.number) for commit in commits)
-        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*folders)
+        schema = StructType.fromJson(head.schema)
+        if not head.partition_by:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(COMMIT_COLUMN)
 
     def size_bytes(self, after: int = -1) -> int:
         """The size of the files that ``read`` would scan."""
@@ -86,31 +100,52 @@ class ParquetTable:
         if head is None:
             if any(name[0] not in "_." for name in self._files.names_in(self.path)):
                 raise ValueError(f"{self.path} holds other data, which a new table there would hide")
-            return self._publish(rows, 0, 0, rows.schema, notes)
+            return self.replace(rows, **notes)
         columns = {field.name: field for field in StructType.fromJson(head.schema)}
         for field in rows.schema:
             stored = columns.setdefault(field.name, field).dataType.simpleString()
             if stored != field.dataType.simpleString():
                 raise ValueError(f"Column {field.name} of {self.path} must stay {stored}")
-        return self._publish(rows, head.number + 1, head.first, StructType(list(columns.values())), notes)
+        widened = StructType(list(columns.values())).jsonValue()
+        return self._publish(rows, dataclasses.replace(head, number=head.number + 1, schema=widened, notes=notes))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Commit:
         """Overwrite the table. Readers see the old rows until the new ones are complete."""
         head = self.head()
         number = head.number + 1 if head else 0
-        return self._publish(rows, number, number, rows.schema, notes)
+        return self._publish(rows, Commit(number, number, 0, rows.schema.jsonValue(), notes, (), self._partition_by))
+
+    def overwrite(self, rows: DataFrame, **notes: Any) -> Commit:
+        """``replace`` the table, and then hide the old rows from plain Parquet readers too.
+
+        Unlike after ``replace``, a job that is still reading the old rows fails.
+        """
+        commit = self.replace(rows, **notes)
+        for number in set(self._listed_numbers()) - {commit.number}:
+            self._files.rename(self._folder(number), self._hidden_folder(number))
+        return commit
+
+    def fold(self, newest: Sequence[Commit], rows: DataFrame, **notes: Any) -> Commit:
+        """Put ``rows``, which have the table's columns, in the place of its ``newest`` commits."""
+        kept, number = [commit.number for commit in self.commits() if commit not in newest], self.head().number + 1
+        draft = dataclasses.replace(self.head(), number=number, first=number, notes=notes, kept=kept)
+        return self._publish(rows, draft)
 
-    def _publish(self, rows: DataFrame, number: int, first: int, schema: StructType, notes: dict[str, Any]) -> Commit:
-        totals = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
+    def _publish(self, rows: DataFrame, draft: Commit) -> Commit:
+        """Write the rows and commit them as the ``draft``, with their number and the values of its notes."""
+        totals = [note.alias(name) for name, note in draft.notes.items() if isinstance(note, Column)]
         seen = Observation()
         hidden = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows.observe(seen, F.count("*").alias("rows"), *totals).write.parquet(hidden)
+        rows.observe(seen, F.count("*").alias("rows"), *totals).write.partitionBy(*draft.partition_by).parquet(hidden)
         observed = seen.get
-        commit = Commit(number, first, observed.pop("rows"), schema.jsonValue(), {**notes, **observed})
-        self._files.write_text(f"{hidden}/{_RECEIPT}", json.dumps(asdict(commit)))
-        self._files.rename(hidden, self._folder(number))
+        commit = dataclasses.replace(draft, rows=observed.pop("rows"), notes={**draft.notes, **observed})
+        self._files.write_text(f"{hidden}/{_RECEIPT}", json.dumps(dataclasses.asdict(commit)))
+        self._files.rename(hidden, self._folder(commit.number))
         return commit
 
+    def _hidden_folder(self, number: int) -> str:
+        return f"{self.path}/_superseded-{number}"
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT_COLUMN}={number}"
 
@@ -124,6 +159,20 @@ class ParquetTable:
         return self._known[number]
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
+def in_few_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Let Spark even out the partitions, so that a write leaves neither tiny nor huge files."""
-    return rows.hint("rebalance")
+    return rows.hint("rebalance", *partition_by)
+
+
+def due_for_folding(commits: Sequence[Commit], max_commits: int) -> Sequence[Commit]:
+    """The newest commits that should become one, once there are ``max_commits``.
+
+    An older commit is taken in only if the newer ones together hold half as many rows. So a row is rewritten
+    about as often as the table doubles, and a large base is left alone while small batches gather.
+    """
+    if len(commits) < max_commits:
+        return []
+    start = len(commits) - 2
+    while start > 0 and commits[start - 1].rows <= 2 * sum(commit.rows for commit in commits[start:]):
+        start -= 1
+    return commits[start:]

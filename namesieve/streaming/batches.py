@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from namesieve.schemas import COMMIT_COLUMN
 from namesieve.sources.parquet_table import ParquetTable
 
 
@@ -27,6 +29,34 @@ def start_batches(
     return writer.trigger(**trigger).start()
 
 
+def follow_table(
+    stream: DataFrame,
+    source: ParquetTable | None,
+    path: str,
+    apply: Callable[[DataFrame, int, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """``start_batches`` for a stream that may read the files of a stored table, its ``source``.
+
+    Rows of commits that an overwrite has superseded are left out. ``apply`` also gets the source's
+    *generation*, the first commit since its last overwrite.
+    """
+    if source is None:
+        return start_batches(stream, path, lambda batch, batch_id: apply(batch, batch_id, 0), every)
+
+    def apply_live_rows(batch: DataFrame, batch_id: int) -> None:
+        generation = head.first if (head := source.head()) else 0
+        apply(batch.where(F.col(COMMIT_COLUMN) >= generation).drop(COMMIT_COLUMN), batch_id, generation)
+
+    commit = F.regexp_extract("_metadata.file_path", rf".*/{COMMIT_COLUMN}=(\d+)/", 1).try_cast("bigint")
+    return start_batches(stream.withColumn(COMMIT_COLUMN, F.coalesce(commit, F.lit(0))), path, apply_live_rows, every)
+
+
+def is_outdated(table: ParquetTable, generation: int) -> bool:
+    """Whether the table was made from rows that its stream's source no longer has."""
+    return table.notes().get("generation", generation) != generation
+
+
 def lacks_batch(table: ParquetTable, batch_id: int) -> bool:
     """Whether the table has yet to take in this micro-batch."""
     return table.notes().get("batch_id", -1) < batch_id

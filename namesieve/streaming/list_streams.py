@@ -12,17 +12,19 @@ from namesieve.operators.joins import sized_join
 from namesieve.operators.landing import LineReader
 from namesieve.operators.screening import PAIR, customer_names
 from namesieve.operators.similarity_join import similarity_join
+from namesieve.schemas import CLEANED_FEED_COLUMNS
 from namesieve.scratch import checkpoint
 from namesieve.sources.parquet_table import ParquetTable, in_few_files
+from namesieve.sources.raw_table import RAW_PARTITION, raw_table
 from namesieve.sources.upsert_table import UpsertTable
-from namesieve.streaming.batches import lacks_batch, start_batches
+from namesieve.streaming.batches import follow_table, is_outdated, lacks_batch, start_batches
 
 
 class RawRowStream:
     """Appends the arriving lines of known list files to the raw table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._raw = ParquetTable(spark, path)
+        self._raw = raw_table(spark, path)
 
     def start(self, lines: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Read each of the streamed ``lines`` by the header of its file among the fixed ``files``."""
@@ -30,7 +32,8 @@ class RawRowStream:
 
         def land(batch: DataFrame, batch_id: int) -> None:
             if lacks_batch(self._raw, batch_id):
-                self._raw.append(in_few_files(reader.raw_rows(batch, f"batch-{batch_id}")), batch_id=batch_id)
+                rows = reader.raw_rows(batch, f"batch-{batch_id}")
+                self._raw.append(in_few_files(rows, RAW_PARTITION), batch_id=batch_id)
 
         return start_batches(lines.select("file_id", "line_text"), self._raw.path, land, every)
 
@@ -47,16 +50,22 @@ class EntityStream:
         self._entities = UpsertTable(spark, f"{path}/entities", entities.combine_sightings)
         self.quarantine = ParquetTable(spark, f"{path}/quarantine")
 
-    def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Merge the valid rows of the ``raw`` stream and quarantine the others."""
+    def start(self, raw: DataFrame, every: str | None = None, source: ParquetTable | None = None) -> StreamingQuery:
+        """Merge the valid rows of the ``raw`` stream and quarantine the others.
 
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            if lacks_batch(self.quarantine, batch_id):
-                self.quarantine.append(in_few_files(entities.rejected_rows(batch)), batch_id=batch_id)
-            if lacks_batch(self._entities.stored, batch_id):
-                self._entities.upsert(entities.sightings(batch), batch_id=batch_id)
+        If it reads the stored table ``source``, both start afresh whenever that is overwritten.
+        """
+        quarantine, merged = self.quarantine, self._entities
 
-        return start_batches(raw, self._path, merge, every)
+        def merge(batch: DataFrame, batch_id: int, generation: int) -> None:
+            if lacks_batch(quarantine, batch_id):
+                write = quarantine.overwrite if is_outdated(quarantine, generation) else quarantine.append
+                write(in_few_files(entities.rejected_rows(batch)), batch_id=batch_id, generation=generation)
+            if lacks_batch(merged.stored, batch_id):
+                write = merged.restart if is_outdated(merged.stored, generation) else merged.upsert
+                write(entities.sightings(batch), batch_id=batch_id, generation=generation)
+
+        return follow_table(raw, source, self._path, merge, every)
 
     def read(self) -> DataFrame:
         """The current entities, each with the first and the last load that listed it."""
@@ -70,29 +79,38 @@ class ListMatchStream:
         self._matches = UpsertTable(spark, path, lambda matches: _spans(matches, *PAIR))
 
     def start(
-        self, raw: DataFrame, customers: DataFrame, threshold: float = ALERT_THRESHOLD, every: str | None = None
+        self,
+        raw: DataFrame,
+        customers: DataFrame,
+        threshold: float = ALERT_THRESHOLD,
+        every: str | None = None,
+        source: ParquetTable | None = None,
     ) -> StreamingQuery:
-        """Screen the fixed ``customers`` against every valid row of the ``raw`` stream."""
-        names = checkpoint(customer_names(customers))
+        """Screen the fixed ``customers`` against every valid row of the ``raw`` stream.
+
+        If it reads the stored table ``source``, the matches start afresh whenever that is overwritten.
+        """
+        names, table = checkpoint(customer_names(customers)), self._matches
 
-        def screen(batch: DataFrame, batch_id: int) -> None:
-            if lacks_batch(self._matches.stored, batch_id):
+        def screen(batch: DataFrame, batch_id: int, generation: int) -> None:
+            if lacks_batch(table.stored, batch_id):
                 hits = similarity_join(names.drop("customer_id"), "customer_name", _published_keys(batch), threshold)
                 per_name = _spans(hits.withColumnRenamed("match_score", "best_score"), "customer_name", "entity_id")
                 matches = sized_join(names, per_name, "customer_name").drop("customer_name")
-                self._matches.upsert(matches, batch_id=batch_id)
+                write = table.restart if is_outdated(table.stored, generation) else table.upsert
+                write(matches, batch_id=batch_id, generation=generation)
 
-        records = entities.clean_rows(raw).select("entity_id", "record", "ingested_at")
-        return start_batches(records, self._matches.stored.path, screen, every)
+        return follow_table(raw.select(*CLEANED_FEED_COLUMNS, "ingested_at"), source, table.stored.path, screen, every)
 
     def read(self) -> DataFrame:
         """One row per customer and entity that have ever matched."""
         return self._matches.read()
 
 
-def _published_keys(records: DataFrame) -> DataFrame:
+def _published_keys(raw: DataFrame) -> DataFrame:
     """The keys of each distinct record, with the first and last load that published it."""
     span = {"first_matched_at": F.min("ingested_at"), "last_matched_at": F.max("ingested_at")}
+    records = entities.clean_rows(raw)
     distinct = records.groupBy("entity_id", "record").agg(*(time.alias(name) for name, time in span.items()))
     return entities.listed_keys(distinct.select("entity_id", *entities.entity_values(), *span), *span)
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.operators import payments
-from namesieve.operators.joins import sized_join
+from namesieve.sources.decision_table import DecisionTable
 from namesieve.sources.entity_table import EntityTable
-from namesieve.sources.parquet_table import ParquetTable
 from namesieve.sources.upsert_table import UpsertTable
 from namesieve.streaming.batches import lacks_batch, start_batches
 from namesieve.streaming.current_list import CurrentList
@@ -37,7 +36,7 @@ class PaymentStream:
 
     def __init__(self, spark: SparkSession, path: str, summaries: Sequence[Summary] = (HIT_WINDOWS, CASES)) -> None:
         self._path = path
-        self._decisions = ParquetTable(spark, f"{path}/decisions")
+        self._decisions = DecisionTable(spark, f"{path}/decisions")
         self._summaries = {each: UpsertTable(spark, f"{path}/{each.name}", each.combine) for each in summaries}
 
     def start(
@@ -51,11 +50,10 @@ class PaymentStream:
         listed = CurrentList(entities)
 
         def screen(batch: DataFrame, batch_id: int) -> None:
-            if lacks_batch(self._decisions, batch_id):
-                decided = payments.decide(self._undecided(batch), listed.keys(), threshold)
-                once_each = decided.drop("counterparty_name").distinct()
-                self._decisions.append(once_each, batch_id=batch_id, **_booking_span())
-            newest = self._decisions.read_commits([self._decisions.head()])
+            if lacks_batch(self._decisions.stored, batch_id):
+                decided = payments.decide(self._decisions.undecided(batch), listed.keys(), threshold)
+                self._decisions.add(decided.drop("counterparty_name").distinct(), batch_id=batch_id)
+            newest = self._decisions.last_added()
             for summary, table in self._summaries.items():
                 if lacks_batch(table.stored, batch_id):
                     table.upsert(summary.contribute(newest), batch_id=batch_id)
@@ -65,7 +63,7 @@ class PaymentStream:
 
     def decisions(self) -> DataFrame:
         """One row per payment: hold, release or unscreenable, with its best hit."""
-        return self._decisions.read().select("payment_id", "decision", "hit_count", "entity_id", "match_score")
+        return self._decisions.stored.read().select("payment_id", "decision", "hit_count", "entity_id", "match_score")
 
     def hit_windows(self) -> DataFrame:
         """Per sliding window, its payments and how many of them were held."""
@@ -75,22 +73,3 @@ class PaymentStream:
     def cases(self) -> DataFrame:
         """Each burst of a customer's held payments to one entity."""
         return self._summaries[CASES].read()
-
-    def _undecided(self, batch: DataFrame) -> DataFrame:
-        """The batch's payments that no earlier batch has decided.
-
-        A copy is booked when its original was, so only commits of the batch's times are scanned.
-        """
-        earlier = [commit for commit in self._decisions.commits() if commit.rows]
-        if not earlier or batch.isEmpty():
-            return batch
-        first, last = batch.select(*_booking_span().values()).first()
-        decided = self._decisions.read_commits(
-            each for each in earlier if each.notes["first_booked"] <= last and first <= each.notes["last_booked"]
-        )
-        repeats = sized_join(decided.select("payment_id"), batch.select("payment_id").distinct(), "payment_id")
-        return sized_join(batch, repeats, "payment_id", "left_anti")
-
-
-def _booking_span() -> dict[str, Column]:
-    return {"first_booked": F.unix_micros(F.min("booked_at")), "last_booked": F.unix_micros(F.max("booked_at"))}

@@ -140,6 +140,18 @@ def merge_rerun_check(w):
             yield at, attempt, inserted, len(load) - inserted - unchanged, unchanged, len(table)
 
 
+def restore_entity_table(w):
+    restored_at = MOMENT.replace(day=27)
+    steps = sorted([(restored_at, False, None), *((at, True, load) for at, load in w.records.items())])
+    table, version = {}, 0
+    for at, is_load, load in steps:
+        after = table | load if is_load else w.entities_at(MOMENT)
+        for number in {number for number, _ in after.items() ^ table.items()}:
+            kind = "delete" if number not in after else "update" if number in table else "insert"
+            yield version, number, kind, not is_load, at, *(table | after)[number]
+        table, version = after, version + (after != table)
+
+
 def merge_with_delisting(w):
     table, version = {}, 0
     for at, load in w.records.items():

@@ -1,5 +1,6 @@
 """The jobs from files to tables, mostly through the command line. All names are made up for the tests."""
 
+import gzip
 import json
 import os
 from itertools import islice
@@ -15,7 +16,7 @@ from namesieve.sources.raw_table import read_raw
 from namesieve.streaming.customer_stream import CustomerAlertStream
 from namesieve.streaming.list_streams import EntityStream, ListMatchStream
 from namesieve.streaming.payment_stream import PaymentStream
-from tests.helpers import assert_same_rows, rows, side_by_side, utc, write_lines, write_table
+from tests.helpers import assert_same_rows, rows, session_with, side_by_side, utc, write_lines, write_table
 
 HEADER = "ent_num,SDN_Name,SDN_Type,Program,Remarks"
 TARN = '1,Tarn Shipping Ltd,Entity,ALPHA,"Seat Talab, Dilsiz; a.k.a. Tarn Lines"'
@@ -128,6 +129,63 @@ def test_a_rebuild_forgets_what_the_tables_held(spark, site):
     )
 
 
+@pytest.mark.parametrize("streams_saw_the_first", [False, True])
+def test_after_a_rebuild_no_reader_sees_the_old_rows(spark, site, streams_saw_the_first):
+    tables = site.raw, site.entity, site.customers, site.alert, "MAIN"
+    for day, lines in enumerate([(TARN, JUNK), (MIRA,)], 1):
+        runs.rebuild(spark, site.deliver(day, *lines), *tables)
+        if day == 2 or streams_saw_the_first:
+            site.run("stream-entities", "raw", f"--output-path={site.root}/merged")
+            site.run("stream-list-matches", "raw customers", f"--output-path={site.root}/matched")
+    merged = EntityStream(spark, f"{site.root}/merged")
+    assert (rows(merged.read().select("entity_id")), merged.quarantine.read().count()) == ([(2,)], 0)
+    assert rows(ListMatchStream(spark, f"{site.root}/matched").read().select("customer_id")) == [("C2",)]
+    assert_same_rows(spark.read.parquet(site.alert), [MIRA_ALERT])
+    assert pq.read_table(site.raw)["ent_num"].to_pylist() == ["2"]
+
+
+def test_a_merge_reads_only_the_new_raw_commits(spark, site):
+    site.deliver(1, TARN)
+    site.land_and_merge(spark)
+    (earlier,) = (site.root / "raw").glob("commit=0/ingestion_date=2025-01-01/*.parquet")
+    earlier.write_text("corrupted on purpose, so that any read of it fails")
+    site.deliver(2, MIRA, JUNK)
+    assert site.land_and_merge(spark) == site.land_and_merge(spark) == 2
+
+
+def test_only_the_first_line_is_a_header_however_the_file_is_stored(spark, site):
+    lines = ["", HEADER, *[MIRA, HEADER] * 200]
+    write_lines(f"{site.landing}/plain.csv", *lines)
+    (site.root / "in" / "packed.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    write_lines(f"{site.landing}/blank.csv", " ")
+    in_blocks = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    ingest.ingest_list_files(session_with(spark, in_blocks), site.landing, site.raw, "MAIN")
+    landed = read_raw(spark, site.raw).select("ent_num", "remarks")
+    assert_same_rows(landed, [("2", None), ("ent_num", "Remarks")] * 400)
+
+
+def test_alerts_are_stored_by_customer_and_then_strongest_first(spark, site):
+    site.deliver(1, "1,OLE BRINN,,,", "2,OLE BRIN,,,", "3,BRIN OLE,,,", "4,MIRA ZOLKOVA,,,", "5,TARN LINES,,,")
+    runs.daily_run(spark, site.landing, site.raw, site.entity, site.customers, site.alert, "MAIN")
+    for alerts in (pq.read_table(site.alert), screen.read_alerts(spark, site.alert).toArrow()):
+        assert alerts["customer_id"].to_pylist() == ["C1", "C2", "C3", "C3", "C3"]
+        assert alerts["entity_id"].to_pylist() == ["5", "4", "2", "3", "1"]
+
+
+def test_loads_that_a_restore_undid_stay_undone(spark, site):
+    site.deliver(2, MIRA)
+    site.deliver(3, "2,WRONG NAME,individual,BETA,", "9,WRONG ENTRY,,,")
+    site.land_and_merge(spark)
+    site.run("restore", "entity", "--version=0", "--restored-at=2025-01-04T00:00:00Z")
+    table = EntityTable(spark, site.entity)
+    for day, line in [(5, TARN), (1, "3,BRIN OLE,,,")]:
+        site.deliver(day, line)
+        site.land_and_merge(spark)
+    names = table.read().select("entity_name_clean")
+    assert_same_rows(names, [("ZOLKOVA MIRA",), ("TARN SHIPPING LTD",), ("BRIN OLE",)])
+    assert [table.at_version(version).count() for version in range(table.version() + 1)] == [1, 2, 1, 2, 3]
+
+
 @pytest.fixture(scope="module")
 def backlog_reports(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("backlog")

@@ -1,14 +1,18 @@
 """The stored tables. All names are made up for the tests."""
 
+import random
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from namesieve.jobs.merge import merge_each_load_twice
+from namesieve.sources.decision_table import DecisionTable
 from namesieve.sources.entity_table import EntityTable
 from namesieve.sources.files import Files
 from namesieve.sources.parquet_table import ParquetTable
+from namesieve.sources.published_folder import PublishedFolder
 from namesieve.sources.upsert_table import UpsertTable
 from tests.helpers import assert_same_rows, columns, frame, rows, utc
 
@@ -66,6 +70,59 @@ def test_upserts_are_folded_together_from_time_to_time(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 3), ("b", 2), ("c", 1), ("d", 1)])
 
 
+def test_small_upserts_leave_a_large_base_alone(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, lambda some: some.distinct(), max_commits=3)
+    for keys in (spark.range(1000), *(spark.range(n, n + 2) for n in range(999, 1005))):
+        table.upsert(keys)
+    assert table.stored.commits()[0].number == 0 and len(table.stored.commits()) <= 3
+    assert_same_rows(table.read(), [(key,) for key in range(1006)])
+
+
+@pytest.mark.parametrize("renames", range(3))
+def test_publishing_is_all_or_nothing_wherever_it_stops(spark, tmp_path, monkeypatch, renames):
+    folder, rename, allowed = PublishedFolder(spark, tmp_path / "out"), Files.rename, iter(range(renames))
+    folder.publish(folder.stage(spark.range(1)))
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(Files, "rename", lambda *paths: (next(allowed), rename(*paths)))
+        folder.publish(folder.stage(spark.range(1, 3)))
+    assert_same_rows(folder.read(), [(0,)] if renames < 2 else [(1,), (2,)])
+    folder.publish(folder.stage(spark.range(3, 4)))
+    assert pq.read_table(folder.path).to_pylist() == [{"id": 3}]
+
+
+def test_publishing_does_not_displace_other_data(spark, tmp_path):
+    (tmp_path / "report.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="other data"):
+        PublishedFolder(spark, tmp_path).stage(spark.range(1))
+
+
+def test_finding_repeated_payments_reads_no_more_files_as_batches_go_by(spark, tmp_path, monkeypatch):
+    table, draw, files_read = DecisionTable(spark, tmp_path, max_commits=4, settled_rows=60), random.Random(1), []
+    read_commits = table.stored.read_commits
+
+    def counting(commits):
+        files_read.append(len((found := read_commits(commits)).inputFiles()))
+        return found
+
+    monkeypatch.setattr(table.stored, "read_commits", counting)
+    # Five payments are booked every hour. Each arrives twice, up to eight hours late.
+    arrivals = [(number // 5 + draw.randrange(9), number) for number in range(165) for _ in range(2)]
+    for hour in range(41):
+        numbers = ", ".join(str(number) for arrival, number in arrivals if arrival == hour)
+        batch = spark.sql(f"SELECT explode(cast(array({numbers}) AS array<bigint>)) AS payment_id")
+        table.add(table.undecided(batch.selectExpr("*", "timestamp_seconds(payment_id * 720) AS booked_at")).distinct())
+    assert max(files_read) <= 6
+    assert_same_rows(table.stored.read().select("payment_id"), [(number,) for number in range(165)])
+
+
+def test_the_rerun_check_sees_a_retry_that_changes_an_early_load(spark, tmp_path, monkeypatch):
+    table = EntityTable(spark, tmp_path)
+    read = table.read
+    monkeypatch.setattr(table, "read", lambda: read().limit(0) if table.last_commit() == 0 else read())
+    report = merge_each_load_twice(table, load(spark, 1, {1: "Arn"}).union(load(spark, 2, {1: "Arne"})))
+    assert rows(report.select("attempt", "inserted", "updated")) == [(1, 1, 0), (2, 1, 0), (1, 0, 1), (2, 0, 0)]
+
+
 def test_every_version_stays_readable_and_only_changes_make_one(spark, tmp_path):
     table = EntityTable(spark, tmp_path)
     table.upsert(load(spark, 1, {1: "Arn", 2: "Bel"}))
