@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,6 +28,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies split a text into pre-tokens.
 _PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's look-ahead exhausts the tokenizer's stack on a huge run of white space, so such pre-tokens are cut out.
+_LONG_RUN = 10_000
+_SPACE, _NOT_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_LONG_SPACE = re.compile(f"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?!{_NOT_SPACE})")
 _COUNTED = "n_tokens bigint, token_tree struct<chars array<int>, tokens array<int>>"
 
 
@@ -45,12 +50,31 @@ class Tokenizer:
         """Read a ``.tiktoken`` file, by default one in the folder that ``TOKENIZER_DIR`` names."""
         return cls(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
 
-    @cached_property
+    def encode(self, text: str) -> list[int]:
+        """The tokens of a text, in which special tokens are ordinary text."""
+        if len(text) < _LONG_RUN:
+            return self._splitting.encode_ordinary(text)
+        tokens = []
+        for number, part in enumerate(_LONG_SPACE.split(text)):
+            tokens += (self._whole if number % 2 else self._splitting).encode_ordinary(part)
+        return tokens
+
+    @property
     def cutter(self) -> LeafCutter:
-        """Built once per task. Special tokens are ordinary text."""
+        """Cuts texts into leaves and counts them."""
+        return LeafCutter(self.encode, self.leaf_chars)
+
+    @cached_property
+    def _splitting(self) -> tiktoken.Encoding:
+        return self._encoding(_PRE_TOKENS)
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pre_tokens: str) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-        encoding = tiktoken.Encoding("counting", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
-        return LeafCutter(encoding.encode_ordinary, self.leaf_chars)
+        return tiktoken.Encoding("counting", pat_str=pre_tokens, mergeable_ranks=ranks, special_tokens={})
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:

@@ -18,7 +18,7 @@ EDITS = "doc_id bigint, edit_id int, start int, length int, replacement string"
 
 @pytest.fixture(scope="module")
 def encode():
-    return Tokenizer.load().cutter.encode
+    return Tokenizer.load().encode
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,12 @@ def test_the_tree_stays_exact_through_any_edits(encode, text, edits, leaf_chars)
         assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encode(text)))
 
 
+@pytest.mark.parametrize("run", [9_999, 10_001, 1_100_000])
+def test_huge_runs_of_white_space_are_counted(encode, count_anew, run):
+    text = "a" + "\n" * run + " b\x1f" + "\n" * 10_002
+    assert len(encode(text)) == count_anew(text)
+
+
 def test_stored_trees_are_edited_again_at_the_cost_of_the_edit(spark, tmp_path, count_anew):
     tokenizer, long = Tokenizer.load(), prose(1, 30_000)
     counted = count_tokens(documents(spark, [(1, long), (2, None), (3, "short"), (None, "<|endoftext|>")]), tokenizer)
