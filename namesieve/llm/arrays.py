@@ -15,6 +15,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Entry n keeps the first n bytes of a little-endian word.
 BYTE_MASKS = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
+# Index arrays are many times larger than the bytes that they point to, so they are made for this many at a time.
+_BYTES_AT_ONCE = 2**18
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where groups of these sizes start when laid end to end, and where the last one ends."""
@@ -170,7 +173,11 @@ class Texts:
     def pieces(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
         """The pieces of the data at these places, as texts of their own."""
         offsets = offsets_of(lengths)
-        return Texts(self.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets)
+        data = np.empty(offsets[-1], np.uint8)
+        for some in slices_of(lengths, _BYTES_AT_ONCE):
+            places = np.arange(offsets[some.start], offsets[some.stop])
+            data[places] = self.data[places + np.repeat(starts[some] - offsets[some], lengths[some])]
+        return Texts(data, offsets)
 
     def padded(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         """The pieces at these places as the rows of a matrix, cut or filled with zeros to ``width``."""
@@ -186,7 +193,10 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each of the non-empty pieces at these places."""
-        counts = (lengths + 7) // 8
-        piece, step = expand(counts)
-        chunks = self.eight_bytes()[starts[piece] + 8 * step] & BYTE_MASKS[np.minimum(lengths[piece] - 8 * step, 8)]
-        return np.add.reduceat(scramble(chunks + step.astype(np.uint64) * GOLDEN), offsets_of(counts)[:-1])
+        words, hashes = self.eight_bytes(), np.empty(len(starts), np.uint64)
+        for some in slices_of(lengths, _BYTES_AT_ONCE):
+            counts = (lengths[some] + 7) // 8
+            piece, step = expand(counts)
+            chunks = words[starts[some][piece] + 8 * step] & BYTE_MASKS[np.minimum(lengths[some][piece] - 8 * step, 8)]
+            hashes[some] = np.add.reduceat(scramble(chunks + step.astype(np.uint64) * GOLDEN), offsets_of(counts)[:-1])
+        return hashes
