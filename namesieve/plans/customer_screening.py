@@ -145,6 +145,20 @@ def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return respelling.romanized_matches(tables["customer_book"], tables.entities())
 
 
+def screen_regional_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``screen_across_scripts`` for the customers at home and abroad, against the main and the regional list.
+
+    Each list numbers its own entities, so every alert also has its ``list_name``.
+    """
+    tables = Inputs(spark, data_dir)
+    everybody = tables["customer_book"].union(tables["script_customers"])
+    main, regional = (
+        respelling.romanized_matches(everybody, current_entities(tables[table])).withColumn("list_name", F.lit(name))
+        for name, table in (("main", "list_rows"), ("regional", "script_list_rows"))
+    )
+    return main.union(regional)
+
+
 def screen_extended_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches on former names and on aliases that the standard rule misses; ``is_new`` marks what that adds."""
     tables = Inputs(spark, data_dir)

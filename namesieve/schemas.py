@@ -52,3 +52,5 @@ INPUT_SCHEMAS = {
     ),
     "list_lookups": "lookup_id bigint, ent_num string, search_name string, as_of timestamp",
 }
+# A regional list and the customers of the branches abroad, mostly in Cyrillic and Greek.
+INPUT_SCHEMAS |= {"script_list_rows": INPUT_SCHEMAS["list_rows"], "script_customers": INPUT_SCHEMAS["customer_book"]}

@@ -232,6 +232,8 @@ class Builder:
             for n in range(90)
         ]
 
+    script_list_rows, script_customers = list_rows, customer_book
+
 
 def write_all(folder, names, seed=1):
     builder = Builder(seed)

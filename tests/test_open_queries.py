@@ -133,6 +133,14 @@ def check_screen_across_scripts(found, w, realistic):
     assert found or not realistic
 
 
+def check_screen_regional_names(found, w, realistic):
+    for name, listed in (("main", w.list_rows), ("regional", w.script_list_rows)):
+        own, world = [row for row in found if row[-1] == name], w.with_list(listed)
+        world.customer_book = w.customer_book + w.script_customers
+        check_screen_across_scripts(own, world, realistic)
+        assert sum(row[5] and row[-2] for row in own) >= 10 or not realistic, "new alerts that cross scripts"
+
+
 @pytest.fixture(scope="module")
 def open_results(request, scenarios):
     def run(scenario, name):
