@@ -5,6 +5,8 @@ Each stage takes the documents that the one before kept, and the folder with ``l
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from namesieve.llm.queries import read_table
 from namesieve.llm.repeats import drop_repeats
 from namesieve.llm.simhash import drop_near_duplicates
 from namesieve.scratch import new_work_folder
+from namesieve.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output_dir)
