@@ -1,11 +1,12 @@
 """Cutting out every passage that the corpus has held before, by a suffix array from prefix-free parsing.
 
 Equal windows hold the same first trigger, so the suffix array falls apart into one piece per trigger, and a
-trigger that occurs once needs no sorting at all. The texts are scanned three times:
+trigger that occurs once needs no sorting at all. Each step is one scan of the texts:
 
-1. Every phrase sends its trigger's hash, which tells the phrases whose trigger occurs again.
-2. Only those send their bytes, to the task that sorts that trigger's suffixes and finds the repeated windows.
-3. The repeated windows go to their documents and are cut out.
+1. Exact copies of an earlier text are set aside, as all their windows are repeats.
+2. Every phrase sends its trigger's hash, which tells the phrases whose trigger occurs again outside such copies.
+3. Only those send their bytes, to the task that sorts that trigger's suffixes and finds the repeated windows.
+4. The repeated windows go to their documents and are cut out.
 
 A crowded trigger is dealt over several tasks. Each names the first occurrence of every window that it has
 seen, and the first of those is spared.
@@ -52,8 +53,10 @@ def cut_repeats(
     """
     parser = Parser(length)
     texts = docs.select(*document_key(), "text")
-    shared = _shared_phrases(texts, parser)
-    repeats = _repeated_windows(texts, shared, parser, phrases_per_trigger)
+    copies = _copies(texts, length)
+    shared = _shared_phrases(texts, parser, phrases_per_trigger)
+    marks = _repeated_windows(texts, shared, copies, parser).unionByName(copies)
+    repeats = marks.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end", "spared")).alias("marks"))
     marked = docs.select(*document_key(), "text", pack_kept(keep)).join(repeats, DOCUMENT_KEY, "left")
     cut = map_texts(marked, partial(_cut, parser, whole_characters), _RESULTS, [KEPT], ["marks"])
     return unpack_kept(cut, cut.columns[1:])
@@ -76,11 +79,28 @@ def _settled(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _shared_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
-    """The document and ``start`` of each phrase whose ``trigger`` occurs more than once."""
+def _copies(texts: DataFrame, length: int) -> DataFrame:
+    """The ``start`` and ``end`` of all windows of each document that has the same text as an earlier one."""
+    windows, digest = F.octet_length("text") - length + 1, F.unhex(F.sha2("text", 256))
+    named = checkpoint(texts.where(windows > 0).select(*DOCUMENT_KEY, windows.alias("end"), digest.alias("digest")))
+    originals = named.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
+    later = sized_join(named, originals.where("original < last"), "digest").where("id > original")
+    return checkpoint(later.selectExpr(*DOCUMENT_KEY, "0 AS start", "end", "false AS spared").distinct())
+
+
+def _shared_phrases(texts: DataFrame, parser: Parser, phrases_per_trigger: int) -> DataFrame:
+    """Per document, the ``starts`` of the phrases whose trigger occurs elsewhere, and some ``crowded`` triggers."""
     triggers = scan_texts(texts, partial(_count_triggers, parser), f"trigger bigint, weight int, {_KEY}, start int")
-    counted = triggers.withColumn("occurrences", F.sum("weight").over(Window.partitionBy("trigger")))
-    return _settled(counted.where("occurrences > 1 OR weight = 0").drop("weight"))
+    alike = Window.partitionBy("trigger")
+    in_several_texts = F.min("variant").over(alike) != F.max("variant").over(alike)
+    counted = triggers.select(
+        "*",
+        (in_several_texts | (F.max("weight").over(alike) > 1) | (F.col("weight") == 0)).alias("is_shared"),
+        F.ceil(F.sum("weight").over(alike) / phrases_per_trigger).alias("pieces"),
+    )
+    crowded = F.collect_set(F.when(F.col("pieces") > 1, F.struct("trigger", "pieces"))).alias("crowded")
+    starts = F.collect_set("start").alias("starts")
+    return _settled(counted.where("is_shared").groupBy(DOCUMENT_KEY).agg(starts, crowded))
 
 
 def _count_triggers(parser: Parser, texts: Texts, rows: pa.RecordBatch) -> Columns:
@@ -99,14 +119,13 @@ def _places(texts: Texts, rows: pa.RecordBatch, ranges: Ranges) -> Columns:
     return {**keys, "start": ranges.starts - texts.offsets[ranges.owners]}
 
 
-def _repeated_windows(texts: DataFrame, shared: DataFrame, parser: Parser, phrases_per_trigger: int) -> DataFrame:
-    """Per document, ``marks`` for the ranges in which repeated windows start, and for those ``spared`` in them."""
-    wanted = texts.join(shared.groupBy(DOCUMENT_KEY).agg(F.collect_set("start").alias("starts")), DOCUMENT_KEY)
+def _repeated_windows(texts: DataFrame, shared: DataFrame, copies: DataFrame, parser: Parser) -> DataFrame:
+    """The ranges of documents in which repeated windows start, and the windows that are ``spared`` in them."""
+    wanted = texts.join(shared.drop("crowded").join(copies, DOCUMENT_KEY, "left_anti"), DOCUMENT_KEY)
     phrases = scan_texts(
         wanted, partial(_spell_phrases, parser), f"trigger bigint, {_KEY}, start int, lead int, context binary"
     )
-    pieces = F.ceil(F.col("occurrences") / phrases_per_trigger).alias("pieces")
-    crowded = shared.select("trigger", pieces).where("pieces > 1").distinct()
+    crowded = shared.select(F.inline("crowded")).distinct()
     found = _settled(
         map_groups(
             sized_join(phrases, crowded, "trigger", "left"),
@@ -117,8 +136,7 @@ def _repeated_windows(texts: DataFrame, shared: DataFrame, parser: Parser, phras
     )
     firsts = found.dropna(subset="window").groupBy("window").agg(F.min(F.struct(found.columns[:-1])).alias("first"))
     marks = found.where("window IS NULL").selectExpr("* EXCEPT (window)", "false AS spared")
-    marks = marks.union(firsts.selectExpr("first.*", "true"))
-    return marks.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end", "spared")).alias("marks"))
+    return marks.union(firsts.selectExpr("first.*", "true"))
 
 
 def _spell_phrases(parser: Parser, texts: Texts, rows: pa.RecordBatch) -> Columns:
