@@ -75,7 +75,7 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 def _settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and free the far larger shuffle files behind them now, not at some later collection."""
     stored = checkpoint(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
     return stored
 
 
@@ -90,7 +90,9 @@ def _copies(texts: DataFrame, length: int) -> DataFrame:
 
 def _shared_phrases(texts: DataFrame, parser: Parser, phrases_per_trigger: int) -> DataFrame:
     """Per document, the ``starts`` of the phrases whose trigger occurs elsewhere, and some ``crowded`` triggers."""
-    triggers = scan_texts(texts, partial(_count_triggers, parser), f"trigger bigint, weight int, {_KEY}, start int")
+    # In a fixed order, a task that is run again forms the same shards and sends the same rows.
+    in_order = texts.sortWithinPartitions(DOCUMENT_KEY)
+    triggers = scan_texts(in_order, partial(_count_triggers, parser), f"trigger bigint, weight int, {_KEY}, start int")
     alike = Window.partitionBy("trigger")
     in_several_texts = F.min("variant").over(alike) != F.max("variant").over(alike)
     counted = triggers.select(
