@@ -16,7 +16,8 @@ _LLOYD_ROUNDS = 8
 
 
 def squared_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """Between all rows of two matrices, by one product: quick, but rounded relative to the vectors' lengths."""
+    """Between all rows of two matrices, by one product: quick, but rounded relative to the vectors' spread."""
+    ours, theirs = ours - theirs[:1].sum(axis=0), theirs - theirs[:1].sum(axis=0)
     return np.square(ours).sum(axis=1)[:, None] - 2 * ours @ theirs.T + np.square(theirs).sum(axis=1)
 
 
@@ -38,7 +39,7 @@ class KMeansTree:
         waiting: list[tuple[np.ndarray, list[int] | None]] = [(np.unique(sample, axis=0), None)]
         while waiting:
             vectors, siblings = waiting.pop()
-            own = _k_means(vectors, min(branching, math.ceil(len(vectors) / max(leaf_size, 1))), random)
+            own, nearest = _k_means(vectors, min(branching, math.ceil(len(vectors) / max(leaf_size, 1))), random)
             if siblings is not None and len(own) == 1:
                 siblings.append(~leaves)
                 leaves += 1
@@ -47,7 +48,6 @@ class KMeansTree:
                 siblings.append(len(centres))
             centres.append(own)
             children.append([])
-            nearest = squared_distances(vectors, own).argmin(axis=1)
             waiting += [(vectors[nearest == child], children[-1]) for child in reversed(range(len(own)))]
         return cls(centres, children, leaves)
 
@@ -80,10 +80,11 @@ class KMeansTree:
             yield ~node
 
 
-def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """At most ``count`` centres, each the nearest to some of the vectors."""
+def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``count`` centres, each the nearest to some of the vectors, and every vector's nearest."""
     centres = random.choice(vectors, count, replace=False)
     for _ in range(_LLOYD_ROUNDS if count > 1 else 0):
         nearest = squared_distances(vectors, centres).argmin(axis=1)
         centres = np.array([vectors[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
-    return centres[np.unique(squared_distances(vectors, centres).argmin(axis=1))]
+    used, nearest = np.unique(squared_distances(vectors, centres).argmin(axis=1), return_inverse=True)
+    return centres[used], nearest

@@ -33,8 +33,9 @@ def clustered(count):
     return (centres + chance.normal(0, 0.4, (count, 12))).astype("f4")
 
 
-def test_the_traversal_starts_at_home_and_reaches_every_leaf():
-    vectors = clustered(2_000).astype(float)
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_the_traversal_starts_at_home_and_reaches_every_leaf(offset):
+    vectors = clustered(2_000).astype(float) + offset
     tree = KMeansTree.fit(vectors, branching=4, leaf_size=20)
     assert tree.leaves >= 100
     for vector, home in zip(vectors[:20], tree.assign(vectors)):
