@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from codecs import BOM_UTF8
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_BYTES_AT_ONCE = 4096
 _ANY_STRING = (b"", b"\xff")
 
 
@@ -46,18 +44,15 @@ class Files:
         finally:
             stream.close()
 
-    def first_line(self, path: str) -> str | None:
-        """A text file's first line that is not blank, without its line end. Hardly more than that is read."""
-        stream, start = self._system.open(self._path(path)), b""
+    def beginning(self, path: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file, unpacked if its name says that it is compressed."""
+        stream = self._system.open(self._path(path))
         try:
             if codec := self._codecs.getCodec(self._path(path)):
                 stream = codec.createInputStream(stream)
-            while b"\n" not in start.removeprefix(BOM_UTF8).lstrip() and (more := stream.readNBytes(_BYTES_AT_ONCE)):
-                start += more
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
-        lines = (line.removesuffix(b"\r") for line in start.removeprefix(BOM_UTF8).split(b"\n") if line.strip())
-        return next((line.decode(errors="replace") for line in lines), None)
 
     def value_ranges(self, uri: str, column: str) -> list[tuple[bytes, bytes]]:
         """Bounds on a string column in each row group of a Parquet file, from its footer alone."""

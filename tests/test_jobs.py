@@ -157,11 +157,12 @@ def test_only_the_first_line_is_a_header_however_the_file_is_stored(spark, site)
     lines = ["", HEADER, *[MIRA, HEADER] * 200]
     write_lines(f"{site.landing}/plain.csv", *lines)
     (site.root / "in" / "packed.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    (site.root / "in" / "returns.csv").write_bytes("\r".join(lines).encode())
     write_lines(f"{site.landing}/blank.csv", " ")
     in_blocks = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
     ingest.ingest_list_files(session_with(spark, in_blocks), site.landing, site.raw, "MAIN")
     landed = read_raw(spark, site.raw).select("ent_num", "remarks")
-    assert_same_rows(landed, [("2", None), ("ent_num", "Remarks")] * 400)
+    assert_same_rows(landed, [("2", None), ("ent_num", "Remarks")] * 600)
 
 
 def test_alerts_are_stored_by_customer_and_then_strongest_first(spark, site):
