@@ -126,7 +126,8 @@ def split_hot_keys(
     lines, columns = (F.coalesce(name, F.lit(1)) for name in ("_lines", "_columns"))
 
     def salted(frame: DataFrame, first: Column, count: Column, step: Column) -> DataFrame:
-        hashed = frame.withColumn("_row_hash", F.xxhash64(F.spark_partition_id(), *frame.columns))
+        hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+        hashed = frame.withColumn("_row_hash", F.xxhash64(F.spark_partition_id(), *hashable))
         salts = F.sequence(first, first + (count - 1) * step, step)
         gridded = hashed.join(hot.hinted(), key_hash == F.col("_key_hash"), "left")
         return gridded.select(*frame.columns, F.explode(salts).alias(salt))
