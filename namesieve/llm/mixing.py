@@ -3,7 +3,7 @@
 Each source's documents are put in a random order by a hash, and the mix takes whole epochs of the source and
 then as much of that order as its budget has left. The hashes are uniform, so equal ranges of them split even
 the largest source evenly. A document's place in the order is a running sum inside its range plus the total
-of the ranges before.
+of the ranges before, which is found in the same way from blocks of ranges.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ MAX_EPOCHS = 3
 
 _SPACE = r"\x20\x09-\x0D"
 _RANGES_PER_PARTITION = 8
+_RANGES_PER_BLOCK = 64
 _RESULTS = ["size", "source_size", "target", "taken"]
 
 
@@ -120,12 +121,20 @@ def _with_words_before(sized: DataFrame, sources: DataFrame, rows: int) -> DataF
     ranged = sized_join(sized, sources, "source_key").withColumn(
         "range", F.floor(fraction * F.ceil(F.col("source_rows") / rows_per_range))
     )
+    of_block, of_range = ["source_key", "block"], ["source_key", "range"]
+    ranges = checkpoint(_totals(ranged, of_range).withColumn("block", F.floor(F.col("range") / _RANGES_PER_BLOCK)))
+    blocks = _totals(ranges, of_block).select(*of_block, _sum_before(["source_key"], "block").alias("offset"))
+    offsets = sized_join(ranges, blocks, of_block).select(
+        *of_range, (F.col("offset") + _sum_before(of_block, "range")).alias("offset")
+    )
+    in_range = _sum_before(of_range, "draw", F.xxhash64(F.col(KEPT).cast("string")))
+    return sized_join(ranged, offsets, of_range).withColumn("words_before", F.col("offset") + in_range)
+
+
+def _totals(rows: DataFrame, piece: list[str]) -> DataFrame:
+    return rows.groupBy(piece).agg(F.sum("size").alias("size"))
 
-    def sum_before(window: Window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
-    piece = ["source_key", "range"]
-    totals = ranged.groupBy(piece).agg(F.sum("size").alias("size"))
-    offsets = totals.select(*piece, sum_before(Window.partitionBy("source_key").orderBy("range")).alias("offset"))
-    in_order = Window.partitionBy(piece).orderBy("draw", F.xxhash64(F.col(KEPT).cast("string")))
-    return sized_join(ranged, offsets, piece).withColumn("words_before", F.col("offset") + sum_before(in_order))
+def _sum_before(piece: list[str], *order: Column | str) -> Column:
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("size").over(so_far) - F.col("size")
