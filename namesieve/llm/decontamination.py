@@ -2,7 +2,8 @@
 
 Each task builds a suffix array over the words of one shard of documents after another, and binary-searches
 it for every suffix of every item. That gives the longest verbatim match of each suffix and all its places.
-The items go to the documents, in blocks of bounded size; the documents are never shuffled.
+The items go to the documents, in blocks of bounded size. The hits of all blocks but the last are joined to
+the last scan, so the documents are shuffled only if those hits are too many to broadcast.
 
 Words are the runs of ASCII letters and digits and of all beyond ASCII, with A-Z in lower case.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from namesieve.llm.arrays import Ranges, Texts, byte_class, expand, lists_of, members_of, offsets_of, opens_run
 from namesieve.llm.documents import KEEP_ID, KEPT, pack_kept, unpack_kept
 from namesieve.llm.tasks import Columns, map_texts, scan_texts
+from namesieve.operators.joins import sized_join
 from namesieve.scratch import checkpoint
 
 WINDOW_WORDS = 10
@@ -57,21 +59,9 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
-    rows = docs.select(
-        "text",
-        pack_kept(keep),
-        F.array().cast(_SPANS).alias("hit_spans"),
-        F.lit(0).cast("bigint").alias("longest_match"),
-        F.array().cast("array<string>").alias("item_ids"),
-    )
-    blocks = _blocks(benchmark, block_bytes)
-    for number, block in enumerate(blocks, 1):
-        is_last = number == len(blocks)
-        mark, carried = partial(_mark, _Items.of(block), window), [KEPT, "item_ids", *([] if is_last else ["text"])]
-        rows = map_texts(rows, mark, _FOUND, carried, ["hit_spans", "longest_match"], _SHARD_BYTES)
-        rows = rows.withColumn("item_ids", F.sort_array(F.array_union("item_ids", "new_items")))
-        rows = rows if is_last else checkpoint(rows)
-    return unpack_kept(rows, _RESULTS)
+    *earlier, last = _blocks(benchmark, block_bytes)
+    rows = _with_earlier_hits(docs.select("text", pack_kept(keep)), earlier, window)
+    return unpack_kept(_with_hits(rows, last, window, KEPT), _RESULTS)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -108,6 +98,38 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) for block in range(count)]
 
 
+def _with_hits(rows: DataFrame, block: DataFrame, window: int, carried: str) -> DataFrame:
+    """The ``carried`` column of every row, and the hits of this block added to those that the row came with."""
+    mark = partial(_mark, _Items.of(block), window)
+    found = map_texts(rows, mark, _FOUND, [carried, "item_ids"], ["hit_spans", "longest_match"], _SHARD_BYTES)
+    return found.withColumn("item_ids", F.sort_array(F.array_union("item_ids", "new_items")))
+
+
+def _with_earlier_hits(rows: DataFrame, blocks: Sequence[DataFrame], window: int) -> DataFrame:
+    """Give every row its hits in these blocks. Only the hits are stored, once per distinct text, and no text."""
+    no_hits = {
+        "hit_spans": F.array().cast(_SPANS),
+        "longest_match": F.lit(0).cast("bigint"),
+        "item_ids": F.array().cast("array<string>"),
+    }
+    if not blocks:
+        return rows.withColumns(no_hits)
+    named = rows.withColumn("digest", F.sha2("text", 256))
+    scans = (_with_hits(named.withColumns(no_hits), block, window, "digest") for block in blocks)
+    stored = [checkpoint(found.where("n_hit > 0").select("digest", *no_hits).distinct()) for found in scans]
+    hits = (
+        reduce(DataFrame.union, stored)
+        .groupBy("digest")
+        .agg(
+            F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
+            F.max("longest_match").alias("longest_match"),
+            F.flatten(F.collect_list("item_ids")).alias("item_ids"),
+        )
+    )
+    joined = sized_join(named, hits, "digest", "left")
+    return joined.withColumns({name: F.coalesce(name, nothing) for name, nothing in no_hits.items()})
+
+
 def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in order, and how many each text has."""
     lowered = texts.ascii_lower()

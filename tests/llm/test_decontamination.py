@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 
 from namesieve.llm import queries
 from namesieve.llm.decontamination import drop_contaminated, find_contamination, longest_matches, suffix_array
+from namesieve.scratch import checkpoint
 from tests.helpers import assert_same_rows, records
 from tests.llm import brute_force
-from tests.llm.corpus import BENCHMARK, documents, frame
+from tests.llm.corpus import BENCHMARK, documents, frame, prose
 
 
 @given(st.lists(st.integers(-1, 2), max_size=60))
@@ -22,9 +23,9 @@ def test_the_suffix_array_is_sorted(symbols):
     assert suffixes == sorted(suffixes)
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 500])
-def test_hits_equal_a_search_for_every_window(in_small_pieces, block_bytes):
-    chance = random.Random(2)
+@pytest.mark.parametrize("session, block_bytes", [("in_small_pieces", 2**20), ("in_small_pieces", 500), ("spark", 500)])
+def test_hits_equal_a_search_for_every_window(request, session, block_bytes):
+    session, chance = request.getfixturevalue(session), random.Random(2)
 
     def text(words):
         return "".join(chance.choice(["a", "A", "é"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(words))
@@ -32,8 +33,9 @@ def test_hits_equal_a_search_for_every_window(in_small_pieces, block_bytes):
     items = [(n, text(chance.randint(7, 16))) for n in range(20)]
     items += [(3, text(12)), (None, "É 7"), (30, None), (31, "?")]
     texts = [text(chance.randint(0, 80)) for _ in range(80)] + [None, "", "é 7", "É", "7 É-7", "a " * 2_000]
-    benchmark = frame(in_small_pieces, BENCHMARK, items + items[:2])
-    found = records(find_contamination(documents(in_small_pieces, enumerate(texts)), benchmark, 10, block_bytes))
+    texts += [" ".join(item for _, item in items[:20])] * 45
+    benchmark = frame(session, BENCHMARK, items + items[:2])
+    found = records(find_contamination(documents(session, enumerate(texts)), benchmark, 10, block_bytes))
     assert len(found) == len(texts) and 0 < sum(row["n_hit"] > 0 for row in found) < len(texts)
     for row in found:
         hit, item_ids = brute_force.contamination(texts[row["doc_id"]], brute_force.windows_of(items, 10))
@@ -41,6 +43,24 @@ def test_hits_equal_a_search_for_every_window(in_small_pieces, block_bytes):
         assert [(span["start"], span["end"]) for span in row["hit_spans"]] == brute_force.runs(hit)
 
 
+def test_a_benchmark_of_many_blocks_makes_no_copy_of_the_corpus(spark, monkeypatch):
+    stored = []
+
+    def noting(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("namesieve.llm.decontamination.checkpoint", noting)
+    items = [(n, prose(f"item {n}", 10 + n)) for n in range(8)]
+    texts = [f"{prose(n, 2_000)} {item}" for n, item in items] + [prose(n, 2_000) for n in range(8, 30)]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, items)
+    assert_same_rows(
+        find_contamination(docs, benchmark, block_bytes=200).select("doc_id", "longest_match", "item_ids"),
+        [(n, 10 + n, [str(n)]) for n in range(8)] + [(n, 0, []) for n in range(8, 30)],
+    )
+    assert len(stored) > 2 and sum(rows.toArrow().nbytes for rows in stored) < len(texts[0])
+
+
 def test_longest_matches_and_their_places(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b c d e f"), (2, "x y z"), (3, "nowhere")])
     docs = documents(spark, [(9, "b c d e"), (7, "q q B, c d e q b c d e"), (8, "y z a b"), (None, "y z"), (6, "c d")])
