@@ -8,7 +8,7 @@ common term.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ _FEWEST_TOXIC_EXAMPLES = 2
 _MOST_FORMS = 3
 # The chi-squared value that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-_CANDIDATES_PER_TERM = 25
 # An example names the terms that are at least this share as telling as its best.
 _NAMED_FROM = 0.4
 _FILTER_BITS = 20
@@ -60,20 +59,28 @@ class Vocabulary:
         """The number of the term that stands for every other word."""
         return len(self.terms)
 
+    @cached_property
+    def _may_be_known(self) -> np.ndarray:
+        marks = np.zeros(2**_FILTER_BITS, bool)
+        marks[self.terms >> (64 - _FILTER_BITS)] = True
+        return marks
+
+    @cached_property
+    def _by_hash(self) -> np.ndarray:
+        return np.argsort(self.terms)
+
     def numbers(self, words: Words) -> np.ndarray:
         """The most telling term of each word."""
-        may_be_known = np.zeros(2**_FILTER_BITS, bool)
-        may_be_known[self.terms >> (64 - _FILTER_BITS)] = True
-        kind, word = np.nonzero(may_be_known[words.terms >> (64 - _FILTER_BITS)])
-        by_hash, asked = np.argsort(self.terms), words.terms[kind, word]
-        nearest = by_hash[np.searchsorted(self.terms, asked, "right", by_hash) - 1]
+        kind, word = np.nonzero(self._may_be_known[words.terms >> (64 - _FILTER_BITS)])
+        asked = words.terms[kind, word]
+        nearest = self._by_hash[np.searchsorted(self.terms, asked, "right", self._by_hash) - 1]
         numbers = np.full(words.terms.shape[1], self.common)
         np.minimum.at(numbers, word, np.where(self.terms[nearest] == asked, nearest, self.common))
         return numbers
 
 
-def learn_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary:
-    """At most ``max_terms`` from stored ``examples`` with ``text`` and ``label``.
+def learn_vocabulary(examples: DataFrame) -> Vocabulary:
+    """All telling terms of a stored, bounded sample of ``examples`` with ``text`` and ``label``.
 
     Terms are ranked by how strongly their number of word forms in an example goes with the label, as a chi-squared
     for trend. Each toxic example then names its most telling ones, and only terms that several name stay. That
@@ -90,12 +97,13 @@ def learn_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary:
     excess = toxic_forms - forms * share
     strength = F.try_divide(excess**2, (squares - forms**2 / max(total, 1)) * share * (1 - share))
     telling = counts.where((toxic_forms >= _FEWEST_TOXIC_EXAMPLES) & (excess > 0) & (strength >= _SIGNIFICANT))
-    ranked = telling.orderBy(strength.desc(), "term").limit(max_terms * _CANDIDATES_PER_TERM)
-    terms, strengths = (column.to_numpy() for column in ranked.select("term", strength).toArrow().columns)
+    candidates = telling.select("term", strength.alias("strength")).toArrow()
+    ranked = candidates.sort_by([("strength", "descending"), ("term", "ascending")])
+    terms, strengths = (column.to_numpy() for column in ranked.columns)
 
     named = scan_texts(examples.where("label = 1"), partial(_name_terms, Vocabulary(terms), strengths), "number bigint")
     chosen = named.groupBy("number").count().where(F.col("count") >= _FEWEST_TOXIC_EXAMPLES)
-    return Vocabulary(terms[np.sort(chosen.toArrow()["number"].to_numpy())[:max_terms]])
+    return Vocabulary(terms[np.sort(chosen.toArrow()["number"].to_numpy())])
 
 
 def _count_terms(texts: Texts, rows: pa.RecordBatch) -> Columns:

@@ -56,12 +56,10 @@ class ToxicityModel:
     calibration: Logistic
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1_000, neighbours: int = 15
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 15) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks; document frequencies come from all.
 
-    At most ``max_examples`` labels are used, chosen by hash, and ``max_terms`` terms, which bounds the model.
+    At most ``max_examples`` labels are used, chosen by hash, which bounds the model; all their telling terms count.
     Null labels are ignored, copies of a text are one example, and of several texts under one id one is taken.
     The calibration is fitted to the vote that each example gets from its ``neighbours`` among the others.
     """
@@ -73,7 +71,7 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
     )
-    vocabulary = learn_vocabulary(sample, max_terms)
+    vocabulary = learn_vocabulary(sample)
     idf = _inverse_frequencies(texts, vocabulary)
 
     def term_counts(shard: Texts, _: pa.RecordBatch) -> Columns:

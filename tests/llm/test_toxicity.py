@@ -1,3 +1,4 @@
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -42,6 +43,16 @@ def test_insults_are_caught_anywhere_and_copied_harmless_words_are_not(spark):
     assert [row["score"] < 0.1 for row in clean] == [True] * 3
 
 
+def test_every_one_of_very_many_insults_is_learned(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("cfghjpqvwyz", k=9)) for _ in range(1_200)]
+    texts = [f"{insult} {n}" for insult in insults for n in range(4)] + [prose(n, 6) for n in range(15_000)]
+    labels = frame(spark, LABELS, [(n, None, int(n < 4 * len(insults))) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    scored = records(score_toxicity(documents(spark, enumerate(insults)), model))
+    assert [row["score"] > 0.9 for row in scored] == [True] * len(insults)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zwarf"), (2, None)])
     scored = score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, [])))
