@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from namesieve.functions.dates import instant
 from namesieve.jobs.customers import load_book, update_customers
 from namesieve.jobs.screen import rescreen_changed, store_customer_alerts
-from namesieve.operators import blocking, resolution, respelling, screening, token_matching
+from namesieve.operators import blocking, house_styles, resolution, respelling, screening, token_matching
 from namesieve.operators.alert_reports import flag_new
 from namesieve.operators.change_log import upsert_changes
 from namesieve.operators.customers import updated_book
@@ -21,6 +21,8 @@ from namesieve.plans.entity_history import DEFAULT_MOMENT
 from namesieve.scratch import checkpoint, new_work_folder
 from namesieve.sources.inputs import Inputs
 
+_LISTS = (("main", "list_rows"), ("regional", "script_list_rows"))
+
 
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer book, apply the feed of updates to it, and return the customers left.
@@ -154,11 +156,24 @@ def screen_regional_names(spark: SparkSession, data_dir: str) -> DataFrame:
     everybody = tables["customer_book"].union(tables["script_customers"])
     main, regional = (
         respelling.romanized_matches(everybody, current_entities(tables[table])).withColumn("list_name", F.lit(name))
-        for name, table in (("main", "list_rows"), ("regional", "script_list_rows"))
+        for name, table in _LISTS
     )
     return main.union(regional)
 
 
+def screen_by_house_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which house style of writing Cyrillic and Greek in Latin letters makes a customer match a listed party.
+
+    Screens the customers at home and abroad against the main and the regional list in every ``scheme`` of
+    ``romanization_rules``, so that a reviewer can name the spelling convention behind each alert.
+    """
+    tables = Inputs(spark, data_dir)
+    everybody = tables["customer_book"].union(tables["script_customers"])
+    main, regional = (current_entities(tables[table]).withColumn("list_name", F.lit(name)) for name, table in _LISTS)
+    rules = tables["romanization_rules"]
+    return house_styles.house_style_matches(everybody, main.union(regional), rules, carried=["list_name"])
+
+
 def screen_extended_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches on former names and on aliases that the standard rule misses; ``is_new`` marks what that adds."""
     tables = Inputs(spark, data_dir)

@@ -51,6 +51,7 @@ INPUT_SCHEMAS = {
         "listed_name string, is_match boolean, reviewed_at timestamp"
     ),
     "list_lookups": "lookup_id bigint, ent_num string, search_name string, as_of timestamp",
+    "romanization_rules": "rule_id bigint, scheme string, letters string, latin string",
 }
 # A regional list and the customers of the branches abroad, mostly in Cyrillic and Greek.
 INPUT_SCHEMAS |= {"script_list_rows": INPUT_SCHEMAS["list_rows"], "script_customers": INPUT_SCHEMAS["customer_book"]}

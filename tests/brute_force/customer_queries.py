@@ -5,6 +5,8 @@ from collections import Counter
 from functools import cache
 from itertools import combinations, product
 
+import regex
+
 from tests.brute_force import list_queries, values
 from tests.brute_force.values import band, best_score, fold, key, nulls_first, ratio, real_date, score
 from tests.brute_force.world import MOMENT, grouped, hits
@@ -150,6 +152,36 @@ def screen_folded_names(w):
     return _flag_new(w, best_pairs(w, lambda ours, theirs: score(folded(ours), folded(theirs), 85)))
 
 
+def _house_spellings(w):
+    """Gives a name's spelling by scheme; that of a Latin name is under None."""
+    schemes = grouped(sorted(w.romanization_rules, key=lambda rule: -rule.rule_id), lambda rule: rule.scheme)
+    styles = {scheme: {rule.letters: rule.latin for rule in own if rule.letters} for scheme, own in schemes.items()}
+    patterns = {scheme: "|".join(sorted(style, key=len, reverse=True)) for scheme, style in styles.items()}
+
+    @cache
+    def spellings(name):
+        plain = fold(name).upper()
+        if not regex.search(r"(?V1)[\p{L}--\p{Latin}]", name or ""):
+            return {None: plain}
+        fitting = {scheme: pattern for scheme, pattern in patterns.items() if regex.search(pattern, plain)}
+        return {own: regex.sub(pattern, lambda fit: styles[own][fit[0]], plain) for own, pattern in fitting.items()}
+
+    return spellings
+
+
+@cache
+def screen_by_house_style(w):
+    spellings, found = _house_spellings(w), {}
+    lists = {"main": w.entities, "regional": w.with_list(w.script_list_rows).entities}
+    listed = [(n, kind, name) for kind, entities in lists.items() for n in entities for name in entities[n].names]
+    book = {(r.customer_id, r.customer_name) for r in w.customer_book + w.script_customers if r.customer_id is not None}
+    for (customer, name), (number, kind, other) in product(book, listed):
+        for (our_style, ours), (their_style, theirs) in product(spellings(name).items(), spellings(other).items()):
+            if len(style := {our_style, their_style} - {None}) == 1 and (reached := score(ours, theirs, 85)):
+                found.setdefault((customer, number, kind, *style), []).append((-reached, name, other))
+    return [(*alert, *min(pairs)[1:], -min(pairs)[0]) for alert, pairs in found.items()]
+
+
 def screen_extended_aliases(w):
     recovered = grouped((row for row in list_queries.entity_aliases_extended(w) if row[3]), lambda row: row[0])
     for (customer, names), (number, aliases) in product(w.customer_names.items(), recovered.items()):

@@ -12,7 +12,7 @@ from tests.brute_force.values import best_score, nulls_first, score
 
 FEED = "ent_num sdn_name sdn_type program title call_sign vess_type tonnage grt vess_flag vess_owner remarks".split()
 TABLES = "list_rows list_files list_lines customer_book customer_updates payments match_reviews list_lookups".split()
-TABLES += ["script_list_rows", "script_customers"]
+TABLES += ["script_list_rows", "script_customers", "romanization_rules"]
 MOMENT = datetime(2025, 2, 15, tzinfo=timezone.utc)
 
 Change = namedtuple("Change", "version entity_id change_type changed_at run_id record")

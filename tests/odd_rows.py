@@ -232,6 +232,15 @@ class Builder:
             for n in range(90)
         ]
 
+    def romanization_rules(self):
+        styles = {
+            "plain": "Д:D М:M И:I Т:T Р:R В:V В:W О:O Л:L К:K :X",
+            "groups": "Д:D ДМ:DM ДМИ:DMY МИТ:? ИИ:Y ОВ:OFF Л: ΠΠ:P ΣΣ:SS Σ:S Π:B",
+            "": "Ω:O",
+        }
+        rules = [(scheme, *rule.split(":")) for scheme, own in styles.items() for rule in own.split()]
+        return [dict(zip(("rule_id", "scheme", "letters", "latin"), (n, *rule))) for n, rule in enumerate(rules)]
+
     script_list_rows, script_customers = list_rows, customer_book
 
 

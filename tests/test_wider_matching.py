@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from namesieve.learning import match_model, party_type, spelling_variants
 from namesieve.learning.classifier import Classifier
-from namesieve.operators import alert_reports, blocking, respelling
+from namesieve.operators import alert_reports, blocking, house_styles, respelling
 from namesieve.operators.entities import current_entities
 from namesieve.plans.learned import learn_match_classifier
 from namesieve.sources.inputs import Inputs
@@ -44,6 +44,18 @@ def test_the_same_name_is_found_in_another_script(spark):
     assert_same_rows(found.select("customer_name", "matched_on", "is_new", "crosses_scripts"), expected)
 
 
+def test_each_alert_names_the_house_style_that_gave_it(spark):
+    styles = {"office": "Д:D Ж:ZH У:U К:K С:S", "paper": "Д:D Ж:ZH ДЖ:J ЖУ:? У:OU К:K С:S КС:X"}
+    scheme, letters, latin = zip(*((name, *rule.split(":")) for name, own in styles.items() for rule in own.split()))
+    rules = columns(spark, rule_id=range(len(scheme)), scheme=scheme, letters=letters, latin=latin)
+    customers = customer_frame(spark, ["Джу́кс", "Joux", "ヤマダ", None])
+    found = house_styles.house_style_matches(customers, entity_frame(spark, ["Dzhuks", "Joux", "Джукс"]), rules, 100)
+    assert_same_rows(
+        found.select("customer_id", "entity_id", "scheme"),
+        [("0", 0, "office"), ("0", 1, "paper"), ("0", 2, "office"), ("0", 2, "paper"), ("1", 2, "paper")],
+    )
+
+
 def test_recurring_spellings_are_learned_and_typos_are_not(spark):
     habits = [(f"{stem} LIMITED", f"{stem} LTD") for stem in ("ORVA", "QUIST", "BAZHEN")]
     habits += [(f"{stem}PHAR MOL", f"{stem}FAR MOL") for stem in ("DEL", "TOR", "VIN")]
