@@ -1,7 +1,9 @@
 """Finding benchmark items in training documents, with suffix arrays of the documents.
 
 Each task builds a suffix array over the words of one shard of documents after another, and binary-searches
-it for every suffix of every item. That gives the longest verbatim match of each suffix and all its places.
+it for every suffix of every item: word by word as far as a window reaches, and beyond that in steps that
+double. That gives the longest verbatim match of each suffix and all its places.
+
 The items go to the documents, in blocks of bounded size. The hits of all blocks but the last are joined to
 the last scan, so the documents are shuffled only if those hits are too many to broadcast.
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from namesieve.llm.arrays import Ranges, Texts, byte_class, expand, lists_of, members_of, offsets_of, opens_run
 from namesieve.llm.documents import KEEP_ID, KEPT, pack_kept, unpack_kept
+from namesieve.llm.suffix_arrays import LongMatches, first_where, suffix_array
 from namesieve.llm.tasks import Columns, map_texts, scan_texts
 from namesieve.operators.joins import sized_join
 from namesieve.scratch import checkpoint
@@ -174,44 +177,20 @@ class _Shard:
     def owners(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
-    def search(self, items: _Items) -> Iterator[tuple[int, Ranges]]:
-        """For 1, 2, ... words, the range of the suffix array that matches so far, owned by the item suffix."""
+    def search(self, items: _Items, words: int) -> Iterator[tuple[int, Ranges]]:
+        """For 1 to ``words`` words, the range of the suffix array that matches so far, owned by the item suffix."""
         (starts,) = np.nonzero(items.symbols != _END_OF_ITEM)
-        ranges, depth = Ranges(starts, np.zeros_like(starts), np.full_like(starts, len(self.suffixes))), 0
-        while len(ranges.owners):
+        ranges = Ranges(starts, np.zeros_like(starts), np.full_like(starts, len(self.suffixes)))
+        for depth in range(words):
             wanted = items.symbols[ranges.owners + depth]
             low, high = (self._first_at_least(symbol, ranges, depth) for symbol in (wanted, wanted + 1))
-            ranges, depth = Ranges(ranges.owners, low, high)[low < high], depth + 1
-            yield depth, ranges
+            ranges = Ranges(ranges.owners, low, high)[low < high]
+            yield depth + 1, ranges
 
     def _first_at_least(self, wanted: np.ndarray, ranges: Ranges, depth: int) -> np.ndarray:
-        low, high = ranges.starts.copy(), ranges.ends.copy()
-        unsettled = np.arange(len(low))
-        while len(unsettled := unsettled[low[unsettled] < high[unsettled]]):
-            middle = (low[unsettled] + high[unsettled]) // 2
-            is_less = self.symbols[self.suffixes[middle] + depth] < wanted[unsettled]
-            low[unsettled[is_less]] = middle[is_less] + 1
-            high[unsettled[~is_less]] = middle[~is_less]
-        return low
-
-
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The positions of the symbols from 0 up, sorted by what follows them, up to the next negative one.
-
-    The last symbol must be negative. By prefix doubling, in which only the groups that still tie are sorted again.
-    """
-    ranks = np.arange(-len(symbols), 0)
-    (order,) = np.nonzero(symbols >= 0)
-    slots, keys, depth = np.arange(len(order)), symbols[order], 1
-    while len(slots):
-        by_key = np.argsort(keys)
-        order[slots] = positions = order[slots][by_key]
-        opens = opens_run(keys[by_key])
-        ranks[positions] = np.maximum.accumulate(slots * opens)
-        tied = ~(opens & np.roll(opens, -1))
-        slots, positions = slots[tied], positions[tied]
-        keys, depth = ranks[positions] * (2 * len(symbols)) + ranks[positions + depth], 2 * depth
-    return order
+        return first_where(
+            ranges.starts, ranges.ends, lambda which, slots: self.symbols[self.suffixes[slots] + depth] >= wanted[which]
+        )
 
 
 def _mark(items: _Items, window: int, texts: Texts, rows: pa.RecordBatch) -> Columns:
@@ -220,13 +199,14 @@ def _mark(items: _Items, window: int, texts: Texts, rows: pa.RecordBatch) -> Col
     item_of, item_count = expand(items.counts + 1)[0], max(len(items.counts), 1)
     needed = np.minimum(items.counts, window)[item_of]
     matched, found = np.zeros(len(shard.suffixes), np.int64), [np.zeros(0, np.int64)]
-    for depth, ranges in shard.search(items):
-        hits = ranges[needed[ranges.owners] <= depth]
-        matched[_members(hits[np.unique(hits.starts, return_index=True)[1]])[1]] = depth
+    for depth, ranges in shard.search(items, window):
         windows = ranges[needed[ranges.owners] == depth]
-        per_item = np.unique(windows.starts * item_count + item_of[windows.owners], return_index=True)[1]
-        suffixes, slots = _members(windows[per_item])
+        suffixes, slots = _members(windows, item_of[windows.owners])
+        matched[slots] = depth
         found.append(np.unique(shard.owners(shard.suffixes[slots]) * item_count + item_of[suffixes]))
+    goes_on = matched == window
+    long = LongMatches.of(shard.symbols, shard.suffixes[goes_on], items.symbols, ranges.owners, window)
+    matched[goes_on] = long.lengths
 
     starts, lengths = shard.suffixes[matched > 0], matched[matched > 0]
     longest = rows["longest_match"].to_numpy().copy()
@@ -247,8 +227,9 @@ def _mark(items: _Items, window: int, texts: Texts, rows: pa.RecordBatch) -> Col
     }
 
 
-def _members(ranges: Ranges) -> tuple[np.ndarray, np.ndarray]:
-    """The owner and the position of all that lies in the ranges."""
+def _members(ranges: Ranges, groups: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the position of all that lies in the ranges. Of a group's equal ranges only the first counts."""
+    ranges = ranges[np.unique(ranges.starts + groups * ranges.ends.max(initial=0), return_index=True)[1]]
     which, step = expand(ranges.lengths)
     return ranges.owners[which], ranges.starts[which] + step
 
@@ -258,13 +239,19 @@ def _longest(items: _Items, texts: Texts, rows: pa.RecordBatch) -> Columns:
     shard = _Shard.of(texts, items)
     item_of, item_start = expand(items.counts + 1)
     words, low, high = np.zeros((3, len(items.symbols)), np.int64)
-    longest = np.ones(len(items.counts), np.int64)
-    for depth, ranges in shard.search(items):
+    for depth, ranges in shard.search(items, WINDOW_WORDS):
         words[ranges.owners], low[ranges.owners], high[ranges.owners] = depth, ranges.starts, ranges.ends
-        longest[item_of[ranges.owners]] = depth
-    suffixes, slots = _members(Ranges(np.arange(len(words)), low, high)[words == longest[item_of]])
-    owners = shard.owners(shard.suffixes[slots])
-    starts = shard.suffixes[slots] - shard.offsets[owners]
+    long = LongMatches.of(items.symbols, ranges.owners, shard.symbols, shard.suffixes[_members(ranges)[1]], depth)
+    words[ranges.owners] = long.lengths
+    low[ranges.owners], high[ranges.owners] = np.add(long.ranges(), len(shard.suffixes))
+    positions = np.concatenate((shard.suffixes, long.held_starts))
+
+    longest = np.ones(len(items.counts), np.int64)
+    np.maximum.at(longest, item_of, words)
+    is_longest = words == longest[item_of]
+    suffixes, slots = _members(Ranges(np.arange(len(words)), low, high)[is_longest], item_of[is_longest])
+    owners = shard.owners(positions[slots])
+    starts = positions[slots] - shard.offsets[owners]
     by_id = pc.rank(rows["doc_id"], tiebreaker="dense").to_numpy()
     order = np.lexsort((suffixes, starts, by_id[owners], item_of[suffixes]))
     best = order[opens_run(item_of[suffixes[order]])]

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from namesieve.llm import queries
-from namesieve.llm.decontamination import drop_contaminated, find_contamination, longest_matches, suffix_array
+from namesieve.llm.decontamination import drop_contaminated, find_contamination, longest_matches
+from namesieve.llm.suffix_arrays import suffix_array
 from namesieve.scratch import checkpoint
 from tests.helpers import assert_same_rows, records
 from tests.llm import brute_force
@@ -72,6 +74,32 @@ def test_longest_matches_and_their_places(spark):
     assert_same_rows(drop_contaminated(docs, benchmark, window=3).select("doc_id"), [(8,), (None,), (6,)])
 
 
+def test_long_matches_equal_the_longest_common_runs(spark):
+    chance = random.Random(5)
+    items, texts = ([chance.choices("aaab", k=chance.randint(20, 90)) for _ in range(count)] for count in (25, 40))
+    texts += [["c", *item[3:], "c", *item] for item in items[:5]] * 2
+    runs = [[SequenceMatcher(None, text, item, False).find_longest_match() for item in items] for text in texts]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+
+    per_text = [max((run.size for run in own if run.size >= 17), default=0) for own in runs]
+    assert_same_rows(find_contamination(docs, benchmark, 17).select("doc_id", "longest_match"), enumerate(per_text))
+    per_item = [min((-run.size, n, run.a, run.b) for n, run in enumerate(own)) for own in zip(*runs)]
+    expected = [(str(n), -negated, *place) for n, (negated, *place) in enumerate(per_item)]
+    assert_same_rows(longest_matches(docs, benchmark), expected)
+
+
+def test_very_long_and_periodic_items_are_matched_whole(spark):
+    book, drone = prose("book", 150_000), "om "
+    benchmark = frame(spark, BENCHMARK, [(1, book), (2, drone * 150_000)])
+    docs = documents(spark, [(1, f"see {book} there"), (2, drone * 100_000), (3, f"hum {drone * 200_000}")])
+    assert_same_rows(
+        find_contamination(docs, benchmark).select("doc_id", "n_hit", "longest_match"),
+        [(1, 150_000, 150_000), (2, 100_000, 100_000), (3, 200_000, 150_000)],
+    )
+    assert_same_rows(longest_matches(docs, benchmark), [("1", 150_000, 1, 1, 0), ("2", 150_000, 3, 1, 0)])
+
+
 def test_the_query_on_a_realistic_corpus(spark, sample_folder, realistic):
     windows = brute_force.windows_of([(item["item_id"], item["text"]) for item in realistic("benchmark")], 10)
     expected = []
