@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from namesieve import settings
 from namesieve.scratch import checkpoint
@@ -64,9 +64,9 @@ def _row_bytes(schema: StructType) -> str:
     """SQL for a generous estimate of a row's size in a hash table."""
     terms = [f"{_FIELD_BYTES * (len(schema) + 2)}L"]
     for field in schema:
-        if isinstance(field.dataType, (StringType, ArrayType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             terms.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
-        if isinstance(field.dataType, ArrayType):
+        if isinstance(field.dataType, (ArrayType, MapType)):
             terms.append(f"{2 * _FIELD_BYTES}L * greatest(size(`{field.name}`), 0)")
     return " + ".join(terms)
 

@@ -131,3 +131,9 @@ def test_shortest_paths_join_few_rows_in_few_passes(spark, edges, pairs, most_pa
     with patch("namesieve.operators.graphs.sized_join", counted_join):
         assert shortest_paths(edge_frame(spark, edges)).count() == pairs
     assert sum(joined_rows) <= 3 * pairs and len(joined_rows) <= most_passes
+
+
+@pytest.mark.parametrize("wrapping", ["{}", "binary({})", "array({})", "map(1, {})", "struct({})"])
+def test_a_large_value_of_any_type_counts_towards_the_broadcast_limit(spark, wrapping):
+    value = wrapping.format("repeat(string(id), 10000)")
+    assert measure(spark.range(3).selectExpr(f"{value} AS value")).size_bytes >= 30_000
