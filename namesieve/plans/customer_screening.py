@@ -152,13 +152,8 @@ def screen_regional_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each list numbers its own entities, so every alert also has its ``list_name``.
     """
-    tables = Inputs(spark, data_dir)
-    everybody = tables["customer_book"].union(tables["script_customers"])
-    main, regional = (
-        respelling.romanized_matches(everybody, current_entities(tables[table])).withColumn("list_name", F.lit(name))
-        for name, table in _LISTS
-    )
-    return main.union(regional)
+    found = respelling.romanized_matches(*_at_home_and_abroad(Inputs(spark, data_dir)), carried=["list_name"])
+    return found.selectExpr("* EXCEPT (list_name)", "list_name")
 
 
 def screen_by_house_style(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +163,14 @@ def screen_by_house_style(spark: SparkSession, data_dir: str) -> DataFrame:
     ``romanization_rules``, so that a reviewer can name the spelling convention behind each alert.
     """
     tables = Inputs(spark, data_dir)
-    everybody = tables["customer_book"].union(tables["script_customers"])
+    everybody, entities = _at_home_and_abroad(tables)
+    return house_styles.house_style_matches(everybody, entities, tables["romanization_rules"], carried=["list_name"])
+
+
+def _at_home_and_abroad(tables: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The customers of all branches, and the entities of both lists with their ``list_name``."""
     main, regional = (current_entities(tables[table]).withColumn("list_name", F.lit(name)) for name, table in _LISTS)
-    rules = tables["romanization_rules"]
-    return house_styles.house_style_matches(everybody, main.union(regional), rules, carried=["list_name"])
+    return tables["customer_book"].union(tables["script_customers"]), main.union(regional)
 
 
 def screen_extended_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
