@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 # From the least to the most demanding of those who use the text.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
-# Every sentence below holds one of these, in any case. Other sentences are not looked at.
+# The words that lead up to a licence's name. They are cues, so that no name has to be one.
+_GRANTING = ("under", "subject to", "governed by")
+# Every sentence below holds one of these before it is normalised, in any case, so skipping the others loses nothing.
 CUES = (
     "licen[sc]",
     "copyright",
@@ -25,9 +27,7 @@ CUES = (
     "advertising",
     "misrepresented",
     "altered",
-    "commons",
-    "gpl",
-    r"cc[\W_]{0,4}(?:by|0)",
+    *(words.replace(" ", "[^a-z]++") + "(?![a-z])" for words in (*_GRANTING, "as is", "mpl")),
 )
 # The identifier of a sentence that speaks of a licence but is none of the known ones.
 UNKNOWN = "Unknown"
@@ -43,7 +43,7 @@ class Rule:
 
 
 _UNDER = (
-    r"\b(?:(?:under|subject to|governed by)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    rf"\b(?:(?:{'|'.join(_GRANTING)})(?: the terms(?: and conditions)? of)?(?: the| an?)?"
     r"|spdx license identifier|^license) "
 )
 _VERSION = r"(?: version| v)? ?"

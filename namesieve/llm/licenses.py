@@ -29,7 +29,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    cues: Sequence[str] = CUES,
+    cues: Sequence[str] | None = None,
     keep: Sequence[str] = KEEP_ID,
 ) -> DataFrame:
     """Add the distinct ``licenses`` that each whole text grants, in its order, and the strictest ``category``.
@@ -37,7 +37,12 @@ def scan_licenses(
     Also adds the ``sentence_ids`` that the rules saw, and ``n_unknown``: how many sentences speak of a licence in
     unknown words, and call for a look. A text without a licence, such as a null or empty one, has an empty list and
     a null category. Each row is scanned alone, whatever its id.
+
+    ``cues`` only save time: each of the ``sentences`` must hold one. The built-in sentences have their own, and
+    without cues every sentence is read.
     """
+    if cues is None:
+        cues = CUES if sentences == SENTENCES else ()
     cue = "|".join(cues)
     pieces = F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(f"(?i){cue}"))
     named = F.transform(F.transform(pieces, _normalized), lambda sentence: _identifier(sentence, sentences))

@@ -1,6 +1,7 @@
 import pytest
 
 from namesieve.llm import queries
+from namesieve.llm.license_rules import SENTENCES, Rule
 from namesieve.llm.licenses import scan_licenses
 from tests.helpers import records
 from tests.llm.corpus import documents, prose
@@ -40,9 +41,34 @@ CASES = [
     (f"{prose(1, 100_000)} All rights reserved. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], None),
     ("The MIT License is short. She studied under MIT professors.", [], None),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Released under MIT.", ["MIT"], "permissive"),
+    ("Published under BSD-3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Distributed under the terms of the MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Available under EPL-2.0.", ["EPL-2.0"], "copyleft"),
+    (MIT_GRANT + 'The software is provided "as is".', ["MIT-0"], "permissive"),
     ("", [], None),
     (None, [], None),
 ]
+# The shortest wordings of the sentences whose pattern is more than plain words.
+WORDINGS = [
+    "not released under it",
+    "the above copyright notice and this permission notice shall be included in all copies",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"
+    " provided that",
+    "redistributions of source code must retain the copyright notice",
+    "redistributions in binary form must reproduce the copyright notice",
+    "under a bsd licence",
+    "under cc0",
+    "provided as is",
+    "but without any warranty",
+    "in no event shall we be liable",
+    "a copy of the mpl",
+    "is in the public domain",
+    "all rights reserved",
+    "copyright 2020",
+    "licensing",
+]
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +87,23 @@ def test_sentences_are_reported_and_unknown_ones_counted(scanned):
     assert [CASES[number][0][:15] for number, row in scanned.items() if row["n_unknown"]] == ["The MIT License"]
 
 
+def test_the_cues_lose_no_known_sentence(spark):
+    names = [name.removeprefix("Names") for name in SENTENCES if name.startswith("Names")]
+    openings = ("under", "subject to", "governed by", "License:", "SPDX-License-Identifier:")
+    plain = [pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalpha()]
+    samples = [*plain, *WORDINGS, *(f"{opening} {name}" for opening in openings for name in names)]
+    samples += [sample.upper().replace(" ", " _\u00a0_ ").replace("-", " --- ") for sample in samples]
+    docs = documents(spark, enumerate(samples))
+    filtered, unfiltered = (records(scan_licenses(docs, **how).orderBy("doc_id")) for how in ({}, {"cues": ()}))
+    assert {name for row in unfiltered for name in row["sentence_ids"]} == set(SENTENCES)
+    assert filtered == unfiltered
+
+
+def test_a_callers_own_sentences_need_no_cue(spark):
+    docs, rules = documents(spark, [(1, "Buy me a beer.")]), [Rule("Beerware", "permissive", ("Beer",))]
+    assert records(scan_licenses(docs, {"Beer": "buy me a beer"}, rules))[0]["licenses"] == ["Beerware"]
+
+
 def test_the_query_on_a_realistic_corpus(spark, sample_folder, realistic, capsys):
     notices = {
         "under the MIT License": "MIT",
