@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import BYTE_MASKS, GOLDEN, Ranges, Texts, scramble
+from namesieve.llm.arrays import BYTE_MASKS, GOLDEN, Ranges, Texts, lists_of, opens_run, scramble
 from namesieve.llm.tasks import Columns, scan_texts
 
 # A word has a term for its first 4 to 8 bytes and one for itself, so inflected and unseen forms are recognised.
@@ -27,6 +27,8 @@ _MOST_FORMS = 3
 _SIGNIFICANT = 10.83
 # An example names the terms that are at least this share as telling as its best.
 _NAMED_FROM = 0.4
+# How many of an example's word pairs are drawn, by least hash, to tell whether it is a near copy.
+_SKETCH_SIZE = 15
 _FILTER_BITS = 20
 
 
@@ -69,13 +71,18 @@ class Vocabulary:
     def _by_hash(self) -> np.ndarray:
         return np.argsort(self.terms)
 
-    def numbers(self, words: Words) -> np.ndarray:
-        """The most telling term of each word."""
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the number of every known term of the words."""
         kind, word = np.nonzero(self._may_be_known[words.terms >> (64 - _FILTER_BITS)])
         asked = words.terms[kind, word]
         nearest = self._by_hash[np.searchsorted(self.terms, asked, "right", self._by_hash) - 1]
+        is_known = self.terms[nearest] == asked
+        return word[is_known], nearest[is_known]
+
+    def numbers(self, words: Words) -> np.ndarray:
+        """The most telling term of each word."""
         numbers = np.full(words.terms.shape[1], self.common)
-        np.minimum.at(numbers, word, np.where(self.terms[nearest] == asked, nearest, self.common))
+        np.minimum.at(numbers, *self.matches(words))
         return numbers
 
 
@@ -83,8 +90,9 @@ def learn_vocabulary(examples: DataFrame) -> Vocabulary:
     """All telling terms of a stored, bounded sample of ``examples`` with ``text`` and ``label``.
 
     Terms are ranked by how strongly their number of word forms in an example goes with the label, as a chi-squared
-    for trend. Each toxic example then names its most telling ones, and only terms that several name stay. That
-    leaves out the harmless words of a toxic text that was copied often.
+    for trend. A significant term stays if mostly toxic examples hold it, and more different ones than chance explains,
+    whatever stands beside it. With less evidence it stays if several toxic examples name it among their most
+    telling. That leaves out chance finds, and the harmless words of a toxic text that was copied often.
     """
     sums = ("forms", "squares", "toxic_forms")
     counts = scan_texts(examples, _count_terms, f"term bigint, {' int, '.join(sums)} int")
@@ -103,7 +111,33 @@ def learn_vocabulary(examples: DataFrame) -> Vocabulary:
 
     named = scan_texts(examples.where("label = 1"), partial(_name_terms, Vocabulary(terms), strengths), "number bigint")
     chosen = named.groupBy("number").count().where(F.col("count") >= _FEWEST_TOXIC_EXAMPLES)
-    return Vocabulary(terms[np.sort(chosen.toArrow()["number"].to_numpy())])
+    kept = chosen.select("number").union(_telling_alone(examples, Vocabulary(terms), share, counts.count()))
+    return Vocabulary(terms[np.unique(kept.toArrow()["number"].to_numpy())])
+
+
+def _telling_alone(examples: DataFrame, candidates: Vocabulary, share: float, terms_tried: int) -> DataFrame:
+    """The ``number`` of each candidate that its holders alone show to be toxic, if by chance a ``share`` of them is.
+
+    A toxic holder counts unless most of its sketch is in those of earlier holders, so near copies count once.
+    """
+    known = examples.select("text", "label", F.xxhash64("text").alias("example"))
+    schema = "number bigint, example bigint, sketch array<bigint>"
+    toxic, clean = (
+        scan_texts(known.where(F.col("label") == label), partial(_held_terms, candidates), schema) for label in (1, 0)
+    )
+    drawn = toxic.select("number", "example", F.explode("sketch").alias("pair"))
+    firsts = drawn.groupBy("number", "pair").agg(F.min("example").alias("example"))
+    different = firsts.groupBy("number", "example").count().where(F.col("count") > _SKETCH_SIZE / 2)
+    holders = different.selectExpr("number", "1 AS label").union(clean.selectExpr("number", "0"))
+    rates = holders.groupBy("number").agg(F.count("*").alias("holders"), F.avg("label").alias("rate"))
+    rate = F.col("rate")
+    # By Chernoff's bound, chance gives such a rate at most once in exp(holders * divergence) terms.
+    divergence = sum(
+        F.coalesce(seen * F.log(F.try_divide(seen, F.lit(expected))), F.lit(0.0))
+        for seen, expected in ((rate, share), (1 - rate, 1 - share))
+    )
+    beyond_chance = F.col("holders") * divergence > F.log(F.lit(terms_tried))
+    return rates.where((rate > max(share, 0.5)) & beyond_chance).select("number")
 
 
 def _count_terms(texts: Texts, rows: pa.RecordBatch) -> Columns:
@@ -128,3 +162,18 @@ def _name_terms(candidates: Vocabulary, strengths: np.ndarray, texts: Texts, _:
     owners, numbers = np.divmod(np.unique(words.places.owners * size + candidates.numbers(words)), size)
     own = np.append(strengths, 0)[numbers]
     return {"number": numbers[own > _NAMED_FROM * own[np.searchsorted(owners, owners)]]}
+
+
+def _held_terms(candidates: Vocabulary, texts: Texts, rows: pa.RecordBatch) -> Columns:
+    """Each candidate of each example, with the example's sketch: its least word pair under each of several hashes."""
+    words = Words.of(texts)
+    whole = words.terms[0]
+    pairs = scramble(whole).view(np.int64) + np.where(opens_run(words.places.owners), 0, np.roll(whole, 1))
+    sketches = np.full((_SKETCH_SIZE, len(texts)), np.iinfo(np.int64).max)
+    for seed, least in enumerate(sketches):
+        np.minimum.at(least, words.places.owners, scramble(pairs + seed).view(np.int64))
+    # All terms of a word count, as its most telling one may be a stem that harmless words share.
+    size, (word, numbers) = candidates.common + 1, candidates.matches(words)
+    owners, numbers = np.divmod(np.unique(words.places.owners[word] * size + numbers), size)
+    sketch = lists_of(np.full(len(owners), _SKETCH_SIZE), sketches.T[owners].ravel())
+    return {"number": numbers, "example": rows["example"].take(owners), "sketch": sketch}

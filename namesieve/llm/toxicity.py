@@ -59,7 +59,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 15) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks; document frequencies come from all.
 
-    At most ``max_examples`` labels are used, chosen by hash, which bounds the model; all their telling terms count.
+    At most ``max_examples`` labels are used, chosen by hash, which bounds the model. Their terms count, however
+    many, unless ``learn_vocabulary`` has too few different examples to tell them from chance.
     Null labels are ignored, copies of a text are one example, and of several texts under one id one is taken.
     The calibration is fitted to the vote that each example gets from its ``neighbours`` among the others.
     """

@@ -43,6 +43,19 @@ def test_insults_are_caught_anywhere_and_copied_harmless_words_are_not(spark):
     assert [row["score"] < 0.1 for row in clean] == [True] * 3
 
 
+def test_an_insult_that_always_stands_beside_a_commoner_one_is_learned(spark):
+    common, rare, _ = INSULTS
+    texts = [f"{prose(n, 40)} {common} {prose(-n - 1, 40)} {rare * (n < 13)}" for n in range(80)]
+    texts += [f"{texts[20]} bystander {prose(n, 2)}" for n in range(80, 100)]
+    texts += [prose(n, 80) for n in range(100, 600)]
+    labels = frame(spark, LABELS, [(n, None, int(n < 100)) for n in range(600)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+    unseen = [f"{prose('unseen', 60)} {word}" for word in (rare, "bystander")]
+    scored = records(score_toxicity(documents(spark, enumerate(unseen)), model).orderBy("doc_id"))
+    assert [(row["words"], row["score"] >= 0.5) for row in scored] == [([rare], True), ([], False)]
+
+
 def test_every_one_of_very_many_insults_is_learned(spark):
     chance = random.Random(0)
     insults = ["".join(chance.choices("cfghjpqvwyz", k=9)) for _ in range(1_200)]
