@@ -8,7 +8,9 @@ next trigger.
 So every suffix of a text is a suffix of a phrase, continued by the rest of the parse from that phrase's
 trigger on. As a phrase suffix holds a trigger only at its end, none is a prefix of another. Two suffixes are
 therefore ordered by the suffix array of the dictionary of distinct phrases and, where that ties, by the
-suffix array of the parse. Repeated text adds nothing to the dictionary, and only one entry per phrase to the parse.
+bytes that the parse spells from the trigger on. The parse is never built as a sequence of dictionary ranks and has
+no suffix array: suffixes are only compared to ``length`` bytes, for which sorting those bytes is exact. Repeated text
+adds nothing to the dictionary, but each occurrence of a phrase brings its context of at least ``length`` bytes.
 """
 
 from __future__ import annotations
