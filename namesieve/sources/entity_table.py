@@ -14,7 +14,6 @@ from namesieve.functions.dates import instant, micros
 from namesieve.operators import change_log, time_travel
 from namesieve.operators.joins import measure, sized_join
 from namesieve.operators.search import ranges_holding
-from namesieve.sources.files import Files
 from namesieve.sources.parquet_table import ParquetTable, in_few_files
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -30,15 +29,17 @@ class Found:
 
 
 class EntityTable:
-    """Three tables below one path.
+    """Four tables below one path.
 
     ``changes`` is the append-only truth. ``compacted`` is the state as of one of its commits,
-    clustered by name. ``quarantine`` holds the raw rows that could not be merged.
+    clustered by name, and ``name_ranges`` has the least and greatest name of each of its files.
+    ``quarantine`` holds the raw rows that could not be merged.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.changes = ParquetTable(spark, f"{path}/changes")
         self.compacted = ParquetTable(spark, f"{path}/compacted")
+        self.name_ranges = ParquetTable(spark, f"{path}/name_ranges")
         self.quarantine = ParquetTable(spark, f"{path}/quarantine")
 
     def exists(self) -> bool:
@@ -69,17 +70,25 @@ class EntityTable:
     def named(self, names: DataFrame) -> Found:
         """The current entities whose main name is one of the distinct ``entity_name_clean`` of ``names``.
 
-        A compacted file is read only if its footer gives a range of names that holds one of them.
+        A compacted file is read only if its range of names holds one of them.
         """
-        wanted, spark, name = measure(names), self.changes.spark, "entity_name_clean"
+        wanted, name = measure(names), "entity_name_clean"
         if self._compacted_through() is None:
             return Found(sized_join(self.read(), wanted, name, "left_semi"), 0, 0)
-        clustered, storage = self.compacted.read(), Files(spark, self.compacted.path)
-        spans = [(file, span) for file in clustered.inputFiles() for span in storage.value_ranges(file, name)]
-        needed = {spans[place][0] for place in ranges_holding(wanted.frame, [span for _, span in spans])}
-        some = clustered.where(F.col("_metadata.file_name").isin([file.rpartition("/")[2] for file in needed]))
+        are_stored = self.name_ranges.notes().get("compacted_commit") == self.compacted.head().number
+        # A compaction that stopped between its two commits has left no ranges for its files.
+        files = (self.name_ranges.read() if are_stored else self._scan_name_ranges()).collect()
+        places = ranges_holding(wanted.frame, [(bytes(file.least), bytes(file.greatest)) for file in files])
+        some = self.compacted.read().where(F.col("_metadata.file_name").isin([files[at].file_name for at in places]))
         found = sized_join(self._brought_up_to_date(some), wanted, name, "left_semi")
-        return Found(found, len(needed), len(clustered.inputFiles()))
+        return Found(found, len(places), len(files))
+
+    def _scan_name_ranges(self) -> DataFrame:
+        """Per compacted file, its ``least`` and ``greatest`` name as bytes; without a name, a range that holds none."""
+        name = F.col("entity_name_clean").cast("binary")
+        least, greatest = F.coalesce(F.min(name), F.lit(b"\xff")), F.coalesce(F.max(name), F.lit(b""))
+        by_file = self.compacted.read().groupBy(F.col("_metadata.file_name").alias("file_name"))
+        return by_file.agg(least.alias("least"), greatest.alias("greatest")).withMetadata("file_name", {})
 
     def _brought_up_to_date(self, compacted: DataFrame) -> DataFrame:
         if self.is_compacted():
@@ -151,7 +160,8 @@ class EntityTable:
         # The id lets a very common name span several files.
         order = ["entity_name_clean", "entity_id"]
         clustered = self.read().repartitionByRange(files, *order).sortWithinPartitions(*order)
-        self.compacted.replace(clustered, changes_through=through)
+        commit = self.compacted.replace(clustered, changes_through=through)
+        self.name_ranges.replace(in_few_files(self._scan_name_ranges()), compacted_commit=commit.number)
 
     def size_bytes(self) -> int:
         """The size of the files that ``read`` scans."""

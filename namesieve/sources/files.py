@@ -7,8 +7,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_ANY_STRING = (b"", b"\xff")
-
 
 class Files:
     """The file system that holds ``location``. Nothing here deletes."""
@@ -54,20 +52,6 @@ class Files:
         finally:
             stream.close()
 
-    def value_ranges(self, uri: str, column: str) -> list[tuple[bytes, bytes]]:
-        """Bounds on a string column in each row group of a Parquet file, from its footer alone."""
-        path = self._path(self._jvm.java.net.URI(uri))
-        footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._settings, path)
-        place = [each.getPath()[0] for each in footer.getFileMetaData().getSchema().getColumns()].index(column)
-        ranges = []
-        for group in footer.getBlocks():
-            known = group.getColumns()[place].getStatistics()
-            if known.hasNonNullValue():
-                ranges.append((bytes(known.getMinBytes()), bytes(known.getMaxBytes())))
-            elif known.getNumNulls() != group.getRowCount():
-                ranges.append(_ANY_STRING)
-        return ranges
-
     @cached_property
     def _codecs(self) -> Any:
         return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)

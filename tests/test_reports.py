@@ -72,3 +72,24 @@ def test_a_lookup_reads_only_the_files_that_can_hold_its_names(spark, tmp_path):
     found = table.named(columns(spark, entity_name_clean=["NAME 007", "NAME 008", "NAME 299", "ZED"]))
     assert names(found.entities) == {8: "NAME 008", 150: "NAME 008", 299: "NAME 299"}
     assert found.files_read == 2 and found.files >= 6
+
+
+def test_a_lookup_does_not_even_open_the_other_files(spark, tmp_path):
+    table = EntityTable(spark, tmp_path)
+    table.upsert(load(spark, 1, {number: f"NAME {number:03}" for number in range(300)}))
+    table.compact(target_file_bytes=table.size_bytes() // 6)
+    _, *others = sorted(tmp_path.glob("compacted/*/*.parquet"))
+    for file in others:
+        # The damage is made up for the test: opening such a file fails.
+        file.write_bytes(bytes(file.stat().st_size))
+    found = table.named(columns(spark, entity_name_clean=["NAME 000"]))
+    assert (names(found.entities), found.files_read, found.files) == ({0: "NAME 000"}, 1, len(others) + 1)
+
+
+def test_a_lookup_does_not_trust_the_name_ranges_of_an_earlier_compaction(spark, tmp_path):
+    table = EntityTable(spark, tmp_path)
+    table.upsert(load(spark, 1, {1: "ARN"}))
+    table.compact()
+    table.upsert(load(spark, 2, {2: "BEL"}))
+    table.compacted.replace(table.read(), changes_through=table.last_commit())
+    assert names(table.named(columns(spark, entity_name_clean=["ARN", "BEL"])).entities) == {1: "ARN", 2: "BEL"}
