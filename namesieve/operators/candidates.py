@@ -4,6 +4,9 @@ Keys meet in an equi-join on their signatures. Most meetings are by chance, and
 stricter tests on lengths and fingerprints discards those inside Spark's generated code. The first
 test sees by far the most, so it reads one word per indexed key from an array per signature, a
 *bucket*, which is far cheaper than visiting each key as a joined row.
+
+A small index is broadcast. Otherwise the bare keys are shuffled into ``tiles`` and get their signatures
+only there.
 """
 
 from __future__ import annotations
@@ -13,13 +16,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve import settings
 from namesieve.functions.fingerprints import with_fingerprints
-from namesieve.operators.joins import split_hot_keys
 from namesieve.operators.signatures import Signatures
+from namesieve.operators.tiles import Tiling, tiling
 from namesieve.scratch import checkpoint
 
-# In a broadcast index the signatures share at most 2^20 buckets, which bounds its size.
+# In an index the signatures share at most 2^20 buckets, which bounds its size.
 _BUCKET_BITS = 20
 _BYTES_PER_BUCKET = 80
 _BYTES_PER_ENTRY = 8
@@ -48,73 +50,89 @@ def candidate_pairs(
     """The ``probing`` rows with each ``indexed`` row that their ``key`` may match, perhaps more than once.
 
     Columns named in ``within`` must be equal. The indexed row's others get the prefix ``partner_``.
+    Without ``broadcast`` only ``key``, ``partner_key`` and those columns are returned.
     Joins with the same indexed rows can share a dict ``kept``, so that only the first builds the index.
     """
 
     def once(part: str, frame: DataFrame) -> DataFrame:
         if kept is None:
-            return frame if broadcast else checkpoint(frame)
+            return frame
         if (part, signatures, *within) not in kept:
             kept[part, signatures, *within] = checkpoint(frame)
         return kept[part, signatures, *within]
 
+    if not broadcast:
+        return _pairs_in_tiles(probing, indexed, signatures, within, once)
     by_halves = signatures.threshold < _LOW_THRESHOLD
     probing, indexed = (_summarized(side, signatures, by_halves) for side in (probing, indexed))
     if by_halves:
         indexed = indexed.selectExpr(
             "* EXCEPT (heads, tails)", "heads[length div 2] AS head", "tails[length div 2] AS tail"
         )
-    if broadcast:
-        met = _meet_by_broadcast(probing, once("keys", indexed), signatures, within, once)
-    else:
-        met = _meet_by_shuffle(checkpoint(probing), once("keys", indexed), signatures, within)
-    close = (
-        met.selectExpr("*", f"{signatures.edit_share}D * (length + partner_length) AS edits")
-        .where("bit_count(low ^ partner_low) + bit_count(high ^ partner_high) <= edits")
-        .where("abs(length - partner_length) <= edits")
-    )
+    close = _meet(probing, once("keys", indexed), signatures, within, once)
     return _with_close_halves(close) if by_halves else close
 
 
 def _summarized(keys: DataFrame, signatures: Signatures, at_every_cut: bool) -> DataFrame:
-    """Add each key's ``length``, its fingerprints, and the one-word ``summary`` for the first test.
+    """Add each key's ``length``, its fingerprints and its ``summary``."""
+    fingerprinted = with_fingerprints(keys.selectExpr("*", "length(key) AS length"), "key", at_every_cut)
+    return _with_summary(fingerprinted, signatures)
+
+
+def _with_summary(fingerprinted: DataFrame, signatures: Signatures) -> DataFrame:
+    """Add the one-word ``summary`` for the first test.
 
     That is 56 bits of fingerprint above one byte with the key's share of the edits, in quarters.
     """
     quarters = f"least(ceil(length * {4 * signatures.edit_share}D), 255)"
-    fingerprinted = with_fingerprints(keys.selectExpr("*", "length(key) AS length"), "key", at_every_cut)
     return fingerprinted.selectExpr("*", f"((low ^ high) << 8) | {quarters} AS summary")
 
 
-def _meet_by_broadcast(
+def _meet(
     probing: DataFrame,
     indexed: DataFrame,
     signatures: Signatures,
     within: Sequence[str],
-    once: Callable[[str, DataFrame], DataFrame],
+    once: Callable[[str, DataFrame], DataFrame] = lambda part, frame: frame,
+    shuffled_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The probes stream past buckets of bare summaries, and fetch the rows behind the close ones."""
-    bucket = F.xxhash64("signature", *within).bitwiseAND(2**_BUCKET_BITS - 1).alias("bucket")
-    buckets = signatures.entries(indexed).groupBy(bucket).agg(F.collect_set("summary").alias("summaries"))
-    partners = indexed.toDF(*(name if name in within else f"partner_{name}" for name in indexed.columns))
-    met = signatures.probes(probing).select("*", bucket).join(F.broadcast(once("buckets", buckets)), "bucket")
-    return _with_close_summaries(met, signatures).join(F.broadcast(partners), [*within, "partner_summary"])
+    """The probes stream past buckets of bare summaries, fetch the rows behind the close ones and test those.
+
+    The index is broadcast, unless both sides are ``shuffled_by`` some columns; then each task builds its own.
+    """
+    strategy = "shuffle_hash" if shuffled_by else "broadcast"
+    equal = [*shuffled_by, *within]
+    bucket = F.xxhash64("signature", *within).bitwiseAND(2**_BUCKET_BITS - 1).cast("int").alias("bucket")
+    buckets = signatures.entries(indexed).groupBy(*shuffled_by, bucket).agg(F.collect_set("summary").alias("summaries"))
+    partners = indexed.withColumnsRenamed({name: f"partner_{name}" for name in indexed.columns if name not in equal})
+    probes = signatures.probes(probing).select("*", bucket)
+    met = probes.join(once("buckets", buckets).hint(strategy), [*shuffled_by, "bucket"])
+    return (
+        _with_close_summaries(met, signatures)
+        .join(partners.hint(strategy), [*equal, "partner_summary"])
+        .selectExpr("*", f"{signatures.edit_share}D * (length + partner_length) AS edits")
+        .where("bit_count(low ^ partner_low) + bit_count(high ^ partner_high) <= edits")
+        .where("abs(length - partner_length) <= edits")
+    )
 
 
-def _meet_by_shuffle(
-    probing: DataFrame, indexed: DataFrame, signatures: Signatures, within: Sequence[str]
+def _pairs_in_tiles(
+    probing: DataFrame,
+    indexed: DataFrame,
+    signatures: Signatures,
+    within: Sequence[str],
+    once: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Probes and whole rows go to their signature. A crowded one is cut into a grid of buckets."""
-    on, limit = ["signature", *within], settings.MAX_KEYS_PER_BUCKET.get(indexed.sparkSession)
-    entries, probes = split_hot_keys(signatures.entries(indexed), signatures.probes(probing), on, limit, salt="bucket")
-    buckets = (
-        entries.groupBy(*on, "bucket")
-        .agg(F.collect_list(F.struct(*indexed.drop(*within).columns)).alias("partners"))
-        .selectExpr("*", "partners.summary AS summaries")
-    )
-    fetched = (f"partners[slot].{name} AS partner_{name}" for name in indexed.drop("summary", *within).columns)
-    met = probes.join(buckets.hint("merge"), [*on, "bucket"])
-    return _with_close_summaries(met, signatures).selectExpr("*", *fetched)
+    """The candidates among the distinct keys. Neither signatures nor candidates are shuffled."""
+    ours, theirs = (side.selectExpr(*within, "key", "length(key) AS length").dropna() for side in (probing, indexed))
+    tiles = tiling(signatures.probed_bands(ours), signatures.filed_bands(theirs), within)
+    ours, theirs = ours.distinct(), theirs.distinct()
+
+    ours, theirs = with_fingerprints(ours, "key"), once("bare keys", with_fingerprints(theirs, "key"))
+    dealt = tiles.along_columns(signatures.probed_bands(ours)), tiles.along_lines(signatures.filed_bands(theirs))
+    ours, theirs = (_with_summary(tiles.shuffled(side), signatures) for side in dealt)
+    close = _meet(ours, theirs, signatures, [*within, "tile"], shuffled_by=["task"])
+    return close.select(*within, "key", "partner_key")
 
 
 def _with_close_summaries(probes: DataFrame, signatures: Signatures) -> DataFrame:

@@ -159,9 +159,13 @@ def _grids(left_keys: DataFrame, right_keys: DataFrame, rows: int, pairs: int |
 
 def across_cluster(distinct_rows: DataFrame) -> DataFrame:
     """Use every core for rows that are small but costly, which Spark would pack into few tasks."""
-    spark = distinct_rows.sparkSession
+    return distinct_rows.repartition(busy_tasks(distinct_rows.sparkSession), F.xxhash64(*distinct_rows.columns))
+
+
+def busy_tasks(spark: SparkSession) -> int:
+    """How many tasks keep every core busy."""
     cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
         tasks = min(tasks, cores * _TASKS_PER_CORE)
-    return distinct_rows.repartition(tasks, F.xxhash64(*distinct_rows.columns))
+    return tasks

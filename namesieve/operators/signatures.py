@@ -52,7 +52,7 @@ class Signatures:
     """Signatures that lose no pair at or above ``threshold``.
 
     ``entries`` and ``probes`` take rows with a ``key`` and its ``length``, and repeat each row for
-    every ``signature``.
+    every ``signature``. Rows that already have a ``band`` get the signatures of that band alone.
     """
 
     threshold: float
@@ -76,21 +76,30 @@ class Signatures:
         """How many common characters make up for one edit. A key has at most one entry per as many, and one more."""
         return (1 - self.edit_share) / (2 * self.edit_share)
 
+    def filed_bands(self, keys: DataFrame) -> DataFrame:
+        """Each key with the ``band`` that it is filed in."""
+        return keys.selectExpr("*", f"{_band('length')} AS band")
+
+    def probed_bands(self, keys: DataFrame) -> DataFrame:
+        """Each key with every ``band`` that can hold a partner."""
+        least, most = self._partner_lengths()
+        return keys.selectExpr("*", f"explode(sequence({_band(least)}, {_band(most)})) AS band")
+
     def entries(self, keys: DataFrame) -> DataFrame:
         """The signatures that each key is filed under."""
-        banded = keys.selectExpr("*", f"{_band('length')} AS band")
+        banded = keys if "band" in keys.columns else self.filed_bands(keys)
         return self._signed(banded, keys.columns, self._segment_count(), segment="choice", shift="0")
 
     def probes(self, keys: DataFrame) -> DataFrame:
         """The signatures that each key looks up: in every band, each segment wherever edits can have moved it."""
-        least, most = f"int(ceil(length * {self.length_ratio}D))", f"int(length / {self.length_ratio}D)"
+        least, most = self._partner_lengths()
         shortest = f"greatest({_shortest_in('band')}, {least})"
         longest = f"least({_shortest_in('band + 1')} - 1, {most})"
 
         def beyond_common(own: str, partner: str) -> str:
             return f"greatest({own} - int(ceil({(1 - self.edit_share) / 2}D * (length + {partner}))), 0)"
 
-        banded = keys.selectExpr("*", f"explode(sequence({_band(least)}, {_band(most)})) AS band").selectExpr(
+        banded = (keys if "band" in keys.columns else self.probed_bands(keys)).selectExpr(
             "*",
             f"{longest} AS longest",
             f"{beyond_common('length', shortest)} AS insertions",
@@ -98,6 +107,9 @@ class Signatures:
         )
         return self._signed(banded, keys.columns, *self._moves())
 
+    def _partner_lengths(self) -> tuple[str, str]:
+        return f"int(ceil(length * {self.length_ratio}D))", f"int(length / {self.length_ratio}D)"
+
     def _segment_count(self) -> str:
         return f"int(length / {self.common_per_edit}D) + 1"
 

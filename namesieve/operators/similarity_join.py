@@ -49,7 +49,7 @@ def similarity_join(
 
     The index is broadcast if either side's is small enough, and the other side streams past it.
     Otherwise the larger side is indexed, as a key has fewer entries than probes, and both are
-    shuffled by signature.
+    shuffled into tiles as bare keys; the few that match then get their rows back.
     """
     signatures = scheme(threshold)
     listing = listed if isinstance(listed, Measured) else measure_listed(listed)
@@ -69,11 +69,15 @@ def similarity_join(
     if index_theirs:
         kept = listing.index if isinstance(listing, KeptListing) else None
         found = candidate_pairs(ours, theirs, signatures, within, broadcast, kept=kept)
-        pairs = found.selectExpr("subject", "key", "partner_key AS listed_key")
+        found = found.withColumnRenamed("partner_key", "listed_key")
     else:
-        found = candidate_pairs(theirs, ours, signatures, within, broadcast)
-        pairs = found.selectExpr("partner_subject AS subject", "partner_key AS key", "key AS listed_key")
-    scored = pairs_reaching(pairs.distinct(), "key", "listed_key", threshold)
+        found = candidate_pairs(theirs, ours, signatures, within, broadcast).withColumnRenamed("key", "listed_key")
+        found = found.withColumnsRenamed({"partner_subject": "subject", "partner_key": "key"})
+    if broadcast:
+        scored = pairs_reaching(found.select("subject", "key", "listed_key").distinct(), "key", "listed_key", threshold)
+    else:
+        # Chance candidates grow with the product of both sides, so they are scored where they arise.
+        scored = sized_join(ours, pairs_reaching(found, "key", "listed_key", threshold).distinct(), [*within, "key"])
 
     matches, on = scored.select("subject.*", "listed_key", "match_score"), [*within, "listed_key"]
     return sized_join(matches, listing, on) if listing.is_small else sized_join(listing.frame, matches, on)

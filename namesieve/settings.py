@@ -23,5 +23,7 @@ class Setting:
 MAX_BROADCAST_BYTES = Setting("spark.namesieve.maxBroadcastBytes", 256 * 1024**2)
 # In a shuffled join, a key with more rows than this is spread over several tasks.
 MAX_ROWS_PER_KEY = Setting("spark.namesieve.maxRowsPerKey", 100_000)
-# In a shuffled similarity join, a signature with more names than this is split into several buckets.
+# In a shuffled similarity join, a tile indexes up to about this many names.
+MAX_KEYS_PER_TILE = Setting("spark.namesieve.maxKeysPerTile", 500_000)
+# At low thresholds, a tile's names of one length are compared in buckets of at most this many.
 MAX_KEYS_PER_BUCKET = Setting("spark.namesieve.maxKeysPerBucket", 4096)
