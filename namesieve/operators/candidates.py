@@ -6,17 +6,20 @@ test sees by far the most, so it reads one word per indexed key from an array pe
 *bucket*, which is far cheaper than visiting each key as a joined row.
 
 A small index is broadcast. Otherwise the bare keys are shuffled into ``tiles`` and get their signatures
-only there.
+only there. At low thresholds, where signatures rule out little, a tile counts ``nearby_letters`` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namesieve import settings
 from namesieve.functions.fingerprints import with_fingerprints
+from namesieve.functions.nearby_letters import close_pairs
 from namesieve.operators.signatures import Signatures
 from namesieve.operators.tiles import Tiling, tiling
 from namesieve.scratch import checkpoint
@@ -127,6 +130,8 @@ def _pairs_in_tiles(
     ours, theirs = (side.selectExpr(*within, "key", "length(key) AS length").dropna() for side in (probing, indexed))
     tiles = tiling(signatures.probed_bands(ours), signatures.filed_bands(theirs), within)
     ours, theirs = ours.distinct(), theirs.distinct()
+    if signatures.threshold < _LOW_THRESHOLD and signatures.is_lossless:
+        return _with_nearby_letters(ours, theirs, signatures, tiles)
 
     ours, theirs = with_fingerprints(ours, "key"), once("bare keys", with_fingerprints(theirs, "key"))
     dealt = tiles.along_columns(signatures.probed_bands(ours)), tiles.along_lines(signatures.filed_bands(theirs))
@@ -135,6 +140,24 @@ def _pairs_in_tiles(
     return close.select(*within, "key", "partner_key")
 
 
+def _with_nearby_letters(probing: DataFrame, indexed: DataFrame, signatures: Signatures, tiles: Tiling) -> DataFrame:
+    """Each tile's pairs of keys that have enough letters at nearly the same places."""
+    within, common_share = list(tiles.within), (1 - signatures.edit_share) / 2
+    bucket_keys = settings.MAX_KEYS_PER_BUCKET.get(indexed.sparkSession)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches([batch.select([*within, "key", "is_indexed"]) for batch in batches])
+        is_indexed = tile["is_indexed"].to_numpy(zero_copy_only=False)
+        ours, theirs = tile.drop_columns("is_indexed").filter(~is_indexed), tile["key"].filter(is_indexed)
+        for our, their in close_pairs(ours["key"], theirs, common_share, bucket_keys):
+            yield ours.take(our).append_column("partner_key", theirs.take(their))
+
+    dealt = tiles.along_columns(signatures.probed_bands(probing)).withColumn("is_indexed", F.lit(False))
+    dealt = dealt.union(tiles.along_lines(signatures.filed_bands(indexed)).withColumn("is_indexed", F.lit(True)))
+    by_tile = tiles.shuffled(dealt.drop("length", "band")).groupBy("task", "tile", *within)
+    return by_tile.applyInArrow(pairs, dealt.selectExpr(*within, "key", "key AS partner_key").schema)
+
+
 def _with_close_summaries(probes: DataFrame, signatures: Signatures) -> DataFrame:
     """Each probe with the ``slot`` of every summary in its bucket whose fingerprint and length are close."""
     ours, theirs = "int(summary & 255)", "(partner_summary & 255)"

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -56,6 +57,7 @@ class Signatures:
     """
 
     threshold: float
+    is_lossless: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 100:
@@ -153,6 +155,7 @@ class CoarseSignatures(Signatures):
     """
 
     segments: int = 4
+    is_lossless: ClassVar[bool] = False
 
     def _segment_count(self) -> str:
         return self._if_coarse(self._coarse_count(), super()._segment_count())

@@ -93,5 +93,8 @@ def _measure_keys(side: DataFrame, key: str) -> Measured:
 
 
 def _index_is_small(side: Measured, signatures: Signatures) -> bool:
+    """A broadcast goes through the driver, so a larger index than one task's is worth it only if it is kept."""
+    if side.rows > _KEYS_FOR_ONE_TASK and not isinstance(side, KeptListing):
+        return False
     size_bytes = side.size_bytes + index_bytes(side.rows, side.totals["characters"], signatures)
     return can_broadcast(side.frame.sparkSession, size_bytes)

@@ -57,3 +57,16 @@ def test_tiles_keep_blocks_apart(spark, threshold, blocks):
     with patch("namesieve.operators.similarity_join.index_bytes", return_value=10**12):
         matches = similarity_join(asking, "name", listed, threshold, ["block"]).select("block", "match_score")
     assert_same_rows(matches, [(block, 87.5) for block in range(0, 100, 2) if block in blocks])
+
+
+@pytest.fixture
+def long_lists():
+    """Two names already count as more than one task should index."""
+    with patch("namesieve.operators.similarity_join._KEYS_FOR_ONE_TASK", 1):
+        yield
+
+
+@pytest.mark.parametrize("name", ["near_miss_customers"])
+def test_a_low_threshold_makes_no_row_per_pair_of_names(spark, odd, capsys, long_lists, name):
+    plan = plans(spark, capsys, lambda: QUERIES[name](spark, odd.folder))
+    assert "posexplode(summaries" not in plan and "FlatMapGroupsInArrow [task" in plan
