@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows, columns, rows, session_with
 SCREENING = [
     "screen_phonetic_blocked",
     "screen_regional_names",
+    "screen_across_scripts",
 ]
 
 
