@@ -16,6 +16,7 @@ SCREENING = [
     "screen_phonetic_blocked",
     "screen_regional_names",
     "screen_across_scripts",
+    "screen_by_house_style",
 ]
 
 
