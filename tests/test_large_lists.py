@@ -17,6 +17,7 @@ SCREENING = [
     "screen_regional_names",
     "screen_across_scripts",
     "screen_by_house_style",
+    "screen_with_learned_variants",
 ]
 
 
