@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 
 _CLASSES = 32
 _KEYS_AT_ONCE = 32_768
+# The questions grow with the square of the length, so long keys are taken fewer at a time.
+_PLACE_PAIRS_AT_ONCE = 2**24
 # Arrays of this many words stay in the processor's cache.
 _WORDS_AT_ONCE = 4096
 
@@ -49,7 +51,8 @@ def _by_length(keys: pa.Array, most: int) -> Iterator[tuple[np.ndarray, np.ndarr
     lengths = pc.utf8_length(keys).to_numpy()
     for length in np.unique(lengths[lengths > 0]):
         alike = np.flatnonzero(lengths == length)
-        for rows in np.array_split(alike, math.ceil(len(alike) / most)):
+        at_once = min(most, _PLACE_PAIRS_AT_ONCE // int(length) ** 2 + 1)
+        for rows in np.array_split(alike, math.ceil(len(alike) / at_once)):
             text = np.frombuffer("".join(keys.take(rows).to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
             yield rows, (text % _CLASSES).astype(np.uint8).reshape(-1, length).T.copy()
 

@@ -70,7 +70,7 @@ def long_lists():
         yield
 
 
-@pytest.mark.parametrize("name", ["near_miss_customers"])
+@pytest.mark.parametrize("name", ["near_miss_customers", "search_entities_top_k"])
 def test_a_low_threshold_makes_no_row_per_pair_of_names(spark, odd, capsys, long_lists, name):
     plan = plans(spark, capsys, lambda: QUERIES[name](spark, odd.folder))
     assert "posexplode(summaries" not in plan and "FlatMapGroupsInArrow [task" in plan

@@ -1,6 +1,7 @@
 """Counting nearby letters loses no match and lets few other pairs through. All names are made up for the tests."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import pyarrow as pa
@@ -25,3 +26,15 @@ def test_every_match_is_a_close_pair_once(threshold, letters, lengths, is_exact)
     found = [pair for batch in batches for pair in zip(*batch)]
     assert len(found) == len(set(found)) and matches <= set(found)
     assert len(found) == len(matches) or not is_exact
+
+
+def test_many_long_keys_take_little_memory():
+    draw = random.Random(1)
+    keys = pa.array(["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=240)) for _ in range(4000)])
+    tracemalloc.start()
+    try:
+        next(close_pairs(keys, keys, 0.35, bucket_keys=4096))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * 1024**2
