@@ -20,6 +20,7 @@ SCREENING = [
     "screen_with_learned_variants",
     "customer_duplicate_clusters",
     "payment_lookback",
+    "approx_score_quantiles",
 ]
 
 
