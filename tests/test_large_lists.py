@@ -78,3 +78,20 @@ def long_lists():
 def test_a_low_threshold_makes_no_row_per_pair_of_names(spark, odd, capsys, long_lists, name):
     plan = plans(spark, capsys, lambda: QUERIES[name](spark, odd.folder))
     assert "posexplode(summaries" not in plan and "FlatMapGroupsInArrow [task" in plan
+
+
+@pytest.mark.parametrize("customers", [0, 2])
+def test_a_long_list_does_not_pass_through_the_driver(spark, long_lists, customers):
+    asking = columns(spark, name=["Ola Brin", "Mira Zolkova"]).limit(customers)
+    listed = columns(spark, listed_key=["BRIN OLE", *(f"VESSEL {number}" for number in range(300))])
+    frame_class, sent = type(asking), []
+    hint = frame_class.hint
+
+    def counted(frame, strategy="broadcast"):
+        sent.append(frame.count() if strategy == "broadcast" else 0)
+        return hint(frame, strategy)
+
+    with patch("pyspark.sql.functions.broadcast", counted), patch.object(frame_class, "hint", counted):
+        matches = similarity_join(asking, "name", listed)
+    assert rows(matches.select("name", "listed_key")) == [("Ola Brin", "BRIN OLE")][:customers]
+    assert max(sent) < 10
