@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -140,7 +141,9 @@ def _pairs_in_tiles(
 
     def one_pass(number: int) -> DataFrame:
         keys = once(f"pass {number} of {tiles.passes}", with_fingerprints(tiles.in_pass(theirs, number), "key"))
-        filed = tiles.along_lines(signatures.filed_bands(keys))
+        # The buckets and the rows behind them share one shuffle only if they need the same columns and filters.
+        has_join_keys = reduce(and_, map(F.isnotnull, [*within, "tile"]))
+        filed = tiles.along_lines(signatures.filed_bands(keys)).drop("band").where(has_join_keys)
         sides = (_with_summary(tiles.shuffled(side), signatures) for side in (probes, filed))
         return _meet(*sides, signatures, [*within, "tile"], shuffled_by=["task"]).select(*within, "key", "partner_key")
 

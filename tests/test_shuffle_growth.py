@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows, columns, rows, session_with
 
 SCREENING = [
     "screen_regional_names",
+    "screen_across_scripts",
 ]
 
 
@@ -36,3 +37,12 @@ def test_on_one_core_no_key_is_copied_however_many_tiles_there_are(spark, odd, n
         result = QUERIES[name](session, odd.folder)
     assert len(sides) > 2
     assert_same_rows(result, rows(QUERIES[name](spark, odd.folder)))
+
+
+@pytest.mark.parametrize("within", [[], ["block"]])
+def test_the_probes_and_each_third_of_the_index_are_shuffled_once(spark, capsys, within):
+    session = session_with(spark, {settings.MAX_KEYS_PER_TILE.name: 10, "spark.sql.adaptive.enabled": "false"})
+    ours, theirs = ([f"{word} {number}" for number in range(10, 40)] for word in ("VESSEL", "VASSEL"))
+    probing, indexed = (columns(session, key=keys, block=[1] * 30) for keys in (ours, theirs))
+    candidate_pairs(probing, indexed, Signatures(85), within, broadcast=False).explain()
+    assert len(re.findall(r"- Exchange \S*task#", capsys.readouterr().out)) == 1 + 3
