@@ -16,7 +16,7 @@ from namesieve.functions.scores import ALERT_THRESHOLD
 from namesieve.functions.scripts import has_other_script
 from namesieve.operators.entities import listed_names
 from namesieve.operators.joins import Measured, measure, sized_join
-from namesieve.operators.screening import PAIR, customer_names, with_name_key
+from namesieve.operators.screening import PAIR, customer_names, merged_per_customer, with_name_key
 from namesieve.operators.similarity_join import similarity_join
 from namesieve.scratch import checkpoint
 
@@ -54,12 +54,11 @@ def house_style_matches(
     matches = similarity_join(ours, "spelling", keys, threshold, within=["respelled"]).selectExpr(
         "customer_name", "listed_name", "coalesce(customer_scheme, listed_scheme) AS scheme", "match_score"
     )
+    evidence = F.expr("struct(-match_score AS negated, customer_name, listed_name)")
+    hits = sized_join(listed, matches, "listed_name").withColumn("best", evidence)
     alert = [*PAIR, *carried, "scheme"]
-    return (
-        sized_join(names, sized_join(listed, matches, "listed_name"), "customer_name")
-        .groupBy(alert)
-        .agg(F.expr("min(struct(-match_score AS negated, customer_name, listed_name)) AS best"))
-        .selectExpr(*alert, "best.customer_name", "best.listed_name AS matched_on", "-best.negated AS match_score")
+    return merged_per_customer(names, hits, alert[1:], best=F.min).selectExpr(
+        *alert, "best.customer_name", "best.listed_name AS matched_on", "-best.negated AS match_score"
     )
 
 

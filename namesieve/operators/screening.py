@@ -6,16 +6,17 @@ that carry those names, so the large table is normally scanned but not shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.functions.names import has_tokens, name_key
 from namesieve.functions.scores import ALERT_THRESHOLD, common_length, score_from_length
 from namesieve.operators.entities import extended_aliases, listed_keys, listed_names
-from namesieve.operators.joins import Measured, sized_join
+from namesieve.operators.joins import Measured, measure, sized_join
 from namesieve.operators.similarity_join import similarity_join
+from namesieve.scratch import checkpoint
 
 PAIR = ["customer_id", "entity_id"]
 
@@ -40,6 +41,26 @@ def best_scores(matches: DataFrame, *columns: str) -> DataFrame:
     return matches.groupBy(*columns).agg(F.max("match_score").alias("match_score"))
 
 
+def merged_per_customer(
+    names: DataFrame, matches: DataFrame, keys: Sequence[str], **merges: Callable[[str], Column]
+) -> DataFrame:
+    """One row per ``customer_id`` and ``keys`` from the ``matches`` of the customers' ``names``.
+
+    ``merges`` gives each further column an aggregate that repeats do not affect, such as ``min``. A common name pairs
+    all its bearers with all its entities, so matches are merged per name first. That settles every customer but those
+    with several matching names, and only their pairs are shuffled.
+    """
+    merged = [merge(column).alias(column) for column, merge in merges.items()]
+    per_name = measure(matches.groupBy("customer_name", *keys).agg(*merged))
+    bearers = sized_join(names, per_name, "customer_name", "left_semi").distinct()
+    bearers = checkpoint(bearers.withColumn("_names", F.count("*").over(Window.partitionBy("customer_id"))))
+    settled, rivals = (
+        sized_join(bearers.where(test), per_name, "customer_name").select("customer_id", *keys, *merges)
+        for test in ("_names = 1", "_names > 1")
+    )
+    return settled.union(rivals.groupBy("customer_id", *keys).agg(*merged))
+
+
 def best_matches(
     rows: DataFrame,
     name: str,
