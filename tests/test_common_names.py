@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 from namesieve.operators.house_styles import house_style_matches
+from namesieve.operators.respelling import folded_matches
 from tests.helpers import assert_same_rows, columns
 
 CUSTOMERS, ENTITIES = [f"C{number}" for number in range(60)], list(range(40))
@@ -29,3 +30,10 @@ def test_house_styles_do_not_group_every_pair_of_namesakes(spark):
     evidence = "post", "Ola Brin", "ОЛА БРИН", 100.0
     assert_same_rows(alerts, [(customer, entity, *evidence) for customer in CUSTOMERS for entity in ENTITIES])
     assert grouped <= 2 * (len(CUSTOMERS) + len(ENTITIES))
+
+
+def test_respelling_does_not_group_every_pair_of_namesakes(spark):
+    alerts, grouped = screened(spark, "ÓLÁ BRÍN", folded_matches)
+    evidence = "Ola Brin", "ÓLÁ BRÍN", 100.0, True
+    assert_same_rows(alerts, [(customer, entity, *evidence) for customer in CUSTOMERS for entity in ENTITIES])
+    assert grouped <= 2 * (len(CUSTOMERS) + len(ENTITIES))
