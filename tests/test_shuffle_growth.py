@@ -18,6 +18,7 @@ SCREENING = [
     "screen_by_house_style",
     "screen_with_learned_variants",
     "customer_duplicate_clusters",
+    "payment_lookback",
 ]
 
 
