@@ -60,19 +60,24 @@ def _name_edges(names: DataFrame, within: Sequence[str], threshold: float) -> Da
     matched with each other, so a million namesakes give a million edges rather than all pairs.
     """
     names, key = checkpoint(names.withColumnRenamed("name_key", "listed_key")), [*within, "listed_key"]
-    stand_ins = measure_listed(names.groupBy(key).agg(F.min("node").alias("target")))
+    is_shared = F.expr("min(node) < max(node) AS is_shared")
+    stand_ins = measure_listed(names.groupBy(key).agg(F.min("node").alias("target"), is_shared))
     asking = stand_ins.frame.selectExpr(*within, "listed_key AS name", "target AS node")
-    similar = similarity_join(asking, "name", stand_ins, threshold, within).select("node", "target")
-    namesakes = sized_join(names, stand_ins, key).select("node", "target")
-    return namesakes.union(similar).where("node > target").toDF("source", "target")
+    similar = similarity_join(asking, "name", stand_ins, threshold, within, one_way=True).select("node", "target")
+    namesakes = sized_join(names, stand_ins.frame.where("is_shared"), key).select("node", "target")
+    links = namesakes.union(similar).where("node <> target")
+    return links.selectExpr("greatest(node, target) AS source", "least(node, target) AS target")
 
 
 def _clusters(members: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
-    """Give each ``node`` its cluster's least node, size and further ``totals``."""
+    """Give each ``node`` its cluster's least node, size and further ``totals``.
+
+    Most nodes are alone, so the clusters are nearly as many as the nodes and not worth a broadcast.
+    """
     rooted = sized_join(members, component_roots(edges), "node", "left")
     labelled = checkpoint(rooted.withColumn("cluster_id", F.coalesce("root", "node")).drop("root"))
     summary = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), *totals)
-    return sized_join(labelled, summary, "cluster_id").select(*members.columns, *summary.columns)
+    return sized_join(labelled, summary, "cluster_id", may_broadcast=False).select(*members.columns, *summary.columns)
 
 
 def stated_links(entities: DataFrame, raw: DataFrame) -> DataFrame:

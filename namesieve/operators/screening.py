@@ -102,7 +102,9 @@ def in_review_order(alerts: DataFrame) -> DataFrame:
 
 def customer_alerts(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One row per customer and entity, with the best score over all names of both."""
-    return best_scores(screen(customer_names(customers), "customer_name", listed_keys(entities), threshold), *PAIR)
+    names = customer_names(customers)
+    matches = best_matches(names, "customer_name", listed_keys(entities), threshold)
+    return merged_per_customer(names, matches, ["entity_id"], match_score=F.max)
 
 
 def alerts_with_evidence(customers: DataFrame, entities: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:

@@ -40,6 +40,7 @@ def similarity_join(
     threshold: float = ALERT_THRESHOLD,
     within: Sequence[str] = (),
     scheme: type[Signatures] = Signatures,
+    one_way: bool = False,
 ) -> DataFrame:
     """Pair the distinct rows of ``subjects`` with the rows of ``listed`` that their ``name`` matches.
 
@@ -47,6 +48,9 @@ def similarity_join(
     of it. Columns named in ``within`` must be equal on both sides. Returns the columns of both
     sides and ``match_score``. Null and tokenless names match nothing.
 
+    With ``one_way`` a name matches only listed keys less than its own, so a table that is joined
+    with itself gives each pair of different keys once.
+
     The index is broadcast if either side's is small enough, and the other side streams past it.
     Otherwise the larger side is indexed, as a key has fewer entries than probes, and both are
     shuffled into tiles as bare keys; the few that match then get their rows back.
@@ -73,6 +77,8 @@ def similarity_join(
     else:
         found = candidate_pairs(theirs, ours, signatures, within, broadcast).withColumnRenamed("key", "listed_key")
         found = found.withColumnsRenamed({"partner_subject": "subject", "partner_key": "key"})
+    if one_way:
+        found = found.where("listed_key < key")
     if broadcast:
         scored = pairs_reaching(found.select("subject", "key", "listed_key").distinct(), "key", "listed_key", threshold)
     else:

@@ -3,7 +3,10 @@
 from unittest.mock import patch
 
 from namesieve.operators.house_styles import house_style_matches
+from namesieve.operators.joins import sized_join
+from namesieve.operators.resolution import customer_clusters
 from namesieve.operators.respelling import folded_matches
+from namesieve.operators.screening import customer_alerts
 from tests.helpers import assert_same_rows, columns
 
 CUSTOMERS, ENTITIES = [f"C{number}" for number in range(60)], list(range(40))
@@ -37,3 +40,18 @@ def test_respelling_does_not_group_every_pair_of_namesakes(spark):
     evidence = "Ola Brin", "ÓLÁ BRÍN", 100.0, True
     assert_same_rows(alerts, [(customer, entity, *evidence) for customer in CUSTOMERS for entity in ENTITIES])
     assert grouped <= 2 * (len(CUSTOMERS) + len(ENTITIES))
+
+
+def test_alerts_do_not_group_every_pair_of_namesakes(spark):
+    alerts, grouped = screened(spark, "OLA BRIN", customer_alerts)
+    assert_same_rows(alerts, [(customer, entity, 100.0) for customer in CUSTOMERS for entity in ENTITIES])
+    assert grouped <= 2 * (len(CUSTOMERS) + len(ENTITIES))
+
+
+def test_clusters_match_two_spellings_once_and_none_with_itself(spark):
+    names = ["Ole Brin", "Ola Brin", "Olu Brin", "Brin Ola", "Mira Zolkova"]
+    customers = columns(spark, customer_id=CUSTOMERS[:5], customer_name=names, dob=["1980-06-08"] * 5)
+    with patch("namesieve.operators.similarity_join.sized_join", wraps=sized_join) as joined_back:
+        clusters = customer_clusters(customers, columns(spark, customer_id=["C2"]))
+    assert_same_rows(clusters, [*((customer, "C0", 4, True) for customer in CUSTOMERS[:4]), ("C4", "C4", 1, False)])
+    assert joined_back.call_args.args[0].count() == 3
