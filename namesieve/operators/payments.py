@@ -47,29 +47,54 @@ def hits_when_booked(payments: DataFrame, periods: DataFrame, threshold: float =
 
 
 def lookback(payments: DataFrame, periods: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Per payer and entity, the payments that match today's list but did not match when booked."""
-    details = ["payment_id", "customer_id", "amount_cents", "booked_at"]
+    """Per payer and entity, the payments that match today's list but did not match when booked.
+
+    A common name pairs all its payments with all its entities, so the payments are added up first.
+    """
     dated = periods.withColumn("first_listed_at", F.min("valid_from").over(Window.partitionBy("entity_id")))
     names = listed_keys(dated, "first_listed_at", "valid_from", "valid_to")
     # An entity has at most one period per load.
-    current_hits = (
+    current_hits = measure(
         similarity_join(payments.select("counterparty_name"), "counterparty_name", names, threshold)
         .groupBy("counterparty_name", "entity_id", "first_listed_at")
         .agg(F.collect_set(F.struct("valid_from", "valid_to")).alias("matched"))
         .where("exists(matched, p -> p.valid_to IS NULL)")
     )
-    caught = F.expr("exists(matched, p -> p.valid_from <= booked_at AND coalesce(booked_at < p.valid_to, true))")
+    caught = F.expr("exists(matched, p -> p.valid_from <= earliest AND coalesce(earliest < p.valid_to, true))")
+    totals = _totals_between_changes(payments, current_hits.frame)
     return (
-        sized_join(payments.select(*details, "counterparty_name"), current_hits, "counterparty_name", where=~caught)
-        .select(*details, "entity_id", "first_listed_at")
-        .distinct()
+        sized_join(totals, current_hits, "counterparty_name", where=~caught)
         .groupBy(PAIR)
         .agg(
-            F.count("*").alias("payment_count"),
-            total_cents().alias("total_cents"),
-            F.min("booked_at").alias("first_booked_at"),
-            F.max("booked_at").alias("last_booked_at"),
-            F.expr("count_if(booked_at < first_listed_at) AS before_listing"),
+            F.sum("payments").alias("payment_count"),
+            F.sum("cents").alias("total_cents"),
+            F.min("earliest").alias("first_booked_at"),
+            F.max("latest").alias("last_booked_at"),
+            F.expr("sum(if(earliest < first_listed_at, payments, 0)) AS before_listing"),
+        )
+    )
+
+
+def _totals_between_changes(payments: DataFrame, hits: DataFrame) -> DataFrame:
+    """What each payer paid to a name from one change of its ``hits`` to the next; such payments are judged alike."""
+    moment = F.expr("explode(concat(matched.valid_from, matched.valid_to, array(first_listed_at))) AS moment")
+    # A name's hits change at most once per load.
+    changes = (
+        hits.select("counterparty_name", moment)
+        .groupBy("counterparty_name")
+        .agg(F.collect_set("moment").alias("moments"))
+    )
+    details = ["payment_id", "customer_id", "counterparty_name", "amount_cents", "booked_at"]
+    return (
+        sized_join(payments.select(details), changes, "counterparty_name")
+        .selectExpr(*details, "aggregate(moments, 0, (passed, at) -> passed + int(at <= booked_at)) AS changes_before")
+        .distinct()
+        .groupBy("customer_id", "counterparty_name", "changes_before")
+        .agg(
+            F.count("*").alias("payments"),
+            total_cents().alias("cents"),
+            F.min("booked_at").alias("earliest"),
+            F.max("booked_at").alias("latest"),
         )
     )
 
