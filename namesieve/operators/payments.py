@@ -1,7 +1,7 @@
 """Screening payments and adding up the money behind the hits.
 
-The feed can repeat a payment as an exact copy. Copies are removed after the join with the hits,
-so only the few payments that matter are ever shuffled.
+The feed can repeat a payment as an exact copy. Copies are removed only among the payments to names
+with hits, and before those meet their entities, so what is shuffled does not grow with the product of both.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ def hits_when_booked(payments: DataFrame, periods: DataFrame, threshold: float =
     was ever listed is matched once; time only decides afterwards which of those hits apply.
     """
     listed = listed_keys(periods, "valid_from", "valid_to", "entity_name_clean", "program")
-    hits = best_matches(payments, "counterparty_name", listed, threshold)
+    hits = measure(best_matches(payments, "counterparty_name", listed, threshold))
     payees = payments.select("payment_id", "booked_at", "counterparty_name")
+    suspect = sized_join(payees, hits.frame.select("counterparty_name").distinct(), "counterparty_name", "left_semi")
     return (
-        sized_join(payees, hits, "counterparty_name", where=falls_within("booked_at"))
+        sized_join(suspect.distinct(), hits, "counterparty_name", where=falls_within("booked_at"))
         .withColumnRenamed("entity_name_clean", "matched_entity_name")
         .select("payment_id", "booked_at", "entity_id", "matched_entity_name", "program", "match_score")
-        .distinct()
     )
 
 

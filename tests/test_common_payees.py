@@ -45,3 +45,9 @@ def test_looking_back_shuffles_no_row_per_payment_and_entity(spark, folder):
     late, shuffled = most_rows(spark, folder, payment_screening.payment_lookback, "distinct")
     assert_same_rows(late, [("C0", entity, 60, 420, BOOKED[0], BOOKED[2], 40) for entity in ENTITIES])
     assert shuffled <= len(PAYMENTS) + len(ENTITIES)
+
+
+def test_score_quantiles_shuffle_no_row_per_payment_and_entity(spark, folder):
+    quantiles, shuffled = most_rows(spark, folder, payment_screening.approx_score_quantiles, "distinct")
+    assert_same_rows(quantiles, [("ZOSTK", percent, 40 * len(ENTITIES), 100.0) for percent in (10, 50, 90, 99)])
+    assert shuffled <= len(PAYMENTS) + len(ENTITIES)
