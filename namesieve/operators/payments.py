@@ -19,6 +19,7 @@ from namesieve.operators.joins import Measured, measure, sized_join
 from namesieve.operators.screening import PAIR, best_matches
 from namesieve.operators.similarity_join import similarity_join
 from namesieve.operators.time_travel import falls_within
+from namesieve.scratch import checkpoint
 
 CASE_GAP = timedelta(hours=168)
 
@@ -34,13 +35,14 @@ def hits_when_booked(payments: DataFrame, periods: DataFrame, threshold: float =
 
     ``periods`` holds the entities' records with ``valid_from`` and ``valid_to``. Every name that
     was ever listed is matched once; time only decides afterwards which of those hits apply.
+    Both sides of the last join are checkpointed, so the result can be read again without being stored.
     """
     listed = listed_keys(periods, "valid_from", "valid_to", "entity_name_clean", "program")
     hits = measure(best_matches(payments, "counterparty_name", listed, threshold))
     payees = payments.select("payment_id", "booked_at", "counterparty_name")
     suspect = sized_join(payees, hits.frame.select("counterparty_name").distinct(), "counterparty_name", "left_semi")
     return (
-        sized_join(suspect.distinct(), hits, "counterparty_name", where=falls_within("booked_at"))
+        sized_join(checkpoint(suspect.distinct()), hits, "counterparty_name", where=falls_within("booked_at"))
         .withColumnRenamed("entity_name_clean", "matched_entity_name")
         .select("payment_id", "booked_at", "entity_id", "matched_entity_name", "program", "match_score")
     )

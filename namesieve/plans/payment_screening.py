@@ -8,7 +8,6 @@ from namesieve.operators import memos, payment_profiles, payments, screening
 from namesieve.operators.change_log import change_log, confirmed_periods
 from namesieve.operators.entities import listed_keys
 from namesieve.operators.time_travel import validity_periods, with_version_at
-from namesieve.scratch import checkpoint
 from namesieve.sources.inputs import Inputs
 
 
@@ -19,7 +18,7 @@ def screen_payments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Inputs(spark, data_dir)
     log = change_log(tables["list_rows"])
-    hits = checkpoint(payments.hits_when_booked(tables["payments"], validity_periods(log)))
+    hits = payments.hits_when_booked(tables["payments"], validity_periods(log))
     return with_version_at(hits, "booked_at", log).select(
         "payment_id", "entity_id", "list_version", "matched_entity_name", "program", "match_score"
     )

@@ -51,3 +51,11 @@ def test_score_quantiles_shuffle_no_row_per_payment_and_entity(spark, folder):
     quantiles, shuffled = most_rows(spark, folder, payment_screening.approx_score_quantiles, "distinct")
     assert_same_rows(quantiles, [("ZOSTK", percent, 40 * len(ENTITIES), 100.0) for percent in (10, 50, 90, 99)])
     assert shuffled <= len(PAYMENTS) + len(ENTITIES)
+
+
+def test_citing_the_version_stores_no_row_per_payment_and_entity(spark, folder):
+    hits, stored = most_rows(spark, folder, payment_screening.screen_payments_as_of, "checkpoint")
+    caught = [number for number in PAYMENTS if BOOKED[number % 5] >= max(LOADS)]
+    evidence = 1, "OLA BRIN", "ZOSTK", 100.0
+    assert_same_rows(hits, [(number, entity, *evidence) for number in caught for entity in ENTITIES])
+    assert stored <= len(PAYMENTS) + len(ENTITIES)
